@@ -1,0 +1,168 @@
+"""The whole study in one restartable run, from raw tables to its thirteen saved outputs."""
+
+import hashlib
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortgauge import study
+from cohortgauge.operators.frames import literal_rows
+from cohortgauge.plans.coding import missingness
+from cohortgauge.plans.deaths import coverage as death_coverage
+from cohortgauge.plans.deaths import geography
+from cohortgauge.plans.deaths.jobs import mortality_table_name
+from cohortgauge.plans.hospital import coverage as hospital_coverage
+from cohortgauge.plans.hospital import records
+from cohortgauge.plans.hospital.jobs import extract_table_name
+from cohortgauge.plans.linkage import links, selection
+from cohortgauge.plans.population import midyear
+from cohortgauge.sources import filesystem
+from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.inputs import Inputs, Source
+from cohortgauge.sources.workspace import Workspace
+
+logger = logging.getLogger(__name__)
+
+
+class _ResumableOutputs:
+    """Saves outputs, skipping those that a run over the same delivery has finished.
+
+    A finished output has a marker in its folder that names the delivery and the row count. It
+    is written last, and replacing the output removes it.
+    """
+
+    def __init__(self, workspace: Workspace, delivery: str, resume: bool):
+        self._workspace = workspace
+        self._marker = f"_FINISHED_{delivery}_"
+        self._resume = resume
+        self.manifest: list[tuple[str, str, int]] = []
+
+    def table(
+        self, output: str, df: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        return self._once(
+            (output, "table"),
+            self._workspace.path("tables", name),
+            save=lambda: self._workspace.save_table(df, name, partition_by),
+            reopen=lambda: self._workspace.reopen_table(name, df.schema, partition_by),
+        )
+
+    def csv(self, output: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        folder = self._workspace.path("csv", output)
+        return self._once(
+            (output, "csv"),
+            folder,
+            save=lambda: self._workspace.save_csv(df, output, order_by),
+            reopen=lambda: read_csv(self._workspace.spark, folder, df.schema),
+        )
+
+    def _once(
+        self,
+        output: tuple[str, str],
+        folder: str,
+        save: Callable[[], DataFrame],
+        reopen: Callable[[], DataFrame],
+    ) -> DataFrame:
+        spark, marker = self._workspace.spark, f"{folder}/{self._marker}"
+        is_finished = False
+        if self._resume and filesystem.glob(spark, f"{marker}*"):
+            rows = reopen()
+            n_rows = rows.count()
+            is_finished = filesystem.is_file(spark, f"{marker}{n_rows}")
+        if not is_finished:
+            rows = save()
+            n_rows = rows.count()
+            filesystem.touch(spark, f"{marker}{n_rows}")
+        logger.info("%s %s: %d rows", "kept" if is_finished else "wrote", output[0], n_rows)
+        self.manifest.append((*output, n_rows))
+        return rows
+
+
+class _Study:
+    """The stages of the study, in five strands that do not depend on each other."""
+
+    def __init__(self, inputs: Inputs, workspace: Workspace, suffix: str, resume: bool):
+        # Opening an input checks its columns, so a bad one stops the run before any write.
+        self.deaths = inputs["death_records"]
+        self.postcodes = inputs["postcode_lookup"]
+        self.census = inputs["census_linked"]
+        self.linkage = inputs["linkage_info"]
+        self.estimates = inputs["pop_estimates"]
+        self.coded, self.extras = inputs.coding()
+        self.hospital = {**self.coded, "ae": inputs["hes_ae"]}
+        self.suffix = suffix
+        tables = [self.deaths, self.postcodes, self.census, self.linkage, self.estimates]
+        delivery = _fingerprint(suffix, [*tables, *self.hospital.values(), *self.extras.values()])
+        self.outputs = _ResumableOutputs(workspace, delivery, resume)
+
+    def strands(self) -> list[Callable[[], None]]:
+        return [self._deaths, self._hospital, self._flow, self._population, self._coding]
+
+    def _deaths(self) -> None:
+        snapshot = geography.dated_within(self.deaths, study.MORTALITY_YEARS)
+        saved = self.outputs.table("mortality_extract", snapshot, mortality_table_name(self.suffix))
+        geography.log_linkage_rates(saved, self.postcodes)
+        cells = death_coverage.cells(saved, self.postcodes, self.census)
+        cells = self.outputs.csv("death_coverage_cells", cells, death_coverage.CELLS_ORDER)
+        self.outputs.csv("death_coverage_summary", death_coverage.summary(cells))
+        self.outputs.csv("death_coverage_by_month", death_coverage.by_month(cells))
+
+    def _hospital(self) -> None:
+        extract = records.extract(records.study_records(self.hospital, records.PATIENT, "dob_hes"))
+        name = extract_table_name(self.suffix)
+        saved = self.outputs.table("activity_extract", extract, name, records.PARTITIONS)
+        self.outputs.csv("hospital_coverage", hospital_coverage.by_type(saved, self.census))
+        self.outputs.csv("hospital_coverage_by_age", hospital_coverage.by_age(saved, self.census))
+
+    def _flow(self) -> None:
+        self.outputs.csv("sample_flow", selection.flow(self.census))
+        by_priority = links.english_members_by(self.census, self.linkage, "priority")
+        self.outputs.csv("linkage_by_priority", by_priority, order_by=["priority"])
+        by_key = links.english_members_by(self.census, self.linkage, "key_seq")
+        self.outputs.csv("linkage_by_matchkey", by_key)
+
+    def _population(self) -> None:
+        counts = midyear.counts(self.census, self.linkage)
+        counts = self.outputs.csv("midyear_population", counts, midyear.CELL)
+        midyear.log_headcounts(counts)
+        cells = midyear.benchmark_cells(counts, self.estimates)
+        midyear.log_join_checks(cells)
+        self.outputs.csv("population_coverage", midyear.coverage(cells))
+
+    def _coding(self) -> None:
+        self.outputs.csv("coding_missingness", missingness.yearly_rates(self.coded, self.extras))
+
+
+def _fingerprint(suffix: str, tables: Iterable[DataFrame]) -> str:
+    """A short name for a delivery, which changes with the suffix and the set of input files."""
+    digest = hashlib.sha256(suffix.encode())
+    for table in tables:
+        digest.update("\n".join(sorted(table.inputFiles())).encode())
+    return digest.hexdigest()[:16]
+
+
+def full_study_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    suffix: str = study.DEATH_SNAPSHOT,
+    resume: bool = True,
+) -> DataFrame:
+    """Run the whole study, saving two extracts and eleven CSV results, and list what was saved.
+
+    Started again with the same ``output``, ``suffix`` and input files, it keeps finished outputs
+    and redoes the rest. If input files were changed in place, use a new suffix or ``resume=False``.
+    Failed postcode and benchmark checks are logged and do not stop the run.
+    """
+    run = _Study(Inputs(spark, source), Workspace(spark, output), suffix, resume)
+    # Running the strands side by side keeps the cluster busy while one writes a small result.
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in run.strands()]
+    for strand in started:
+        strand.result()
+    schema = "output_name string, kind string, n_rows bigint"
+    return literal_rows(spark, sorted(run.outputs.manifest), schema)
