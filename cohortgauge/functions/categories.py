@@ -22,10 +22,16 @@ def top_code(value: Column, cap: int) -> Column:
 
 
 def age_band(age: Column, width: int = 10, top: int = 90) -> Column:
-    """Labels such as ``0-9`` ... ``80-89`` and ``90+``; null for a negative or unknown age."""
-    lower = age - age % width
-    closed_band = F.concat_ws("-", lower, lower + (width - 1))
-    return F.when(age >= top, f"{top}+").when(age >= 0, closed_band)
+    """The one of the ``age_band_labels`` that holds an age; null if it is negative or unknown."""
+    labels = ", ".join(f"'{label}'" for label in age_band_labels(width, top))
+    return F.get(F.expr(f"array({labels})"), F.floor(top_code(age, top) / width).cast("int"))
+
+
+def age_band_labels(width: int = 10, top: int = 90) -> list[str]:
+    """``0-9``, ``10-19`` and so on up to the open band ``90+``."""
+    if top % width:
+        raise ValueError("the open band must start at a multiple of the width")
+    return [f"{lower}-{lower + width - 1}" for lower in range(0, top, width)] + [f"{top}+"]
 
 
 def is_missing(value: Column, *sentinels: object) -> Column:

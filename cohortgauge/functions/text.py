@@ -1,4 +1,4 @@
-"""Text clean-up. Only the plain space counts as blank; case and other white space are data."""
+"""Text clean-up. The study treats only the plain space as blank, and case as data."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def without_spaces(text: Column | str) -> Column:
     return F.replace(text, F.lit(" "))
 
 
+def canonical_key(text: Column | str) -> Column:
+    """A code in upper case and without white space of any kind, no-break spaces included."""
+    return F.upper(F.regexp_replace(text, r"[\h\v]", ""))
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether text is null, empty or only spaces."""
     return F.coalesce(F.trim(text) == "", F.lit(True))

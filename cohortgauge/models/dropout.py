@@ -4,10 +4,12 @@ A long silence may mean that someone left, or only that they are rarely seen. Th
 two apart much as the discrete "buy till you die" model of Fader, Hardie and Shang (2010) does:
 
 * each person has a hidden level of use, which sets their odds of being seen in a period;
-* each period shifts everyone's odds, which absorbs ageing and changes in what is recorded;
+* each period shifts and stretches those odds, which absorbs ageing and changes in what is
+  recorded, even if they affect light and heavy users differently;
 * after each period a person leaves for good with a constant probability, the hazard.
 
-The mix of levels, the shifts and the hazard are learned per stratum by expectation-maximisation.
+The mix of levels, the period effects and the hazard are learned for each stratum by
+expectation-maximisation.
 """
 
 import numpy as np
@@ -20,9 +22,10 @@ UNTRACEABLE = -1
 MAX_PERIODS = 16
 
 _USE_LEVELS = np.linspace(-4.0, 4.0, 9)
-_STEPS = 1500
+_STEPS = 500
 # Weak prior information, so that a small stratum does not explain a few silences by an exodus.
 _PRIOR_LEAVERS, _PRIOR_EXPOSURE = 0.5, 100.0
+_PRIOR_LINE = np.array([0.0, 1.0])
 
 
 def absence_by_history(people: DataFrame, stratum: str, history: str, periods: int) -> DataFrame:
@@ -49,35 +52,36 @@ def _absence(histories: np.ndarray, counts: np.ndarray, periods: int) -> np.ndar
     traceable = histories != UNTRACEABLE
     counts = counts * traceable
     period = np.arange(periods)
-    seen = (histories[:, None] >> period) & 1
-
-    # Given the shifts, a history matters only through how often and how recently it was seen.
-    summary = np.column_stack([seen.sum(axis=1), (seen * period).max(axis=1)])
-    kinds, kind_of = np.unique(summary, axis=0, return_inverse=True)
-    times_seen, last_seen = kinds.T
-    people = np.bincount(kind_of, counts)
-    # Axes: kind of history, level of use, last period present.
-    evidence = np.exp(np.outer(times_seen, _USE_LEVELS))[:, :, None]
-    evidence = evidence * (period >= last_seen[:, None])[:, None, :]
-
-    mix = np.ones(len(_USE_LEVELS))
-    shift = np.zeros(periods)
+    seen = ((histories[:, None] >> period) & 1).astype(float)
+    last_seen = (seen * period).max(axis=1)
+    may_be_last = (period >= last_seen[:, None]).astype(float)
+
+    # The log odds of being seen are a line in the level of use, with one line per period.
+    basis = np.column_stack([np.ones_like(_USE_LEVELS), _USE_LEVELS])
+    lines = np.tile(_PRIOR_LINE, (periods, 1))
+    mix = np.ones_like(_USE_LEVELS)
     hazard = _PRIOR_LEAVERS / _PRIOR_EXPOSURE
-    sightings = counts @ seen
     for _ in range(_STEPS):
-        p_seen = 1 / (1 + np.exp(-(_USE_LEVELS[:, None] + shift)))
+        log_odds = basis @ lines.T
+        p_seen = 1 / (1 + np.exp(-log_odds))
         p_last = (1 - hazard) ** period * np.where(period < periods - 1, hazard, 1)
-        posterior = evidence * (mix[:, None] * np.cumprod(1 - p_seen, axis=1) * p_last)
-        posterior /= posterior.sum(axis=(1, 2), keepdims=True)
-
-        expected = np.tensordot(people, posterior, axes=1)
-        present = np.cumsum(expected[:, ::-1], axis=1)[:, ::-1]
+        # The chance of a history factors into one part by level and last period present, which
+        # assumes silence throughout, and one by history and level, which corrects for sightings.
+        silent = mix[:, None] * np.cumprod(1 - p_seen, axis=1) * p_last
+        correction = np.exp(seen @ log_odds.T)
+        correction /= (correction * (may_be_last @ silent.T)).sum(axis=1, keepdims=True)
+        weighted = counts[:, None] * correction
+
+        last_present = silent * (weighted.T @ may_be_last)
+        present = np.cumsum(last_present[:, ::-1], axis=1)[:, ::-1]
+        sightings = (weighted * (may_be_last @ silent.T)).T @ seen
         mix = present[:, 0] + 1 / len(_USE_LEVELS)
-        leavers, exposure = expected[:, :-1].sum(), present[:, :-1].sum()
+        leavers, exposure = last_present[:, :-1].sum(), present[:, :-1].sum()
         hazard = (leavers + _PRIOR_LEAVERS) / (exposure + _PRIOR_EXPOSURE)
-        # A gradient step under a standard normal prior; the curvature is at most 1/4 per person.
-        surplus = sightings - (present * p_seen).sum(axis=0)
-        shift += (surplus - shift) / (present.sum(axis=0) / 4 + 1)
+        # One ascent step per line under a unit normal prior; 1/4 bounds a person's curvature.
+        gradient = (sightings - present * p_seen).T @ basis - (lines - _PRIOR_LINE)
+        curvature = np.einsum("kt,ki,kj->tij", present / 4, basis, basis) + np.eye(2)
+        lines += np.linalg.solve(curvature, gradient[..., None])[..., 0]
 
-    last_present = np.where(traceable[:, None], posterior.sum(axis=1)[kind_of], p_last)
-    return np.cumsum(last_present, axis=1) - last_present
+    posterior = np.where(traceable[:, None], may_be_last * (correction @ silent), p_last)
+    return np.cumsum(posterior, axis=1) - posterior

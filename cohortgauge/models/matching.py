@@ -32,7 +32,7 @@ def with_frequencies(records: DataFrame, n_records: int, spread: Mapping[str, in
     result = records
     for field, n_values in spread.items():
         frequency = (F.count("*") / (n_records + n_values)).alias(f"{field}_frequency")
-        result = lookup(result, records.groupBy(field).agg(frequency), [field])
+        result = lookup(result, records.groupBy(field).agg(frequency), [field], skewed_like=records)
     return result
 
 
@@ -65,11 +65,11 @@ def weigh_candidates(
     fields = [field for field in reliability if field != block]
     miss = {f: F.when(F.isnull(f), 1.0).otherwise(1 - value) for f, value in reliability.items()}
     bonus = {f: value / F.col(f"{f}_frequency") for f, value in reliability.items()}
-    keys = {subset: _key([block, *subset], reliability) for subset in all_grains(*fields)}
+    keys = {subset: _key(subset, fields) for subset in all_grains(*fields)}
 
     pools = (
-        candidates.select(candidate_id, trait, F.explode(F.array(*keys.values())).alias("_key"))
-        .groupBy("_key")
+        candidates.withColumn("_key", F.explode(F.array(*keys.values())))
+        .groupBy(block, "_key")
         .agg(*named(size=F.count("*"), with_trait=F.count_if(trait), first=F.min(candidate_id)))
     )
     hit = {field: miss[field] + bonus[field] for field in reliability}
@@ -81,7 +81,7 @@ def weigh_candidates(
         terms.append({"_key": key, "term": term, "ratio": ratio})
     best = F.max(F.struct("ratio", "first", F.expr("with_trait = size AS has_trait")))
     return (
-        lookup(records.select(record_id, fan_out(*terms)), pools, ["_key"], "inner")
+        lookup(records.select(record_id, block, fan_out(*terms)), pools, [block, "_key"], "inner")
         .groupBy(record_id)
         .agg(
             F.expr("sum(term * size) AS all_weight"),
@@ -95,7 +95,7 @@ def weigh_candidates(
 
 def _key(agreeing: Sequence[str], fields: Sequence[str]) -> Column:
     """The values of the ``agreeing`` fields with the others blanked; null if one is unknown."""
-    known = " AND ".join(f"`{field}` IS NOT NULL" for field in agreeing)
+    known = " AND ".join(f"`{field}` IS NOT NULL" for field in agreeing) or "true"
     values = ", ".join(f"if({f in agreeing}, `{f}`, NULL) AS `{f}`" for f in fields)
     return F.expr(f"if({known}, struct({values}), NULL)")
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortgauge.operators import skew
 from cohortgauge.operators.frames import fan_out, named
 from cohortgauge.operators.joins import lookup
 from cohortgauge.sources.scratch import staged
@@ -25,11 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is an arbitrary but repeatable node of the component.
     """
-    edges = edges.toDF("node", "other").where("node != other")
+    edges = staged(edges.toDF("node", "other").where("node != other").distinct())
     renamings = []
     for step in count():
         renamings.append(staged(_choose_leaders(edges, step)))
-        edges = staged(_contract(edges, renamings[-1]))
+        edges = staged(_collapse(edges, renamings[-1]))
         if edges.isEmpty():
             break
 
@@ -43,8 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     adjacent = edges.select(fan_out({"node": node, "other": other}, {"node": other, "other": node}))
-    # Rebalancing gathers a node's edges, but splits a partition that a hub makes too large.
-    ranked = adjacent.hint("rebalance", "node").withColumns(
+    # Each node's edges are gathered, except a hub's. Rebalancing also bounds a partition's size.
+    salted = skew.scatter(adjacent, "node", skew.hot_keys(adjacent, "node"))
+    ranked = salted.hint("rebalance", "node", skew.SALT).withColumns(
         {"node_rank": F.xxhash64(F.lit(step), node), "other_rank": F.xxhash64(F.lit(step), other)}
     )
     proposals = ranked.mapInPandas(_partition_leaders, edges.toDF("node", "leader").schema)
@@ -52,9 +54,9 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     return proposals.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     renamed = lookup(edges, leaders.toDF("node", "left"), ["node"], "inner")
-    renamed = lookup(renamed, leaders.toDF("other", "right"), ["other"], "inner")
+    renamed = lookup(renamed, leaders.toDF("other", "right"), ["other"], "inner", skewed_like=edges)
     ends = named(node=F.least("left", "right"), other=F.greatest("left", "right"))
     return renamed.select(*ends).where("node != other").distinct()
 

@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain, combinations
-from operator import and_
+from operator import and_, mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.measures import total
-from cohortgauge.operators.frames import complete, fan_out, named
+from cohortgauge.operators.frames import complete, named
 
 POOLED = "All"
 
@@ -55,23 +55,41 @@ def once_per_value(df: DataFrame, entity: str, column: str, values: Sequence) ->
     return lists.select(entity, F.explode(column).alias(column)).where(F.col(column).isNotNull())
 
 
-def once_per_grain(df: DataFrame, grains: Grains) -> DataFrame:
-    """One row per entity in each cell and subtotal that it falls in, labelled as by ``margins``.
+def distinct_margins(
+    df: DataFrame, entity: str, dimensions: Mapping[str, Sequence], flag: str
+) -> DataFrame:
+    """Count distinct entities ``n``, and those ``flagged``, at every subset of the dimensions.
 
-    The columns that are in no grain identify the entity. Distinct counts cannot be added up, so
-    subtotals are counted from these rows. If ``df`` is partitioned by entity, the multiplied rows
-    are never shuffled.
+    ``dimensions`` lists each column's possible values besides null; labels are as in ``margins``.
+    ``df`` must have only a few rows per entity, all with the same ``flag``. Distinct counts cannot
+    be added up, so each entity's cells and subtotals are numbered and deduplicated within a row.
     """
-    dimensions = _dimensions(grains)
-    labels = [
-        {
-            name: F.col(name).cast("string") if name in grain else F.lit(POOLED)
-            for name in dimensions
-        }
-        for grain in grains
-    ]
-    others = [name for name in df.columns if name not in dimensions]
-    return df.select(*others, fan_out(*labels)).distinct()
+    # A cell's number has one digit per dimension: 0 for null, then the values, then "pooled".
+    labels = {name: [None, *map(str, values), POOLED] for name, values in dimensions.items()}
+    places = dict(zip(labels, accumulate(map(len, labels.values()), mul, initial=1)))
+    digits = {
+        name: F.coalesce(F.array_position(F.lit(list(values)), F.col(name)), F.lit(0)).cast("int")
+        for name, values in dimensions.items()
+    }
+
+    def number(grain: Sequence[str]) -> str:
+        digit = {name: name if name in grain else len(labels[name]) - 1 for name in labels}
+        return " + ".join(f"{digit[name]} * {places[name]}" for name in labels)
+
+    cells = F.expr(f"array({', '.join(map(number, all_grains(*labels)))})")
+    decoded = {
+        name: F.get(F.lit(values), F.expr(f"int(_cell div {places[name]} % {len(values)})"))
+        for name, values in labels.items()
+    }
+    return (
+        df.withColumns(digits)
+        .groupBy(entity, flag)
+        .agg(F.array_distinct(F.flatten(F.collect_list(cells))).alias("_cells"))
+        .select(flag, F.explode("_cells").alias("_cell"))
+        .groupBy("_cell")
+        .agg(*named(flagged=F.count_if(flag), n=F.count("*")))
+        .select(*named(**decoded), "flagged", "n")
+    )
 
 
 @dataclass(frozen=True)

@@ -1,35 +1,71 @@
 """Joins that stay balanced under hot keys, and audits of joins that may lose or add rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.measures import total, total_if
+from cohortgauge.operators import skew
 from cohortgauge.operators.frames import named, stack
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to a ``table`` aggregated on the keys.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join for ``rows`` in which values of the first key may be hot.
 
-    Spark broadcasts ``table`` if its size allows. Otherwise adaptive execution splits the hot
-    partitions of ``rows``, but only when both sides come straight out of a shuffle. Recomputing
-    the keys stops Spark from reusing the aggregate's partitioning, which would rule that out.
+    A ``table`` of checked small size is broadcast. Otherwise a sample of ``rows`` finds the hot
+    keys and only those are salted. If ``rows`` is costly to compute, ``skewed_like`` names a
+    cheaper table to sample, such as the input that it comes from.
     """
-    rekeyed = table.withColumns({key: F.coalesce(key, key) for key in keys})
-    return rows.join(rekeyed, list(keys), how)
+    if skew.fits_broadcast(table):
+        # Without the hint, Spark may still shuffle on the hot key to save a later shuffle.
+        return rows.join(F.broadcast(table), list(keys), how)
+    key = keys[0]
+    hot = skew.hot_keys(skewed_like or rows, key)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    scattered, replicated = skew.scatter(rows, key, hot), skew.replicate(table, key, hot)
+    return scattered.join(replicated, [*keys, skew.SALT], how).drop(skew.SALT)
+
+
+def join_all_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A left join that keeps every match, with hot keys allowed on either side.
+
+    A key that is hot among the ``others`` is sure to match, so it is joined the other way around.
+    """
+    crowded = [] if skew.fits_broadcast(others) else skew.hot_keys(others.dropna(subset=key), key)
+    if not crowded:
+        return lookup(rows, others, [key])
+    is_crowded = skew.is_among(key, crowded)
+    usual = lookup(rows.where(~is_crowded), others.where(~is_crowded), [key])
+    return stack([usual, lookup(others.where(is_crowded), rows.where(is_crowded), [key], "inner")])
 
 
 def flag_members(
-    rows: DataFrame, members: DataFrame, key: str, flag: str, *, hot_keys: bool = True
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    flag: str,
+    *,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a boolean that says whether a row's key is in the one-column table ``members``.
 
-    Repeats among the members never multiply rows, and a null key is no member. If ``rows`` is
-    already reduced to a few rows per key, ``hot_keys=False`` saves a shuffle of the members.
+    Repeats among the members never multiply rows, and a null key is no member. Unless ``rows`` is
+    already reduced to a few per key, pass ``skewed_like`` to have hot keys salted by ``lookup``.
     """
     known = members.toDF(key).distinct().withColumn(flag, F.lit(True))
-    joined = lookup(rows, known, [key]) if hot_keys else rows.join(known, key, "left")
+    if skewed_like is None:
+        joined = rows.join(known, key, "left")
+    else:
+        joined = lookup(rows, known, [key], skewed_like=skewed_like)
     return joined.withColumn(flag, F.isnotnull(flag))
 
 
@@ -47,18 +83,23 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> D
     return null_safe_join(df, df.groupBy(*keys).agg(*named(**totals)), keys)
 
 
+def _rows_per_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    """Each ``key`` with its rows ``n`` on the left and its ``matches`` on the right."""
+    sides = stack(
+        keys.toDF("key").withColumn("is_left", F.lit(is_left))
+        for keys, is_left in ((left_keys, True), (right_keys.dropna(), False))
+    )
+    is_left = F.col("is_left")
+    return sides.groupBy("key").agg(*named(n=F.count_if(is_left), matches=F.count_if(~is_left)))
+
+
 def audit_left_join(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """One row on what a left join of two one-column tables would do, without running it.
 
     Both sides are reduced to a count per key, so a key that is repeated on both sides costs a
     multiplication and not its product in rows.
     """
-    sides = stack(
-        keys.toDF("key").withColumn("is_left", F.lit(is_left))
-        for keys, is_left in ((left_keys, True), (right_keys.dropna(), False))
-    )
-    is_left, matches = F.col("is_left"), F.col("matches")
-    per_key = sides.groupBy("key").agg(*named(n=F.count_if(is_left), matches=F.count_if(~is_left)))
+    per_key, matches = _rows_per_key(left_keys, right_keys), F.col("matches")
     audit = per_key.where("n > 0").agg(
         *named(
             n_left=total("n"),
@@ -70,3 +111,26 @@ def audit_left_join(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
         )
     )
     return audit.withColumn("rows_kept", F.col("n_joined") == F.col("n_left"))
+
+
+def audit_key_cleaning(
+    left_keys: DataFrame, right_keys: DataFrame, clean: Callable[[str], Column]
+) -> DataFrame:
+    """One row on how many more left rows would match if the text keys of both sides were cleaned.
+
+    A gain is ambiguous if it could be any of several right keys. A key cleaned away gains nothing.
+    """
+    is_known = F.col("matches") > 0
+    cleaned = _rows_per_key(left_keys, right_keys).groupBy(clean("key").alias("key"))
+    cleaned = cleaned.agg(
+        *named(n=F.sum("n"), matched=total_if(is_known, "n"), spellings=F.count_if(is_known))
+    )
+    gain = F.expr("if(key != '', n - matched, 0)")
+    return cleaned.agg(
+        *named(
+            n_left=total("n"),
+            n_matched=total("matched"),
+            n_gained=total_if(F.col("spellings") > 0, gain),
+            n_ambiguous=total_if(F.col("spellings") > 1, gain),
+        )
+    )

@@ -11,7 +11,7 @@ from cohortgauge.operators.ranking import top_rows
 
 
 def code_shares(coding_rows: DataFrame) -> DataFrame:
-    """The rows ``n`` of each raw diagnosis, and their ``share`` of its type and year's known ones."""
+    """Per type and year, the rows ``n`` of each raw diagnosis and its ``share`` of known ones."""
     known = coding_rows.where(F.col("diagnosis") != study.UNKNOWN_DIAGNOSIS)
     counts = known.groupBy("type", "year", "diagnosis").agg(F.count("*").alias("n"))
     totalled = with_group_totals(counts, ["type", "year"], known=F.sum("n"))

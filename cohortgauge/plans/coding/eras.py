@@ -95,7 +95,10 @@ def missing_counts_with(records: TablesByType, extras: TablesByType, attribute:
 
 
 def harmonise(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """Each record of any type and era once, with typed dates and its era's raw codes."""
+    """Each record of any type and era once, with typed dates and its era's raw codes.
+
+    A filter on ``type`` and ``year`` reaches the scans of both the records and their codes.
+    """
     parts = []
     for kind, table in records.items():
         stored = {name: name for name in ("record_id", PATIENT, "procode_hes", "dob_hes")}

@@ -18,7 +18,7 @@ PROVIDER = ["type", "procode_hes"]
 
 
 def provider_histories(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """Per provider, the earlier era's labelled records ``n``, missing ones ``m``, and their years."""
+    """Per provider, the labelled earlier records ``n``, missing ones ``m``, and sums of years."""
     labels = eras.separate_codes(extras, "record_id", "diagnosis").groupBy(*eras.RECORD_KEY)
     labels = labels.agg(F.bool_or(eras.diagnosis_is_missing()).alias("missing"))
     time = _years_into_study()

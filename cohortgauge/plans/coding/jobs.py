@@ -3,20 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.coding import diagnoses, eras, expectation, missingness
-from cohortgauge.plans.hospital.records import PARTITIONS
+from cohortgauge.plans.hospital.records import PARTITIONS, in_deliveries
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.scratch import staged
 from cohortgauge.sources.workspace import Workspace
+from cohortgauge.study import YearsByType
 
 
 def hospital_records_harmonised(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    only: YearsByType | None = None,
 ) -> DataFrame:
-    """Save the records of all types and eras as one typed table, partitioned by year and type."""
-    inputs = Inputs(spark, source)
+    """Save the records of all types and eras as one typed table, partitioned by year and type.
+
+    When some years are delivered again, name them in ``only`` to replace just their partitions.
+    """
+    inputs, workspace = Inputs(spark, source), Workspace(spark, output)
     coded, extras = inputs.coding()
     records = eras.harmonise({**coded, "ae": inputs["hes_ae"]}, extras)
-    return Workspace(spark, output).save_table(records, "hospital_records", PARTITIONS)
+    if only is None:
+        return workspace.save_table(records, "hospital_records", PARTITIONS)
+    resent = records.where(in_deliveries((year, kind) for kind in only for year in only[kind]))
+    return workspace.replace_partitions(resent, "hospital_records", PARTITIONS)
 
 
 def coding_missingness(

@@ -63,7 +63,9 @@ def by_membership(records: TablesByType, extras: TablesByType, census: DataFrame
     counts = eras.missing_counts_with(records, extras, PATIENT)
     patients = flag_covered(DIAGNOSES.pool(counts, ["type", "year", PATIENT]), census)
     membership = (
-        F.when(F.isnull(PATIENT), "unknown").when(F.col("covered"), "covered").otherwise("uncovered")
+        F.when(F.isnull(PATIENT), "unknown")
+        .when(F.col("covered"), "covered")
+        .otherwise("uncovered")
     )
     keys = ["type", "year", "membership"]
     pooled = DIAGNOSES.pool(patients.withColumn("membership", membership), keys)

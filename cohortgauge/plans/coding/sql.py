@@ -8,7 +8,9 @@ extras AS (
     UNION ALL BY NAME
     SELECT 'op' AS type, * FROM hes_op_extra WHERE file_year BETWEEN 2011 AND 2019
 ),
-main_records AS (SELECT DISTINCT type, record_id, file_year, newnhsno_hes, procode_hes FROM records),
+main_records AS (
+    SELECT DISTINCT type, record_id, file_year, newnhsno_hes, procode_hes FROM records
+),
 coding AS (
     SELECT *, diagnosis IS NULL OR diagnosis = 'R69X' AS missing FROM (
         SELECT type, file_year AS year, record_id, diag_4_01 AS diagnosis, operstat,

@@ -64,9 +64,9 @@ def distinct_lives(census: DataFrame, *columns: str) -> DataFrame:
     return lives(members(census).distinct(), *columns)
 
 
-def outlives_midyear(year: Column) -> Column:
-    """Whether a row of ``lives`` is alive after 30 June. Without a readable death date, it is."""
-    return F.isnull("death_date") | (F.col("death_date") > midyear(year))
+def outlives(day: Column) -> Column:
+    """Whether a row of ``lives`` is alive after a day. Without a readable death date, it is."""
+    return F.isnull("death_date") | (F.col("death_date") > day)
 
 
 def alive_at_midyear(people: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -74,9 +74,9 @@ def alive_at_midyear(people: DataFrame, years: Sequence[int]) -> DataFrame:
 
     The age is null without a birth date and negative before the birth.
     """
-    year = F.col("year")
     return (
         people.withColumn("year", F.explode(F.lit(list(years))))
-        .where(outlives_midyear(year))
-        .withColumn("age", whole_years(F.datediff(midyear(year), "birth_date")))
+        .withColumn("day", midyear(F.col("year")))
+        .where(outlives(F.col("day")))
+        .withColumn("age", whole_years(F.datediff("day", "birth_date")))
     )

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import age_band, passes
+from cohortgauge.functions.measures import total_if
 from cohortgauge.models import glm
 from cohortgauge.operators.coverage import Rate, share_within
 from cohortgauge.operators.frames import complete, literal_rows, named
@@ -17,7 +18,6 @@ from cohortgauge.plans.deaths.geography import english_areas, followed_deaths
 from cohortgauge.study import DateRange
 
 COVERAGE = Rate("covered", "deaths")
-MEASURES = ("deaths", "covered", "coverage")
 
 
 def registrations(deaths: DataFrame, *columns: str) -> DataFrame:
@@ -25,35 +25,39 @@ def registrations(deaths: DataFrame, *columns: str) -> DataFrame:
     return followed_deaths(deaths).select("death_id", "nhsno", "pcd", "death_date", *columns)
 
 
-def in_england(deaths: DataFrame, postcodes: DataFrame, *areas: str) -> DataFrame:
-    """The ``registrations`` with an English postcode, with the named attributes of it."""
-    return lookup(deaths, english_areas(postcodes, *areas), ["pcd"], "inner")
-
-
 def english_deaths(
     deaths: DataFrame, postcodes: DataFrame, *columns: str, areas: Sequence[str] = ()
 ) -> DataFrame:
     """One row per English death in the follow-up, with further columns and postcode attributes."""
-    return in_england(registrations(deaths, *columns).distinct(), postcodes, *areas)
+    rows = registrations(deaths, *columns)
+    places = english_areas(postcodes, *areas)
+    return lookup(rows.distinct(), places, ["pcd"], "inner", skewed_like=rows)
+
 
+def _per_identifier(deaths: DataFrame, **by: Column) -> DataFrame:
+    """Count deaths per identifier and group, so that a shared identifier joins as a few rows."""
+    return deaths.groupBy("nhsno", *named(**by)).agg(F.count("*").alias("deaths"))
 
-def flag_covered(deaths: DataFrame, census: DataFrame) -> DataFrame:
-    """Add ``is_covered``: whether the death is that of a resident."""
-    return flag_members(deaths, residents(census).select("nhsno_deaths"), "nhsno", "is_covered")
 
+def count_covered(deaths: DataFrame, census: DataFrame, **by: Column) -> DataFrame:
+    """The ``english_deaths`` of each group, those of residents, and their share."""
+    identifiers = residents(census).select("nhsno_deaths")
+    flagged = flag_members(_per_identifier(deaths, **by), identifiers, "nhsno", "is_resident")
+    counts = flagged.withColumn("covered", F.expr("if(is_resident, deaths, 0)"))
+    return COVERAGE.pool(counts, list(by)).select(*by, "deaths", "covered", "coverage")
 
-def count_by_month(flagged_deaths: DataFrame) -> DataFrame:
-    """Coverage in each ``death_month`` that has a death."""
-    dated = flagged_deaths.withColumn("death_month", F.trunc("death_date", "month"))
-    return COVERAGE.count(dated, "is_covered", ["death_month"]).select("death_month", *MEASURES)
+
+def count_by_month(deaths: DataFrame, census: DataFrame) -> DataFrame:
+    """The coverage of ``english_deaths`` in each ``death_month`` that has any."""
+    return count_covered(deaths, census, death_month=F.trunc("death_date", "month"))
 
 
 def by_area(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
     """Coverage by region and urban-rural class, by each alone, and overall."""
-    areas = ["rgn", "ru11ind"]
-    flagged = flag_covered(english_deaths(deaths, postcodes, areas=areas), census)
-    cells = COVERAGE.count(flagged, "is_covered", areas)
-    return COVERAGE.margins(cells, [areas, ["rgn"], ["ru11ind"]]).select(*areas, *MEASURES)
+    english = english_deaths(deaths, postcodes, areas=["rgn", "ru11ind"])
+    cells = count_covered(english, census, rgn=F.col("rgn"), ru11ind=F.col("ru11ind"))
+    report = COVERAGE.margins(cells, [["rgn", "ru11ind"], ["rgn"], ["ru11ind"]])
+    return report.select(*cells.columns)
 
 
 def _months_starting_in(period: DateRange) -> list[date]:
@@ -65,24 +69,30 @@ def _months_starting_in(period: DateRange) -> list[date]:
 def rolling_trend(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
     """Coverage in each month after that of the census, over twelve months, and a year before."""
     months = _months_starting_in(study.FOLLOW_UP)
-    observed = count_by_month(flag_covered(english_deaths(deaths, postcodes), census))
-    series = complete(
-        observed.where(F.col("death_month") >= months[0]),
-        expected=[[month] for month in months],
-        keys="death_month date",
-        zero=["deaths", "covered"],
-    )
-    # The window holds one row per month of the follow-up, whatever the size of the register.
-    timeline = Window.orderBy("death_month")
-    year_to_date = timeline.rowsBetween(-11, 0)
-    return series.withColumns(
-        {
-            "coverage_12m": F.try_divide(
-                F.sum("covered").over(year_to_date), F.sum("deaths").over(year_to_date)
-            ),
-            "coverage_year_before": F.lag("coverage", 12).over(timeline),
-        }
+    observed = count_by_month(english_deaths(deaths, postcodes), census)
+    lag = F.col("lag")
+
+    def coverage_of(lags: Column) -> Column:
+        return F.try_divide(total_if(lags, "covered"), total_if(lags, "deaths"))
+
+    # Each month's counts are sent to itself and to the twelve months after it.
+    series = (
+        observed.where(F.col("death_month") >= months[0])
+        .withColumn("lag", F.expr("explode(sequence(0, 12))"))
+        .groupBy(F.add_months("death_month", lag).alias("death_month"))
+        .agg(
+            *named(
+                deaths=total_if(lag == 0, "deaths"),
+                covered=total_if(lag == 0, "covered"),
+                coverage=coverage_of(lag == 0),
+                coverage_12m=coverage_of(lag < 12),
+                coverage_year_before=coverage_of(lag == 12),
+            )
+        )
+        .where(F.col("death_month") <= months[-1])
     )
+    expected = [[month] for month in months]
+    return complete(series, expected, "death_month date", zero=["deaths", "covered"])
 
 
 def uncovered_reasons(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
@@ -102,14 +112,16 @@ def uncovered_reasons(deaths: DataFrame, postcodes: DataFrame, census: DataFrame
         F.when(F.isnull("nhsno"), "no_identifier")
         .when(F.col("respondent"), "not_usual_resident")
         .when(F.col("on_census"), "not_respondent")
-        .when(born_later, "born_after_census")
+        .when(F.col("born_later"), "born_after_census")
         .otherwise("not_found")
     )
+    english = english_deaths(deaths, postcodes, "ageinyrs")
     return (
-        lookup(english_deaths(deaths, postcodes, "ageinyrs"), standing, ["nhsno"])
+        _per_identifier(english, year=year, born_later=born_later)
+        .join(standing, "nhsno", "left")
         .where("resident IS NOT TRUE")
-        .groupBy(*named(year=year, reason=reason))
-        .agg(F.count("*").alias("deaths"))
+        .groupBy("year", reason.alias("reason"))
+        .agg(F.sum("deaths").alias("deaths"))
         .withColumn("share", share_within("deaths", ["year"]))
     )
 
@@ -124,8 +136,7 @@ def odds_model(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> Da
         "sex": F.col("sex"),
         "age_grp": age_band(F.col("ageinyrs")),
     }
-    flagged = flag_covered(english_deaths(deaths, postcodes, "sex", "ageinyrs"), census)
-    cells = COVERAGE.count(flagged.withColumns(factors), "is_covered", list(factors))
+    cells = count_covered(english_deaths(deaths, postcodes, "sex", "ageinyrs"), census, **factors)
     model = glm.fit(cells, list(factors), events="covered", trials="deaths", family=glm.LOGISTIC)
     schema = "factor string, level string, deaths bigint, coefficient double"
     return literal_rows(deaths.sparkSession, model.terms, schema)

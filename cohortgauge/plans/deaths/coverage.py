@@ -30,20 +30,23 @@ def cells(
     """Coverage of English deaths by stored age, sex, year and month.
 
     ``deaths_in_census`` is null in a cell where no death matches any census row, and 0 where
-    only non-residents match. Both lookups are reduced to a row count per key first, so repeats
-    multiply numbers and not rows.
+    only non-residents match. All three tables are reduced to row counts before they meet, so
+    repeats multiply numbers and not rows, and a shared identifier joins once per cell.
     """
     places = english_postcodes(postcodes).groupBy("pcd").agg(F.count("*").alias("places"))
     people = census.groupBy(F.col("nhsno_deaths").alias("nhsno")).agg(
         *named(people=F.count("*"), residents=F.count_if(passes(study.RESIDENT_RULES)))
     )
-    english = lookup(followed_deaths(deaths, period), places, ["pcd"], "inner")
+    cell = ["ageinyrs", "sex", "dodyr", "dodmt"]
     counts = (
-        lookup(english, people, ["nhsno"])
-        .groupBy("ageinyrs", "sex", "dodyr", "dodmt")
+        lookup(followed_deaths(deaths, period), places, ["pcd"], "inner")
+        .groupBy("nhsno", *cell)
+        .agg(F.sum("places").alias("rows"))
+        .join(people, "nhsno", "left")
+        .groupBy(*cell)
         .agg(
-            F.expr("sum(places * residents) AS deaths_in_census"),
-            F.expr("sum(places * coalesce(people, 1)) AS deaths"),
+            F.expr("sum(rows * residents) AS deaths_in_census"),
+            F.expr("sum(rows * coalesce(people, 1)) AS deaths"),
         )
     )
     return COVERAGE.derive(counts).withColumn("dodym", month_start(F.col("dodyr"), F.col("dodmt")))

@@ -10,7 +10,7 @@ from cohortgauge.functions.dates import compact_date
 from cohortgauge.functions.text import without_spaces
 from cohortgauge.operators.coverage import Rate
 from cohortgauge.operators.frames import named
-from cohortgauge.operators.joins import lookup
+from cohortgauge.operators.joins import join_all_matches, lookup
 from cohortgauge.study import DateRange
 
 POSTCODE_LINKAGE = Rate("linked", "n", "linkage_rate")
@@ -54,20 +54,16 @@ def with_geography(
 ) -> DataFrame:
     """Each followed death beside every lookup row of its postcode, or beside nulls."""
     places = keyed_postcodes(postcodes).select("pcd", "ctry", "ru11ind", "rgn", "pcds", "pcd2")
-    return (
-        followed_deaths(deaths, period)
-        .join(places, "pcd", "left")
-        .select(
-            "death_id",
-            "nhsno",
-            F.col("death_date").alias("dod"),
-            "dodyr",
-            "dodmt",
-            "ageinyrs",
-            "sex",
-            *places.columns,
-            F.col("ctry").isNotNull().cast("int").alias("linked_pcd"),
-        )
+    return join_all_matches(followed_deaths(deaths, period), places, "pcd").select(
+        "death_id",
+        "nhsno",
+        F.col("death_date").alias("dod"),
+        "dodyr",
+        "dodmt",
+        "ageinyrs",
+        "sex",
+        *places.columns,
+        F.col("ctry").isNotNull().cast("int").alias("linked_pcd"),
     )
 
 

@@ -1,11 +1,21 @@
 """Jobs on the death register and on the share of deaths that the cohort covers."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import if_else
-from cohortgauge.plans.deaths import breakdowns, coverage, geography, quality, register, relinking
+from cohortgauge.plans.deaths import (
+    breakdowns,
+    coverage,
+    delays,
+    geography,
+    quality,
+    register,
+    relinking,
+)
 from cohortgauge.sources.csv import read_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import require_columns
@@ -13,6 +23,8 @@ from cohortgauge.sources.workspace import Workspace
 from cohortgauge.study import DateRange
 
 DATE_BASES = ("dod", "dor")
+SNAPSHOT_DAY = date.fromisoformat(study.DEATH_SNAPSHOT)
+MID_2023 = datetime(2023, 7, 1, tzinfo=UTC)
 
 
 def _linked_inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -179,7 +191,14 @@ def death_date_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def registration_delay_triangle(spark: SparkSession, source: Source) -> DataFrame:
     """Show how long deaths take to be registered, and so how incomplete recent years are."""
-    return quality.delay_triangle(Inputs(spark, source)["death_records"])
+    return delays.triangle(delays.delay_cells(Inputs(spark, source)["death_records"]))
+
+
+def death_registration_nowcast(
+    spark: SparkSession, source: Source, *, as_of: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Estimate each month's final number of deaths, allowing for registrations still to come."""
+    return delays.nowcast(delays.delay_cells(Inputs(spark, source)["death_records"]), as_of)
 
 
 def death_register_upsert(
@@ -205,6 +224,24 @@ def death_register_history(
     return Workspace(spark, output).save_table(versions, "death_register_history")
 
 
+def death_register_as_of(
+    spark: SparkSession,
+    source: Source,
+    *,
+    moment: datetime = MID_2023,
+    history_table: str | None = None,
+) -> DataFrame:
+    """Reproduce the register as it stood at a moment, so that an earlier analysis can be repeated.
+
+    With ``history_table``, read what ``death_register_history`` saved and not ``source``.
+    """
+    if history_table:
+        return register.as_of(spark.table(history_table), moment)
+    inputs = Inputs(spark, source)
+    versions = register.history(inputs["death_records"], inputs["death_updates"])
+    return register.as_of(versions, moment)
+
+
 def death_count_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the updates revise the monthly death counts that were first reported."""
     inputs = Inputs(spark, source)

@@ -1,6 +1,6 @@
 """Checks of the death register in itself and against the linked census."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge import study
@@ -8,8 +8,7 @@ from cohortgauge.functions.dates import compact_date, iso_date
 from cohortgauge.functions.text import is_blank, without_spaces
 from cohortgauge.operators.frames import named
 from cohortgauge.operators.joins import flag_members
-from cohortgauge.plans.deaths.geography import dated_within, keyed_postcodes
-from cohortgauge.study import DateRange
+from cohortgauge.plans.deaths.geography import keyed_postcodes
 
 USABLE = "ok"
 OLDEST_PLAUSIBLE_AGE = 120
@@ -21,14 +20,15 @@ def validate(deaths: DataFrame, postcodes: DataFrame) -> DataFrame:
     The status names the first requirement that the record does not meet, or is ``ok``.
     """
     once = deaths.groupBy(*deaths.columns).agg(F.count("*").alias("copies"))
-    parsed = once.withColumns(
-        {
-            "died": compact_date("dod"),
-            "registered": compact_date("dor"),
-            "pcd": without_spaces("pcdr"),
-        }
+    parsed = {
+        "died": compact_date("dod"),
+        "registered": compact_date("dor"),
+        "pcd": without_spaces("pcdr"),
+    }
+    known = keyed_postcodes(postcodes).select("pcd")
+    placed = flag_members(
+        once.withColumns(parsed), known, "pcd", "is_placed", skewed_like=deaths.withColumns(parsed)
     )
-    placed = flag_members(parsed, keyed_postcodes(postcodes).select("pcd"), "pcd", "is_placed")
     requirements = {
         "no_identifier": ~is_blank("nhsno"),
         "bad_death_date": F.isnotnull("died"),
@@ -66,20 +66,3 @@ def reconcile_dates(census: DataFrame, deaths: DataFrame) -> DataFrame:
         )
         .where("status IS NOT NULL")
     )
-
-
-def delay_triangle(deaths: DataFrame, period: DateRange = study.MORTALITY_YEARS) -> DataFrame:
-    """Each year's deaths by calendar months until registration, with the cumulative share."""
-    dates = dated_within(deaths, period).select(
-        "death_id", *named(died=compact_date("dod"), registered=compact_date("dor"))
-    )
-    delay = F.expr("12 * (year(registered) - year(died)) + month(registered) - month(died)")
-    year = Window.partitionBy("death_year")
-    share = F.sum("deaths").over(year.orderBy("delay_months")) / F.sum("deaths").over(year)
-    return (
-        dates.where("registered >= died")
-        .distinct()
-        .groupBy(*named(death_year=F.year("died"), delay_months=delay))
-        .agg(F.count("*").alias("deaths"))
-        .withColumn("share_registered", share)
-    )

@@ -1,5 +1,7 @@
 """Keeping the death register current as late registrations, corrections and cancellations come."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +80,8 @@ def history(deaths: DataFrame, updates: DataFrame) -> DataFrame:
     first_change = changes.groupBy("death_id").agg(F.min("sent_at").alias("following"))
     originals = starting_entries(deaths).join(first_change, "death_id", "left")
     revisions = flag_members(
-        changes.where("NOT cancelled"), deaths.select("death_id"), "death_id", "had_original"
-    )
+        changes, deaths.select("death_id"), "death_id", "had_original", skewed_like=updates
+    ).where("NOT cancelled")
     versions = stack(
         [
             originals.withColumn("version", F.lit(1)),
@@ -90,6 +92,13 @@ def history(deaths: DataFrame, updates: DataFrame) -> DataFrame:
     return versions.select("death_id", "version", *period, *VALUES)
 
 
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of a ``history`` that stood at a moment, counting updates sent at that moment."""
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    still_stands = F.isnull("valid_to") | (F.col("valid_to") > moment)
+    return versions.where(has_begun & still_stands).drop("valid_from", "valid_to")
+
+
 def count_revisions(deaths: DataFrame, updates: DataFrame) -> DataFrame:
     """Deaths per month before and after the updates, and how many entered and left each month."""
     month = F.trunc(compact_date("dod"), "month")
@@ -97,7 +106,8 @@ def count_revisions(deaths: DataFrame, updates: DataFrame) -> DataFrame:
     changes = update_entries(updates).select(
         "death_id", *PRECEDENCE, "cancelled", month.alias("new_month")
     )
-    both = before.join(best_row(changes, ["death_id"], PRECEDENCE, highest=True), "death_id", "full")
+    winners = best_row(changes, ["death_id"], PRECEDENCE, highest=True)
+    both = before.join(winners, "death_id", "full")
 
     old_month, new_month, existed = F.col("old_month"), F.col("new_month"), F.isnotnull("existed")
     restated = F.expr("cancelled IS FALSE")

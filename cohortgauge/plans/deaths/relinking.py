@@ -19,7 +19,7 @@ from cohortgauge.operators.joins import lookup
 from cohortgauge.operators.ranking import best_row
 from cohortgauge.plans.cohort import lives
 from cohortgauge.plans.deaths.breakdowns import english_deaths
-from cohortgauge.sources.scratch import checkpointed
+from cohortgauge.sources.scratch import checkpointed, staged
 
 # The compared fields, with roughly how many values each takes.
 FIELDS = {
@@ -56,8 +56,8 @@ def describe(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> Data
     partners = best_row(identified, ["nhsno"], identified.columns[1:], highest=True)
     partners = partners.select("nhsno", F.struct("is_resident", *FIELDS).alias("partner"))
     english = english_deaths(deaths, postcodes, "sex", "ageinyrs", areas=["rgn"])
-    return checkpointed(
-        lookup(english, partners, ["nhsno"])
+    return staged(
+        lookup(english, partners, ["nhsno"], skewed_like=deaths)
         .withColumnsRenamed({"ageinyrs": "age", "rgn": "region"})
         .select("death_id", *FIELDS, "partner", _identifier_fault().alias("fault"))
     )
@@ -67,7 +67,7 @@ def unclaimed_people(census: DataFrame, deaths: DataFrame) -> DataFrame:
     """Census people who died in the follow-up, but whose identifier is on no registration."""
     died = _census_people(census).where(F.col("death_date").between(*study.FOLLOW_UP))
     claimed = deaths.where(~is_blank("nhsno")).select("nhsno").distinct()
-    return checkpointed(lookup(died, claimed, ["nhsno"], "left_anti").distinct())
+    return staged(lookup(died, claimed, ["nhsno"], "left_anti").distinct())
 
 
 def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
@@ -78,7 +78,7 @@ def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataF
     """
     if not 0.5 < threshold <= 1:
         raise ValueError("a threshold must lie above one half to single out a candidate")
-    weighted = matching.with_frequencies(described, described.count(), FIELDS)
+    weighted = staged(matching.with_frequencies(described, described.count(), FIELDS))
     reliability = matching.learn_reliability(weighted.where("fault IS NULL"), FIELDS, "partner")
     n_candidates, n_residents = candidates.agg(F.count("*"), F.count_if("is_resident")).first()
     weights = matching.weigh_candidates(

@@ -130,7 +130,9 @@ FROM english_deaths GROUP BY CUBE (rgn, ru11ind)
 
 DEATH_COVERAGE_ROLLING = f"""
 WITH {ENGLISH_DEATHS},
-months AS (SELECT (DATE '2011-04-01' + to_months(n::INT))::DATE AS death_month FROM range(129) t(n)),
+months AS (
+    SELECT (DATE '2011-04-01' + to_months(n::INT))::DATE AS death_month FROM range(129) t(n)
+),
 counts AS (
     SELECT death_month, count(death_id) AS deaths, count(*) FILTER (is_covered) AS covered,
            covered / nullif(deaths, 0) AS coverage
@@ -220,6 +222,28 @@ SELECT *, sum(deaths) OVER (PARTITION BY death_year ORDER BY delay_months)
 FROM counts
 """
 
+DEATH_REGISTRATION_NOWCAST = f"""
+WITH dated AS (
+    SELECT DISTINCT death_id, {compact_date("dod")} AS died, {compact_date("dor")} AS registered
+    FROM death_records
+),
+known AS (
+    SELECT date_trunc('month', died)::DATE AS death_month,
+           date_diff('month', died, registered) AS delay,
+           date_diff('month', died, DATE '2022-12-01') AS age
+    FROM dated WHERE year(died) >= 2011 AND registered >= died AND year(registered) <= 2022
+),
+growth AS (
+    SELECT step, count(*) / nullif(count(*) FILTER (delay < step), 0) AS factor
+    FROM range(144) t(step) JOIN known ON step BETWEEN delay AND age GROUP BY step
+)
+SELECT death_month, count(*) AS registered,
+       1 / coalesce((SELECT product(factor) FROM growth WHERE step > age), 1) AS completeness,
+       count(*) * coalesce((SELECT product(factor) FROM growth WHERE step > age), 1)
+           AS expected_deaths
+FROM known GROUP BY death_month, age
+"""
+
 DEATH_REGISTER_UPSERT = f"WITH {_ENTRIES} SELECT * FROM updated_register"
 
 DEATH_REGISTER_HISTORY = f"""
@@ -236,6 +260,15 @@ SELECT death_id,
 FROM periods WHERE change_kind <> 'cancel'
 """
 
+DEATH_REGISTER_AS_OF = f"""
+WITH {_ENTRIES}
+SELECT death_id, count_if(change_kind <> 'cancel') OVER (PARTITION BY death_id)::INT AS version,
+       {_VALUES}
+FROM entries WHERE sent_at IS NULL OR sent_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00'
+QUALIFY change_kind <> 'cancel' AND 1 = row_number()
+    OVER (PARTITION BY death_id ORDER BY sent_at DESC NULLS LAST, update_id DESC)
+"""
+
 DEATH_COUNT_REVISIONS = f"""
 WITH {_ENTRIES},
 was AS (

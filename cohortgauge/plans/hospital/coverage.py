@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge import study
-from cohortgauge.functions.categories import age_band
+from cohortgauge.functions.categories import age_band, age_band_labels
 from cohortgauge.functions.measures import total_if
-from cohortgauge.operators.coverage import Rate, all_grains, once_per_grain, once_per_value
+from cohortgauge.operators.coverage import Rate, distinct_margins, once_per_value
 from cohortgauge.operators.frames import fan_out, named
 from cohortgauge.operators.joins import flag_members
 from cohortgauge.plans.cohort import english_residents
@@ -35,7 +35,7 @@ def covered_identifiers(census: DataFrame) -> DataFrame:
 
 def flag_covered(patients: DataFrame, census: DataFrame) -> DataFrame:
     """Add ``covered`` to a table that has only a few rows per identifier."""
-    return flag_members(patients, covered_identifiers(census), PATIENT, "covered", hot_keys=False)
+    return flag_members(patients, covered_identifiers(census), PATIENT, "covered")
 
 
 def patients_per_type(records: DataFrame) -> DataFrame:
@@ -66,12 +66,13 @@ def by_age(aged: DataFrame, census: DataFrame) -> DataFrame:
 
 def with_margins(tables: TablesByType, census: DataFrame) -> DataFrame:
     """Coverage by every subset of type, year and age band, each counted from patients."""
-    dimensions = ["type", "year", "age_grp"]
+    dimensions = {"type": list(tables), "year": study.COHORT_YEARS, "age_grp": age_band_labels()}
     records = patient_records(tables, "birth_date")
     ages = youngest_ages(records.withColumn("age", age_in_days(known_birth())))
     cells = ages.select(PATIENT, "type", "year", age_band(F.col("age")).alias("age_grp"))
     flagged = flag_covered(cells.repartition(PATIENT), census)
-    return COVERAGE.count(once_per_grain(flagged, all_grains(*dimensions)), "covered", dimensions)
+    counts = distinct_margins(flagged, PATIENT, dimensions, "covered")
+    return COVERAGE.derive(counts.toDF(*dimensions, COVERAGE.part, COVERAGE.whole))
 
 
 def by_key_choice(tables: TablesByType, census: DataFrame) -> DataFrame:

@@ -88,12 +88,11 @@ def age_quantiles(
     tables: TablesByType, census: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
     """Percentiles of the age in days on covered and uncovered records, per type and year."""
-    aged = study_records(tables, PATIENT, "birth_date").withColumn(
-        "age", age_in_days(known_birth())
-    )
+    records = study_records(tables, PATIENT, "birth_date")
+    aged = records.select("type", "year", PATIENT, age_in_days(known_birth()).alias("age"))
     ranks = [percentile / 100 for percentile in percentiles]
     return (
-        flag_members(aged, covered_identifiers(census), PATIENT, "covered")
+        flag_members(aged, covered_identifiers(census), PATIENT, "covered", skewed_like=records)
         .groupBy("type", "year", "covered")
         .agg(F.percentile_approx("age", ranks, _QUANTILE_ACCURACY).alias("age_days"))
         .withColumn("percentile", F.lit(list(percentiles)))

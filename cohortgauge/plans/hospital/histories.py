@@ -60,10 +60,12 @@ def last_contacts(deaths: DataFrame, tables: TablesByType) -> DataFrame:
     contacts = _contacts(tables, "nhsno").withColumnRenamed("activity_date", "contact_date")
     relevant = lookup(contacts, died.select("nhsno").distinct(), ["nhsno"], "left_semi")
     intensity = F.array_position(F.lit(list(TYPES_BY_INTENSITY)), F.col("type"))
-    matched = as_of_join(
-        died.distinct(), relevant, "nhsno", "death_date", "contact_date", [intensity, "record_id"]
+    return (
+        as_of_join(died, relevant, "nhsno", "death_date", "contact_date", [intensity, "record_id"])
+        .drop("nhsno")
+        .distinct()
+        .withColumn("days_before", F.datediff("death_date", "contact_date"))
     )
-    return matched.drop("nhsno").withColumn("days_before", F.datediff("death_date", "contact_date"))
 
 
 def contacts_after_death(deaths: DataFrame, tables: TablesByType) -> DataFrame:

@@ -22,10 +22,6 @@ def _with_census(spark: SparkSession, source: Source) -> tuple[TablesByType, Dat
     return inputs.hospital(), inputs["census_linked"]
 
 
-def _aged_records(tables: TablesByType) -> DataFrame:
-    return records.with_extract_age(records.study_records(tables, PATIENT, "dob_hes"))
-
-
 def extract_table_name(suffix: str) -> str:
     """The name of a dated patient extract."""
     return f"hospital_extract_{suffix}"
@@ -71,9 +67,16 @@ def activity_extract_refresh(
     return table.read()
 
 
-def patient_year_ages(spark: SparkSession, source: Source) -> DataFrame:
-    """Settle conflicting birth dates by keeping each patient's youngest age per year and type."""
-    return records.youngest_ages(_aged_records(Inputs(spark, source).hospital()))
+def patient_year_ages(
+    spark: SparkSession, source: Source, *, ignore_placeholder: bool = False
+) -> DataFrame:
+    """Settle conflicting birth dates by keeping each patient's youngest age per year and type.
+
+    Someone with only the placeholder birth date is over 200, or null with ``ignore_placeholder``.
+    """
+    dated = records.study_records(Inputs(spark, source).hospital(), PATIENT, "birth_date")
+    birth = records.known_birth() if ignore_placeholder else "birth_date"
+    return records.youngest_ages(dated.withColumn("age", records.age_in_days(birth)))
 
 
 def patient_ages_preview(spark: SparkSession, source: Source, *, rows: int = 100) -> DataFrame:
@@ -101,7 +104,8 @@ def hospital_coverage_by_age(
 ) -> DataFrame:
     """Publish patient coverage split at age 11, apart from children born since the census."""
     tables, census = _with_census(spark, source)
-    report = coverage.by_age(_aged_records(tables), census)
+    aged = records.with_extract_age(records.patient_records(tables, "dob_hes"))
+    report = coverage.by_age(aged, census)
     return Workspace(spark, output).save_csv(report, "hospital_coverage_by_age")
 
 

@@ -1,6 +1,6 @@
 """Hospital records of all types as one table, and the patient extract that is cut from it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +74,16 @@ def extract(records: DataFrame) -> DataFrame:
     return with_extract_age(records.select(*EXTRACT_KEY).distinct())
 
 
+def in_deliveries(deliveries: Iterable[tuple[int, str]]) -> Column:
+    """Whether a row belongs to one of some pairs of year and type."""
+    pairs = [f"(year = {year} AND type = '{kind}')" for year, kind in deliveries]
+    return F.expr(" OR ".join(pairs) or "false")
+
+
 def extract_additions(saved: DataFrame, records: DataFrame) -> DataFrame:
     """The extract rows of ``records`` that ``saved`` lacks, reading only their partitions of it."""
-    touched = records.select(*PARTITIONS).distinct().collect()
-    in_touched = " OR ".join(f"(year = {year} AND type = '{kind}')" for year, kind in touched)
-    return unseen_rows(extract(records), saved.where(in_touched or "false"), EXTRACT_KEY)
+    touched = in_deliveries(records.select(*PARTITIONS).distinct().collect())
+    return unseen_rows(extract(records), saved.where(touched), EXTRACT_KEY)
 
 
 def youngest_ages(aged: DataFrame) -> DataFrame:

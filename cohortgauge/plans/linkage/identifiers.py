@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import passes
-from cohortgauge.functions.text import without_spaces
+from cohortgauge.functions.text import canonical_key, is_blank, without_spaces
 from cohortgauge.operators.components import connected_components
 from cohortgauge.operators.frames import named, stack
-from cohortgauge.operators.joins import audit_left_join, lookup
-from cohortgauge.plans.cohort import in_england
+from cohortgauge.operators.joins import audit_key_cleaning, audit_left_join, lookup
+from cohortgauge.plans.cohort import in_england, lives
 from cohortgauge.plans.hospital.records import PATIENT
 from cohortgauge.sources.inputs import TablesByType
 
@@ -43,7 +43,7 @@ def clusters(census: DataFrame) -> DataFrame:
     tied = connected_components(mentions.select("identifier", "anchor"))
     tied = tied.withColumnRenamed("node", "identifier")
     summaries = (
-        tied.join(identifiers, "identifier")
+        tied.join(identifiers, "identifier", "left")
         .groupBy("component")
         .agg(*named(first=F.min("identifier"), size=F.count("*"), any=F.bool_or("covered")))
     )
@@ -57,32 +57,65 @@ def clusters(census: DataFrame) -> DataFrame:
     )
 
 
-def audit_joins(
-    deaths: DataFrame,
-    postcodes: DataFrame,
-    census: DataFrame,
-    linkage: DataFrame,
-    hospital: TablesByType,
-) -> DataFrame:
-    """For each of the study's four large left joins, the rows left unmatched or multiplied."""
-    joins = {
+def duplicate_people(census: DataFrame) -> DataFrame:
+    """Census numbers that share identifier, birth date and sex with another, and so one person.
+
+    Each comes with the lowest number of its group, ``kept_person_id``, and the group's size.
+    """
+    same_person = ["final_nhs_number", "birth_date", "sex"]
+    rows = lives(census, "census_person_id", "final_nhs_number").where(~is_blank(same_person[0]))
+    rows = rows.select("census_person_id", *same_person).dropna()
+    numbers = rows.distinct()
+    groups = numbers.groupBy(*same_person).agg(
+        *named(kept_person_id=F.min("census_person_id"), n_numbers=F.count("*"))
+    )
+    shared = groups.where("n_numbers > 1")
+    repeated = lookup(numbers, shared, same_person, "inner", skewed_like=rows)
+    return repeated.select(*numbers.columns, "kept_person_id", "n_numbers")
+
+
+JoinKeys = dict[str, tuple[DataFrame, DataFrame]]
+
+
+def text_joins(
+    deaths: DataFrame, postcodes: DataFrame, census: DataFrame, hospital: TablesByType
+) -> JoinKeys:
+    """The left and right keys of the study's large joins on text, by name."""
+    return {
         "deaths_postcode": (
             deaths.select(without_spaces("pcdr")),
             postcodes.select(without_spaces("pcd")),
         ),
         "deaths_census": (deaths.select("nhsno"), census.select("nhsno_deaths")),
-        "census_linkage": (census.select("census_person_id"), linkage.select("census_person_id")),
         "hospital_census": (
             stack(table.select(PATIENT) for table in hospital.values()),
             census.select("final_nhs_number"),
         ),
     }
+
+
+def person_join(census: DataFrame, linkage: DataFrame) -> JoinKeys:
+    """The left and right keys of the study's large join on census numbers, by name."""
+    person = "census_person_id"
+    return {"census_linkage": (census.select(person), linkage.select(person))}
+
+
+def audit_cardinality(joins: JoinKeys) -> DataFrame:
+    """For each join, the rows that it leaves unmatched or multiplies."""
     return stack(
         audit_left_join(*sides).select(F.lit(name).alias("join_name"), "*")
         for name, sides in joins.items()
     )
 
 
+def audit_cleaning(joins: JoinKeys) -> DataFrame:
+    """For each join, the matches that it loses to case and white space."""
+    return stack(
+        audit_key_cleaning(*sides, canonical_key).select(F.lit(name).alias("join_name"), "*")
+        for name, sides in joins.items()
+    )
+
+
 def sample_report(name: str, table: DataFrame, sample: DataFrame) -> DataFrame:
     """One row that compares the saved patient sample of an input with the whole input."""
     key = PATIENT_KEYS[name]

@@ -17,6 +17,12 @@ def _census_and_links(spark: SparkSession, source: Source) -> tuple[DataFrame, D
     return inputs["census_linked"], inputs["linkage_info"]
 
 
+def _text_joins(spark: SparkSession, source: Source) -> identifiers.JoinKeys:
+    inputs = Inputs(spark, source)
+    deaths, postcodes = inputs["death_records"], inputs["postcode_lookup"]
+    return identifiers.text_joins(deaths, postcodes, inputs["census_linked"], inputs.hospital())
+
+
 def sample_flow(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Publish how many census records survive each inclusion rule in turn, by country, as CSV."""
     flow = selection.flow(Inputs(spark, source)["census_linked"])
@@ -101,11 +107,20 @@ def identifier_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return identifiers.clusters(Inputs(spark, source)["census_linked"]).drop("covered")
 
 
+def duplicate_census_people(spark: SparkSession, source: Source) -> DataFrame:
+    """List the people who are on the census under several numbers and so count more than once."""
+    return identifiers.duplicate_people(Inputs(spark, source)["census_linked"])
+
+
 def join_cardinality_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many rows each of the study's large joins leaves unmatched or multiplies."""
-    inputs = Inputs(spark, source)
-    names = ("death_records", "postcode_lookup", "census_linked", "linkage_info")
-    return identifiers.audit_joins(*(inputs[name] for name in names), inputs.hospital())
+    on_numbers = identifiers.person_join(*_census_and_links(spark, source))
+    return identifiers.audit_cardinality(_text_joins(spark, source) | on_numbers)
+
+
+def key_cleaning_gain(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how many links the study loses by comparing identifiers and postcodes uncleaned."""
+    return identifiers.audit_cleaning(_text_joins(spark, source))
 
 
 def linked_patient_sample(

@@ -8,7 +8,7 @@ from cohortgauge.functions.dates import iso_date
 from cohortgauge.models import mixture
 from cohortgauge.operators.coverage import Rate
 from cohortgauge.operators.frames import literal_rows, named, stack
-from cohortgauge.operators.joins import lookup
+from cohortgauge.operators.joins import join_all_matches, lookup
 from cohortgauge.operators.ranking import best_row, nulls_last, ordered_scan
 from cohortgauge.plans.cohort import country, in_england, members
 from cohortgauge.plans.hospital.records import PATIENT, known_birth, patient_records
@@ -38,7 +38,7 @@ def linked_members(census: DataFrame, linkage: DataFrame) -> DataFrame:
         "region_code_census",
         "final_nhs_number",
     )
-    return people.join(linkage.select(PERSON, *LINK_COLUMNS), PERSON, "left")
+    return join_all_matches(people, linkage.select(PERSON, *LINK_COLUMNS), PERSON)
 
 
 def english_members_by(census: DataFrame, linkage: DataFrame, column: str) -> DataFrame:
@@ -110,7 +110,7 @@ def birth_agreement(census: DataFrame, linkage: DataFrame, tables: TablesByType)
     )
     links = people.distinct().join(linkage.select(PERSON, "key_seq").distinct(), PERSON, "left")
     counts = (
-        lookup(links, verdicts, claim)
+        lookup(links, verdicts, claim, skewed_like=people)
         .groupBy("key_seq")
         .agg(
             F.expr("count(*) AS links"),

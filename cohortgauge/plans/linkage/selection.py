@@ -56,11 +56,10 @@ def bias_profile(census: DataFrame) -> DataFrame:
         .groupBy("factor", "level")
         .agg(*named(n_linked=F.count_if(linked), n_unlinked=F.count_if(~linked)))
     )
-    totalled = with_group_totals(
-        counts, ["factor"], all_linked=F.sum("n_linked"), all_unlinked=F.sum("n_unlinked")
-    )
-    shares = totalled.withColumns(
-        {"a": F.try_divide("n_linked", "all_linked"), "b": F.try_divide("n_unlinked", "all_unlinked")}
+    shares = (
+        with_group_totals(counts, ["factor"], all_a=F.sum("n_linked"), all_b=F.sum("n_unlinked"))
+        .withColumn("a", F.try_divide("n_linked", "all_a"))
+        .withColumn("b", F.try_divide("n_unlinked", "all_b"))
     )
     return shares.selectExpr(
         *counts.columns,

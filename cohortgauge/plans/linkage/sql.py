@@ -140,6 +140,54 @@ FROM judged GROUP BY key_seq
 
 IDENTIFIER_CLUSTERS = f"WITH RECURSIVE {CLUSTERS} SELECT * FROM clusters"
 
+DUPLICATE_CENSUS_PEOPLE = f"""
+SELECT *, min(census_person_id) OVER person AS kept_person_id, count(*) OVER person AS n_numbers
+FROM (
+    SELECT DISTINCT census_person_id, final_nhs_number, {iso_date("dob_census")} AS birth_date,
+           sex_census AS sex
+    FROM census_linked WHERE trim(final_nhs_number, ' ') <> ''
+)
+WHERE COLUMNS(*) IS NOT NULL
+WINDOW person AS (PARTITION BY final_nhs_number, birth_date, sex)
+QUALIFY n_numbers > 1
+"""
+
+_TEXT_JOINS = [
+    (
+        "deaths_postcode",
+        "replace(pcdr, ' ', '') FROM death_records",
+        "replace(pcd, ' ', '') FROM postcode_lookup",
+    ),
+    ("deaths_census", "nhsno FROM death_records", "nhsno_deaths FROM census_linked"),
+    (
+        "hospital_census",
+        """newnhsno_hes
+        FROM (FROM hes_apc UNION ALL BY NAME FROM hes_op UNION ALL BY NAME FROM hes_ae)""",
+        "final_nhs_number FROM census_linked",
+    ),
+]
+_PERSON_JOIN = (
+    "census_linkage",
+    "census_person_id FROM census_linked",
+    "census_person_id FROM linkage_info",
+)
+_CLEAN_KEY = r"nullif(upper(regexp_replace(k, '[\s\pZ]', '', 'g')), '')"
+
+KEY_CLEANING_GAIN = "UNION ALL".join(
+    f"""(
+    WITH l AS (SELECT k, {_CLEAN_KEY} AS clean FROM (SELECT {left}) t(k)),
+    r AS (SELECT DISTINCT k, {_CLEAN_KEY} AS clean FROM (SELECT {right}) t(k))
+    SELECT '{name}' AS join_name, count(*) AS n_left, count(*) FILTER (matched) AS n_matched,
+           count(*) FILTER (NOT matched AND spellings > 0) AS n_gained,
+           count(*) FILTER (NOT matched AND spellings > 1) AS n_ambiguous
+    FROM (
+        SELECT EXISTS (FROM r WHERE r.k = l.k) AS matched,
+               (SELECT count(*) FROM r WHERE r.clean = l.clean) AS spellings
+        FROM l
+    ))"""
+    for name, left, right in _TEXT_JOINS
+)
+
 JOIN_CARDINALITY_AUDIT = "UNION ALL".join(
     f"""
     SELECT '{name}' AS join_name, count(*) AS n_left, count(*) FILTER (k IS NULL) AS n_null_key,
@@ -152,25 +200,7 @@ JOIN_CARDINALITY_AUDIT = "UNION ALL".join(
         FROM (SELECT {left}) l(k)
     )
     """
-    for name, left, right in [
-        (
-            "deaths_postcode",
-            "replace(pcdr, ' ', '') FROM death_records",
-            "replace(pcd, ' ', '') FROM postcode_lookup",
-        ),
-        ("deaths_census", "nhsno FROM death_records", "nhsno_deaths FROM census_linked"),
-        (
-            "census_linkage",
-            "census_person_id FROM census_linked",
-            "census_person_id FROM linkage_info",
-        ),
-        (
-            "hospital_census",
-            "newnhsno_hes FROM (FROM hes_apc UNION ALL BY NAME FROM hes_op"
-            " UNION ALL BY NAME FROM hes_ae)",
-            "final_nhs_number FROM census_linked",
-        ),
-    ]
+    for name, left, right in [*_TEXT_JOINS, _PERSON_JOIN]
 )
 
 # The cells to which the model of being linked is fitted.

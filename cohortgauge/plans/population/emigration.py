@@ -31,7 +31,8 @@ def contact_histories(census: DataFrame, tables: TablesByType) -> DataFrame:
     seen = seen.agg(F.expr(f"bit_or(shiftleft(1, year - {YEARS[0]})) AS contact_years"))
     history = F.coalesce("contact_years", F.lit(0))
     age = whole_years(F.datediff(F.lit(study.CENSUS_DAY), "birth_date"))
-    return lookup(distinct_lives(census, "census_person_id", key), seen, [key]).withColumns(
+    people = distinct_lives(census, "census_person_id", key)
+    return lookup(people, seen, [key], skewed_like=census).withColumns(
         {
             "contact_years": F.when(is_blank(key), dropout.UNTRACEABLE).otherwise(history),
             "census_age_grp": F.coalesce(age_band(age), F.lit("unknown")),

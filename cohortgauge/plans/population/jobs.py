@@ -134,6 +134,11 @@ def person_years_mortality(spark: SparkSession, source: Source) -> DataFrame:
     return mortality.person_years(Inputs(spark, source)["census_linked"])
 
 
+def cohort_life_table(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the cohort's life expectancy by sex and age, for comparison with national tables."""
+    return mortality.life_table(person_years_mortality(spark, source))
+
+
 def standardised_mortality(spark: SparkSession, source: Source) -> DataFrame:
     """Give age-standardised death rates by year and region, so that they can be compared."""
     inputs = Inputs(spark, source)

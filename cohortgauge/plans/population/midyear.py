@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import age_band, top_code
+from cohortgauge.functions.dates import midyear
 from cohortgauge.functions.measures import percent, strict_total
 from cohortgauge.operators.charts import Chart, chart_points, label_points
 from cohortgauge.operators.coverage import POOLED, all_grains, margins
 from cohortgauge.operators.frames import complete, fan_out, named
 from cohortgauge.operators.joins import lookup, null_safe_join
-from cohortgauge.plans.cohort import alive_at_midyear, lives, members, outlives_midyear, sex_label
+from cohortgauge.plans.cohort import alive_at_midyear, lives, members, outlives, sex_label
 from cohortgauge.plans.linkage.links import PERSON
 
 CELL = ("year", "country", "sex", "age")
@@ -32,21 +33,25 @@ def _multiply_linked(linkage: DataFrame) -> DataFrame:
 
 
 def counts(
-    census: DataFrame, linkage: DataFrame, years: Sequence[int] = study.COHORT_YEARS
+    census: DataFrame, linkage: DataFrame | None, years: Sequence[int] = study.COHORT_YEARS
 ) -> DataFrame:
-    """Members alive on 30 June by year, country, sex and age, once per link, in a single scan."""
-    people = lookup(lives(members(census), PERSON), _multiply_linked(linkage), [PERSON])
-    cells = alive_at_midyear(people, years).groupBy(*CELL)
-    return cells.agg(F.expr("sum(coalesce(links, 1)) AS n")).select(
-        "age", "sex", "country", "n", "year"
-    )
+    """Members alive on 30 June by year, country, sex and age, from a single scan of the census.
+
+    Given the ``linkage``, a member with several links counts once for each.
+    """
+    people, n = lives(members(census), PERSON), F.count("*")
+    if linkage is not None:
+        people = lookup(people, _multiply_linked(linkage), [PERSON])
+        n = F.expr("sum(coalesce(links, 1))")
+    cells = alive_at_midyear(people, years).groupBy(*CELL).agg(n.alias("n"))
+    return cells.select("age", "sex", "country", "n", "year")
 
 
 def control_totals(
     census: DataFrame, linkage: DataFrame, years: Sequence[int] = study.COHORT_YEARS
 ) -> DataFrame:
     """Each year's living members as joined rows ``n``, census rows and distinct persons."""
-    living_rows = {f"alive_{year}": F.count_if(outlives_midyear(F.lit(year))) for year in years}
+    living_rows = {f"alive_{year}": F.count_if(outlives(midyear(F.lit(year)))) for year in years}
     per_year = [{"year": F.lit(year), "rows": F.col(f"alive_{year}")} for year in years]
     totals = (
         lives(members(census), PERSON)

@@ -1,10 +1,10 @@
 """Death rates within the cohort. Rates that are too low point to deaths that were not linked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortgauge import study
-from cohortgauge.functions.categories import age_band
+from cohortgauge.functions.categories import age_band, age_band_labels
 from cohortgauge.functions.dates import DAYS_PER_YEAR, midyear, whole_years
 from cohortgauge.models import glm
 from cohortgauge.operators.frames import named
@@ -12,7 +12,8 @@ from cohortgauge.plans.cohort import alive_at_midyear, distinct_lives
 from cohortgauge.study import DateRange
 
 PER = 100_000
-_BAND_DAYS = 10 * DAYS_PER_YEAR
+_BAND_YEARS = 10
+_BAND_DAYS = _BAND_YEARS * DAYS_PER_YEAR
 # Just enough to keep the multiplier of a level without deaths finite.
 _RATE_MODEL_PENALTY = 1e-3
 
@@ -65,6 +66,38 @@ def person_years(census: DataFrame, period: DateRange = study.FOLLOW_UP) -> Data
     )
 
 
+def life_table(follow_up: DataFrame) -> DataFrame:
+    """Per sex, an abridged life table from ``person_years``, with a constant hazard in each band.
+
+    ``life_expectancy`` is the years left at the start of the band. It is null unless every later
+    band has follow-up and the open one has a death.
+    """
+    labels = age_band_labels()
+    bands = (
+        follow_up.groupBy("sex", "age_grp")
+        .agg(*named(person_years=F.sum("person_days") / DAYS_PER_YEAR, deaths=F.sum("deaths")))
+        .withColumn("hazard", F.col("deaths") / F.col("person_years"))
+        .withColumn("bands_left", F.array_position(F.lit(labels[::-1]), F.col("age_grp")))
+    )
+    # Work back from the open band, whose members can expect to live for 1 / hazard years.
+    hazards = F.collect_list("hazard").over(Window.partitionBy("sex").orderBy("bands_left"))
+
+    def add_younger_band(years_beyond: Column, hazard: Column) -> Column:
+        survival = F.exp(-_BAND_YEARS * hazard)
+        years_within = F.when(hazard > 0, (1 - survival) / hazard).otherwise(_BAND_YEARS)
+        return years_within + survival * years_beyond
+
+    expectancy = F.aggregate(
+        F.slice("hazards", 2, len(labels)), F.expr("try_divide(1, hazards[0])"), add_younger_band
+    )
+    is_unbroken = F.array_size("hazards") == F.col("bands_left")
+    return (
+        bands.withColumn("hazards", hazards)
+        .withColumn("life_expectancy", F.when(is_unbroken, expectancy))
+        .drop("hazards", "bands_left")
+    )
+
+
 def risk_cells(census: DataFrame, *by: str) -> DataFrame:
     """Members ``at_risk`` each 30 June, and their ``deaths`` within a year, by year and age band.
 
@@ -102,7 +135,7 @@ def standardised_rates(census: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def expected_deaths(census: DataFrame) -> DataFrame:
-    """Risk cells with the deaths ``expected`` if year, age, sex and region each multiply the rate."""
+    """Risk cells with the deaths ``expected`` if year, age, sex and region multiply the rate."""
     model = glm.fit(
         risk_cells(census, "sex", "region"),
         ["year", "age_grp", "sex", "region"],

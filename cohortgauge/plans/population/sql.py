@@ -156,6 +156,25 @@ SELECT year, sex, age_grp, sum(last_day - first_day + 1)::BIGINT AS person_days,
 FROM pieces WHERE first_day <= last_day GROUP BY year, sex, age_grp
 """
 
+COHORT_LIFE_TABLE = f"""
+WITH bands AS (
+    SELECT sex, age_grp, sum(person_days) / 365 AS person_years, sum(deaths)::BIGINT AS deaths,
+           sum(deaths) / person_years AS hazard, left(age_grp, 1)::INT AS band
+    FROM ({PERSON_YEARS_MORTALITY}) GROUP BY sex, age_grp
+),
+ahead AS (
+    SELECT b.*,
+           exp(-10 * (sum(later.hazard) OVER (PARTITION BY b.sex, b.band ORDER BY later.band)
+                      - later.hazard)) AS reaches,
+           CASE WHEN later.band = 9 THEN 1 / nullif(later.hazard, 0) WHEN later.hazard = 0 THEN 10
+                ELSE (1 - exp(-10 * later.hazard)) / later.hazard END AS years
+    FROM bands b JOIN bands later ON b.sex IS NOT DISTINCT FROM later.sex AND later.band >= b.band
+)
+SELECT sex, age_grp, person_years, deaths, hazard,
+       if(count(years) = 10 - band, sum(reaches * years), NULL) AS life_expectancy
+FROM ahead GROUP BY sex, age_grp, person_years, deaths, hazard, band
+"""
+
 # The cells to which the model of mortality is fitted.
 RISK_CELLS = f"""
 WITH {_LIVES}

@@ -47,8 +47,10 @@ class Inputs:
         """Open an input and check that it has the required columns."""
         if name not in self._locations:
             raise MissingInputError(f"no location given for {name}")
-        table = self._open(name, self._locations[name])
-        return require_columns(table, REQUIRED_COLUMNS[name], name)
+        location = self._locations[name]
+        if "/" in location and not filesystem.glob(self.spark, location):
+            raise MissingInputError(f"{name} not found at {location}")
+        return require_columns(self._open(name, location), REQUIRED_COLUMNS[name], name)
 
     def hospital(self, types: Iterable[str] = study.ACTIVITY_YEARS) -> TablesByType:
         """The hospital records of each activity type."""

@@ -53,6 +53,14 @@ class Workspace:
         )
         return self.spark.table(name).select(*df.columns)
 
+    def replace_partitions(
+        self, df: DataFrame, name: str, partition_by: Sequence[str]
+    ) -> DataFrame:
+        """Replace those partitions of a saved table that ``df`` has rows for; return the table."""
+        writer = df.hint("rebalance", *partition_by).write.options(partitionOverwriteMode="dynamic")
+        writer.parquet(self.path("tables", name), "overwrite", list(partition_by))
+        return self.reopen_table(name, df.schema, partition_by)
+
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import breakdowns
+from cohortgauge.plans.deaths.geography import english_areas
 from cohortgauge.plans.deaths.register import DeathRegister
 from cohortgauge.plans.hospital import coverage, records
 from cohortgauge.sources.inputs import Feeds, Inputs, Source
@@ -29,12 +30,11 @@ def stream_death_coverage(
 ) -> DataFrame:
     """Keep monthly death coverage current as registrations arrive, some of them years late."""
     inputs = Inputs(spark, source)
-    postcodes, census = inputs["postcode_lookup"], inputs["census_linked"]
+    places, census = english_areas(inputs["postcode_lookup"]), inputs["census_linked"]
     deaths = breakdowns.registrations(Feeds(spark, source, batch_bytes)["death_records"])
 
     def count(new_deaths: DataFrame) -> DataFrame:
-        english = breakdowns.in_england(new_deaths, postcodes)
-        return breakdowns.count_by_month(breakdowns.flag_covered(english, census))
+        return breakdowns.count_by_month(new_deaths.join(places, "pcd"), census)
 
     runner = StreamRunner(Workspace(spark, output), "live_death_coverage", every)
     return runner.accumulate(
@@ -54,8 +54,9 @@ def stream_death_updates(
     workspace, name = Workspace(spark, output), "live_death_register"
     updates = Feeds(spark, source, batch_bytes)["death_updates"]
     register = DeathRegister(workspace, Inputs(spark, source)["death_records"], name)
+    runner = StreamRunner(workspace, name, every)
     # Merging a batch twice changes nothing, so a batch that comes again needs no special care.
-    StreamRunner(workspace, name, every).run(updates, "append", lambda batch, _: register.merge(batch))
+    runner.run(updates, "append", lambda batch, _: register.merge(batch))
     return register.read()
 
 
@@ -120,9 +121,9 @@ def stream_weekly_activity(
     late_after_days: int = 90,
 ) -> DataFrame:
     """Count hospital activity by the week it happened, showing how much is reported late."""
-    activity = monitors.dated_activity(Feeds(spark, source, batch_bytes).hospital(), late_after_days)
+    tables = Feeds(spark, source, batch_bytes).hospital()
     return StreamRunner(Workspace(spark, output), "live_weekly_activity", every).accumulate(
-        activity,
+        monitors.dated_activity(tables, late_after_days),
         count=monitors.weekly_counts,
         keys=["type", "week_start"],
         sums=["records", "unidentified", "late_records"],

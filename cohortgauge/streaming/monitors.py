@@ -19,8 +19,8 @@ def age_stages(tables: TablesByType) -> DataFrame:
     """For each record, the ``stage`` that its age implies for the patient, and all earlier ones."""
     age_11 = is_eleven_or_over(whole_years(age_in_days("birth_date")))
     reached = F.coalesce(2 - age_11, F.lit(0))
-    stage = F.explode(F.sequence(F.lit(0), reached))
-    return patient_records(tables, "birth_date").select("type", "year", PATIENT, stage.alias("stage"))
+    stage = F.explode(F.sequence(F.lit(0), reached)).alias("stage")
+    return patient_records(tables, "birth_date").select("type", "year", PATIENT, stage)
 
 
 def patient_moves(new_stages: DataFrame, covered_identifiers: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def patient_moves(new_stages: DataFrame, covered_identifiers: DataFrame) -> Data
         {"step": F.col("stage") - 1, "change": F.lit(-1)},
     )
     return (
-        flag_members(new_stages, covered_identifiers, PATIENT, "covered", hot_keys=False)
+        flag_members(new_stages, covered_identifiers, PATIENT, "covered")
         .select("type", "year", "covered", moves)
         .where("step >= 0")
         .groupBy("type", "year", F.expr(f"{_AGE_STAGES}[step] AS age_11"))

@@ -39,9 +39,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open, while a query starts."""
-    added = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults, context = dict(STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition opens its own store, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    added = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
