@@ -1,5 +1,7 @@
 """Running SQL in DuckDB over a folder of inputs, and comparing results regardless of row order."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -35,6 +37,23 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in columns)), key=order)
 
 
+def dicts_of(table: pa.Table | DataFrame) -> list[dict]:
+    """All rows as dictionaries."""
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; after an action, the plan that ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def file_states(folder: str | Path, pattern: str = "part-*") -> dict[Path, int]:
+    """When each data file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
+
+
 def _is_same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)

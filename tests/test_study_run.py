@@ -1,0 +1,67 @@
+"""The whole study: what it saves, and how it carries on after a stop."""
+
+import logging
+
+import pytest
+
+from cohortgauge.operators.frames import literal_rows
+from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.inputs import folder_locations
+from cohortgauge.sources.schemas import MissingInputError
+from cohortgauge.study_run import full_study_run
+from tests.comparison import assert_same_rows, file_states, rows_of, run_sql
+from tests.failures import Stopped, stop_at_marker
+from tests.made_up import member
+from tests.test_jobs_match_sql import STATEMENTS
+
+TABLES = {"mortality_extract": "deaths_2011_2022_t1", "activity_extract": "hospital_extract_t1"}
+
+
+def written(caplog) -> set[str]:
+    return {entry.args[1] for entry in caplog.records if entry.getMessage().startswith("wrote")}
+
+
+def test_a_resumed_run_redoes_only_what_is_unfinished(spark, awkward_tables, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "cohortgauge")
+    options = {"output": str(tmp_path), "suffix": "t1"}
+    with stop_at_marker("death_coverage_summary"), pytest.raises(Stopped):
+        full_study_run(spark, awkward_tables, **options)
+    extracts = file_states(tmp_path / "tables")
+    # One finished output loses its rows, and the next session starts with an empty catalog.
+    next((tmp_path / "csv" / "sample_flow").glob("part-*")).unlink()
+    for table in TABLES.values():
+        spark.sql(f"DROP TABLE {table}")
+
+    caplog.clear()
+    manifest = rows_of(full_study_run(spark, awkward_tables, **options))
+    assert written(caplog) == {"death_coverage_summary", "death_coverage_by_month", "sample_flow"}
+    assert file_states(tmp_path / "tables") == extracts
+    assert "placed by their postcode" in caplog.text and "without a population" in caplog.text
+
+    assert len(manifest) == 13
+    for name, kind, n_rows in manifest:
+        expected = run_sql(STATEMENTS[name], awkward_tables)
+        if kind == "table":
+            saved = spark.table(TABLES[name]).select(*expected.column_names)
+        else:
+            schema = spark.createDataFrame(expected).schema
+            saved = read_csv(spark, str(tmp_path / "csv" / name), schema)
+        assert n_rows == len(expected)
+        assert_same_rows(saved, expected)
+
+
+def test_outputs_of_another_delivery_are_not_kept(spark, deliver, tmp_path, caplog):
+    full_study_run(spark, deliver(census_linked=[member()]), output=str(tmp_path))
+    caplog.set_level(logging.INFO, "cohortgauge")
+    manifest = rows_of(full_study_run(spark, deliver(), output=str(tmp_path)))
+    assert len(written(caplog)) == 13
+    with_rows = {name: n_rows for name, _, n_rows in manifest if n_rows}
+    assert with_rows == {"coding_missingness": 22, "death_coverage_summary": 1}
+
+
+def test_a_missing_column_stops_the_run_before_any_write(spark, deliver, tmp_path):
+    literal_rows(spark, [], "file_year int, operstat int").createOrReplaceTempView("old_coding")
+    source = folder_locations(deliver()) | {"hes_op_extra": "old_coding"}
+    with pytest.raises(MissingInputError, match="hes_op_extra lacks required columns: diag_4_01"):
+        full_study_run(spark, source, output=str(tmp_path))
+    assert not any(tmp_path.iterdir())
