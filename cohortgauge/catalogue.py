@@ -10,29 +10,30 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from cohortgauge import study_run
 from cohortgauge.plans.coding import jobs as coding
 from cohortgauge.plans.deaths import jobs as deaths
 from cohortgauge.plans.hospital import jobs as hospital
 from cohortgauge.plans.linkage import jobs as linkage
 from cohortgauge.plans.population import jobs as population
+from cohortgauge.plans.report import jobs as report
 from cohortgauge.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
 
 def _jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, in the order that it defines them."""
     return {
         name: function
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
     }
 
 
 JOBS_BY_SUBJECT = {
-    "study": _jobs_in(study_run),
+    "report": _jobs_in(report),
     "deaths": _jobs_in(deaths),
     "hospital": _jobs_in(hospital),
     "coding": _jobs_in(coding),

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +49,7 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     ranked = salted.hint("rebalance", "node", skew.SALT).withColumns(
         {"node_rank": F.xxhash64(F.lit(step), node), "other_rank": F.xxhash64(F.lit(step), other)}
     )
-    proposals = ranked.mapInPandas(_partition_leaders, edges.toDF("node", "leader").schema)
+    proposals = ranked.mapInArrow(_partition_leaders, edges.toDF("node", "leader").schema)
     rank = F.struct(F.xxhash64(F.lit(step), "leader"), "leader")
     return proposals.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
 
@@ -61,13 +61,14 @@ def _collapse(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return renamed.select(*ends).where("node != other").distinct()
 
 
-def _partition_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _partition_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For the nodes of one partition, the lowest-ranked node that its edges connect them to."""
-    frames = list(batches)
-    if not frames:
+    received = list(batches)
+    if not received:
         return
-    edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["other"]]))
+    edges = pa.Table.from_batches(received)
+    ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
+    codes, nodes = ends.indices.to_numpy(), ends.dictionary
     ranks = np.empty(len(nodes), dtype=np.int64)
     ranks[codes] = np.concatenate([edges["node_rank"], edges["other_rank"]])
     by_rank = np.argsort(ranks)
@@ -80,5 +81,5 @@ def _partition_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         while (parent[parent] != parent).any():
             parent = parent[parent]
 
-    own = np.unique(left)
-    yield pd.DataFrame({"node": nodes[by_rank[own]], "leader": nodes[by_rank[parent[own]]]})
+    own, ranked = np.unique(left), nodes.take(by_rank)
+    yield pa.record_batch({"node": ranked.take(own), "leader": ranked.take(parent[own])})

@@ -1,11 +1,10 @@
-"""Joins that stay balanced under hot keys, and audits of joins that may lose or add rows."""
+"""Joins that stay balanced under hot keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortgauge.functions.measures import total, total_if
 from cohortgauge.operators import skew
 from cohortgauge.operators.frames import named, stack
 
@@ -28,7 +27,7 @@ def lookup(
         # Without the hint, Spark may still shuffle on the hot key to save a later shuffle.
         return rows.join(F.broadcast(table), list(keys), how)
     key = keys[0]
-    hot = skew.hot_keys(skewed_like or rows, key)
+    hot = skew.hot_keys(rows if skewed_like is None else skewed_like, key)
     if not hot:
         return rows.join(table, list(keys), how)
     scattered, replicated = skew.scatter(rows, key, hot), skew.replicate(table, key, hot)
@@ -40,10 +39,10 @@ def join_all_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
     A key that is hot among the ``others`` is sure to match, so it is joined the other way around.
     """
-    crowded = [] if skew.fits_broadcast(others) else skew.hot_keys(others.dropna(subset=key), key)
+    crowded = {} if skew.fits_broadcast(others) else skew.hot_keys(others.dropna(subset=key), key)
     if not crowded:
         return lookup(rows, others, [key])
-    is_crowded = skew.is_among(key, crowded)
+    is_crowded = skew.parts_of(key, crowded) > 1
     usual = lookup(rows.where(~is_crowded), others.where(~is_crowded), [key])
     return stack([usual, lookup(others.where(is_crowded), rows.where(is_crowded), [key], "inner")])
 
@@ -79,58 +78,8 @@ def null_safe_join(
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Set aggregates of each group beside its rows without gathering the group in one task."""
-    return null_safe_join(df, df.groupBy(*keys).agg(*named(**totals)), keys)
+    """Set aggregates of each group beside its rows without gathering the group in one task.
 
-
-def _rows_per_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    """Each ``key`` with its rows ``n`` on the left and its ``matches`` on the right."""
-    sides = stack(
-        keys.toDF("key").withColumn("is_left", F.lit(is_left))
-        for keys, is_left in ((left_keys, True), (right_keys.dropna(), False))
-    )
-    is_left = F.col("is_left")
-    return sides.groupBy("key").agg(*named(n=F.count_if(is_left), matches=F.count_if(~is_left)))
-
-
-def audit_left_join(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    """One row on what a left join of two one-column tables would do, without running it.
-
-    Both sides are reduced to a count per key, so a key that is repeated on both sides costs a
-    multiplication and not its product in rows.
-    """
-    per_key, matches = _rows_per_key(left_keys, right_keys), F.col("matches")
-    audit = per_key.where("n > 0").agg(
-        *named(
-            n_left=total("n"),
-            n_null_key=total_if(F.col("key").isNull(), "n"),
-            n_unmatched=total_if(matches == 0, "n"),
-            n_multiplied=total_if(matches > 1, "n"),
-            n_joined=total(F.col("n") * F.greatest(matches, F.lit(1))),
-            max_matches=F.coalesce(F.max(matches), F.lit(0)),
-        )
-    )
-    return audit.withColumn("rows_kept", F.col("n_joined") == F.col("n_left"))
-
-
-def audit_key_cleaning(
-    left_keys: DataFrame, right_keys: DataFrame, clean: Callable[[str], Column]
-) -> DataFrame:
-    """One row on how many more left rows would match if the text keys of both sides were cleaned.
-
-    A gain is ambiguous if it could be any of several right keys. A key cleaned away gains nothing.
+    The totals are broadcast, so the keys must take a known, small set of values.
     """
-    is_known = F.col("matches") > 0
-    cleaned = _rows_per_key(left_keys, right_keys).groupBy(clean("key").alias("key"))
-    cleaned = cleaned.agg(
-        *named(n=F.sum("n"), matched=total_if(is_known, "n"), spellings=F.count_if(is_known))
-    )
-    gain = F.expr("if(key != '', n - matched, 0)")
-    return cleaned.agg(
-        *named(
-            n_left=total("n"),
-            n_matched=total("matched"),
-            n_gained=total_if(F.col("spellings") > 0, gain),
-            n_ambiguous=total_if(F.col("spellings") > 1, gain),
-        )
-    )
+    return null_safe_join(df, F.broadcast(df.groupBy(*keys).agg(*named(**totals))), keys)

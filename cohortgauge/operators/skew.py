@@ -1,15 +1,22 @@
 """Finding the keys that would overload one task of a join, and salting them."""
 
+from collections.abc import Mapping
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# About this much of a key column is sampled, which is of the order of 100,000 rows. A key is hot
-# if the sample holds it this often. Only the hottest are salted; all others join as usual.
-SAMPLE_BYTES = 2**20
-_HOT_COUNT = 100
-_MAX_HOT_KEYS = 1000
+# A column of up to this size cannot overload a task, however it is distributed.
+HARMLESS_BYTES = 2**20
+_SAMPLE_ROWS = 200_000
+# Fewer sightings than this may be chance. It also bounds the number of hot keys.
+_MIN_SIGHTINGS = 100
+# Salted parts are smaller than an average task, as several may hash to the same one.
+_PARTS_PER_TASK = 4
+
+HotKeys = Mapping[object, int]
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -23,41 +30,43 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The values, null included, that fill a noticeable share of a column.
+def hot_keys(df: DataFrame, key: str) -> HotKeys:
+    """The values of a column, null included, that need splitting, and into how many parts.
 
-    This scans the one column, unless it is so small that no task could be overloaded.
+    Parts are in proportion to a value's share of a sample, so all keys together get only a few
+    per shuffle partition. Unless the column is harmlessly small, this runs jobs that scan it.
     """
     keys = df.select(key)
-    size = estimated_bytes(keys)
-    if size <= SAMPLE_BYTES:
-        return []
-    counts = keys.sample(SAMPLE_BYTES / size, seed=0).groupBy(key).count()
-    frequent = counts.where(F.col("count") >= _HOT_COUNT).orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(_MAX_HOT_KEYS)]
-
-
-def is_among(key: str, values: list) -> Column:
-    """Whether a column holds one of the values, of which null may be one. Never null."""
-    known = [value for value in values if value is not None]
-    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(known))
-
-
-def scatter(df: DataFrame, key: str, hot: list) -> DataFrame:
-    """Add a salt that keeps the rows of hot keys as widely spread as they were read.
-
-    The salt is the row's partition and not a random number, so a task that is run again after
-    the loss of an executor sends every row to the same place.
+    n_rows = keys.count() if estimated_bytes(keys) > HARMLESS_BYTES else 0
+    if n_rows < _MIN_SIGHTINGS:
+        return {}
+    n_sampled = min(n_rows, _SAMPLE_ROWS)
+    sightings = keys.sample(n_sampled / n_rows, seed=0).groupBy(key).count()
+    n_parts = _PARTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = sightings.where(F.col("count") >= max(_MIN_SIGHTINGS, 2 * n_sampled / n_parts))
+    return {value: ceil(n_parts * count / n_sampled) for value, count in frequent.collect()}
+
+
+def parts_of(key: str, hot: HotKeys) -> Column:
+    """Into how many parts a row's key is split; 1 unless it is hot."""
+    values = [value for value in hot if value is not None]
+    parts = F.when(F.isnull(key), hot.get(None, 1))
+    if values:
+        by_value = F.map_from_arrays(F.lit(values), F.lit([hot[value] for value in values]))
+        parts = parts.when(F.col(key).isin(values), by_value[F.col(key)])
+    return parts.otherwise(1)
+
+
+def scatter(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Add a salt that spreads the rows of each hot key over its parts.
+
+    The salt comes from the row's partition and not from a random number, so a task that is run
+    again after the loss of an executor sends every row to the same place.
     """
-    salt = F.spark_partition_id() % _n_salts(df)
-    return df.withColumn(SALT, F.when(is_among(key, hot), salt).otherwise(0))
+    return df.withColumn(SALT, F.spark_partition_id() % parts_of(key, hot))
 
 
-def replicate(df: DataFrame, key: str, hot: list) -> DataFrame:
+def replicate(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Repeat the rows of hot keys for every salt that ``scatter`` may give them."""
-    last_salt = F.when(is_among(key, hot), _n_salts(df) - 1).otherwise(0)
-    return df.where(F.isnotnull(key)).withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-
-
-def _n_salts(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.sequence(F.lit(0), parts_of(key, hot) - 1)
+    return df.where(F.isnotnull(key)).withColumn(SALT, F.explode(salts))

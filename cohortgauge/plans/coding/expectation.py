@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from cohortgauge.functions.measures import logistic, logit
 from cohortgauge.operators.frames import named
-from cohortgauge.operators.joins import null_safe_join
+from cohortgauge.operators.joins import lookup
 from cohortgauge.plans.coding import eras
 from cohortgauge.sources.inputs import TablesByType
 
-PROVIDER = ["type", "procode_hes"]
+PROVIDER = ["provider", "type"]
+
+
+def _provider() -> Column:
+    """A join key under which the records without a provider code count as one more provider."""
+    return F.coalesce(F.concat(F.lit("code "), "procode_hes"), F.lit("no code"))
+
+
+def _years_into_study() -> Column:
+    return (F.col("year") - eras.SEPARATE.years[0]).cast("double")
 
 
 def provider_histories(records: TablesByType, extras: TablesByType) -> DataFrame:
@@ -25,6 +34,7 @@ def provider_histories(records: TablesByType, extras: TablesByType) -> DataFrame
     return (
         eras.separately_coded_records(records, "procode_hes")
         .join(labels, eras.RECORD_KEY)
+        .withColumn("provider", _provider())
         .groupBy(*PROVIDER)
         .agg(
             *named(
@@ -38,10 +48,6 @@ def provider_histories(records: TablesByType, extras: TablesByType) -> DataFrame
     )
 
 
-def _years_into_study() -> Column:
-    return (F.col("year") - eras.SEPARATE.years[0]).cast("double")
-
-
 def type_parameters(histories: DataFrame) -> DataFrame:
     """Per type, the overall ``rate`` at ``mean_time``, its ``slope`` and its ``prior_records``."""
     sums = histories.groupBy("type").agg(
@@ -73,9 +79,12 @@ def score(records: TablesByType, histories: DataFrame, max_regret: float) -> Dat
     no more than the fraction ``max_regret``.
     """
     later = eras.inline_codes(records, "record_id", "procode_hes", "diagnosis")
-    labelled = later.withColumn("missing", eras.diagnosis_is_missing()).drop("diagnosis").distinct()
+    labelled = later.select(
+        *eras.RECORD_KEY, *named(provider=_provider(), missing=eras.diagnosis_is_missing())
+    )
+    # The parameters have one row per activity type.
     informed = (
-        null_safe_join(labelled, histories, PROVIDER)
+        lookup(labelled.distinct(), histories, PROVIDER, skewed_like=labelled)
         .join(F.broadcast(type_parameters(histories)), "type", "left")
         .fillna(0.0, ["n", "m"])
     )

@@ -14,6 +14,7 @@ from cohortgauge.plans.coding import eras
 from cohortgauge.plans.hospital.coverage import flag_covered
 from cohortgauge.plans.hospital.records import PATIENT
 from cohortgauge.sources.inputs import TablesByType
+from cohortgauge.sources.scratch import checkpointed
 
 DIAGNOSES = Rate("n_missing_diag", "n", "missing_rate_diag")
 PROCEDURES = Rate("n_missing_op", "n", "missing_rate_op")
@@ -75,7 +76,9 @@ def by_membership(records: TablesByType, extras: TablesByType, census: DataFrame
 def provider_scores(records: TablesByType, extras: TablesByType) -> DataFrame:
     """Each provider's missing diagnoses, in standard errors from the rate of its type and year."""
     keys = ["type", "year", "procode_hes"]
-    providers = DIAGNOSES.pool(eras.missing_counts_with(records, extras, "procode_hes"), keys)
+    counts = eras.missing_counts_with(records, extras, "procode_hes")
+    # Without the checkpoint, the totals would repeat the join of all records to their codes.
+    providers = checkpointed(DIAGNOSES.pool(counts, keys))
     compared = with_group_totals(providers, keys[:2], p=F.sum(DIAGNOSES.part) / F.sum("n"))
     z_score = F.expr("try_divide(missing_rate_diag - p, sqrt(p * (1 - p) / n))")
     return compared.select(*keys, *_DIAGNOSIS_MEASURES, z_score.alias("z_score"))

@@ -39,23 +39,28 @@ def _per_identifier(deaths: DataFrame, **by: Column) -> DataFrame:
     return deaths.groupBy("nhsno", *named(**by)).agg(F.count("*").alias("deaths"))
 
 
-def count_covered(deaths: DataFrame, census: DataFrame, **by: Column) -> DataFrame:
-    """The ``english_deaths`` of each group, those of residents, and their share."""
-    identifiers = residents(census).select("nhsno_deaths")
-    flagged = flag_members(_per_identifier(deaths, **by), identifiers, "nhsno", "is_resident")
+def covered_identifiers(census: DataFrame) -> DataFrame:
+    """The distinct identifiers under which residents appear in the death register."""
+    return residents(census).select("nhsno_deaths").dropna().distinct()
+
+
+def count_covered(deaths: DataFrame, covered: DataFrame, **by: Column) -> DataFrame:
+    """Each group's ``english_deaths``, those among the ``covered_identifiers``, and their share."""
+    flagged = flag_members(_per_identifier(deaths, **by), covered, "nhsno", "is_resident")
     counts = flagged.withColumn("covered", F.expr("if(is_resident, deaths, 0)"))
     return COVERAGE.pool(counts, list(by)).select(*by, "deaths", "covered", "coverage")
 
 
-def count_by_month(deaths: DataFrame, census: DataFrame) -> DataFrame:
-    """The coverage of ``english_deaths`` in each ``death_month`` that has any."""
-    return count_covered(deaths, census, death_month=F.trunc("death_date", "month"))
+def count_by_month(deaths: DataFrame, covered: DataFrame) -> DataFrame:
+    """The ``count_covered`` of each ``death_month`` that has any death."""
+    return count_covered(deaths, covered, death_month=F.trunc("death_date", "month"))
 
 
 def by_area(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
     """Coverage by region and urban-rural class, by each alone, and overall."""
-    english = english_deaths(deaths, postcodes, areas=["rgn", "ru11ind"])
-    cells = count_covered(english, census, rgn=F.col("rgn"), ru11ind=F.col("ru11ind"))
+    areas = {name: F.col(name) for name in ("rgn", "ru11ind")}
+    english = english_deaths(deaths, postcodes, areas=list(areas))
+    cells = count_covered(english, covered_identifiers(census), **areas)
     report = COVERAGE.margins(cells, [["rgn", "ru11ind"], ["rgn"], ["ru11ind"]])
     return report.select(*cells.columns)
 
@@ -69,7 +74,7 @@ def _months_starting_in(period: DateRange) -> list[date]:
 def rolling_trend(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
     """Coverage in each month after that of the census, over twelve months, and a year before."""
     months = _months_starting_in(study.FOLLOW_UP)
-    observed = count_by_month(english_deaths(deaths, postcodes), census)
+    observed = count_by_month(english_deaths(deaths, postcodes), covered_identifiers(census))
     lag = F.col("lag")
 
     def coverage_of(lags: Column) -> Column:
@@ -136,7 +141,8 @@ def odds_model(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> Da
         "sex": F.col("sex"),
         "age_grp": age_band(F.col("ageinyrs")),
     }
-    cells = count_covered(english_deaths(deaths, postcodes, "sex", "ageinyrs"), census, **factors)
+    english = english_deaths(deaths, postcodes, "sex", "ageinyrs")
+    cells = count_covered(english, covered_identifiers(census), **factors)
     model = glm.fit(cells, list(factors), events="covered", trials="deaths", family=glm.LOGISTIC)
     schema = "factor string, level string, deaths bigint, coefficient double"
     return literal_rows(deaths.sparkSession, model.terms, schema)

@@ -25,6 +25,11 @@ def dated_within(deaths: DataFrame, period: DateRange, column: str = "dod") -> D
     return deaths.where(F.col(column).between(first, last) & compact_date(column).isNotNull())
 
 
+def snapshot_name(suffix: str, period: DateRange = study.MORTALITY_YEARS) -> str:
+    """The table name of the deaths of a period, such as ``deaths_2011_2022_20230116``."""
+    return f"deaths_{period.first.year}_{period.last.year}_{suffix}"
+
+
 def followed_deaths(deaths: DataFrame, period: DateRange = study.FOLLOW_UP) -> DataFrame:
     """The deaths of the follow-up, with ``death_date`` and the postcode key ``pcd`` added."""
     added = {"death_date": compact_date("dod"), "pcd": without_spaces("pcdr")}

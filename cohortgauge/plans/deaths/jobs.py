@@ -36,11 +36,6 @@ def _cells(spark: SparkSession, source: Source) -> DataFrame:
     return coverage.cells(*_linked_inputs(spark, source))
 
 
-def mortality_table_name(suffix: str, period: DateRange = study.MORTALITY_YEARS) -> str:
-    """The name of a snapshot of the register, such as ``deaths_2011_2022_20230116``."""
-    return f"deaths_{period.first.year}_{period.last.year}_{suffix}"
-
-
 def mortality_extract(
     spark: SparkSession,
     source: Source,
@@ -59,7 +54,7 @@ def mortality_extract(
         raise ValueError(f"basis must be one of {DATE_BASES}, not {basis!r}")
     deaths = require_columns(Inputs(spark, source)["death_records"], [basis], "death_records")
     snapshot = geography.dated_within(deaths, period, basis)
-    return Workspace(spark, output).save_table(snapshot, mortality_table_name(suffix, period))
+    return Workspace(spark, output).save_table(snapshot, geography.snapshot_name(suffix, period))
 
 
 def deaths_with_geography(spark: SparkSession, source: Source) -> DataFrame:

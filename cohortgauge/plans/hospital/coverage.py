@@ -29,8 +29,8 @@ COVERAGE = Rate("hosp_in_census", "hosp")
 
 
 def covered_identifiers(census: DataFrame) -> DataFrame:
-    """The identifiers under which English residents appear in hospital records."""
-    return english_residents(census).select("final_nhs_number")
+    """The distinct identifiers under which English residents appear in hospital records."""
+    return english_residents(census).select("final_nhs_number").dropna().distinct()
 
 
 def flag_covered(patients: DataFrame, census: DataFrame) -> DataFrame:

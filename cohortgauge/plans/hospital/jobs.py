@@ -10,6 +10,7 @@ from cohortgauge.plans.hospital import coverage, estimates, histories, quality,
 from cohortgauge.plans.hospital.records import PARTITIONS, PATIENT
 from cohortgauge.plans.linkage import identifiers
 from cohortgauge.sources.inputs import Inputs, Source, TablesByType
+from cohortgauge.sources.schemas import require_columns
 from cohortgauge.sources.tables import PartitionedTable
 from cohortgauge.sources.workspace import Workspace
 from cohortgauge.study import YearsByType
@@ -22,9 +23,12 @@ def _with_census(spark: SparkSession, source: Source) -> tuple[TablesByType, Dat
     return inputs.hospital(), inputs["census_linked"]
 
 
-def extract_table_name(suffix: str) -> str:
-    """The name of a dated patient extract."""
-    return f"hospital_extract_{suffix}"
+def _extract_rows(spark: SparkSession, source: Source, extract_table: str | None) -> DataFrame:
+    """A saved extract or, to the same effect, the records with its columns and their repeats."""
+    if extract_table:
+        return require_columns(spark.table(extract_table), records.EXTRACT_COLUMNS, extract_table)
+    tables = Inputs(spark, source).hospital()
+    return records.with_extract_age(records.study_records(tables, PATIENT, "dob_hes"))
 
 
 def activity_extract(
@@ -37,11 +41,11 @@ def activity_extract(
 ) -> DataFrame:
     """Save the distinct patients and birth dates of each yearly table, with the age in days.
 
-    Patient-level analyses can read this much smaller table in place of the records.
+    Jobs with the option ``extract_table`` can read this smaller table in place of the records.
     """
     tables = Inputs(spark, source).hospital(years)
     rows = records.extract(records.study_records(tables, PATIENT, "dob_hes", years=years))
-    return Workspace(spark, output).save_table(rows, extract_table_name(suffix), PARTITIONS)
+    return Workspace(spark, output).save_table(rows, records.extract_name(suffix), PARTITIONS)
 
 
 def activity_extract_refresh(
@@ -68,15 +72,18 @@ def activity_extract_refresh(
 
 
 def patient_year_ages(
-    spark: SparkSession, source: Source, *, ignore_placeholder: bool = False
+    spark: SparkSession,
+    source: Source,
+    *,
+    extract_table: str | None = None,
+    ignore_placeholder: bool = False,
 ) -> DataFrame:
     """Settle conflicting birth dates by keeping each patient's youngest age per year and type.
 
     Someone with only the placeholder birth date is over 200, or null with ``ignore_placeholder``.
     """
-    dated = records.study_records(Inputs(spark, source).hospital(), PATIENT, "birth_date")
-    birth = records.known_birth() if ignore_placeholder else "birth_date"
-    return records.youngest_ages(dated.withColumn("age", records.age_in_days(birth)))
+    rows = _extract_rows(spark, source, extract_table)
+    return records.youngest_ages(records.without_placeholder(rows) if ignore_placeholder else rows)
 
 
 def patient_ages_preview(spark: SparkSession, source: Source, *, rows: int = 100) -> DataFrame:
@@ -84,28 +91,37 @@ def patient_ages_preview(spark: SparkSession, source: Source, *, rows: int = 100
     return patient_year_ages(spark, source).limit(rows)
 
 
-def patients_by_type(spark: SparkSession, source: Source) -> DataFrame:
+def patients_by_type(
+    spark: SparkSession, source: Source, *, extract_table: str | None = None
+) -> DataFrame:
     """Count the distinct patients of each activity type over all study years."""
-    patients = coverage.patients_per_type(records.patient_records(Inputs(spark, source).hospital()))
+    patients = coverage.patients_per_type(_extract_rows(spark, source, extract_table))
     return patients.groupBy("type").agg(F.count("*").alias("n"))
 
 
 def hospital_coverage(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    extract_table: str | None = None,
 ) -> DataFrame:
     """Publish the share of each type's patients who are English cohort members as CSV."""
-    tables, census = _with_census(spark, source)
-    report = coverage.by_type(records.patient_records(tables), census)
+    census = Inputs(spark, source)["census_linked"]
+    report = coverage.by_type(_extract_rows(spark, source, extract_table), census)
     return Workspace(spark, output).save_csv(report, "hospital_coverage")
 
 
 def hospital_coverage_by_age(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    extract_table: str | None = None,
 ) -> DataFrame:
-    """Publish patient coverage split at age 11, apart from children born since the census."""
-    tables, census = _with_census(spark, source)
-    aged = records.with_extract_age(records.patient_records(tables, "dob_hes"))
-    report = coverage.by_age(aged, census)
+    """Publish patient coverage split at age 11, to set apart children born since the census."""
+    census = Inputs(spark, source)["census_linked"]
+    report = coverage.by_age(_extract_rows(spark, source, extract_table), census)
     return Workspace(spark, output).save_csv(report, "hospital_coverage_by_age")
 
 

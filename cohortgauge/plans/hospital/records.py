@@ -16,6 +16,7 @@ from cohortgauge.study import YearsByType
 PATIENT = "newnhsno_hes"
 ACTIVITY_DATE = {"apc": "admidate_hes", "op": "apptdate_hes", "ae": "arrivaldate_hes"}
 EXTRACT_KEY = (PATIENT, "dob_hes", "year", "type")
+EXTRACT_COLUMNS = (*EXTRACT_KEY, "age")
 # Saved hospital tables are laid out so that one delivery can be read or replaced alone.
 PARTITIONS = ("year", "type")
 
@@ -69,11 +70,21 @@ def with_extract_age(records: DataFrame) -> DataFrame:
     return records.select(*EXTRACT_KEY, age_in_days(iso_date("dob_hes")).alias("age"))
 
 
+def without_placeholder(aged: DataFrame) -> DataFrame:
+    """Rows of the extract with no ``age`` where the birth date is the placeholder."""
+    return aged.withColumn("age", age_in_days(known_birth(iso_date("dob_hes"))))
+
+
 def extract(records: DataFrame) -> DataFrame:
     """One row per raw identifier, raw birth date, year and type. Null is a value."""
     return with_extract_age(records.select(*EXTRACT_KEY).distinct())
 
 
+def extract_name(suffix: str) -> str:
+    """The table name of a dated extract."""
+    return f"hospital_extract_{suffix}"
+
+
 def in_deliveries(deliveries: Iterable[tuple[int, str]]) -> Column:
     """Whether a row belongs to one of some pairs of year and type."""
     pairs = [f"(year = {year} AND type = '{kind}')" for year, kind in deliveries]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cohortgauge import study
 from cohortgauge.functions.categories import passes
 from cohortgauge.functions.text import canonical_key, is_blank, without_spaces
+from cohortgauge.operators.audits import audit_key_cleaning, audit_left_join
 from cohortgauge.operators.components import connected_components
 from cohortgauge.operators.frames import named, stack
-from cohortgauge.operators.joins import audit_key_cleaning, audit_left_join, lookup
+from cohortgauge.operators.joins import lookup
 from cohortgauge.plans.cohort import in_england, lives
 from cohortgauge.plans.hospital.records import PATIENT
 from cohortgauge.sources.inputs import TablesByType

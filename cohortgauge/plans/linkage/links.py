@@ -108,7 +108,8 @@ def birth_agreement(census: DataFrame, linkage: DataFrame, tables: TablesByType)
         .withColumn("has_records", F.bool_or("agrees").over(Window.partitionBy(PATIENT)))
         .where("claimed")
     )
-    links = people.distinct().join(linkage.select(PERSON, "key_seq").distinct(), PERSON, "left")
+    match_keys = linkage.select(PERSON, "key_seq").distinct()
+    links = lookup(people.distinct(), match_keys, [PERSON], skewed_like=people)
     counts = (
         lookup(links, verdicts, claim, skewed_like=people)
         .groupBy("key_seq")

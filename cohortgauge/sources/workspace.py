@@ -26,6 +26,9 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, str(root or fresh_folder(spark)))
+        # Spark would write to such a folder, but treat its name as a pattern when reading.
+        if re.search(r"[*?\[{\\]", self.root):
+            raise ValueError(f"the output folder must not contain wildcards: {self.root}")
 
     def path(self, area: str, name: str) -> str:
         """The folder of one output. Names are plain words, so none can lead out of ``root``."""

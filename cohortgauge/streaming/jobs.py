@@ -15,7 +15,7 @@ from cohortgauge.plans.hospital import coverage, records
 from cohortgauge.sources.inputs import Feeds, Inputs, Source
 from cohortgauge.sources.workspace import Workspace
 from cohortgauge.streaming import monitors
-from cohortgauge.streaming.runner import StreamRunner, first_arrivals
+from cohortgauge.streaming.runner import StreamRunner, cached, first_arrivals
 
 BATCH_BYTES = 256 * 2**30
 
@@ -30,16 +30,17 @@ def stream_death_coverage(
 ) -> DataFrame:
     """Keep monthly death coverage current as registrations arrive, some of them years late."""
     inputs = Inputs(spark, source)
-    places, census = english_areas(inputs["postcode_lookup"]), inputs["census_linked"]
-    deaths = breakdowns.registrations(Feeds(spark, source, batch_bytes)["death_records"])
-
-    def count(new_deaths: DataFrame) -> DataFrame:
-        return breakdowns.count_by_month(new_deaths.join(places, "pcd"), census)
-
-    runner = StreamRunner(Workspace(spark, output), "live_death_coverage", every)
-    return runner.accumulate(
-        deaths, count, ["death_month"], ["deaths", "covered"], breakdowns.COVERAGE.derive
-    )
+    places = english_areas(inputs["postcode_lookup"])
+    covered = breakdowns.covered_identifiers(inputs["census_linked"])
+    deaths = Feeds(spark, source, batch_bytes)["death_records"]
+    with cached(covered):
+        return StreamRunner(Workspace(spark, output), "live_death_coverage", every).accumulate(
+            breakdowns.registrations(deaths),
+            count=lambda arrived: breakdowns.count_by_month(arrived.join(places, "pcd"), covered),
+            keys=["death_month"],
+            sums=["deaths", "covered"],
+            finish=breakdowns.COVERAGE.derive,
+        )
 
 
 def stream_death_updates(
@@ -101,14 +102,15 @@ def stream_hospital_coverage(
 ) -> DataFrame:
     """Keep yearly patient coverage by age group current, moving patients as younger ages arrive."""
     covered = coverage.covered_identifiers(Inputs(spark, source)["census_linked"])
-    stages = monitors.age_stages(Feeds(spark, source, batch_bytes).hospital())
-    return StreamRunner(Workspace(spark, output), "live_hospital_coverage", every).accumulate(
-        stages,
-        count=lambda new_stages: monitors.patient_moves(new_stages, covered),
-        keys=["type", "year", "age_11"],
-        sums=["hosp_in_census", "hosp"],
-        finish=lambda totals: coverage.COVERAGE.derive(totals.where("hosp > 0")),
-    )
+    tables = Feeds(spark, source, batch_bytes).hospital()
+    with cached(covered):
+        return StreamRunner(Workspace(spark, output), "live_hospital_coverage", every).accumulate(
+            monitors.age_stages(tables),
+            count=lambda new_stages: monitors.patient_moves(new_stages, covered),
+            keys=["type", "year", "age_11"],
+            sums=["hosp_in_census", "hosp"],
+            finish=lambda totals: coverage.COVERAGE.derive(totals.where("hosp > 0")),
+        )
 
 
 def stream_weekly_activity(

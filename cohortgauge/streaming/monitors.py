@@ -1,6 +1,6 @@
 """The streaming side of the analyses: what is kept as state, and what each arrival changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.dates import compact_date, iso_date, utc_date, week_start, whole_years
@@ -10,6 +10,7 @@ from cohortgauge.operators.joins import flag_members
 from cohortgauge.plans.hospital.coverage import is_eleven_or_over
 from cohortgauge.plans.hospital.records import PATIENT, age_in_days, patient_records, study_records
 from cohortgauge.sources.inputs import TablesByType
+from cohortgauge.streaming.runner import distinct_by
 
 # A patient's youngest age can only fall, so their age_11 passes through these values in order.
 _AGE_STAGES = "array(NULL, 1, 0)"
@@ -69,24 +70,23 @@ def deaths_after_admission(deaths: DataFrame, admitted: DataFrame, days: int) ->
     The two sides meet on the identifier and a period of ``days + 1`` days. That spreads a shared
     identifier over the calendar, and a death is compared only with the admissions of two periods.
     """
-    period = f"floor(unix_date({{}}) / {days + 1})"
-    first, last = period.format(f"death_date - {days}"), period.format("death_date")
-    died = (
-        deaths.select("death_id", "nhsno", compact_date("dod").alias("death_date"))
-        .where("nhsno != '' AND death_date IS NOT NULL")
-        .dropDuplicates(["death_id"])
-        .withColumn("period", F.expr(f"explode(sequence({first}, {last}))"))
+
+    def period_of(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (days + 1))
+
+    died, began = F.col("death_date"), F.col("admission_date")
+    registered = deaths.select("death_id", "nhsno", compact_date("dod").alias("death_date"))
+    registered = distinct_by(registered.where("nhsno != ''").dropna(), "death_id").withColumn(
+        "period", F.explode(F.sequence(period_of(died - days), period_of(died)))
     )
-    episodes = (
-        admitted.select(
-            "record_id", *named(nhsno=F.col(PATIENT), admission_date=iso_date("admidate_hes"))
-        )
-        .where("nhsno != '' AND admission_date IS NOT NULL")
-        .dropDuplicates(["record_id"])
-        .withColumn("period", F.expr(period.format("admission_date")))
+    episodes = admitted.select(
+        "record_id", *named(nhsno=F.col(PATIENT), admission_date=iso_date("admidate_hes"))
+    )
+    episodes = distinct_by(episodes.where("nhsno != ''").dropna(), "record_id").withColumn(
+        "period", period_of(began)
     )
-    gap = F.datediff("death_date", "admission_date")
-    pairs = died.join(episodes, ["nhsno", "period"]).where(gap.between(0, days))
+    gap = F.datediff(died, began)
+    pairs = registered.join(episodes, ["nhsno", "period"]).where(gap.between(0, days))
     return pairs.select(
         "death_id", "record_id", "nhsno", "admission_date", "death_date", gap.alias("days_to_death")
     )

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,30 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+def distinct_by(stream: DataFrame, key: str) -> DataFrame:
+    """In append mode, which joins of streams need, the first row of each key.
+
+    Aggregates are not allowed there, so copies are thinned out within each task instead.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[None]:
+    """Keep a static table for the life of a stream, so that its batches do not recompute it."""
+    table.cache()
+    try:
+        yield
+    finally:
+        table.unpersist()
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply those state settings that the session leaves open, while a query starts."""

@@ -9,7 +9,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortgauge.catalogue import JOBS
+from cohortgauge.plans.coding import sql as coding
+from cohortgauge.plans.deaths import sql as deaths
+from cohortgauge.plans.hospital import sql as hospital
+from cohortgauge.plans.linkage import sql as linkage
+from cohortgauge.plans.population import sql as population
+from cohortgauge.plans.report import sql as report
 from cohortgauge.sources.inputs import folder_locations
+from cohortgauge.streaming import sql as streaming
+
+# Each job's SQL is the constant of its name in capitals.
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (report, deaths, hospital, coding, linkage, population, streaming)
+    for name in JOBS
+    if hasattr(module, name.upper())
+}
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:

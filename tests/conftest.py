@@ -47,7 +47,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 def as_if_large(configure, monkeypatch) -> None:
     """Plan small inputs the way large ones are: nothing is broadcast and hot keys are salted."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "estimated_bytes", lambda df: skew.SAMPLE_BYTES + 1)
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
 
 
 @pytest.fixture(scope="session")

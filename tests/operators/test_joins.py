@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.text import canonical_key
-from cohortgauge.operators import joins, skew
+from cohortgauge.operators import audits, joins, skew
 from cohortgauge.operators.frames import literal_rows
 from tests.comparison import assert_same_rows, dicts_of, plan_of, rows_of
 
@@ -31,9 +31,11 @@ def many_tasks(configure):
     configure("spark.sql.shuffle.partitions", 32)
 
 
-def test_a_sample_finds_the_hot_keys(spark):
-    assert skew.hot_keys(skewed(spark, 300_000), "key") == [7, None]
-    assert skew.hot_keys(skewed(spark, 3_000), "key") == []
+def test_hot_keys_are_split_in_proportion_to_their_share(spark, configure):
+    configure("spark.sql.shuffle.partitions", 300)
+    hot = skew.hot_keys(skewed(spark, 300_000), "key")
+    assert hot == pytest.approx({7: 400, None: 200}, rel=0.03)
+    assert skew.hot_keys(skewed(spark, 3_000), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -83,13 +85,13 @@ def test_null_matches_null_only_in_a_null_safe_join(spark):
 
 def test_audit_counts_a_huge_product_without_forming_it(spark):
     keys = spark.range(1_000_000).select(F.lit("shared"))
-    [audit] = dicts_of(joins.audit_left_join(keys, keys))
+    [audit] = dicts_of(audits.audit_left_join(keys, keys))
     assert (audit["n_joined"], audit["max_matches"], audit["rows_kept"]) == (10**12, 10**6, False)
 
 
 def test_cleaning_gains_are_told_from_matches_and_ambiguities(spark):
     left = literal_rows(spark, [["A"], ["a "], ["b\t"], ["c"], [" "], [None]], "key string")
     right = literal_rows(spark, [["A"], ["B"], ["b"], [""], [None]], "key string")
-    assert dicts_of(joins.audit_key_cleaning(left, right, canonical_key)) == [
+    assert dicts_of(audits.audit_key_cleaning(left, right, canonical_key)) == [
         {"n_left": 6, "n_matched": 1, "n_gained": 2, "n_ambiguous": 1}
     ]

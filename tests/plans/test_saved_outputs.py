@@ -10,6 +10,7 @@ from cohortgauge.plans.coding import jobs as coding
 from cohortgauge.plans.deaths import jobs as deaths
 from cohortgauge.plans.deaths import sql as deaths_sql
 from cohortgauge.plans.hospital import jobs as hospital
+from cohortgauge.plans.hospital import sql as hospital_sql
 from cohortgauge.plans.population import jobs as population
 from cohortgauge.plans.population import sql as population_sql
 from cohortgauge.study import DateRange
@@ -44,6 +45,13 @@ def test_the_extract_takes_the_callers_years(spark, deliver):
     assert rows_of(saved) == [("ae", 2020), ("op", 2010)]
 
 
+def test_hospital_coverage_can_start_from_the_saved_extract(spark, awkward_tables):
+    hospital.activity_extract(spark, awkward_tables, suffix="y")
+    census = {"census_linked": f"{awkward_tables}/census_linked.parquet"}
+    by_age = hospital.hospital_coverage_by_age(spark, census, extract_table="hospital_extract_y")
+    assert_same_rows(by_age, run_sql(hospital_sql.HOSPITAL_COVERAGE_BY_AGE, awkward_tables))
+
+
 def test_a_refresh_appends_only_what_is_new_however_often_it_runs(spark, deliver, tmp_path):
     earlier = [record(1, None, 2014), record(2, "A", 2015)]
     later = [record(3, None, 2014), record(4, "B", 2015), record(5, "C", 2016)]

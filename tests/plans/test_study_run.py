@@ -5,14 +5,13 @@ import logging
 import pytest
 
 from cohortgauge.operators.frames import literal_rows
+from cohortgauge.plans.report.jobs import full_study_run
 from cohortgauge.sources.csv import read_csv
 from cohortgauge.sources.inputs import folder_locations
 from cohortgauge.sources.schemas import MissingInputError
-from cohortgauge.study_run import full_study_run
-from tests.comparison import assert_same_rows, file_states, rows_of, run_sql
+from tests.comparison import STATEMENTS, assert_same_rows, file_states, rows_of, run_sql
 from tests.failures import Stopped, stop_at_marker
 from tests.made_up import member
-from tests.test_jobs_match_sql import STATEMENTS
 
 TABLES = {"mortality_extract": "deaths_2011_2022_t1", "activity_extract": "hospital_extract_t1"}
 

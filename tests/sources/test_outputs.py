@@ -51,6 +51,11 @@ def test_names_cannot_lead_out_of_the_workspace(spark, workspace):
         workspace.save_csv(spark.range(1), "../elsewhere")
 
 
+def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="wildcards"):
+        Workspace(spark, str(tmp_path / "run[1]"))
+
+
 def test_a_split_saves_empty_tables_too_and_replaces_all(spark, workspace):
     names = ["split_kept", "split_rejected"]
     for destination in names:

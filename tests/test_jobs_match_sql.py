@@ -3,20 +3,8 @@
 import pytest
 
 from cohortgauge.catalogue import JOBS
-from cohortgauge.plans.coding import sql as coding
-from cohortgauge.plans.deaths import sql as deaths
-from cohortgauge.plans.hospital import sql as hospital
-from cohortgauge.plans.linkage import sql as linkage
-from cohortgauge.plans.population import sql as population
-from cohortgauge.streaming import sql as streaming
-from tests.comparison import assert_same_rows, plan_of, run_sql
+from tests.comparison import STATEMENTS, assert_same_rows, plan_of, run_sql
 
-STATEMENTS = {
-    name: getattr(module, name.upper())
-    for module in (deaths, hospital, coding, linkage, population, streaming)
-    for name in JOBS
-    if hasattr(module, name.upper())
-}
 # The streams meet the awkward tables file by file in their own tests.
 BATCH_JOBS = [name for name in STATEMENTS if not name.startswith("stream_")]
 FIXED_ROW_COUNTS = {
