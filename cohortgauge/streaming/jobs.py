@@ -15,7 +15,8 @@ from cohortgauge.plans.hospital import coverage, records
 from cohortgauge.sources.inputs import Feeds, Inputs, Source
 from cohortgauge.sources.workspace import Workspace
 from cohortgauge.streaming import monitors
-from cohortgauge.streaming.runner import StreamRunner, cached, first_arrivals
+from cohortgauge.streaming.runner import StreamRunner, cached
+from cohortgauge.streaming.state import first_arrivals
 
 BATCH_BYTES = 256 * 2**30
 
@@ -35,7 +36,7 @@ def stream_death_coverage(
     deaths = Feeds(spark, source, batch_bytes)["death_records"]
     with cached(covered):
         return StreamRunner(Workspace(spark, output), "live_death_coverage", every).accumulate(
-            breakdowns.registrations(deaths),
+            first_arrivals(breakdowns.registrations(deaths)),
             count=lambda arrived: breakdowns.count_by_month(arrived.join(places, "pcd"), covered),
             keys=["death_month"],
             sums=["deaths", "covered"],
@@ -105,8 +106,8 @@ def stream_hospital_coverage(
     tables = Feeds(spark, source, batch_bytes).hospital()
     with cached(covered):
         return StreamRunner(Workspace(spark, output), "live_hospital_coverage", every).accumulate(
-            monitors.age_stages(tables),
-            count=lambda new_stages: monitors.patient_moves(new_stages, covered),
+            monitors.age_milestones(tables),
+            count=lambda milestones: monitors.patient_moves(milestones, covered),
             keys=["type", "year", "age_11"],
             sums=["hosp_in_census", "hosp"],
             finish=lambda totals: coverage.COVERAGE.derive(totals.where("hosp > 0")),
@@ -125,7 +126,7 @@ def stream_weekly_activity(
     """Count hospital activity by the week it happened, showing how much is reported late."""
     tables = Feeds(spark, source, batch_bytes).hospital()
     return StreamRunner(Workspace(spark, output), "live_weekly_activity", every).accumulate(
-        monitors.dated_activity(tables, late_after_days),
+        first_arrivals(monitors.dated_activity(tables, late_after_days)),
         count=monitors.weekly_counts,
         keys=["type", "week_start"],
         sums=["records", "unidentified", "late_records"],

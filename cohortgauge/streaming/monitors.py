@@ -10,31 +10,36 @@ from cohortgauge.operators.joins import flag_members
 from cohortgauge.plans.hospital.coverage import is_eleven_or_over
 from cohortgauge.plans.hospital.records import PATIENT, age_in_days, patient_records, study_records
 from cohortgauge.sources.inputs import TablesByType
-from cohortgauge.streaming.runner import distinct_by
+from cohortgauge.streaming.state import distinct_by, first_times
 
-# A patient's youngest age can only fall, so their age_11 passes through these values in order.
-_AGE_STAGES = "array(NULL, 1, 0)"
 
+def age_milestones(tables: TablesByType) -> DataFrame:
+    """Per patient, type and year: whether they are newly ``seen``, ``aged`` or known as ``young``.
 
-def age_stages(tables: TablesByType) -> DataFrame:
-    """For each record, the ``stage`` that its age implies for the patient, and all earlier ones."""
+    The youngest age can only fall, so these are all the ways in which ``age_11`` can change.
+    """
     age_11 = is_eleven_or_over(whole_years(age_in_days("birth_date")))
-    reached = F.coalesce(2 - age_11, F.lit(0))
-    stage = F.explode(F.sequence(F.lit(0), reached)).alias("stage")
-    return patient_records(tables, "birth_date").select("type", "year", PATIENT, stage)
+    return first_times(
+        patient_records(tables, "birth_date").withColumn("age_11", age_11),
+        ["type", "year", PATIENT],
+        seen=F.lit(True),
+        aged=F.isnotnull("age_11"),
+        young=F.col("age_11") == 0,
+    )
 
 
-def patient_moves(new_stages: DataFrame, covered_identifiers: DataFrame) -> DataFrame:
-    """How patient counts change: reaching a stage adds to its group and takes from the last."""
+def patient_moves(milestones: DataFrame, covered_identifiers: DataFrame) -> DataFrame:
+    """How patient counts change: a milestone adds to its age group and takes from the last one."""
+    seen, aged, young = (F.col(name).cast("int") for name in ("seen", "aged", "young"))
     moves = fan_out(
-        {"step": F.col("stage"), "change": F.lit(1)},
-        {"step": F.col("stage") - 1, "change": F.lit(-1)},
+        {"age_11": F.lit(None), "change": seen - aged},
+        {"age_11": F.lit(1), "change": aged - young},
+        {"age_11": F.lit(0), "change": young},
     )
     return (
-        flag_members(new_stages, covered_identifiers, PATIENT, "covered")
+        flag_members(milestones, covered_identifiers, PATIENT, "covered")
         .select("type", "year", "covered", moves)
-        .where("step >= 0")
-        .groupBy("type", "year", F.expr(f"{_AGE_STAGES}[step] AS age_11"))
+        .groupBy("type", "year", "age_11")
         .agg(*named(hosp_in_census=total_if(F.col("covered"), "change"), hosp=F.sum("change")))
     )
 

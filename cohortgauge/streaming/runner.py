@@ -2,13 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgauge.operators.frames import named
 from cohortgauge.sources.tables import GrowingTable, SwappedTable
 from cohortgauge.sources.workspace import Workspace
 
@@ -20,36 +18,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies
-    before the shuffle, and a row is new if no earlier batch has stamped it.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(*named(_first=F.min("_batch_time"), _last=F.max("_batch_time")))
-        .where("_first = _last")
-        .select(*stream.columns)
-    )
-
+# A query copies the session's settings as it starts, so only one may change them at a time.
+_STARTING = Lock()
 
-def distinct_by(stream: DataFrame, key: str) -> DataFrame:
-    """In append mode, which joins of streams need, the first row of each key.
-
-    Aggregates are not allowed there, so copies are thinned out within each task instead.
-    """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
@@ -103,7 +75,7 @@ class StreamRunner:
             .option("checkpointLocation", self._workspace.path("checkpoints", self._name))
             .trigger(**self._trigger)
         )
-        with _state_defaults(self._workspace.spark):
+        with _STARTING, _state_defaults(self._workspace.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -128,10 +100,10 @@ class StreamRunner:
         sums: Sequence[str],
         finish: Transform = _unchanged,
     ) -> DataFrame:
-        """Keep running totals over the stream's distinct rows, and return them.
+        """Keep running totals over a stream of what is new (see ``state``), and return them.
 
-        ``count`` turns the rows that are new in a batch into changes of the ``sums`` per ``keys``,
-        and ``finish`` derives the table from the totals.
+        ``count`` turns a batch into changes of the ``sums`` per ``keys``, and ``finish`` derives
+        the table from the totals.
         """
         table = SwappedTable(self._workspace, self._name)
 
@@ -141,7 +113,7 @@ class StreamRunner:
                 changes = changes.unionByName(table.read().select(*keys, *sums))
             return finish(changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums)))
 
-        return self._publish(first_arrivals(stream), "update", table, add_to_totals)
+        return self._publish(stream, "update", table, add_to_totals)
 
     def _publish(
         self, stream: DataFrame, mode: str, table: SwappedTable | GrowingTable, build: Transform

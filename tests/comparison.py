@@ -1,7 +1,5 @@
 """Running SQL in DuckDB over a folder of inputs, and comparing results regardless of row order."""
 
-import contextlib
-import io
 import math
 from pathlib import Path
 
@@ -60,9 +58,8 @@ def dicts_of(table: pa.Table | DataFrame) -> list[dict]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as ``explain`` prints it; after an action, the plan that ran."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
 
 
 def file_states(folder: str | Path, pattern: str = "part-*") -> dict[Path, int]:

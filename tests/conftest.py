@@ -2,14 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortgauge.operators import skew
 from cohortgauge.session import build_session
 from tests import made_up
+from tests.settings import changed_settings, planned_as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -32,22 +33,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change Spark settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: object) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Plan small inputs the way large ones are: nothing is broadcast and hot keys are salted."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+def as_if_large(spark) -> Iterator[None]:
+    """Take the code paths for large inputs in one test."""
+    with planned_as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from cohortgauge.plans.hospital import jobs as hospital
 from cohortgauge.plans.linkage import jobs as linkage
 from cohortgauge.plans.population import jobs as population
 from tests.comparison import dicts_of, rows_of
-from tests.made_up import ENGLISH_POSTCODE, death, member, record
+from tests.made_up import ENGLISH_POSTCODE, LOADED, death, member, record
 
 
 def test_follow_up_runs_from_census_day_to_30_december_2021(spark, deliver):
@@ -48,6 +48,37 @@ def test_a_death_of_unknown_sex_is_in_the_overall_and_yearly_rows_only(spark, de
     ]
 
 
+def test_the_monthly_chart_leaves_out_every_march_before_2012(spark, deliver):
+    months = [(2010, 3), (2011, 3), (2011, 4), (2012, 3), (2012, 13)]
+    records = [death(n, dodyr=year, dodmt=month) for n, (year, month) in enumerate(months)]
+    source = deliver(death_records=records, postcode_lookup=[ENGLISH_POSTCODE])
+    points = deaths.death_chart_series(spark, source).where("chart = 'month'")
+    assert rows_of(points.select("x")) == [("2011-04",), ("2012-03",)]
+
+
+def test_a_child_is_born_after_the_census_only_if_no_birthday_allows_otherwise(spark, deliver):
+    records = [death(number, ageinyrs=age) for number, age in enumerate([-1, 0, 2, 3, None])]
+    source = deliver(death_records=records, postcode_lookup=[ENGLISH_POSTCODE])
+    assert rows_of(deaths.uncovered_death_reasons(spark, source)) == [
+        (2015, "born_after_census", 2, 0.4),
+        (2015, "not_found", 3, 0.6),
+    ]
+
+
+def test_a_revision_counts_only_if_it_changes_the_month(spark, deliver):
+    amended = [death(1, dod="unknown"), death(2, dod="20150701"), death(3, dod="20150601")]
+    sent = {"change_kind": "amend", "sent_at": LOADED}
+    source = deliver(
+        death_records=[death(1, dod=None), death(2), death(3)],
+        death_updates=[row | sent | {"update_id": row["death_id"]} for row in amended],
+    )
+    assert rows_of(deaths.death_count_revisions(spark, source)) == [
+        (date(2015, 6, 1), 2, 1, 0, 1),
+        (date(2015, 7, 1), 0, 1, 1, 0),
+        (None, 1, 1, 0, 0),
+    ]
+
+
 @pytest.mark.parametrize(("ignore", "placeholder_age"), [(False, 212), (True, None)])
 def test_the_youngest_age_beats_the_placeholder_birth(spark, deliver, ignore, placeholder_age):
     births = [("A", "1799-12-31"), ("A", "1980-01-01"), ("B", "1799-12-31"), ("C", "2012-04-01")]

@@ -1,9 +1,13 @@
 """Every job with an exact result, against its independent statement in SQL."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cohortgauge.catalogue import JOBS
 from tests.comparison import STATEMENTS, assert_same_rows, plan_of, run_sql
+from tests.settings import changed_settings, planned_as_if_large
 
 # The streams meet the awkward tables file by file in their own tests.
 BATCH_JOBS = [name for name in STATEMENTS if not name.startswith("stream_")]
@@ -20,19 +24,47 @@ FIXED_ROW_COUNTS = {
 }
 
 
+def selected_jobs(request: pytest.FixtureRequest) -> Iterable[str]:
+    """The jobs of the tests in this run that use the requested fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return [test.callspec.params["name"] for test in tests]
+
+
+def run_side_by_side(spark, source: str, names: Iterable[str]) -> dict[str, Future]:
+    """Each job's rows and plan. One at a time, small jobs would leave most cores idle."""
+
+    def run(name: str):
+        result = JOBS[name](spark, source)
+        return result.toArrow(), plan_of(result)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def study_results(request, spark, study_tables):
+    return run_side_by_side(spark, study_tables, selected_jobs(request))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    with planned_as_if_large(spark), changed_settings(spark, far_from_utc):
+        return run_side_by_side(spark, awkward_tables, selected_jobs(request))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_study_tables(spark, study_tables, name):
-    result, expected = JOBS[name](spark, study_tables), run_sql(STATEMENTS[name], study_tables)
-    assert len(expected) > 0
-    assert_same_rows(result, expected)
+def test_on_the_study_tables(study_results, study_tables, name):
+    rows, _ = study_results[name].result()
+    assert len(rows) > 0
+    assert_same_rows(rows, run_sql(STATEMENTS[name], study_tables))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_tables, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "Pacific/Auckland")
-    result = JOBS[name](spark, awkward_tables)
-    assert_same_rows(result, run_sql(STATEMENTS[name], awkward_tables))
-    plan = plan_of(result)
+def test_on_awkward_tables_planned_as_if_large(awkward_results, awkward_tables, name):
+    rows, plan = awkward_results[name].result()
+    assert len(rows) > 0
+    assert_same_rows(rows, run_sql(STATEMENTS[name], awkward_tables))
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_step not in plan
 

@@ -1,5 +1,6 @@
 """Streams reach the result of a batch query, whatever the arrival order, batching and stops."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,13 @@ def test_a_patient_moves_group_as_younger_ages_arrive(spark, deliver, tmp_path,
         assert rows_of(spark.table("live_hospital_coverage")) == [("op", 2015, age_11, 1, 1, 1.0)]
 
 
+def test_a_record_is_late_from_the_91st_day(spark, deliver):
+    days = [str(made_up.LOADED.date() - timedelta(delay)) for delay in (90, 91)]
+    rows = [record(number, "A", apptdate_hes=day) for number, day in enumerate(days)]
+    weeks = jobs.stream_weekly_activity(spark, deliver(hes_op=rows * 2))
+    assert rows_of(weeks) == [("op", date(2020, 3, 2), 2, 0, 1)]
+
+
 def test_only_the_failed_batch_is_written_again(spark, deliver, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
     source = deliver(hes_op=[record(1, "A"), record(2, "B")])
