@@ -12,9 +12,16 @@ from cohortgauge import study
 from cohortgauge.functions.categories import is_missing
 from cohortgauge.functions.dates import iso_date
 from cohortgauge.operators.frames import named, stack
-from cohortgauge.plans.hospital.records import ACTIVITY_DATE, PATIENT, known_birth, rows_of_years
+from cohortgauge.plans.hospital.records import (
+    ACTIVITY_DATE,
+    PATIENT,
+    in_partitions,
+    known_birth,
+    rows_of_years,
+)
 from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.yearly import Era
+from cohortgauge.study import YearsByType
 
 # The years, yearly table names and column names of the two eras.
 SEPARATE = Era(
@@ -27,6 +34,7 @@ INLINE = Era(
     "{type}_hes_{year}_std",
     {"record_id": "record_id", "diagnosis": "diag_4_01_hes", "operstat": "operstat_hes"},
 )
+CODES = ("diagnosis", "operstat")
 RECORD_KEY = ["type", "record_id", "year"]
 
 
@@ -55,8 +63,7 @@ def separately_coded_records(records: TablesByType, *columns: str) -> DataFrame:
 
 def coding_rows(records: TablesByType, extras: TablesByType) -> DataFrame:
     """``type``, ``year``, ``diagnosis`` and ``operstat`` of both eras. Works on streams too."""
-    codes = ("diagnosis", "operstat")
-    return stack([separate_codes(extras, *codes), inline_codes(records, *codes)])
+    return stack([separate_codes(extras, *CODES), inline_codes(records, *CODES)])
 
 
 def further_diagnoses(admitted: DataFrame, admitted_extra: DataFrame) -> DataFrame:
@@ -94,36 +101,39 @@ def missing_counts_with(records: TablesByType, extras: TablesByType, attribute:
     return stack([earlier, later]).select("type", "year", attribute, "n", "n_missing_diag")
 
 
-def harmonise(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """Each record of any type and era once, with typed dates and its era's raw codes.
-
-    A filter on ``type`` and ``year`` reaches the scans of both the records and their codes.
-    """
+def _typed_records(records: TablesByType) -> DataFrame:
+    """The study's records of all types with parsed dates and, where a type has them, codes."""
     parts = []
     for kind, table in records.items():
         stored = {name: name for name in ("record_id", PATIENT, "procode_hes", "dob_hes")}
         stored["began"] = ACTIVITY_DATE[kind]
-        stored |= {"ended": "disdate_hes"} if kind == "apc" else {}
-        stored |= INLINE.columns if kind in extras else {}
+        if kind == "apc":
+            stored["ended"] = "disdate_hes"
+        if kind in study.CODED_TYPES:
+            stored |= INLINE.columns
         parts.append(rows_of_years(table, f"hes_{kind}", kind, study.ACTIVITY_YEARS[kind], stored))
-    typed = stack(parts).select(
-        *RECORD_KEY,
-        PATIENT,
-        "procode_hes",
-        *named(
-            birth_date=known_birth(iso_date("dob_hes")),
-            activity_date=iso_date("began"),
-            end_date=iso_date("ended"),
-        ),
-        "diagnosis",
-        "operstat",
+    dates = named(
+        birth_date=known_birth(iso_date("dob_hes")),
+        activity_date=iso_date("began"),
+        end_date=iso_date("ended"),
     )
-    separate = separate_codes(extras, *SEPARATE.columns).dropDuplicates(RECORD_KEY)
-    once = typed.dropDuplicates(RECORD_KEY)
+    return stack(parts).select(*RECORD_KEY, PATIENT, "procode_hes", *dates, *CODES)
+
+
+def harmonise(
+    records: TablesByType, extras: TablesByType, only: YearsByType | None = None
+) -> DataFrame:
+    """Each record of any type and era, or of ``only`` some years, once with its era's raw codes."""
+    typed, separate = _typed_records(records), separate_codes(extras, "record_id", *CODES)
+    if only is not None:
+        wanted = in_partitions((year, kind) for kind in only for year in only[kind])
+        typed, separate = typed.where(wanted), separate.where(wanted)
+    separate = separate.withColumnsRenamed({code: f"separate_{code}" for code in CODES})
     is_inline = F.col("year").isin(*INLINE.years)
-    codes = {
-        name: F.when(is_inline, once[name]).otherwise(separate[name])
-        for name in ("diagnosis", "operstat")
-    }
-    others = [name for name in typed.columns if name not in codes]
-    return once.join(separate, RECORD_KEY, "left").select(*others, *named(**codes))
+    codes = {c: F.when(is_inline, F.col(c)).otherwise(F.col(f"separate_{c}")) for c in CODES}
+    return (
+        typed.dropDuplicates(RECORD_KEY)
+        .join(separate.dropDuplicates(RECORD_KEY), RECORD_KEY, "left")
+        .withColumns(codes)
+        .select(*typed.columns)
+    )

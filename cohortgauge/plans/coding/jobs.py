@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.coding import diagnoses, eras, expectation, missingness
-from cohortgauge.plans.hospital.records import PARTITIONS, in_deliveries
+from cohortgauge.plans.hospital.records import PARTITIONS
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.scratch import staged
 from cohortgauge.sources.workspace import Workspace
@@ -23,11 +23,8 @@ def hospital_records_harmonised(
     """
     inputs, workspace = Inputs(spark, source), Workspace(spark, output)
     coded, extras = inputs.coding()
-    records = eras.harmonise({**coded, "ae": inputs["hes_ae"]}, extras)
-    if only is None:
-        return workspace.save_table(records, "hospital_records", PARTITIONS)
-    resent = records.where(in_deliveries((year, kind) for kind in only for year in only[kind]))
-    return workspace.replace_partitions(resent, "hospital_records", PARTITIONS)
+    records = eras.harmonise({**coded, "ae": inputs["hes_ae"]}, extras, only)
+    return workspace.save_table(records, "hospital_records", PARTITIONS, keep_rest=only is not None)
 
 
 def coding_missingness(

@@ -17,7 +17,7 @@ PATIENT = "newnhsno_hes"
 ACTIVITY_DATE = {"apc": "admidate_hes", "op": "apptdate_hes", "ae": "arrivaldate_hes"}
 EXTRACT_KEY = (PATIENT, "dob_hes", "year", "type")
 EXTRACT_COLUMNS = (*EXTRACT_KEY, "age")
-# Saved hospital tables are laid out so that one delivery can be read or replaced alone.
+# Saved hospital tables are laid out so that one year and type can be read or replaced alone.
 PARTITIONS = ("year", "type")
 
 
@@ -85,15 +85,15 @@ def extract_name(suffix: str) -> str:
     return f"hospital_extract_{suffix}"
 
 
-def in_deliveries(deliveries: Iterable[tuple[int, str]]) -> Column:
+def in_partitions(partitions: Iterable[tuple[int, str]]) -> Column:
     """Whether a row belongs to one of some pairs of year and type."""
-    pairs = [f"(year = {year} AND type = '{kind}')" for year, kind in deliveries]
+    pairs = [f"(year = {year} AND type = '{kind}')" for year, kind in partitions]
     return F.expr(" OR ".join(pairs) or "false")
 
 
 def extract_additions(saved: DataFrame, records: DataFrame) -> DataFrame:
     """The extract rows of ``records`` that ``saved`` lacks, reading only their partitions of it."""
-    touched = in_deliveries(records.select(*PARTITIONS).distinct().collect())
+    touched = in_partitions(records.select(*PARTITIONS).distinct().collect())
     return unseen_rows(extract(records), saved.where(touched), EXTRACT_KEY)
 
 

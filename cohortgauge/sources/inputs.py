@@ -78,7 +78,13 @@ class Feeds(Inputs):
         super().__init__(spark, source)
         self._batch_bytes = batch_bytes
 
+    def so_far(self, name: str) -> DataFrame:
+        """The rows of a feed that have already arrived, as a static table."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._locations[name])
+
     def _open(self, name: str, location: str) -> DataFrame:
+        if "/" not in location:
+            raise MissingInputError(f"{name} must be a path to be read as a stream: {location}")
         if filesystem.is_file(self.spark, location):
             # The file source takes a folder or a wildcard pattern, but not a single file.
             folder, _, file_name = location.rpartition("/")

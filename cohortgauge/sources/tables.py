@@ -68,7 +68,7 @@ class SwappedTable:
 
 
 class GrowingTable:
-    """A table that grows by whole numbered deliveries, each a partition that never changes."""
+    """A table that grows by whole numbered batches, each a partition that never changes."""
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType):
         self._spark = workspace.spark
@@ -76,23 +76,23 @@ class GrowingTable:
         self._root = workspace.path("tables", name)
         finished = _finished_writes(workspace, self._root)
         self.version = max(finished, default=-1)
-        layout = StructType(list(schema)).add("delivery", "long")
-        workspace.register_table(name, self._root, layout, ["delivery"])
+        layout = StructType(list(schema)).add("batch", "long")
+        workspace.register_table(name, self._root, layout, ["batch"])
         if finished:
             self._expose(finished)
 
     def read(self) -> DataFrame:
-        """The rows of all finished deliveries."""
-        return self._spark.table(self._name).drop("delivery")
+        """The rows of all finished batches."""
+        return self._spark.table(self._name).drop("batch")
 
     def publish(self, df: DataFrame) -> None:
-        """Add ``df`` as the next delivery."""
-        _write(df, f"{self._root}/delivery={self.version + 1}", self.version + 1)
+        """Add ``df`` as the next batch."""
+        _write(df, f"{self._root}/batch={self.version + 1}", self.version + 1)
         self.version += 1
         self._expose([self.version])
 
-    def _expose(self, deliveries: list[int]) -> None:
-        partitions = " ".join(f"PARTITION (delivery = {number})" for number in deliveries)
+    def _expose(self, batches: list[int]) -> None:
+        partitions = " ".join(f"PARTITION (batch = {number})" for number in batches)
         self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
 
 

@@ -47,27 +47,27 @@ class Workspace:
         writer.csv(folder, mode="overwrite")
         return read_csv(self.spark, folder, df.schema)
 
-    def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save a table that SQL can query by name and return its rows."""
-        # Rebalancing gives each partition a few full files, not a sliver from every task.
-        arranged = df.hint("rebalance", *partition_by) if partition_by else df
-        arranged.write.saveAsTable(
-            name, "parquet", "overwrite", list(partition_by), path=self.path("tables", name)
-        )
-        return self.spark.table(name).select(*df.columns)
-
-    def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: Sequence[str]
+    def save_table(
+        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), *, keep_rest: bool = False
     ) -> DataFrame:
-        """Replace those partitions of a saved table that ``df`` has rows for; return the table."""
-        writer = df.hint("rebalance", *partition_by).write.options(partitionOverwriteMode="dynamic")
-        writer.parquet(self.path("tables", name), "overwrite", list(partition_by))
+        """Save a table that SQL can query by name and return its rows.
+
+        With ``keep_rest``, only the partitions that ``df`` has rows for are replaced.
+        """
+        folder = self.path("tables", name)
+        if not partition_by:
+            df.write.saveAsTable(name, "parquet", "overwrite", path=folder)
+            return self.spark.table(name)
+        # Rebalancing gives each partition a few full files, not a sliver from every task.
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        overwrite = "dynamic" if keep_rest else "static"
+        writer.option("partitionOverwriteMode", overwrite).parquet(folder, mode="overwrite")
         return self.reopen_table(name, df.schema, partition_by)
 
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """The rows of a table that an earlier run saved here, put back in the catalog."""
+        """Put the files saved under a table name in the catalog, and return their rows."""
         self.register_table(name, self.path("tables", name), schema, partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -76,7 +76,7 @@ class Workspace:
     def save_split(self, df: DataFrame, column: str, names: Sequence[str]) -> list[DataFrame]:
         """Save several tables in one pass; ``column`` says which of ``names`` a row goes to."""
         root = self.path("tables", f"{names[0]}_split")
-        df.write.parquet(root, "overwrite", partitionBy=column)
+        df.write.option("partitionOverwriteMode", "static").parquet(root, "overwrite", column)
         folders = {name: f"{root}/{column}={name}" for name in names}
         for folder in folders.values():
             filesystem.touch(self.spark, f"{folder}/_SUCCESS")

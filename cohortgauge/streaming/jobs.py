@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import breakdowns
-from cohortgauge.plans.deaths.geography import english_areas
 from cohortgauge.plans.deaths.register import DeathRegister
-from cohortgauge.plans.hospital import coverage, records
+from cohortgauge.plans.hospital import coverage
 from cohortgauge.sources.inputs import Feeds, Inputs, Source
 from cohortgauge.sources.workspace import Workspace
 from cohortgauge.streaming import monitors
 from cohortgauge.streaming.runner import StreamRunner, cached
-from cohortgauge.streaming.state import first_arrivals
 
 BATCH_BYTES = 256 * 2**30
 
@@ -30,14 +28,13 @@ def stream_death_coverage(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep monthly death coverage current as registrations arrive, some of them years late."""
-    inputs = Inputs(spark, source)
-    places = english_areas(inputs["postcode_lookup"])
+    inputs, feeds = Inputs(spark, source), Feeds(spark, source, batch_bytes)
+    arriving, earlier = feeds["death_records"], feeds.so_far("death_records")
     covered = breakdowns.covered_identifiers(inputs["census_linked"])
-    deaths = Feeds(spark, source, batch_bytes)["death_records"]
     with cached(covered):
         return StreamRunner(Workspace(spark, output), "live_death_coverage", every).accumulate(
-            first_arrivals(breakdowns.registrations(deaths)),
-            count=lambda arrived: breakdowns.count_by_month(arrived.join(places, "pcd"), covered),
+            monitors.new_english_deaths(arriving, earlier, inputs["postcode_lookup"]),
+            count=lambda new_deaths: breakdowns.count_by_month(new_deaths, covered),
             keys=["death_month"],
             sums=["deaths", "covered"],
             finish=breakdowns.COVERAGE.derive,
@@ -88,9 +85,8 @@ def stream_activity_extract(
 ) -> DataFrame:
     """Grow the patient extract from the three hospital feeds, writing each distinct row once."""
     tables = Feeds(spark, source, batch_bytes).hospital()
-    new_rows = first_arrivals(records.study_records(tables, records.PATIENT, "dob_hes"))
     runner = StreamRunner(Workspace(spark, output), "live_hospital_extract", every)
-    return runner.append(records.with_extract_age(new_rows), "update")
+    return runner.append(monitors.new_extract_rows(tables), "update")
 
 
 def stream_hospital_coverage(
@@ -126,7 +122,7 @@ def stream_weekly_activity(
     """Count hospital activity by the week it happened, showing how much is reported late."""
     tables = Feeds(spark, source, batch_bytes).hospital()
     return StreamRunner(Workspace(spark, output), "live_weekly_activity", every).accumulate(
-        first_arrivals(monitors.dated_activity(tables, late_after_days)),
+        monitors.new_activity(tables, late_after_days),
         count=monitors.weekly_counts,
         keys=["type", "week_start"],
         sums=["records", "unidentified", "late_records"],

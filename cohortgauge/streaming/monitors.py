@@ -6,11 +6,31 @@ from pyspark.sql import functions as F
 from cohortgauge.functions.dates import compact_date, iso_date, utc_date, week_start, whole_years
 from cohortgauge.functions.measures import total_if
 from cohortgauge.operators.frames import fan_out, named
-from cohortgauge.operators.joins import flag_members
+from cohortgauge.operators.joins import flag_members, lookup
+from cohortgauge.plans.deaths.breakdowns import registrations
+from cohortgauge.plans.deaths.geography import english_areas
 from cohortgauge.plans.hospital.coverage import is_eleven_or_over
-from cohortgauge.plans.hospital.records import PATIENT, age_in_days, patient_records, study_records
+from cohortgauge.plans.hospital.records import (
+    PATIENT,
+    age_in_days,
+    patient_records,
+    study_records,
+    with_extract_age,
+)
 from cohortgauge.sources.inputs import TablesByType
-from cohortgauge.streaming.state import distinct_by, first_times
+from cohortgauge.streaming.state import distinct_by, first_arrivals, first_times
+
+
+def new_english_deaths(arriving: DataFrame, earlier: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Each English death in the follow-up once. ``earlier`` deaths show the hot postcodes."""
+    places, sample = english_areas(postcodes), registrations(earlier)
+    english = lookup(registrations(arriving), places, ["pcd"], "inner", skewed_like=sample)
+    return first_arrivals(english.drop("pcd"))
+
+
+def new_extract_rows(tables: TablesByType) -> DataFrame:
+    """Each row of the patient extract once."""
+    return with_extract_age(first_arrivals(study_records(tables, PATIENT, "dob_hes")))
 
 
 def age_milestones(tables: TablesByType) -> DataFrame:
@@ -44,10 +64,10 @@ def patient_moves(milestones: DataFrame, covered_identifiers: DataFrame) -> Data
     )
 
 
-def dated_activity(tables: TablesByType, late_after_days: int) -> DataFrame:
-    """Each record with its week, and whether it lacks an identifier or was loaded late."""
+def new_activity(tables: TablesByType, late_after_days: int) -> DataFrame:
+    """Each record once, with its week, and whether it lacks an identifier or was loaded late."""
     day = F.col("activity_date")
-    return study_records(tables, "record_id", PATIENT, "activity_date", "loaded_at").select(
+    dated = study_records(tables, "record_id", PATIENT, "activity_date", "loaded_at").select(
         "type",
         "record_id",
         *named(
@@ -56,10 +76,11 @@ def dated_activity(tables: TablesByType, late_after_days: int) -> DataFrame:
             is_late=F.datediff(utc_date(F.col("loaded_at")), day) > late_after_days,
         ),
     )
+    return first_arrivals(dated)
 
 
 def weekly_counts(new_records: DataFrame) -> DataFrame:
-    """The rows of ``dated_activity`` counted by type and week."""
+    """The rows of ``new_activity`` counted by type and week."""
     return new_records.groupBy("type", "week_start").agg(
         *named(
             records=F.count("*"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortgauge.plans.coding import missingness
+from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import coverage as death_coverage
 from cohortgauge.plans.hospital import coverage as hospital_coverage
 from cohortgauge.plans.hospital.records import patient_records
@@ -42,6 +42,11 @@ def test_hospital_coverage_shuffles_each_side_once_and_reads_two_columns(inputs)
     assert plan.count("ReadSchema: struct<file_year:int,newnhsno_hes:string>") == 3
 
 
+def test_harmonising_one_year_reads_only_that_year(inputs):
+    plan = plan_of(eras.harmonise(inputs.hospital(), inputs.coding()[1], only={"op": [2015]}))
+    assert plan.count("FileScan") == plan.count("EqualTo(file_year,2015)") == 2
+
+
 def test_the_follow_up_reaches_the_scan_of_the_register(inputs):
     names = ("death_records", "postcode_lookup", "census_linked")
     plan = plan_of(death_coverage.cells(*(inputs[name] for name in names)))

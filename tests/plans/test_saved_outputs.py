@@ -73,7 +73,7 @@ def test_a_refresh_appends_only_what_is_new_however_often_it_runs(spark, deliver
     assert first_files.items() <= file_states(tmp_path).items()
 
 
-def test_one_delivery_of_the_harmonised_table_can_be_replaced_alone(spark, deliver, tmp_path):
+def test_one_year_of_the_harmonised_table_can_be_replaced_alone(spark, deliver, tmp_path):
     rows = [record(1, "old", 2015), record(2, "old", 2020)]
     source = deliver(hes_op=rows, hes_ae=rows)
     coding.hospital_records_harmonised(spark, source, output=str(tmp_path))

@@ -56,7 +56,15 @@ def test_a_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
         Workspace(spark, str(tmp_path / "run[1]"))
 
 
-def test_a_split_saves_empty_tables_too_and_replaces_all(spark, workspace):
+def test_saving_again_leaves_no_old_partition_whatever_the_session(spark, workspace, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for year in (2011, 2012):
+        workspace.save_table(spark.range(1).withColumn("year", F.lit(year)), "yearly", ["year"])
+    assert rows_of(spark.table("yearly")) == [(0, 2012)]
+
+
+def test_a_split_saves_empty_tables_too_and_replaces_all(spark, workspace, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     names = ["split_kept", "split_rejected"]
     for destination in names:
         workspace.save_split(spark.range(2).withColumn("part", F.lit(destination)), "part", names)
@@ -82,7 +90,7 @@ def test_a_stopped_swap_leaves_the_old_rows_even_for_a_new_catalog(spark, worksp
     assert rows_of(SwappedTable(workspace, "swapped").read()) == [(0,)]
 
 
-def test_a_growing_table_hides_and_then_replaces_an_unfinished_delivery(spark, workspace):
+def test_a_growing_table_hides_and_then_replaces_an_unfinished_batch(spark, workspace):
     schema = spark.range(0).schema
     table = GrowingTable(workspace, "growing", schema)
     table.publish(spark.range(1))

@@ -42,6 +42,15 @@ def test_late_files_and_a_repeated_batch_give_the_batch_result(spark, tmp_path,
     assert_same_rows(result, run_sql(getattr(sql, name.upper()), source))
 
 
+def test_a_hot_postcode_is_salted_in_a_stream_too(spark, deliver, as_if_large):
+    source = deliver(
+        death_records=[made_up.death(number % 150) for number in range(200)],
+        postcode_lookup=[made_up.ENGLISH_POSTCODE] * 2,
+        census_linked=[made_up.member(nhsno_deaths=f"P{number}") for number in range(30)],
+    )
+    assert rows_of(jobs.stream_death_coverage(spark, source)) == [(date(2015, 6, 1), 150, 30, 0.2)]
+
+
 def test_a_patient_moves_group_as_younger_ages_arrive(spark, deliver, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
     source = deliver(census_linked=[made_up.member(final_nhs_number="A")])
@@ -63,14 +72,14 @@ def test_only_the_failed_batch_is_written_again(spark, deliver, tmp_path, config
     source = deliver(hes_op=[record(1, "A"), record(2, "B")])
     add_file(source, "hes_op", [record(3, "B"), record(4, "C")])
     options = {"output": str(tmp_path), "batch_bytes": 1}
-    with stop_at_marker("delivery=1"), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_at_marker("batch=1"), pytest.raises(StreamingQueryException, match="Stopped"):
         jobs.stream_activity_extract(spark, source, **options)
     assert spark.table("live_hospital_extract").count() == 2
-    first_delivery = file_states(tmp_path, "delivery=0/part-*")
+    first_batch = file_states(tmp_path, "batch=0/part-*")
 
     extract = jobs.stream_activity_extract(spark, source, **options)
     assert rows_of(extract.select("newnhsno_hes")) == [("A",), ("B",), ("C",)]
-    assert file_states(tmp_path, "delivery=0/part-*") == first_delivery
+    assert file_states(tmp_path, "batch=0/part-*") == first_batch
 
 
 def test_feeds_without_files_give_an_empty_result_and_leave_the_session_as_it_was(spark, tmp_path):
