@@ -1,9 +1,11 @@
-"""Stopping a job at its worst moment: after it wrote data, before it recorded that it did."""
+"""Simulated failures of the application and of its executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from cohortgauge.sources import filesystem
 
 
@@ -13,7 +15,10 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_marker(containing: str = "") -> Iterator[None]:
-    """Raise ``Stopped`` in place of writing any marker whose path contains the text."""
+    """Stop at the worst moment: after data is written, but before its marker is.
+
+    Only markers whose path contains the text are affected.
+    """
     touch = filesystem.touch
 
     def touch_or_stop(spark, path: str) -> None:
@@ -23,3 +28,12 @@ def stop_at_marker(containing: str = "") -> Iterator[None]:
 
     with mock.patch.object(filesystem, "touch", touch_or_stop):
         yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make a local session forget all shuffle output and cached blocks, as a lost machine would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

@@ -7,6 +7,7 @@ import pytest
 
 from cohortgauge.catalogue import JOBS
 from tests.comparison import STATEMENTS, assert_same_rows, plan_of, run_sql
+from tests.failures import lose_executor
 from tests.settings import changed_settings, planned_as_if_large
 
 # The streams meet the awkward tables file by file in their own tests.
@@ -77,6 +78,16 @@ def test_reports_keep_their_rows_without_input(spark, deliver, name):
     assert_same_rows(JOBS[name](spark, empty), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["identifier_clusters", "link_score_thresholds", "activity_after_death"]
+)
+def test_cut_lineage_and_salts_survive_a_lost_executor(spark, awkward_tables, as_if_large, name):
+    result = JOBS[name](spark, awkward_tables)
+    result.collect()
+    lose_executor(spark)
+    assert_same_rows(result, run_sql(STATEMENTS[name], awkward_tables))
+
+
 def test_only_estimates_samples_and_the_whole_run_lack_sql():
     assert JOBS.keys() - STATEMENTS.keys() == {
         "approx_patient_coverage",
