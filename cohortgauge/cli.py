@@ -90,7 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list")
     common = _common_options()
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[common], description=inspect.getdoc(job))
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, parents=[common], description=description)
         for option in _options_of(job):
             if option.name == "output":
                 continue

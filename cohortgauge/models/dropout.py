@@ -12,6 +12,8 @@ The mix of levels, the period effects and the hazard are learned for each stratu
 expectation-maximisation.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,7 +30,9 @@ _PRIOR_LEAVERS, _PRIOR_EXPOSURE = 0.5, 100.0
 _PRIOR_LINE = np.array([0.0, 1.0])
 
 
-def absence_by_history(people: DataFrame, stratum: str, history: str, periods: int) -> DataFrame:
+def absence_by_history(
+    people: DataFrame, strata: Sequence[str], history: str, periods: int
+) -> DataFrame:
     """For each stratum and history, ``p_absent``: the chance of being gone in each period.
 
     Bit ``t`` of ``history`` says that the person was seen in period ``t``; everyone is present in
@@ -39,16 +43,18 @@ def absence_by_history(people: DataFrame, stratum: str, history: str, periods: i
         raise ValueError(f"at most {MAX_PERIODS} periods are supported; use longer ones")
 
     def fit_stratum(group: pd.DataFrame) -> pd.DataFrame:
-        absent = _absence(group[history].to_numpy(), group["count"].to_numpy(float), periods)
-        return group[[stratum, history]].assign(p_absent=list(absent))
+        absent = fit_histories(group[history].to_numpy(), group["count"].to_numpy(float), periods)
+        return group[[*strata, history]].assign(p_absent=list(absent))
 
-    counts = people.groupBy(stratum, history).count()
-    schema = counts.select(stratum, history, F.lit(None).cast("array<double>").alias("p_absent"))
-    return counts.groupBy(stratum).applyInPandas(fit_stratum, schema.schema)
+    counts = people.groupBy(*strata, history).count()
+    schema = counts.select(*strata, history, F.lit(None).cast("array<double>").alias("p_absent"))
+    # The counts are small but slow to fit; left alone, Spark would give them all to one task.
+    spread = counts.repartition(people.sparkSession.sparkContext.defaultParallelism, *strata)
+    return spread.groupBy(*strata).applyInPandas(fit_stratum, schema.schema)
 
 
-def _absence(histories: np.ndarray, counts: np.ndarray, periods: int) -> np.ndarray:
-    """Fit one stratum; the result has a row per history and a column per period."""
+def fit_histories(histories: np.ndarray, counts: np.ndarray, periods: int) -> np.ndarray:
+    """Fit one stratum. The result is the chance of being gone, by history and period."""
     traceable = histories != UNTRACEABLE
     counts = counts * traceable
     period = np.arange(periods)
@@ -56,9 +62,11 @@ def _absence(histories: np.ndarray, counts: np.ndarray, periods: int) -> np.ndar
     last_seen = (seen * period).max(axis=1)
     may_be_last = (period >= last_seen[:, None]).astype(float)
 
-    # The log odds of being seen are a line in the level of use, with one line per period.
+    # The log odds of being seen are a line in the level of use, with one line per period. Starting
+    # from the observed odds puts a silence that everyone shares down to the period.
     basis = np.column_stack([np.ones_like(_USE_LEVELS), _USE_LEVELS])
-    lines = np.tile(_PRIOR_LINE, (periods, 1))
+    observed_odds = (counts @ seen + 1) / (counts @ (1 - seen) + 1)
+    lines = np.column_stack([np.log(observed_odds), np.ones(periods)])
     mix = np.ones_like(_USE_LEVELS)
     hazard = _PRIOR_LEAVERS / _PRIOR_EXPOSURE
     for _ in range(_STEPS):

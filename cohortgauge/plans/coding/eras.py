@@ -35,7 +35,8 @@ INLINE = Era(
     {"record_id": "record_id", "diagnosis": "diag_4_01_hes", "operstat": "operstat_hes"},
 )
 CODES = ("diagnosis", "operstat")
-RECORD_KEY = ["type", "record_id", "year"]
+# The number comes first because Spark sorts fastest when the first key settles the order.
+RECORD_KEY = ["record_id", "type", "year"]
 
 
 def _era_rows(tables: TablesByType, suffix: str, era: Era, columns: Sequence[str]) -> DataFrame:
@@ -117,7 +118,7 @@ def _typed_records(records: TablesByType) -> DataFrame:
         activity_date=iso_date("began"),
         end_date=iso_date("ended"),
     )
-    return stack(parts).select(*RECORD_KEY, PATIENT, "procode_hes", *dates, *CODES)
+    return stack(parts).select("type", "record_id", "year", PATIENT, "procode_hes", *dates, *CODES)
 
 
 def harmonise(

@@ -107,7 +107,7 @@ def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataF
     to_probability = F.expr("prior / (prior * ratio + 1 - prior)")
     p_link = to_probability * mean_ratio("best_weight", 1)
     accepted = F.isnotnull("best_weight") & (p_link >= threshold)
-    return scored.join(priors, "fault").select(
+    return scored.join(F.broadcast(priors), "fault").select(
         "death_id",
         "death_date",
         "fault",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import age_band, age_band_labels
+from cohortgauge.functions.dates import whole_years
 from cohortgauge.functions.measures import total_if
 from cohortgauge.operators.coverage import Rate, distinct_margins, once_per_value
 from cohortgauge.operators.frames import fan_out, named
@@ -56,12 +57,31 @@ def by_type(records: DataFrame, census: DataFrame) -> DataFrame:
 def by_age(aged: DataFrame, census: DataFrame) -> DataFrame:
     """Coverage by type and ``age_11``, from rows with the columns of the extract.
 
-    A patient counts once in every stratum that some year puts them in.
+    A patient counts once in every stratum that their youngest age in some year puts them in. That
+    follows from three nested sets of years, held as bits, so one shuffle by patient is enough.
     """
-    ages = youngest_ages(aged.where(F.isnotnull(PATIENT)))
-    strata = ages.select(PATIENT, "type", is_eleven_or_over(F.col("age")).alias("age_11"))
-    patients = strata.repartition(PATIENT).distinct()
-    return COVERAGE.count(flag_covered(patients, census), "covered", ["type", "age_11"])
+
+    def years_with(kind: str, condition: str) -> Column:
+        return F.expr(f"bit_or(if(type = '{kind}' AND {condition}, shiftleft(1L, year % 64), 0))")
+
+    strata = []
+    for kind in study.ACTIVITY_YEARS:
+        any_record = years_with(kind, "true")
+        any_age = years_with(kind, "age_11 IS NOT NULL")
+        young_age = years_with(kind, "age_11 = 0")
+        applies = {None: any_record != any_age, 1: any_age != young_age, 0: young_age != 0}
+        strata += [
+            F.struct(*named(type=F.lit(kind), age_11=F.lit(age_11), applies=condition))
+            for age_11, condition in applies.items()
+        ]
+    patients = (
+        aged.where(F.isnotnull(PATIENT))
+        .withColumn("age_11", is_eleven_or_over(whole_years(F.col("age"))))
+        .groupBy(PATIENT)
+        .agg(F.array(*strata).alias("strata"))
+    )
+    placed = flag_covered(patients, census).select("covered", F.inline("strata")).where("applies")
+    return COVERAGE.count(placed, "covered", ["type", "age_11"])
 
 
 def with_margins(tables: TablesByType, census: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 No source records emigration, so leavers stay in the cohort as if alive and inflate its coverage.
 Their trace is that hospital contacts stop for good without a death. ``models.dropout`` learns for
-each age band how that differs from merely being healthy.
+each age band how that differs from merely being healthy. Countries are learned apart, since the
+hospital records need not cover them equally.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from cohortgauge.functions.dates import whole_years
 from cohortgauge.functions.measures import percent
 from cohortgauge.functions.text import is_blank
 from cohortgauge.models import dropout
-from cohortgauge.operators.joins import lookup
+from cohortgauge.operators.joins import lookup, null_safe_join
 from cohortgauge.plans.cohort import distinct_lives
 from cohortgauge.plans.hospital.records import PATIENT, patient_records
 from cohortgauge.plans.population.benchmark import against_whole_estimate, member_cells
@@ -22,6 +23,7 @@ from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.scratch import checkpointed
 
 YEARS = study.COHORT_YEARS
+STRATA = ("country", "census_age_grp")
 
 
 def contact_histories(census: DataFrame, tables: TablesByType) -> DataFrame:
@@ -35,7 +37,7 @@ def contact_histories(census: DataFrame, tables: TablesByType) -> DataFrame:
     return lookup(people, seen, [key], skewed_like=census).withColumns(
         {
             "contact_years": F.when(is_blank(key), dropout.UNTRACEABLE).otherwise(history),
-            "census_age_grp": F.coalesce(age_band(age), F.lit("unknown")),
+            "census_age_grp": age_band(age),
         }
     )
 
@@ -49,7 +51,7 @@ def score_members(census: DataFrame, tables: TablesByType) -> DataFrame:
     people = checkpointed(contact_histories(census, tables))
     people = people.withColumn("may_have_left", F.isnull("death_date"))
     absence = dropout.absence_by_history(
-        people.where("may_have_left"), "census_age_grp", "contact_years", len(YEARS)
+        people.where("may_have_left"), STRATA, "contact_years", len(YEARS)
     )
     years_present = F.array_size(F.filter("p_absent", lambda chance: chance <= 0.5))
     verdicts = absence.withColumns(
@@ -58,9 +60,9 @@ def score_members(census: DataFrame, tables: TablesByType) -> DataFrame:
             "probably_left_in": F.when(years_present < len(YEARS), years_present + YEARS[0]),
         }
     )
-    # There is at most one verdict per age band and set of contact years.
-    keys = ["may_have_left", "census_age_grp", "contact_years"]
-    return people.join(F.broadcast(verdicts), keys, "left").drop("may_have_left")
+    # There is at most one verdict per country, age band and set of contact years.
+    keys = ["may_have_left", *STRATA, "contact_years"]
+    return null_safe_join(people, F.broadcast(verdicts), keys).drop("may_have_left")
 
 
 def adjusted_coverage(scored: DataFrame, estimates: DataFrame) -> DataFrame:

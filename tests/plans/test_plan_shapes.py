@@ -5,7 +5,7 @@ import pytest
 from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import coverage as death_coverage
 from cohortgauge.plans.hospital import coverage as hospital_coverage
-from cohortgauge.plans.hospital.records import patient_records
+from cohortgauge.plans.hospital.records import patient_records, with_extract_age
 from cohortgauge.plans.linkage import selection
 from cohortgauge.plans.population import midyear
 from cohortgauge.sources.inputs import Inputs
@@ -42,6 +42,11 @@ def test_hospital_coverage_shuffles_each_side_once_and_reads_two_columns(inputs)
     assert plan.count("ReadSchema: struct<file_year:int,newnhsno_hes:string>") == 3
 
 
+def test_splitting_hospital_coverage_by_age_adds_no_shuffle(inputs):
+    aged = with_extract_age(patient_records(inputs.hospital(), "dob_hes"))
+    assert plan_of(hospital_coverage.by_age(aged, inputs["census_linked"])).count("Exchange") == 3
+
+
 def test_harmonising_one_year_reads_only_that_year(inputs):
     plan = plan_of(eras.harmonise(inputs.hospital(), inputs.coding()[1], only={"op": [2015]}))
     assert plan.count("FileScan") == plan.count("EqualTo(file_year,2015)") == 2
