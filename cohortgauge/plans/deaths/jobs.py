@@ -16,7 +16,7 @@ from cohortgauge.plans.deaths import (
     register,
     relinking,
 )
-from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.sources.workspace import Workspace
@@ -85,7 +85,7 @@ def death_coverage_summary(
     With ``cells_csv``, start from the output of ``death_coverage_cells`` and not from ``source``.
     """
     if cells_csv:
-        cells = read_csv(spark, cells_csv, coverage.CELLS_SCHEMA)
+        cells = import_csv(spark, cells_csv, coverage.CELLS_SCHEMA)
     else:
         cells = _cells(spark, source)
     return Workspace(spark, output).save_csv(coverage.summary(cells), "death_coverage_summary")
@@ -149,7 +149,11 @@ def unidentified_death_linkage(
 ) -> DataFrame:
     """Link deaths without a usable identifier by date, age, sex and region; recompute coverage.
 
-    The verdict on each such death is saved as the table ``unidentified_death_links``.
+    The verdict on each such death is saved as the table ``unidentified_death_links``. The result
+    has one row per year: its English ``deaths``, those ``covered`` through their identifier, the
+    ``unidentified`` ones, how many of these were ``relinked`` with at least the ``threshold``
+    probability, and how many are residents (``relinked_residents`` among those links,
+    ``expected_residents`` summing all probabilities). Coverage is given on each of the three bases.
     """
     deaths, postcodes, census = _linked_inputs(spark, source)
     described = relinking.describe(deaths, postcodes, census)
@@ -192,7 +196,11 @@ def registration_delay_triangle(spark: SparkSession, source: Source) -> DataFram
 def death_registration_nowcast(
     spark: SparkSession, source: Source, *, as_of: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """Estimate each month's final number of deaths, allowing for registrations still to come."""
+    """Estimate each month's final number of deaths, allowing for registrations still to come.
+
+    Per month, ``completeness`` is the share thought to be ``registered`` before the month of
+    ``as_of``, and ``expected_deaths`` the total that this implies.
+    """
     return delays.nowcast(delays.delay_cells(Inputs(spark, source)["death_records"]), as_of)
 
 

@@ -119,7 +119,11 @@ def join_cardinality_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def key_cleaning_gain(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how many links the study loses by comparing identifiers and postcodes uncleaned."""
+    """Measure how many links the study loses by comparing identifiers and postcodes uncleaned.
+
+    Per join: its left rows, those matched as they are, those gained by ignoring case and white
+    space, and the gains that could then be any of several keys.
+    """
     return identifiers.audit_cleaning(_text_joins(spark, source))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.cohort import distinct_lives
 from cohortgauge.plans.population import benchmark, emigration, midyear, mortality
-from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import SCHEMAS
 from cohortgauge.sources.scratch import checkpointed
@@ -19,11 +19,11 @@ def _benchmark_cells(
 ) -> DataFrame:
     inputs = Inputs(spark, source)
     if midyear_csv:
-        counts = read_csv(spark, midyear_csv, midyear.COUNTS_SCHEMA)
+        counts = import_csv(spark, midyear_csv, midyear.COUNTS_SCHEMA)
     else:
         counts = midyear.counts(inputs["census_linked"], inputs["linkage_info"])
     if estimates_csv:
-        estimates = read_csv(spark, estimates_csv, SCHEMAS["pop_estimates"])
+        estimates = import_csv(spark, estimates_csv, SCHEMAS["pop_estimates"])
     else:
         estimates = inputs["pop_estimates"]
     return midyear.benchmark_cells(counts, estimates)
@@ -108,7 +108,10 @@ def emigration_adjusted_coverage(
 ) -> DataFrame:
     """Learn from hospital contacts who has probably emigrated, and take them out of coverage.
 
-    Each member's probabilities are saved as the table ``cohort_emigration``.
+    Each member's probabilities are saved as the table ``cohort_emigration``. The result extends
+    ``population_coverage_full_benchmark`` by ``expected_emigrants`` (the sum of the probabilities),
+    ``probable_emigrants`` (those more likely gone than not), and the ``adjusted_census`` and
+    ``adjusted_coverage`` without the expected ones.
     """
     inputs = Inputs(spark, source)
     estimates = inputs["pop_estimates"]

@@ -1,7 +1,9 @@
 """The CSV dialect in which results are published and handed from one stage to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cohortgauge.sources.schemas import require_columns
 
 # UTF-8 with a header, null written as NA, and quotes escaped by doubling as in RFC 4180, which
 # is what R and spreadsheets read. Outer blanks belong to the value.
@@ -23,3 +25,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """
     strict = {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.options(**DIALECT, **strict).csv(path, schema)
+
+
+def import_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like ``read_csv``, for files from elsewhere: columns are found by name, others ignored."""
+    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    options = {**DIALECT, "multiLine": "true", "mode": "FAILFAST"}
+    header = require_columns(spark.read.options(**options).csv(path), declared, path).columns
+    fields = [StructField(name, declared.get(name.lower(), StringType())) for name in header]
+    return spark.read.options(**options).csv(path, StructType(fields)).select(*declared)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge import study
 from cohortgauge.sources import filesystem
-from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.schemas import (
+    INLINE_CODING_COLUMNS,
     REQUIRED_COLUMNS,
     SCHEMAS,
     MissingInputError,
@@ -58,12 +59,14 @@ class Inputs:
 
     def coding(self) -> tuple[TablesByType, TablesByType]:
         """The records of the clinically coded types, and their separate coding tables."""
-        extras = {kind: self[f"hes_{kind}_extra"] for kind in study.CODED_TYPES}
-        return self.hospital(study.CODED_TYPES), extras
+        records = self.hospital(study.CODED_TYPES)
+        for kind, table in records.items():
+            require_columns(table, INLINE_CODING_COLUMNS, f"hes_{kind}")
+        return records, {kind: self[f"hes_{kind}_extra"] for kind in records}
 
     def _open(self, name: str, location: str) -> DataFrame:
         if location.endswith(".csv"):
-            return read_csv(self.spark, location, SCHEMAS[name])
+            return import_csv(self.spark, location, SCHEMAS[name])
         if "/" in location:
             return self.spark.read.parquet(location)
         if "{year}" in location:

@@ -50,14 +50,15 @@ REQUIRED_COLUMNS = {
     "linkage_info": ("census_person_id", "key_seq", "priority"),
     "death_records": ("nhsno", "dod", "dodyr", "dodmt", "ageinyrs", "sex", "pcdr"),
     "death_updates": ("update_id", "death_id", "change_kind", "sent_at"),
-    "hes_apc": (*_PATIENT_COLUMNS, "diag_4_01_hes", "operstat_hes"),
-    "hes_op": (*_PATIENT_COLUMNS, "diag_4_01_hes", "operstat_hes"),
+    "hes_apc": _PATIENT_COLUMNS,
+    "hes_op": _PATIENT_COLUMNS,
     "hes_ae": _PATIENT_COLUMNS,
     "hes_apc_extra": ("file_year", "diag_4_01", "operstat"),
     "hes_op_extra": ("file_year", "diag_4_01", "operstat"),
     "postcode_lookup": ("pcd", "ctry"),
     "pop_estimates": ("age", "sex", "year", "country", "population"),
 }
+INLINE_CODING_COLUMNS = ("diag_4_01_hes", "operstat_hes")
 
 
 class MissingInputError(ValueError):

@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortgauge.sources import filesystem
 from cohortgauge.sources.tables import GrowingTable, SwappedTable
 from cohortgauge.sources.workspace import Workspace
 
@@ -65,6 +66,7 @@ class StreamRunner:
     def __init__(self, workspace: Workspace, name: str, every: str | None = None):
         self._workspace = workspace
         self._name = name
+        self._checkpoint = workspace.path("checkpoints", name)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def run(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -72,7 +74,7 @@ class StreamRunner:
         writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(handle)
-            .option("checkpointLocation", self._workspace.path("checkpoints", self._name))
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**self._trigger)
         )
         with _STARTING, _state_defaults(self._workspace.spark):
@@ -119,6 +121,9 @@ class StreamRunner:
         self, stream: DataFrame, mode: str, table: SwappedTable | GrowingTable, build: Transform
     ) -> DataFrame:
         """Publish one version of the table per micro-batch, so that the two count in step."""
+        out_of_step = RuntimeError(f"the table and checkpoint of {self._name} are out of step")
+        if table.version >= 0 and not filesystem.glob(self._workspace.spark, self._checkpoint):
+            raise out_of_step
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if batch_id == table.version + 1:
@@ -127,7 +132,7 @@ class StreamRunner:
                 # Published just before a stop. It must still be computed to update the state.
                 batch.write.format("noop").mode("overwrite").save()
             else:
-                raise RuntimeError(f"the table and checkpoint of {self._name} are out of step")
+                raise out_of_step
 
         self.run(stream, mode, handle)
         if table.version < 0:

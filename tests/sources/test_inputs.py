@@ -41,6 +41,14 @@ def test_missing_columns_are_all_named_whatever_their_case(spark):
         require_columns(deaths, ["nhsno", "dod", "sex"], "deaths")
 
 
+def test_only_coding_jobs_need_the_coding_columns(spark, study_tables):
+    Inputs(spark, study_tables)["hes_op"].drop("operstat_hes").createOrReplaceTempView("uncoded")
+    inputs = Inputs(spark, folder_locations(study_tables) | {"hes_op": "uncoded"})
+    assert inputs.hospital().keys() == {"apc", "op", "ae"}
+    with pytest.raises(MissingInputError, match="hes_op lacks required columns: operstat_hes"):
+        inputs.coding()
+
+
 def test_absent_inputs_are_reported_by_name(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no location given for hes_op"):
         Inputs(spark, {})["hes_op"]
@@ -57,6 +65,17 @@ def test_csv_that_contradicts_its_schema_stops_the_job(spark, tmp_path: Path, co
         read_csv(spark, str(tmp_path / "estimates.csv"), "age int, sex int").collect()
 
 
+def test_estimates_are_found_by_name_beside_an_unnamed_row_number(spark, tmp_path: Path):
+    path = tmp_path / "estimates.csv"
+    path.write_text('"","Country","year","sex","age","population"\n"1","Wales",2011,2,90,NA\n')
+    inputs = Inputs(spark, {"pop_estimates": str(path)})
+    assert rows_of(inputs["pop_estimates"]) == [(90, 2, 2011, "Wales", None)]
+
+    path.write_text("age,sex,year,country\n")
+    with pytest.raises(MissingInputError, match="lacks required columns: population"):
+        inputs["pop_estimates"]
+
+
 def test_a_family_is_read_under_common_names_with_provenance(spark, family):
     assert rows_of(scan_family(spark, ["op"], [OLD, NEW])) == [
         ("op_2019_old", "op", 2019, "A"),

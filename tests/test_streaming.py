@@ -1,5 +1,6 @@
 """Streams reach the result of a batch query, whatever the arrival order, batching and stops."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -82,6 +83,17 @@ def test_only_the_failed_batch_is_written_again(spark, deliver, tmp_path, config
     assert file_states(tmp_path, "batch=0/part-*") == first_batch
 
 
+@pytest.mark.parametrize("kept", ["tables", "checkpoints"])
+def test_a_stream_refuses_to_resume_from_half_its_state(spark, deliver, tmp_path, configure, kept):
+    configure("spark.sql.shuffle.partitions", 2)
+    source = deliver(hes_op=[record(1, "A")])
+    jobs.stream_activity_extract(spark, source, output=str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole" / kept, tmp_path / "half" / kept)
+    add_file(source, "hes_op", [record(2, "B")])
+    with pytest.raises((RuntimeError, StreamingQueryException), match="out of step"):
+        jobs.stream_activity_extract(spark, source, output=str(tmp_path / "half"))
+
+
 def test_feeds_without_files_give_an_empty_result_and_leave_the_session_as_it_was(spark, tmp_path):
     for kind in ("apc", "op", "ae"):
         (tmp_path / f"hes_{kind}.parquet").mkdir()
