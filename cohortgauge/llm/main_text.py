@@ -21,18 +21,22 @@ from cohortgauge.sources.scratch import staged
 
 # The score of a word or tag of each kind before any learning.
 PRIOR_SCORES = {
-    "article text": 2.0,
+    "title text": 3.0,
     "text": 1.0,
     "link text": 0.05,
     "inline": -0.02,
     "prose": -0.2,
     "container": -2.0,
     "furniture": -3.0,
-    "article": -30.0,
+    "article": -10.0,
 }
+# Inside the element that a page declares as its article, tags cost this share of their score.
+# Outside it, words earn this share.
+_DISCOUNT = 0.02
 
-_EPOCHS = 5
-_STEP = 0.1
+_EPOCHS = 3
+# One page says much about its own elements, and little about all others of their kind.
+_DETAIL_STEP, _KIND_STEP = 0.2, 0.01
 _MAX_LOG_FACTOR = 4.0
 _DRAWS = 2**53
 
@@ -45,13 +49,15 @@ class Weights:
 
     def best_region(self, tokens: list[Token]) -> range:
         """The stretch with the highest total score: the first if there are several."""
-        learned = self.log_factors.get
+        learned, declared = self.log_factors.get, _declared_article(tokens)
         best, best_total = range(0), 0.0
         start, total = 0, 0.0
-        for place, (kind, detail, text, _, _) in enumerate(tokens):
+        for place, (kind, detail, text, _, article) in enumerate(tokens):
             if total <= 0:
                 start, total = place, 0.0
             weight = PRIOR_SCORES[kind] * exp(learned(kind, 0) + learned((kind, detail), 0))
+            if declared and (article == declared) == (text is None):
+                weight *= _DISCOUNT
             total += weight if text is None else weight * _n_words(text)
             if total > best_total:
                 best, best_total = range(start, place + 1), total
@@ -86,7 +92,7 @@ def sample_pages(pages: DataFrame, n_pages: int, *, html: str = "html") -> DataF
 
 
 def label_by_markup(pages: DataFrame, *, html: str = "html", output: str = "text") -> DataFrame:
-    """Add the text of a page's only ``article`` or ``main`` element; null unless it has just one.
+    """Add the text of the ``article`` or ``main`` element that dominates a page, or else null.
 
     Such pages say where their main text is, so they can stand in for pages labelled by hand.
     """
@@ -114,14 +120,17 @@ def fit(
         wanted = {" ".join(block.split()) for block in known.split("\n\n")}
         spans = [(span, block in wanted) for span, block in blocks_of(tokens)]
         if truth := _covering([span for span, is_wanted in spans if is_wanted]):
-            examples.append((tokens, [span for span, _ in spans], truth))
+            # Hiding what a page declares makes its lesson useful for pages that declare nothing.
+            undeclared = [token._replace(article=0) for token in tokens]
+            examples.append((undeclared, [span for span, _ in spans], truth))
 
     log_factors: Counter = Counter()
     for tokens, spans, truth in examples * _EPOCHS:
         region = Weights(log_factors).best_region(tokens)
         found = _covering([span for span in spans if _overlap(span, region)])
         for feature, pull in _corrections(tokens, truth, found).items():
-            moved = log_factors[feature] + _STEP * max(-1, min(pull, 1))
+            step = _KIND_STEP if feature in PRIOR_SCORES else _DETAIL_STEP
+            moved = log_factors[feature] + step * max(-1, min(pull, 1))
             log_factors[feature] = max(-_MAX_LOG_FACTOR, min(moved, _MAX_LOG_FACTOR))
     return Weights(dict(log_factors))
 
@@ -137,12 +146,25 @@ def _corrections(tokens: list[Token], truth: range, found: range) -> Counter:
     return pulls
 
 
+def _declared_article(tokens: list[Token]) -> int:
+    """The article element with most text, if it has the title or most of the page; otherwise 0."""
+    sizes: Counter[int] = Counter()
+    titled = set()
+    for kind, _, text, _, article in tokens:
+        if text is not None and kind != "link text":
+            sizes[article] += len(text.strip())
+        if kind == "title text":
+            titled.add(article)
+    largest = max(sorted(sizes.keys() - {0}), key=sizes.get, default=0)
+    return largest if largest in titled or 2 * sizes[largest] > sizes.total() else 0
+
+
 def _declared_text(page: bytes) -> str | None:
     tokens = tokens_of(page.decode("utf-8-sig", errors="replace"))
-    blocks = [(tokens[span.start].article, text) for span, text in blocks_of(tokens)]
-    if len({article for article, _ in blocks if article}) != 1:
-        return None
-    return "\n\n".join(text for article, text in blocks if article)
+    if declared := _declared_article(tokens):
+        inside = (text for span, text in blocks_of(tokens) if tokens[span.start].article == declared)
+        return "\n\n".join(inside)
+    return None
 
 
 def _n_words(text: str) -> int:

@@ -19,6 +19,7 @@ _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header hgroup html legend "
     "main menu nav section".split()
 )
+_TEXT_KINDS = {"a": "link text", "h1": "title text"}
 
 # Elements, ARIA roles and words in class names that mark what is not the article.
 _FURNITURE_TAGS = set(
@@ -43,6 +44,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in _RAW_TEXT}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*")
 
@@ -50,8 +52,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*")
 class Token(NamedTuple):
     """A run of text, or a tag if ``text`` is None.
 
-    Its weight depends on its broad ``kind`` and on ``detail``, the name and class of its element.
-    ``article`` numbers the innermost element around it that claims to be the main content.
+    Its weight depends on its broad ``kind`` and on ``detail``: the name and class of its element
+    or, for text, of the nearest container or classed element. ``article`` numbers the innermost
+    element around it that claims to be the main content; 0 stands for none.
     """
 
     kind: str
@@ -63,13 +66,14 @@ class Token(NamedTuple):
 
 @dataclass(slots=True)
 class _Element:
+    """An open element. ``text_kind``, ``text_detail`` and ``article`` apply to what it holds."""
+
     name: str
-    kind: str
-    detail: str
+    text_kind: str = "text"
+    text_detail: str = ""
+    article: int = 0
     first_token: int = 0
     first_character: int = 0
-    article: int = 0
-    in_link: bool = False
     holds_title: bool = False
 
 
@@ -124,7 +128,7 @@ def _events(page: str) -> Iterator[tuple[bool, str, str]]:
 
 
 def _classified(name: str, attribute_text: str, in_article: bool) -> tuple[str, str]:
-    """The kind of an element, and its name with the words of its class and id."""
+    """The kind of an element, and its name with its class, or else its id."""
     found = _ATTRIBUTE.findall(attribute_text)
     attributes = {key.lower(): "".join(values) for key, *values in found}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
@@ -143,7 +147,8 @@ def _classified(name: str, attribute_text: str, in_article: bool) -> tuple[str,
         kind = "article"
     else:
         kind = "prose" if name in _PROSE else "container" if name in _CONTAINERS else "inline"
-    return kind, ".".join([name, *words])
+    label = _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
+    return kind, ".".join([name, *label.split()])
 
 
 class _Reader:
@@ -151,7 +156,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self._tokens: list[Token] = []
-        self._open = [_Element("", "container", "")]
+        self._open = [_Element("")]
         self._n_open: Counter[str] = Counter()
         self._n_characters = 0
         self._furniture: dict[int, tuple[_Element, int, int]] = {}
@@ -161,8 +166,8 @@ class _Reader:
             source = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source))
         if source:
             around = self._open[-1]
-            kind = "link text" if around.in_link else "article text" if around.article else "text"
-            self._tokens.append(Token(kind, around.detail, source, article=around.article))
+            token = Token(around.text_kind, around.text_detail, source, article=around.article)
+            self._tokens.append(token)
             self._n_characters += len(source.strip())
 
     def start(self, name: str, attributes: str) -> None:
@@ -176,15 +181,21 @@ class _Reader:
         around = self._open[-1]
         kind, detail = _classified(name, attributes, around.article > 0)
         place = len(self._tokens)
-        self._tokens.append(Token(kind, detail, ends_block=is_block))
-        if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
-            article = place + 1 if kind == "article" else around.article
-            in_link = around.in_link or name == "a"
-            is_title = name in ("h1", "main")
-            self._open.append(
-                _Element(name, kind, detail, place, self._n_characters, article, in_link, is_title)
-            )
-            self._n_open[name] += 1
+        self._tokens.append(Token(kind, detail, None, is_block, around.article))
+        if name in _VOID or attributes.endswith("/") and not (is_block or name == "a"):
+            return
+        names_its_text = name in _CONTAINERS or detail != name
+        element = _Element(
+            name,
+            text_kind=_TEXT_KINDS.get(name, around.text_kind),
+            text_detail=detail if names_its_text else around.text_detail,
+            article=place + 1 if kind == "article" else around.article,
+            first_token=place,
+            first_character=self._n_characters,
+            holds_title=name in ("h1", "main"),
+        )
+        self._open.append(element)
+        self._n_open[name] += 1
 
     def end(self, name: str) -> None:
         while self._n_open[name] and self._close() != name:
@@ -208,15 +219,16 @@ class _Reader:
         """One break is white space, and a second in a row starts a new block."""
         recent = [token for token in self._tokens[-3:] if not (token.text or "").isspace()]
         is_second = bool(recent) and recent[-1][:2] == ("inline", "br")
-        self._tokens.append(Token("inline", "br", ends_block=is_second))
+        self._tokens.append(Token("inline", "br", None, is_second, self._open[-1].article))
         self.add_text(" ")
 
     def _close(self) -> str:
         element = self._open.pop()
         self._n_open[element.name] -= 1
         self._open[-1].holds_title |= element.holds_title
-        if element.kind == "furniture":
+        tag = self._tokens[element.first_token]
+        if tag.kind == "furniture":
             size = self._n_characters - element.first_character
             self._furniture[element.first_token] = element, len(self._tokens), size
-        self._tokens.append(self._tokens[element.first_token])
+        self._tokens.append(tag)
         return element.name
