@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 # The history of someone who could not have been seen at all. They get their stratum's average.
 UNTRACEABLE = -1
-MAX_PERIODS = 16
 
 _USE_LEVELS = np.linspace(-4.0, 4.0, 9)
 _STEPS = 500
@@ -39,8 +38,6 @@ def absence_by_history(
     period 0. Spark counts the people per history, so a stratum reaches its task, and leaves it,
     as at most ``2 ** periods + 1`` rows.
     """
-    if periods > MAX_PERIODS:
-        raise ValueError(f"at most {MAX_PERIODS} periods are supported; use longer ones")
 
     def fit_stratum(group: pd.DataFrame) -> pd.DataFrame:
         absent = fit_histories(group[history].to_numpy(), group["count"].to_numpy(float), periods)

@@ -4,11 +4,14 @@ The input is a table of cells with their events and trials, so the rows behind i
 however many steps the fit takes. Every level has a coefficient, null included. Such a design is
 collinear, and only the penalty pins it down; Newton's method still reaches the optimum in a few
 steps, where gradient methods stall as the counts grow.
+
+The factor with the most levels, such as a raw region code, never leaves Spark. Given the other
+coefficients its levels do not interact, so each task solves its own exactly and returns Newton
+terms for the other factors alone. Neither cells nor those levels are collected.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +19,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.measures import logistic
-from cohortgauge.operators.frames import fan_out, named
+from cohortgauge.operators.frames import fan_out, literal_rows, named
 from cohortgauge.sources.scratch import checkpointed
 
-# Each step solves a dense system with one row per level.
-MAX_LEVELS = 4096
-# Up to this many cells are fetched once. For more, Spark sums each step's terms.
-LOCAL_CELLS = 200_000
-
+_TERMS = "factor string, level string, trials bigint, coefficient double"
 _MAX_STEPS = 200
 _TOLERANCE = 1e-6
 
@@ -49,20 +48,14 @@ LOGISTIC = Family(
 POISSON = Family(np.log, np.exp, np.exp, variance=lambda rate: rate, rate_column=F.exp)
 
 
-class Term(NamedTuple):
-    """One coefficient, with the number of trials at its level."""
-
-    factor: str
-    level: str | None
-    trials: int
-    coefficient: float
-
-
 @dataclass(frozen=True)
 class Model:
-    """The ``terms`` of a fit, intercept first, and its ``cells`` with their ``fitted_rate``."""
+    """The ``cells`` of a fit with their ``fitted_rate``, and its ``terms``.
 
-    terms: list[Term]
+    A term is a ``factor`` (or ``intercept``) and ``level``, with ``trials`` and ``coefficient``.
+    """
+
+    terms: DataFrame
     cells: DataFrame
 
 
@@ -73,48 +66,58 @@ def fit(
     trials: str,
     family: Family,
     penalty: float = 1.0,
-    local_cells: int = LOCAL_CELLS,
 ) -> Model:
     """Minimise the negative log likelihood plus ``penalty / 2`` times the squared coefficients.
 
     The intercept is not penalised. If the outcome never varies there is no optimum: the model
     then has no terms and every cell gets the overall rate.
     """
-    cells = checkpointed(cells)
-    levels = _level_totals(cells, factors, events, trials)
-    whole = [level for level in levels if level.factor == factors[0]]
-    n_trials = sum(level.trials for level in whole)
-    overall_rate = sum(level.events for level in whole) / max(n_trials, 1)
+    spark, cells = cells.sparkSession, checkpointed(cells)
+    widths = map(F.approx_count_distinct, factors)
+    n_events, n_trials, *widths = cells.agg(F.sum(events), F.sum(trials), *widths).first()
+    overall_rate = n_events / n_trials if n_trials else 0.0
     if family.variance(overall_rate) == 0:
-        return Model([], cells.withColumn("fitted_rate", F.lit(overall_rate)))
-
-    positions = [_position(factor, levels).alias(factor) for factor in factors]
-    design = cells.select(events, trials, F.lit(0).alias("_intercept"), *positions)
-    is_small = sum(level.cells for level in whole) <= local_cells
-    evaluate = (_local_evaluator if is_small else _distributed_evaluator)(design, family)
+        constant = cells.withColumn("fitted_rate", F.lit(overall_rate))
+        return Model(literal_rows(spark, [], _TERMS), constant)
+
+    wide = factors[np.argmax(widths)]
+    narrow = [factor for factor in factors if factor != wide]
+    levels = _level_totals(cells, narrow, trials) if narrow else []
+    positions = [F.lit(0).alias("_intercept"), *(_position(f, levels).alias(f) for f in narrow)]
+    # A level has at most one cell for each combination of the other factors' levels.
+    groups = checkpointed(
+        cells.groupBy(wide).agg(
+            *named(
+                _design=F.collect_list(F.struct(events, trials, *positions)),
+                _cells=F.collect_list(F.struct(*cells.columns)),
+                _trials=F.sum(trials),
+            )
+        )
+    )
     start = np.array([family.link(overall_rate)] + [0.0] * len(levels))
-    intercept, *effects = _minimise(evaluate, start, penalty).tolist()
-
-    terms = [Term("intercept", None, n_trials, intercept)]
-    terms += [Term(row.factor, row.level, row.trials, value) for row, value in zip(levels, effects)]
-    coefficients = F.lit([intercept, *effects])
-    predictor = sum((F.get(coefficients, position) for position in positions), F.lit(intercept))
-    return Model(terms, cells.withColumn("fitted_rate", family.rate_column(predictor)))
+    beta = _minimise(lambda trial: _summed_terms(groups, trial, family, penalty), start, penalty)
+
+    @F.arrow_udf("double")
+    def effect_of(designs: pa.Array) -> pa.Array:
+        return pa.array(_SolvedLevels(designs, beta, family, penalty).effects)
+
+    solved = groups.withColumn("_effect", effect_of("_design"))
+    labels = [("intercept", None, n_trials), *levels]
+    terms = literal_rows(spark, [(*label, value) for label, value in zip(labels, beta)], _TERMS)
+    wide_terms = solved.select(F.lit(wide), F.col(wide).cast("string"), "_trials", "_effect")
+    coefficients = F.lit(beta.tolist())
+    predictor = sum((F.get(coefficients, position) for position in positions), F.col("_effect"))
+    fitted = solved.select("_effect", F.inline("_cells")).select(
+        *cells.columns, family.rate_column(predictor).alias("fitted_rate")
+    )
+    return Model(terms.union(wide_terms), fitted)
 
 
-def _level_totals(cells: DataFrame, factors: Sequence[str], events: str, trials: str) -> list[Row]:
+def _level_totals(cells: DataFrame, factors: Sequence[str], trials: str) -> list[Row]:
     """One row per level, in coefficient order: by factor, with its null level first."""
     labels = [{"factor": F.lit(name), "level": F.col(name).cast("string")} for name in factors]
-    levels = (
-        cells.select(fan_out(*labels), events, trials)
-        .groupBy("factor", "level")
-        .agg(*named(events=F.sum(events), trials=F.sum(trials), cells=F.count("*")))
-        .orderBy("factor", "level")
-        .take(MAX_LEVELS + 1)
-    )
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(factors)} have over {MAX_LEVELS} levels; group them first")
-    return levels
+    totals = cells.select(fan_out(*labels), trials).groupBy("factor", "level").sum(trials)
+    return sorted(totals.collect(), key=lambda row: (row.factor, row.level is not None, row.level))
 
 
 def _position(factor: str, levels: Sequence[Row]) -> Column:
@@ -126,54 +129,79 @@ def _position(factor: str, levels: Sequence[Row]) -> Column:
     return (F.coalesce(rank, F.lit(0)) + before_known).cast("int")
 
 
-def _newton_terms(
-    design: pa.Table | pa.RecordBatch, beta: np.ndarray, family: Family
+class _SolvedLevels:
+    """Some levels of the widest factor, with their best ``effects`` given all other terms."""
+
+    def __init__(self, designs: pa.Array, beta: np.ndarray, family: Family, penalty: float):
+        self._family, self._penalty, self._size = family, penalty, len(beta)
+        self._level = np.repeat(np.arange(len(designs)), designs.value_lengths())
+        self._events, self._trials, *self._positions = map(np.asarray, designs.flatten().flatten())
+        self._others = sum(beta[position] for position in self._positions)
+        self.effects = np.zeros(len(designs))
+        for _ in range(_MAX_STEPS):
+            step = np.divide(*self._level_derivatives(*self._cell_derivatives()))
+            # Shortened like this, a Newton step cannot overshoot in either family.
+            self.effects -= np.sign(step) * np.log1p(np.abs(step))
+            if not (np.abs(step) > _TOLERANCE).any():
+                break
+
+    def newton_terms(self) -> np.ndarray:
+        """Loss, gradient and Hessian in the other coefficients, as a vector that adds up."""
+        size, level, positions = self._size, self._level, self._positions
+        predictor = self._others + self.effects[level]
+        loss = np.sum(self._trials * self._family.cumulant(predictor) - self._events * predictor)
+        loss += self._penalty * self.effects @ self.effects / 2
+        residual, weight = self._cell_derivatives()
+        gradient = sum(np.bincount(i, residual, size) for i in positions)
+        pairs = (np.int64(size) * i + j for i in positions for j in positions)
+        hessian = sum(np.bincount(pair, weight, size**2) for pair in pairs)
+
+        # The effects follow any change in the other coefficients: the Schur complement.
+        slope, curvature = self._level_derivatives(residual, weight)
+        shared = sum(np.bincount(level * size + i, weight, len(slope) * size) for i in positions)
+        shared = shared.reshape(-1, size)
+        following = shared.T / curvature
+        return np.r_[loss, gradient - following @ slope, hessian - (following @ shared).ravel()]
+
+    def _cell_derivatives(self) -> tuple[np.ndarray, np.ndarray]:
+        rate = self._family.rate(self._others + self.effects[self._level])
+        return self._trials * rate - self._events, self._trials * self._family.variance(rate)
+
+    def _level_derivatives(
+        self, residual: np.ndarray, weight: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        slope = np.bincount(self._level, residual) + self._penalty * self.effects
+        return slope, np.bincount(self._level, weight) + self._penalty
+
+
+def _summed_terms(
+    groups: DataFrame, beta: np.ndarray, family: Family, penalty: float
 ) -> np.ndarray:
-    """The loss, gradient and Hessian of some cells as one vector, which adds up over cells."""
-    events, trials, *positions = (column.to_numpy() for column in design.columns)
-    size = len(beta)
-    predictor = sum(beta[position] for position in positions)
-    rate = family.rate(predictor)
-    residual, weight = trials * rate - events, trials * family.variance(rate)
-    loss = np.sum(trials * family.cumulant(predictor) - events * predictor)
-    gradient = sum(np.bincount(position, residual, size) for position in positions)
-    hessian = sum(np.bincount(i * size + j, weight, size**2) for i in positions for j in positions)
-    return np.concatenate([[loss], gradient, hessian])
-
-
-Evaluator = Callable[[np.ndarray], np.ndarray]
-
+    length = 1 + len(beta) + len(beta) ** 2
 
-def _local_evaluator(design: DataFrame, family: Family) -> Evaluator:
-    table = design.toArrow()
-    return lambda beta: _newton_terms(table, beta, family)
+    def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(length)
+        for batch in batches:
+            with np.errstate(over="ignore", invalid="ignore"):
+                sums += _SolvedLevels(batch["_design"], beta, family, penalty).newton_terms()
+        slots = np.flatnonzero(sums)
+        yield pa.record_batch({"slot": slots, "value": sums[slots]})
 
+    parts = groups.select("_design").mapInArrow(partition_terms, "slot bigint, value double")
+    slots, values = parts.groupBy("slot").sum("value").toArrow().columns
+    return np.bincount(slots.to_numpy(), values.to_numpy(), length)
 
-def _distributed_evaluator(design: DataFrame, family: Family) -> Evaluator:
-    def evaluate(beta: np.ndarray) -> np.ndarray:
-        length = 1 + len(beta) + len(beta) ** 2
 
-        def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((_newton_terms(batch, beta, family) for batch in batches), np.zeros(length))
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"slot": slots, "value": sums[slots]})
-
-        parts = design.mapInArrow(partition_terms, "slot bigint, value double")
-        slots, values = parts.groupBy("slot").sum("value").toArrow().columns
-        return np.bincount(slots.to_numpy(), values.to_numpy(), length)
-
-    return evaluate
-
-
-def _minimise(evaluate: Evaluator, beta: np.ndarray, penalty: float) -> np.ndarray:
+def _minimise(
+    evaluate: Callable[[np.ndarray], np.ndarray], beta: np.ndarray, penalty: float
+) -> np.ndarray:
     """Newton's method from ``beta``, halving any step that makes the objective worse."""
     size = len(beta)
     ridge = np.array([0.0] + [penalty] * (size - 1))
     best, step = np.inf, np.zeros(size)
     for _ in range(_MAX_STEPS):
         trial = beta - step
-        with np.errstate(over="ignore", invalid="ignore"):
-            (loss,), gradient, hessian = np.split(evaluate(trial), [1, 1 + size])
+        (loss,), gradient, hessian = np.split(evaluate(trial), [1, 1 + size])
         objective = loss + ridge @ trial**2 / 2
         if not objective <= best + 1e-12 * abs(best):
             step /= 2

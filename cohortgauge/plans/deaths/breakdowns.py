@@ -11,7 +11,7 @@ from cohortgauge.functions.categories import age_band, passes
 from cohortgauge.functions.measures import total_if
 from cohortgauge.models import glm
 from cohortgauge.operators.coverage import Rate, share_within
-from cohortgauge.operators.frames import complete, literal_rows, named
+from cohortgauge.operators.frames import complete, named
 from cohortgauge.operators.joins import flag_members, lookup
 from cohortgauge.plans.cohort import residents
 from cohortgauge.plans.deaths.geography import english_areas, followed_deaths
@@ -144,5 +144,4 @@ def odds_model(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> Da
     english = english_deaths(deaths, postcodes, "sex", "ageinyrs")
     cells = count_covered(english, covered_identifiers(census), **factors)
     model = glm.fit(cells, list(factors), events="covered", trials="deaths", family=glm.LOGISTIC)
-    schema = "factor string, level string, deaths bigint, coefficient double"
-    return literal_rows(deaths.sparkSession, model.terms, schema)
+    return model.terms.withColumnRenamed("trials", "deaths")

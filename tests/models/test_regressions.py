@@ -16,6 +16,26 @@ from tests.comparison import assert_same_rows, dicts_of, rows_of, run_sql
 from tests.made_up import ENGLISH_POSTCODE, death, member
 
 CELLS = "a string, b int, events bigint, trials bigint"
+also_with_many_regions = pytest.mark.parametrize(
+    "tables", ["study_tables", "awkward_tables", "many_regions"], indirect=True
+)
+
+
+@pytest.fixture
+def many_regions(deliver) -> str:
+    """A census with one large region and 12,000 spellings of others."""
+    census = [
+        member(
+            census_person_id=n,
+            region_code_census=f"E {min(n, 12_000)}",
+            cen_pr_flag=int(n % 7 > 0),
+            sex_census=1 + n % 2,
+            age_census=n % 95,
+            dod_deaths=None if n % 3 else f"{2012 + n % 4}-01-01",
+        )
+        for n in range(15_000)
+    ]
+    return deliver(census_linked=census)
 
 
 def test_death_coverage_coefficients_have_zero_gradient(spark, tables):
@@ -33,6 +53,7 @@ def test_death_coverage_coefficients_have_zero_gradient(spark, tables):
     assert residual @ design + beta * (names != "intercept") == pytest.approx(0, abs=1e-4)
 
 
+@also_with_many_regions
 def test_link_probabilities_are_the_ridge_optimum(spark, tables):
     fitted = linkage.linkage_propensity_weights(spark, tables)
     assert_same_rows(fitted.drop("p_link", "weight"), run_sql(RESIDENTS_BY_TRAITS, tables))
@@ -57,6 +78,13 @@ def test_expected_deaths_are_multiplicative_and_match_every_margin(spark, tables
     assert np.allclose(design @ np.linalg.lstsq(design, log_rate)[0], log_rate)
 
 
+def test_expected_deaths_match_the_margins_of_many_regions(spark, many_regions):
+    cells = population.mortality_rate_model(spark, many_regions).toPandas()
+    assert cells.region.nunique() > 10_000
+    for factor in ("year", "age_grp", "sex", "region"):
+        assert (cells.expected - cells.deaths).groupby(cells[factor]).sum().abs().max() < 0.05
+
+
 @pytest.mark.parametrize(("flag", "p_link", "weight"), [(1, 1.0, 1.0), (None, 0.0, None)])
 def test_a_label_that_never_varies_is_predicted_exactly(spark, deliver, flag, p_link, weight):
     source = deliver(census_linked=[member(cen_pr_flag=flag)])
@@ -72,16 +100,13 @@ def test_there_is_nothing_to_model_without_events(spark, deliver):
     assert set(rows_of(population.mortality_rate_model(spark, source).select("expected"))) == {(0,)}
 
 
-def test_summing_on_the_cluster_gives_the_same_fit(spark):
+def test_the_fit_is_the_same_however_its_levels_are_spread(spark, configure):
     rows = [("x", 1, 5, 9), ("x", None, 1, 7), (None, 1, 3, 3), ("", 2, 0, 4)]
     cells = literal_rows(spark, rows, CELLS)
-    local, distributed = (
-        glm.fit(cells, ["a", "b"], "events", "trials", glm.LOGISTIC, local_cells=limit).terms
-        for limit in (4, 3)
-    )
-    assert [term.coefficient for term in distributed] == pytest.approx(
-        [term.coefficient for term in local]
-    )
+    together = rows_of(glm.fit(cells, ["a", "b"], "events", "trials", glm.LOGISTIC).terms)
+    configure("spark.sql.adaptive.enabled", False)
+    apart = rows_of(glm.fit(cells, ["b", "a"], "events", "trials", glm.LOGISTIC).terms)
+    assert apart == [pytest.approx(term) for term in together]
 
 
 @pytest.mark.parametrize(("family", "penalty"), [(glm.LOGISTIC, 1.0), (glm.POISSON, 1e-3)])
@@ -92,10 +117,5 @@ def test_the_fit_converges_on_trillions_of_trials_beside_rare_levels(spark, fami
     model = glm.fit(cells, ["a", "b"], "events", "trials", family, penalty)
     rates = dict(rows_of(model.cells.select("a", "fitted_rate")))
     assert (rates["x"], rates["y"], rates["w"]) == pytest.approx((0.1, 0.001, 0), abs=1e-8)
-    assert sum(term.coefficient for term in model.terms[1:]) == pytest.approx(0, abs=0.01)
-
-
-def test_too_many_levels_are_refused(spark):
-    cells = spark.range(glm.MAX_LEVELS + 1).selectExpr("id", "id % 2 AS events", "1 AS trials")
-    with pytest.raises(ValueError, match="levels"):
-        glm.fit(cells, ["id"], "events", "trials", glm.LOGISTIC)
+    effects = model.terms.where("factor != 'intercept'").select("coefficient")
+    assert sum(value for (value,) in effects.collect()) == pytest.approx(0, abs=0.01)
