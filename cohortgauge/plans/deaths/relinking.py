@@ -3,19 +3,23 @@
 The census side holds people who are known to have died but whose identifier leads to no
 registration. They are compared with the unidentified deaths of the same day on age, sex and
 region. How far each field can be trusted is learned from the deaths that do link.
+
+The census knows of a death only through an earlier link, which may have failed as well. So a
+death without a convincing candidate is not written off: a regression on the identified deaths
+gives its chance of being a resident's from its age, sex, region and year alone.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge import study
-from cohortgauge.functions.categories import passes
+from cohortgauge.functions.categories import age_band, passes
 from cohortgauge.functions.dates import calendar_age
 from cohortgauge.functions.measures import total
 from cohortgauge.functions.text import is_blank
-from cohortgauge.models import matching
+from cohortgauge.models import glm, matching
 from cohortgauge.operators.frames import literal_rows, named, stack
-from cohortgauge.operators.joins import lookup
+from cohortgauge.operators.joins import lookup, with_group_totals
 from cohortgauge.operators.ranking import best_row
 from cohortgauge.plans.cohort import lives
 from cohortgauge.plans.deaths.breakdowns import english_deaths
@@ -70,6 +74,33 @@ def unclaimed_people(census: DataFrame, deaths: DataFrame) -> DataFrame:
     return staged(lookup(died, claimed, ["nhsno"], "left_anti").distinct())
 
 
+def resident_rates(described: DataFrame) -> DataFrame:
+    """Per unidentified death, the modelled share ``usual_rate`` of residents among its like.
+
+    It is learned from the deaths with a well-formed identifier. Those of them that the census does
+    not know are the non-residents of that model, so their own rate is 0.
+    """
+    traits = {
+        "year": F.year("death_date"),
+        "age_grp": age_band(F.col("age")),
+        "sex": F.col("sex"),
+        "region": F.col("region"),
+    }
+    is_well_formed = F.expr("fault IS NULL OR fault = 'unknown'")
+    cells = described.groupBy(*named(**traits)).agg(
+        *named(residents=F.count_if("partner.is_resident"), deaths=F.count_if(is_well_formed))
+    )
+    fitted = glm.fit(cells, list(traits), "residents", "deaths", glm.LOGISTIC).cells
+    # As text, a cell matches itself even where a trait is null.
+    cell = F.to_json(F.struct(*traits)).alias("cell")
+    faulty = described.where("fault IS NOT NULL").withColumns(traits)
+    rated = lookup(
+        faulty.select("death_id", "fault", cell), fitted.select(cell, "fitted_rate"), ["cell"]
+    )
+    usual_rate = F.when(is_well_formed, 0.0).otherwise(F.col("fitted_rate"))
+    return rated.select("death_id", usual_rate.alias("usual_rate"))
+
+
 def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """One row per unidentified death, with the chance ``p_resident`` that it is a resident's.
 
@@ -100,6 +131,7 @@ def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataF
         described.where("fault IS NOT NULL")
         .select("death_id", "death_date", "fault")
         .join(weights, "death_id", "left")
+        .join(resident_rates(described), "death_id")
         .withColumn("ratio", mean_ratio("all_weight", n_candidates))
     )
     learned = matching.learn_priors(scored, "fault", "ratio", n_candidates)
@@ -107,12 +139,23 @@ def link(described: DataFrame, candidates: DataFrame, threshold: float) -> DataF
     to_probability = F.expr("prior / (prior * ratio + 1 - prior)")
     p_link = to_probability * mean_ratio("best_weight", 1)
     accepted = F.isnotnull("best_weight") & (p_link >= threshold)
-    return scored.join(F.broadcast(priors), "fault").select(
+    p_dated_resident = to_probability * mean_ratio("trait_weight", n_residents)
+
+    # Of the residents to be expected under each fault, the candidates explain this share. The
+    # others lack a death date in the census, and are among the deaths without a partner.
+    explained = F.least(F.try_divide(F.sum(p_dated_resident), F.sum("usual_rate")), F.lit(1.0))
+    informed = with_group_totals(
+        scored.join(F.broadcast(priors), "fault"), ["fault"], explained=explained
+    )
+    p_undated_resident = (1 - to_probability * F.col("ratio")) * F.expr(
+        "coalesce(try_divide(usual_rate * (1 - explained), 1 - usual_rate * explained), 0)"
+    )
+    return informed.select(
         "death_id",
         "death_date",
         "fault",
         *named(
-            p_resident=to_probability * mean_ratio("trait_weight", n_residents),
+            p_resident=p_dated_resident + p_undated_resident,
             p_link=p_link,
             accepted=accepted,
             census_person_id=F.when(accepted, F.col("census_person_id")),

@@ -3,6 +3,7 @@
 import random
 from math import prod
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +20,14 @@ SELECT death_id, is_covered, list(census_person_id) AS people
 FROM english_deaths LEFT JOIN census_linked ON nhsno = nhsno_deaths
 WHERE nhsno = upper(trim(nhsno)) AND nhsno <> '' GROUP BY ALL
 """
+NO_IDENTIFIER = """
+SELECT * REPLACE (if(hash(death_id) % 5 = 0, NULL, nhsno) AS nhsno) FROM death_records
+"""
+NO_DATE = """
+WITH hidden AS (SELECT nhsno FROM death_records WHERE hash(death_id) % 5 = 0)
+SELECT * REPLACE (if(nhsno_deaths IN (FROM hidden), NULL, dod_deaths) AS dod_deaths)
+FROM census_linked
+"""
 
 
 def test_counting_candidates_equals_weighing_every_pair(spark):
@@ -53,15 +62,38 @@ def test_counting_candidates_equals_weighing_every_pair(spark):
     assert {row[0]: list(row[1:4]) for row in rows_of(weights)} == expected
 
 
-def test_hidden_identifiers_are_recovered(spark, large_study_tables, tmp_path):
-    hide = "SELECT * REPLACE (if(hash(death_id) % 5 = 0, NULL, nhsno) AS nhsno) FROM death_records"
-    pq.write_table(run_sql(hide, large_study_tables), tmp_path / "deaths.parquet")
-    source = folder_locations(large_study_tables) | {"death_records": f"{tmp_path}/deaths.parquet"}
+def verdicts_on_hidden_deaths(spark, tables: str, folder, **statements: str) -> list[dict]:
+    """Run on tables that ``statements`` replace; return the links of the hidden with the truth."""
+    source = folder_locations(tables)
+    for name, statement in statements.items():
+        source[name] = f"{folder}/{name}.parquet"
+        pq.write_table(run_sql(statement, tables), source[name])
     unidentified_death_linkage(spark, source)
-
-    truth = {row["death_id"]: row for row in dicts_of(run_sql(TRUTH, large_study_tables))}
+    truth = {row["death_id"]: row for row in dicts_of(run_sql(TRUTH, tables))}
     links = dicts_of(spark.table("unidentified_death_links").where("fault = 'missing'"))
-    hidden = [link | truth[link["death_id"]] for link in links if link["death_id"] in truth]
+    return [link | truth[link["death_id"]] for link in links if link["death_id"] in truth]
+
+
+def test_residents_are_still_expected_when_the_census_lacks_their_deaths(
+    spark, large_study_tables, tmp_path
+):
+    hidden = verdicts_on_hidden_deaths(
+        spark, large_study_tables, tmp_path, death_records=NO_IDENTIFIER, census_linked=NO_DATE
+    )
+    residents = sum(link["is_covered"] for link in hidden)
+    assert sum(link["p_resident"] for link in hidden) == pytest.approx(residents, rel=0.05)
+    assert sum(link["accepted"] for link in hidden) < 0.01 * len(hidden)
+    chances = {
+        outcome: np.mean([link["p_resident"] for link in hidden if link["is_covered"] == outcome])
+        for outcome in (False, True)
+    }
+    assert chances[False] < chances[True]
+
+
+def test_hidden_identifiers_are_recovered(spark, large_study_tables, tmp_path):
+    hidden = verdicts_on_hidden_deaths(
+        spark, large_study_tables, tmp_path, death_records=NO_IDENTIFIER
+    )
     accepted = [link for link in hidden if link["accepted"]]
     right = [link for link in accepted if link["census_person_id"] in link["people"]]
     residents = sum(link["is_covered"] for link in hidden)
