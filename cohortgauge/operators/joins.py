@@ -34,6 +34,22 @@ def lookup(
     return scattered.join(replicated, [*keys, skew.SALT], how).drop(skew.SALT)
 
 
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """A left join, in one pass, for narrow rows that will only be counted.
+
+    Each result row stands for ``count`` rows. Unless ``table`` can be broadcast, identical rows
+    are merged first and those with a null key spread by their values, so no sample is needed.
+    """
+    if skew.fits_broadcast(table):
+        return rows.withColumn(count, F.lit(1)).join(F.broadcast(table), key, "left")
+    lane = F.when(F.isnull(key), F.hash(*rows.columns)).otherwise(0)
+    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
+    # Inside a struct, the lane stays part of the shuffle key though it is constant in the table.
+    left = merged.withColumn(skew.SALT, F.struct(key, lane.alias("lane")))
+    right = table.dropna(subset=key).withColumn(skew.SALT, F.struct(key, F.lit(0).alias("lane")))
+    return left.join(right.drop(key), skew.SALT, "left").drop(skew.SALT)
+
+
 def join_all_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """A left join that keeps every match, with hot keys allowed on either side.
 

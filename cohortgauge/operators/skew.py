@@ -11,7 +11,8 @@ SALT = "_salt"
 # A column of up to this size cannot overload a task, however it is distributed.
 HARMLESS_BYTES = 2**20
 _SAMPLE_ROWS = 200_000
-# Fewer sightings than this may be chance. It also bounds the number of hot keys.
+_BYTES_PER_ROW = 100
+# Fewer sightings than this may be chance.
 _MIN_SIGHTINGS = 100
 # Salted parts are smaller than an average task, as several may hash to the same one.
 _PARTS_PER_TASK = 4
@@ -24,6 +25,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the files behind a table, which joins do not inflate as they do an estimate."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
@@ -34,17 +41,25 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """The values of a column, null included, that need splitting, and into how many parts.
 
     Parts are in proportion to a value's share of a sample, so all keys together get only a few
-    per shuffle partition. Unless the column is harmlessly small, this runs jobs that scan it.
+    per shuffle partition. Unless the column is harmlessly small, this scans it once, at a rate
+    guessed from the size of its files. Only a guess that proves far too low costs another scan.
     """
     keys = df.select(key)
-    n_rows = keys.count() if estimated_bytes(keys) > HARMLESS_BYTES else 0
-    if n_rows < _MIN_SIGHTINGS:
+    if estimated_bytes(keys) <= HARMLESS_BYTES:
         return {}
-    n_sampled = min(n_rows, _SAMPLE_ROWS)
-    sightings = keys.sample(n_sampled / n_rows, seed=0).groupBy(key).count()
     n_parts = _PARTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = sightings.where(F.col("count") >= max(_MIN_SIGHTINGS, 2 * n_sampled / n_parts))
-    return {value: ceil(n_parts * count / n_sampled) for value, count in frequent.collect()}
+    rate = _SAMPLE_ROWS * _BYTES_PER_ROW / max(_input_bytes(keys), 1)
+    while True:
+        # The subtotal of the rollup is the size of the sample, and sorts first.
+        sightings = keys.sample(min(rate, 1.0), seed=0).rollup(key)
+        sightings = sightings.agg(F.count("*").alias("_n"), F.grouping(key).alias("_is_total"))
+        ranked = sightings.orderBy(F.desc("_is_total"), F.desc("_n"))
+        rows = ranked.where(f"_is_total = 1 OR _n >= {_MIN_SIGHTINGS}").take(1 + n_parts // 2)
+        n_sampled = rows[0]["_n"] if rows else 0
+        if rate >= 1 or n_sampled >= _SAMPLE_ROWS / 10:
+            shares = {value: n / n_sampled for value, n, _ in rows[1:]}
+            return {v: ceil(n_parts * share) for v, share in shares.items() if n_parts * share >= 2}
+        rate *= _SAMPLE_ROWS / max(n_sampled, 1)
 
 
 def parts_of(key: str, hot: HotKeys) -> Column:
@@ -60,10 +75,13 @@ def parts_of(key: str, hot: HotKeys) -> Column:
 def scatter(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Add a salt that spreads the rows of each hot key over its parts.
 
-    The salt comes from the row's partition and not from a random number, so a task that is run
-    again after the loss of an executor sends every row to the same place.
+    The row's values spread a key within one partition, and the partition's number spreads copies
+    of one row. Neither is random, so a task that is run again after the loss of an executor sends
+    every row to the same place. All columns are read, so select the needed ones first.
     """
-    return df.withColumn(SALT, F.spark_partition_id() % parts_of(key, hot))
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in df.dtypes if "map<" not in kind]
+    draw = F.xxhash64(F.spark_partition_id(), *hashable)
+    return df.withColumn(SALT, F.pmod(draw, parts_of(key, hot)).cast("int"))
 
 
 def replicate(df: DataFrame, key: str, hot: HotKeys) -> DataFrame:

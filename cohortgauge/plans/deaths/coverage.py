@@ -38,8 +38,9 @@ def cells(
         *named(people=F.count("*"), residents=F.count_if(passes(study.RESIDENT_RULES)))
     )
     cell = ["ageinyrs", "sex", "dodyr", "dodmt"]
+    followed = followed_deaths(deaths, period).select("pcd", "nhsno", *cell)
     counts = (
-        lookup(followed_deaths(deaths, period), places, ["pcd"], "inner")
+        lookup(followed, places, ["pcd"], "inner")
         .groupBy("nhsno", *cell)
         .agg(F.sum("places").alias("rows"))
         .join(people, "nhsno", "left")

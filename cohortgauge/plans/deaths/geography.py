@@ -59,16 +59,10 @@ def with_geography(
 ) -> DataFrame:
     """Each followed death beside every lookup row of its postcode, or beside nulls."""
     places = keyed_postcodes(postcodes).select("pcd", "ctry", "ru11ind", "rgn", "pcds", "pcd2")
-    return join_all_matches(followed_deaths(deaths, period), places, "pcd").select(
-        "death_id",
-        "nhsno",
-        F.col("death_date").alias("dod"),
-        "dodyr",
-        "dodmt",
-        "ageinyrs",
-        "sex",
-        *places.columns,
-        F.col("ctry").isNotNull().cast("int").alias("linked_pcd"),
+    kept = ["death_id", "nhsno", "dod", "dodyr", "dodmt", "ageinyrs", "sex"]
+    followed = followed_deaths(deaths, period).withColumn("dod", F.col("death_date"))
+    return join_all_matches(followed.select(*kept, "pcd"), places, "pcd").select(
+        *kept, *places.columns, F.col("ctry").isNotNull().cast("int").alias("linked_pcd")
     )
 
 
@@ -78,11 +72,14 @@ def linkage_rate(
     """Per stored year, the share of the rows of ``with_geography`` that have a country."""
     matches = keyed_postcodes(postcodes).groupBy("pcd")
     matches = matches.agg(*named(n=F.count("*"), linked=F.count("ctry")))
-    joined = lookup(followed_deaths(deaths, period), matches, ["pcd"]).fillna(1, ["n"])
+    followed = followed_deaths(deaths, period).select("pcd", "dodyr", "dod")
+    joined = lookup(followed, matches, ["pcd"]).fillna(1, ["n"])
     return POSTCODE_LINKAGE.pool(joined, ["dodyr"]).select("dodyr", "n", "linked", "linkage_rate")
 
 
 def log_linkage_rates(deaths: DataFrame, postcodes: DataFrame) -> None:
-    """Log each year's ``linkage_rate``."""
-    for year, n, linked, _ in linkage_rate(deaths, postcodes).orderBy("dodyr").toLocalIterator():
+    """Log each study year's ``linkage_rate``, and one for all other stored years together."""
+    study_year = F.when(F.col("dodyr").isin(*study.COHORT_YEARS), F.col("dodyr").cast("string"))
+    dated = deaths.withColumn("dodyr", study_year.otherwise("other years"))
+    for year, n, linked, _ in sorted(linkage_rate(dated, postcodes).collect()):
         logger.info("deaths of %s placed by their postcode: %d of %d", year, linked, n)

@@ -17,7 +17,7 @@ from cohortgauge.functions.measures import percent, strict_total
 from cohortgauge.operators.charts import Chart, chart_points, label_points
 from cohortgauge.operators.coverage import POOLED, all_grains, margins
 from cohortgauge.operators.frames import complete, fan_out, named
-from cohortgauge.operators.joins import lookup, null_safe_join
+from cohortgauge.operators.joins import lookup_counted, null_safe_join
 from cohortgauge.plans.cohort import alive_at_midyear, lives, members, outlives, sex_label
 from cohortgauge.plans.linkage.links import PERSON
 
@@ -41,8 +41,8 @@ def counts(
     """
     people, n = lives(members(census), PERSON), F.count("*")
     if linkage is not None:
-        people = lookup(people, _multiply_linked(linkage), [PERSON])
-        n = F.expr("sum(coalesce(links, 1))")
+        people = lookup_counted(people, _multiply_linked(linkage), PERSON, "rows")
+        n = F.expr("sum(rows * coalesce(links, 1))")
     cells = alive_at_midyear(people, years).groupBy(*CELL).agg(n.alias("n"))
     return cells.select("age", "sex", "country", "n", "year")
 

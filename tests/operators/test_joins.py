@@ -52,6 +52,24 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, many_tasks):
     assert largest_task_share(joins.lookup(rows, table, ["key"])) < 0.1
 
 
+def test_a_hot_key_is_spread_even_if_one_partition_holds_it_all(spark, many_tasks):
+    rows = spark.range(0, 300_000, 1, 3).selectExpr("if(id < 100000, 7, id) AS key", "id")
+    assert largest_task_share(joins.lookup(rows, even_keys(spark, 300_000), ["key"])) < 0.1
+
+
+def test_a_sample_that_turns_out_too_small_is_drawn_again(spark, as_if_large):
+    rows = spark.range(10**8).where("id % 100000 = 0").selectExpr("id % 3 AS key")
+    assert skew.hot_keys(rows, "key").keys() == {0, 1, 2}
+
+
+def test_counted_rows_are_joined_evenly_without_a_sample(spark, many_tasks):
+    rows = skewed(spark, 30_000).selectExpr("key", "if(key <=> 7, 0, id) AS id")
+    joined = joins.lookup_counted(rows, even_keys(spark, 30_000), "key", "count")
+    expected = rows.join(even_keys(spark, 30_000), "key", "left").groupBy("key", "id", "value")
+    assert_same_rows(joined.select("key", "id", "value", "count"), expected.count())
+    assert largest_task_share(joined) < 0.1
+
+
 def test_lookup_broadcasts_only_within_the_size_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
     rows = skewed(spark, 900)
