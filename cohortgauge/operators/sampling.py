@@ -17,6 +17,23 @@ def lottery_number(seed: int, *values: Column | str) -> Column:
     return bits / float(2**_MANTISSA_BITS)
 
 
+def distinct_draws(size: int, population: Column, seed: int, key: Column) -> Column:
+    """An array of ``size`` different numbers from 1 to ``population``, or all if there are fewer.
+
+    Every order of every choice is equally likely, independently for each ``key``.
+    """
+
+    def draw_another(drawn: Column, turn: Column) -> Column:
+        among_the_rest = F.pmod(F.xxhash64(F.lit(seed), key, turn), population - turn) + 1
+        number = F.aggregate(
+            F.sort_array(drawn), among_the_rest, lambda at, taken: at + (taken <= at).cast("long")
+        )
+        return F.when(turn < population, F.array_append(drawn, number)).otherwise(drawn)
+
+    turns = F.sequence(F.lit(0), F.lit(size - 1))
+    return F.aggregate(turns, F.array().cast("array<long>"), draw_another)
+
+
 def sample_entities(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """All rows of a ``fraction`` of the non-null keys. A key is chosen in every table or none."""
     return df.where(F.col(key).isNotNull() & (lottery_number(seed, key) < fraction))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.plans.cohort import distinct_lives
-from cohortgauge.plans.population import benchmark, emigration, midyear, mortality
+from cohortgauge.plans.population import benchmark, controls, emigration, midyear, mortality
 from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import SCHEMAS
@@ -151,3 +151,13 @@ def standardised_mortality(spark: SparkSession, source: Source) -> DataFrame:
 def mortality_rate_model(spark: SparkSession, source: Source) -> DataFrame:
     """Learn the expected deaths by age, sex, region and year, to spot where deaths go unlinked."""
     return mortality.expected_deaths(Inputs(spark, source)["census_linked"])
+
+
+def matched_death_controls(
+    spark: SparkSession, source: Source, *, n_controls: int = 5, seed: int = 0
+) -> DataFrame:
+    """Draw, for each member who died, members of the same birth year, sex and region still alive.
+
+    Cases draw independently, so a member may serve several and may become a case later on.
+    """
+    return controls.matched_controls(Inputs(spark, source)["census_linked"], n_controls, seed)

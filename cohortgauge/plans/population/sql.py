@@ -202,3 +202,18 @@ RAKING_CELLS = f"""
 WITH {_CELLS_AND_ESTIMATES}
 SELECT * FROM cells JOIN estimates USING (year, country, sex, age) WHERE estimate > 0
 """
+
+ELIGIBLE_CONTROLS = f"""
+WITH people AS (
+    SELECT census_person_id AS id, year(min({iso_date("dob_census")})) AS born,
+           min(sex_census) AS sex, min(region_code_census) AS region,
+           min({iso_date("dod_deaths")}) AS died
+    FROM census_linked WHERE {IS_MEMBER} AND census_person_id IS NOT NULL GROUP BY id
+)
+SELECT cases.id AS case_id, cases.died AS index_date,
+       coalesce(list(peers.id) FILTER (peers.id IS NOT NULL), []) AS candidates
+FROM people cases LEFT JOIN people peers
+    ON cases.born = peers.born AND cases.sex = peers.sex AND cases.region = peers.region
+    AND coalesce(peers.died, DATE '9999-12-31') > cases.died
+WHERE cases.died BETWEEN DATE '2011-03-27' AND DATE '2021-12-30' GROUP BY ALL
+"""
