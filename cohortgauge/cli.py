@@ -12,11 +12,17 @@ from typing import Union, get_args, get_origin
 from pyspark.errors import AnalysisException
 
 from cohortgauge.catalogue import JOBS, JOBS_BY_SUBJECT, Job, purpose
+from cohortgauge.functions.categories import Bands
 from cohortgauge.session import build_session
 from cohortgauge.sources.inputs import Source, folder_locations
 from cohortgauge.sources.schemas import SCHEMAS
 from cohortgauge.sources.workspace import Workspace
-from cohortgauge.study import DateRange, YearsByType
+from cohortgauge.study import CodingEra, CodingEras, DateRange, Years, YearsByType
+
+# The job options that ``--output`` fills: where to save, and where to find what was saved.
+_OUTPUT_FOLDER = ("output", "saved_in")
+
+logger = logging.getLogger(__name__)
 
 
 def assignment(text: str) -> tuple[str, str]:
@@ -37,10 +43,33 @@ def date_range(text: str) -> DateRange:
     return DateRange(date.fromisoformat(first), date.fromisoformat(last))
 
 
+def year_range(text: str) -> Years:
+    """``2011..2021``, or a single year"""
+    first, _, last = text.partition("..")
+    return range(int(first), int(last or first) + 1)
+
+
 def years_by_type(text: str) -> YearsByType:
     """``apc=2011..2021,ae=2011..2019``"""
-    spans = {kind: span.split("..") for kind, span in map(assignment, text.split(","))}
-    return {kind: range(int(first), int(last) + 1) for kind, (first, last) in spans.items()}
+    return {kind: year_range(span) for kind, span in map(assignment, text.split(","))}
+
+
+def bands(text: str) -> Bands:
+    """``0=child,18=adult``"""
+    breaks, labels = zip(*map(assignment, text.split(",")))
+    try:
+        return Bands(tuple(map(int, breaks)), labels)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
+def coding_eras(text: str) -> CodingEras:
+    """``2010:hes_{type}_extra:diag_4_01:operstat,2020:{type}_hes_{year}_std:diag:status``"""
+    eras = (era.split(":") for era in text.split(","))
+    return [
+        CodingEra(int(first_year), ":".join(table), diagnosis, status)
+        for first_year, *table, diagnosis, status in eras
+    ]
 
 
 # How each type of job option is read, and how the help shows it.
@@ -51,6 +80,9 @@ _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (instant, "YYYY-MM-DD[THH:MM]"),
     DateRange: (date_range, "YYYY-MM-DD..YYYY-MM-DD"),
+    Years: (year_range, "YYYY..YYYY"),
+    Bands: (bands, "BREAK=LABEL,..."),
+    CodingEras: (coding_eras, "YYYY:TABLE:DIAGNOSIS:STATUS,..."),
     YearsByType: (years_by_type, "TYPE=YYYY..YYYY,..."),
 }
 
@@ -93,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], description=description)
         for option in _options_of(job):
-            if option.name == "output":
+            if option.name in _OUTPUT_FOLDER:
                 continue
             flag = "--" + option.name.replace("_", "-")
             if option.annotation is bool:
@@ -116,7 +148,10 @@ def _run(arguments: argparse.Namespace, source: Source) -> None:
     if arguments.database:
         spark.catalog.setCurrentDatabase(arguments.database)
     job = JOBS[arguments.command]
-    options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
+    given = vars(arguments) | dict.fromkeys(_OUTPUT_FOLDER, arguments.output)
+    options = {option.name: given[option.name] for option in _options_of(job)}
+    if "output" in options and not arguments.output:
+        logger.warning("without --output, results are saved only to the scratch folder")
     result = job(spark, source, **options)
     if arguments.output and "output" not in options:
         result = Workspace(spark, arguments.output).save_csv(result, arguments.command)

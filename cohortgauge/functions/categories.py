@@ -1,6 +1,8 @@
 """Flags, recodes and bands. An unknown value stays unknown unless a function says otherwise."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,32 @@ def top_code(value: Column, cap: int) -> Column:
     return F.when(value > cap, cap).otherwise(value)
 
 
+@dataclass(frozen=True)
+class Bands:
+    """Bands of any widths. Each includes its break and ends before the next; the last is open."""
+
+    breaks: Sequence[int]
+    labels: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if not self.breaks or any(low >= high for low, high in pairwise(self.breaks)):
+            raise ValueError(f"breaks must ascend without repeats: {list(self.breaks)}")
+        if not len(self.breaks) == len(self.labels) == len(set(self.labels)):
+            raise ValueError(f"each of the {len(self.breaks)} breaks needs a label of its own")
+
+    def label(self, value: Column) -> Column:
+        """The label of a value's band; null if it is unknown or below the first break."""
+        return self._pick(value, self.labels)
+
+    def lower(self, value: Column) -> Column:
+        """The break at which a value's band starts, which puts the labels in order."""
+        return self._pick(value, self.breaks)
+
+    def _pick(self, value: Column, choices: Sequence) -> Column:
+        from_the_top = zip(reversed(self.breaks), reversed(choices))
+        return F.coalesce(*(F.when(value >= lower, choice) for lower, choice in from_the_top))
+
+
 def age_band(age: Column, width: int = 10, top: int = 90) -> Column:
     """The one of the ``age_band_labels`` that holds an age; null if it is negative or unknown."""
     labels = ", ".join(f"'{label}'" for label in age_band_labels(width, top))

@@ -4,22 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortgauge.operators.frames import stack
 from cohortgauge.operators.joins import null_safe_join
-from cohortgauge.operators.ranking import best_row
 
 
-def upsert(current: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Keep, for each key, the row that is highest in ``order``; null is lowest.
+def upsert_query(
+    current: str, changes: str, key: str, values: Sequence[str], order: Sequence[str]
+) -> str:
+    """SQL over two tables that keeps, for each key, the row highest in ``order``; null is lowest.
 
-    Repeating changes or applying them in another order gives the same table, as long as
-    deletions are kept as rows. Only the touched keys are ranked, so when the changes are few
-    enough to broadcast, the rest of the table passes through without a shuffle.
+    Repeating changes or applying them in another order gives the same rows, as long as deletions
+    are kept as rows. Only the touched keys are ranked, so when the changes are few enough to
+    broadcast, the rest of the table passes through without a shuffle. Being SQL, it can be a view.
     """
-    touched = changes.select(key).distinct()
-    rivals = stack([current.join(touched, key, "left_semi"), changes])
-    winners = best_row(rivals, [key], order, highest=True)
-    return stack([current.join(touched, key, "left_anti"), winners])
+    columns = ", ".join([key, *values])
+    touched = f"(SELECT DISTINCT {key} FROM {changes}) USING ({key})"
+    return f"""
+        SELECT {columns} FROM {current} ANTI JOIN {touched}
+        UNION ALL
+        SELECT winner.* FROM (
+            SELECT max_by(struct({columns}), struct({", ".join(order)})) AS winner
+            FROM (SELECT {columns} FROM {current} SEMI JOIN {touched}
+                  UNION ALL SELECT {columns} FROM {changes})
+            GROUP BY {key})"""
 
 
 def unseen_rows(rows: DataFrame, saved: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from cohortgauge.plans.hospital.records import (
     known_birth,
     rows_of_years,
 )
-from cohortgauge.sources.inputs import TablesByType
-from cohortgauge.sources.yearly import Era
-from cohortgauge.study import YearsByType
+from cohortgauge.sources.inputs import Inputs, TablesByType
+from cohortgauge.sources.yearly import Era, scan_family
+from cohortgauge.study import CodingEras, Years, YearsByType
 
 # The years, yearly table names and column names of the two eras.
 SEPARATE = Era(
@@ -67,6 +68,29 @@ def coding_rows(records: TablesByType, extras: TablesByType) -> DataFrame:
     return stack([separate_codes(extras, *CODES), inline_codes(records, *CODES)])
 
 
+def read_codes(inputs: Inputs, years: Years, eras: CodingEras) -> DataFrame:
+    """The ``coding_rows`` of any years under any eras. Only those years' tables are opened."""
+    starts = sorted(era.first_year for era in eras)
+    if len(set(starts)) < len(starts):
+        raise ValueError(f"two eras begin in the same year: {starts}")
+    if not (years and starts) or min(years) < starts[0]:
+        raise ValueError("name at least one year, and an era that has begun by the earliest")
+    parts = []
+    for era in eras:
+        end = min((start for start in starts if start > era.first_year), default=inf)
+        own_years = sorted({year for year in years if era.first_year <= year < end})
+        columns = {code: getattr(era, code) for code in CODES}
+        if own_years and "{year}" in era.table:
+            family = [Era(own_years, era.table, columns)]
+            parts.append(scan_family(inputs.spark, study.CODED_TYPES, family))
+        elif own_years:
+            for kind in study.CODED_TYPES:
+                name = era.table.format(type=kind)
+                table = inputs.table(name, own_years, columns.values())
+                parts.append(rows_of_years(table, name, kind, own_years, columns))
+    return stack(parts).select("type", "year", *CODES)
+
+
 def further_diagnoses(admitted: DataFrame, admitted_extra: DataFrame) -> DataFrame:
     """The ``year`` and comma-separated ``further`` diagnoses of admitted episodes in both eras."""
     sources = [

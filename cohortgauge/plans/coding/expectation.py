@@ -2,13 +2,17 @@
 
 A record's log odds are its provider's, moved along the yearly trend of its activity type. A
 provider's rate is shrunk towards that of the type, the more so the less providers differ beyond
-chance (empirical Bayes). Everything is a Spark aggregate, so any number of providers will do.
+chance (empirical Bayes). How hard to shrink and how far to trust the trend are chosen by a
+rehearsal: predicting the earlier era's last years from those before. Everything is a Spark
+aggregate, so any number of providers will do.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortgauge.functions.measures import logistic, logit
+from cohortgauge.functions.measures import logistic, logit, total
 from cohortgauge.operators.frames import named
 from cohortgauge.operators.joins import lookup
 from cohortgauge.plans.coding import eras
@@ -16,6 +20,12 @@ from cohortgauge.sources.inputs import TablesByType
 
 PROVIDER = ["provider", "type"]
 
+# Pairs of a multiple of the estimated prior weight and a share of the estimated trend. The first
+# wins a tie, as when there are no years to rehearse on.
+SETTINGS = list(product([1.0, 0.25, 4.0], [0.0, 0.5, 1.0]))
+# Beyond these log odds a probability would round to exactly 1.
+_LARGEST_LOG_ODDS = 30.0
+
 
 def _provider() -> Column:
     """A join key under which the records without a provider code count as one more provider."""
@@ -26,30 +36,61 @@ def _years_into_study() -> Column:
     return (F.col("year") - eras.SEPARATE.years[0]).cast("double")
 
 
-def provider_histories(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """Per provider, the labelled earlier records ``n``, missing ones ``m``, and sums of years."""
+def yearly_counts(records: TablesByType, extras: TablesByType) -> DataFrame:
+    """Per provider and earlier year, the ``labelled`` records and those ``lacking`` a code."""
     labels = eras.separate_codes(extras, "record_id", "diagnosis").groupBy(*eras.RECORD_KEY)
     labels = labels.agg(F.bool_or(eras.diagnosis_is_missing()).alias("missing"))
-    time = _years_into_study()
     return (
         eras.separately_coded_records(records, "procode_hes")
         .join(labels, eras.RECORD_KEY)
         .withColumn("provider", _provider())
-        .groupBy(*PROVIDER)
-        .agg(
-            *named(
-                n=F.count("*").cast("double"),
-                m=F.count_if("missing").cast("double"),
-                time=F.sum(time),
-                time_squared=F.sum(time * time),
-                time_missing=F.sum(time * F.col("missing").cast("int")),
-            )
+        .groupBy(*PROVIDER, "year")
+        .agg(*named(labelled=F.count("*"), lacking=F.count_if("missing")))
+    )
+
+
+def choose_settings(counts: DataFrame) -> tuple[float, float]:
+    """Those ``SETTINGS`` that best predict as many held-out years as the later era has."""
+    is_held_out = F.col("year") > eras.SEPARATE.years[-1] - len(eras.INLINE.years)
+    histories = _histories(counts.where(~is_held_out))
+    held_out = counts.where(is_held_out).join(histories, PROVIDER, "left")
+    lacking, complete = F.col("lacking"), F.expr("labelled - lacking")
+    losses = [
+        total(-lacking * F.log(chance) - complete * F.log1p(-chance))
+        for chance in (_prediction(*setting) for setting in SETTINGS)
+    ]
+    losses = _with_parameters(held_out, histories).agg(*losses).first()
+    return SETTINGS[losses.index(min(losses))]
+
+
+def score(records: TablesByType, counts: DataFrame) -> DataFrame:
+    """Each later record with its label ``missing`` and the predicted ``p_missing``."""
+    later = eras.inline_codes(records, "record_id", "procode_hes", "diagnosis")
+    labelled = later.select(
+        *eras.RECORD_KEY, *named(provider=_provider(), missing=eras.diagnosis_is_missing())
+    )
+    histories = _histories(counts)
+    joined = lookup(labelled.distinct(), histories, PROVIDER, skewed_like=labelled)
+    predicted = _prediction(*choose_settings(counts)).alias("p_missing")
+    return _with_parameters(joined, histories).select("type", "record_id", "missing", predicted)
+
+
+def _histories(counts: DataFrame) -> DataFrame:
+    """Per provider, the labelled records ``n``, missing ones ``m``, and sums of their years."""
+    time, n, m = _years_into_study(), F.col("labelled").cast("double"), F.col("lacking")
+    return counts.groupBy(*PROVIDER).agg(
+        *named(
+            n=F.sum(n),
+            m=F.sum(m).cast("double"),
+            time=F.sum(n * time),
+            time_squared=F.sum(n * time * time),
+            time_missing=F.sum(m * time),
         )
     )
 
 
-def type_parameters(histories: DataFrame) -> DataFrame:
-    """Per type, the overall ``rate`` at ``mean_time``, its ``slope`` and its ``prior_records``."""
+def _with_parameters(rows: DataFrame, histories: DataFrame) -> DataFrame:
+    """Add the type's overall ``rate`` at ``mean_time``, its ``slope`` and its ``prior_records``."""
     sums = histories.groupBy("type").agg(
         F.expr("count(*) AS providers"),
         F.expr("sum(n) AS records"),
@@ -62,36 +103,24 @@ def type_parameters(histories: DataFrame) -> DataFrame:
     # The slope is one Newton step of a logistic regression within providers. The share of the
     # variance that lies between providers gives the prior's weight, as in a beta-binomial model.
     between = "(provider_variation / (rate * (1 - rate)) - (providers - 1)) / records"
-    return sums.selectExpr(
+    one_row_per_type = sums.selectExpr(
         "type",
         "rate",
         "mean_time",
         "covariation / (rate * (1 - rate) * time_variation + 1) AS slope",
         f"greatest(1 / greatest({between}, 1 / records) - 1, 1d) AS prior_records",
     )
+    return rows.join(F.broadcast(one_row_per_type), "type", "left").fillna(0.0, ["n", "m", "time"])
 
 
-def score(records: TablesByType, histories: DataFrame, max_regret: float) -> DataFrame:
-    """Each later record with its label ``missing`` and the predicted ``p_missing``.
+def _prediction(prior_multiple: float, trend_share: float) -> Column:
+    """The chance of a missing diagnosis; one half for a type without any history."""
+    prior = prior_multiple * F.col("prior_records")
 
-    A trend need not survive a change of schema. Predictions are therefore kept so close to the
-    provider's plain smoothed rate that, whatever the label, their log loss exceeds that rate's by
-    no more than the fraction ``max_regret``.
-    """
-    later = eras.inline_codes(records, "record_id", "procode_hes", "diagnosis")
-    labelled = later.select(
-        *eras.RECORD_KEY, *named(provider=_provider(), missing=eras.diagnosis_is_missing())
-    )
-    # The parameters have one row per activity type.
-    informed = (
-        lookup(labelled.distinct(), histories, PROVIDER, skewed_like=labelled)
-        .join(F.broadcast(type_parameters(histories)), "type", "left")
-        .fillna(0.0, ["n", "m"])
-    )
-    plain = F.expr("(m + 1) / (n + 2)")
-    shrunk = F.expr("(m + prior_records * rate) / (n + prior_records)")
-    trend = F.col("slope") * (_years_into_study() - F.col("mean_time"))
-    predicted = F.coalesce(logistic(logit(shrunk) + trend), plain)
-    lowest, highest = plain ** (1 + max_regret), 1 - (1 - plain) ** (1 + max_regret)
-    guarded = F.least(F.greatest(predicted, lowest), highest)
-    return informed.select("type", "record_id", "missing", guarded.alias("p_missing"))
+    def shrunk(own_sum: str, overall_mean: str) -> Column:
+        return (F.col(own_sum) + prior * F.col(overall_mean)) / (F.col("n") + prior)
+
+    years_ahead = _years_into_study() - shrunk("time", "mean_time")
+    log_odds = logit(shrunk("m", "rate")) + trend_share * F.col("slope") * years_ahead
+    log_odds = F.coalesce(log_odds, F.lit(0.0))
+    return logistic(F.sign(log_odds) * F.least(F.abs(log_odds), F.lit(_LARGEST_LOG_ODDS)))

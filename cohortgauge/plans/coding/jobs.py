@@ -1,13 +1,18 @@
-"""Jobs on the quality of clinical coding in hospital records."""
+"""Jobs on the quality of clinical coding in hospital records.
+
+Those with the options ``years`` and ``eras`` work on any years, however their codes are stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortgauge.plans.coding import diagnoses, eras, expectation, missingness
+from cohortgauge import study
+from cohortgauge.plans.coding import diagnoses, expectation, missingness
+from cohortgauge.plans.coding.eras import further_diagnoses, harmonise, read_codes
 from cohortgauge.plans.hospital.records import PARTITIONS
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.scratch import staged
 from cohortgauge.sources.workspace import Workspace
-from cohortgauge.study import YearsByType
+from cohortgauge.study import CodingEras, Years, YearsByType
 
 
 def hospital_records_harmonised(
@@ -20,24 +25,54 @@ def hospital_records_harmonised(
     """Save the records of all types and eras as one typed table, partitioned by year and type.
 
     When some years are delivered again, name them in ``only`` to replace just their partitions.
+    One that now has no records is emptied.
     """
     inputs, workspace = Inputs(spark, source), Workspace(spark, output)
     coded, extras = inputs.coding()
-    records = eras.harmonise({**coded, "ae": inputs["hes_ae"]}, extras, only)
-    return workspace.save_table(records, "hospital_records", PARTITIONS, keep_rest=only is not None)
+    records = harmonise({**coded, "ae": inputs["hes_ae"]}, extras, only)
+    if only is None:
+        return workspace.save_table(records, "hospital_records", PARTITIONS)
+    resent = [(year, kind) for kind in only for year in only[kind]]
+    return workspace.replace_partitions(records, "hospital_records", PARTITIONS, resent)
 
 
 def coding_missingness(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
 ) -> DataFrame:
     """Publish the missing diagnosis and procedure codes of each year and activity type as CSV."""
-    yearly = missingness.yearly_rates(*Inputs(spark, source).coding())
+    yearly = missingness.yearly_rates(read_codes(Inputs(spark, source), years, eras), years)
     return Workspace(spark, output).save_csv(yearly, "coding_missingness")
 
 
-def coding_validity(spark: SparkSession, source: Source) -> DataFrame:
+def coding_validity(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
     """Give each type's share of valid diagnosis and procedure codes, pooled over all years."""
-    return missingness.validity(missingness.yearly_rates(*Inputs(spark, source).coding()))
+    yearly = missingness.yearly_rates(read_codes(Inputs(spark, source), years, eras), years)
+    return missingness.validity(yearly)
+
+
+def coding_quality_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    years: Years = study.DELIVERED_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
+    """Publish missing and valid codes for every delivered year, and pooled over them, as CSV."""
+    yearly = missingness.yearly_rates(read_codes(Inputs(spark, source), years, eras), years)
+    report = missingness.quality_report(yearly)
+    return Workspace(spark, output).save_csv(report, "coding_quality_report", ["type", "year"])
 
 
 def coding_missingness_by_membership(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,26 +86,36 @@ def provider_coding_scores(spark: SparkSession, source: Source) -> DataFrame:
     return missingness.provider_scores(*Inputs(spark, source).coding())
 
 
-def top_diagnoses(spark: SparkSession, source: Source, *, size: int = 10) -> DataFrame:
+def top_diagnoses(
+    spark: SparkSession,
+    source: Source,
+    *,
+    size: int = 10,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
     """List the most used main diagnoses per year and type, to spot further default codes."""
-    return diagnoses.most_used(eras.coding_rows(*Inputs(spark, source).coding()), size)
+    return diagnoses.most_used(read_codes(Inputs(spark, source), years, eras), size)
 
 
-def diagnosis_code_drift(spark: SparkSession, source: Source) -> DataFrame:
+def diagnosis_code_drift(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
     """Measure how far the mix of diagnoses shifts each year, and at the change of schema."""
-    return diagnoses.drift(eras.coding_rows(*Inputs(spark, source).coding()))
+    return diagnoses.drift(read_codes(Inputs(spark, source), years, eras))
 
 
 def coding_depth(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many further diagnoses are coded on admitted episodes, year by year."""
     inputs = Inputs(spark, source)
-    return diagnoses.depth(eras.further_diagnoses(inputs["hes_apc"], inputs["hes_apc_extra"]))
+    return diagnoses.depth(further_diagnoses(inputs["hes_apc"], inputs["hes_apc_extra"]))
 
 
-def missing_diagnosis_model(
-    spark: SparkSession, source: Source, *, max_regret: float = 0.045
-) -> DataFrame:
+def missing_diagnosis_model(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from the earlier era which records lack a diagnosis, and score the later one by it."""
     records, extras = Inputs(spark, source).coding()
-    histories = staged(expectation.provider_histories(records, extras))
-    return expectation.score(records, histories, max_regret)
+    return expectation.score(records, staged(expectation.yearly_counts(records, extras)))

@@ -2,12 +2,12 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.measures import strict_total
-from cohortgauge.operators.coverage import Rate
+from cohortgauge.operators.coverage import Rate, margins
 from cohortgauge.operators.frames import complete, named
 from cohortgauge.operators.joins import with_group_totals
 from cohortgauge.plans.coding import eras
@@ -15,6 +15,7 @@ from cohortgauge.plans.hospital.coverage import flag_covered
 from cohortgauge.plans.hospital.records import PATIENT
 from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.scratch import checkpointed
+from cohortgauge.study import Years
 
 DIAGNOSES = Rate("n_missing_diag", "n", "missing_rate_diag")
 PROCEDURES = Rate("n_missing_op", "n", "missing_rate_op")
@@ -37,11 +38,11 @@ def observed_rates(coding_rows: DataFrame) -> DataFrame:
     return PROCEDURES.derive(DIAGNOSES.derive(counts))
 
 
-def yearly_rates(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """The ``observed_rates`` of every type and study year; one without rows has ``n`` 0."""
+def yearly_rates(coding_rows: DataFrame, years: Years = study.COHORT_YEARS) -> DataFrame:
+    """The ``observed_rates`` of every type and named year; one without rows has ``n`` 0."""
     report = complete(
-        observed_rates(eras.coding_rows(records, extras)),
-        expected=product(records, [*eras.SEPARATE.years, *eras.INLINE.years]),
+        observed_rates(coding_rows),
+        expected=product(study.CODED_TYPES, sorted(set(years))),
         keys="type string, year int",
         zero=["n"],
     )
@@ -49,14 +50,22 @@ def yearly_rates(records: TablesByType, extras: TablesByType) -> DataFrame:
     return report.select(*counts, DIAGNOSES.name, PROCEDURES.name, "year", "type")
 
 
+def _valid_rates() -> dict[str, Column]:
+    return {
+        "valid_rate_diag": 1 - F.try_divide(strict_total(DIAGNOSES.part), F.sum("n")),
+        "valid_rate_proc": 1 - F.try_divide(strict_total(PROCEDURES.part), F.sum("n")),
+    }
+
+
 def validity(yearly: DataFrame) -> DataFrame:
     """Each type's share of valid codes over all ``yearly_rates``; null if a year is unknown."""
-    return yearly.groupBy("type").agg(
-        *named(
-            valid_rate_diag=1 - F.try_divide(strict_total(DIAGNOSES.part), F.sum("n")),
-            valid_rate_proc=1 - F.try_divide(strict_total(PROCEDURES.part), F.sum("n")),
-        )
-    )
+    return yearly.groupBy("type").agg(*named(**_valid_rates()))
+
+
+def quality_report(yearly: DataFrame) -> DataFrame:
+    """The counts and ``validity`` of each type, for each of the ``yearly_rates`` and for all."""
+    counts = {name: strict_total(name) for name in ("n", DIAGNOSES.part, PROCEDURES.part)}
+    return margins(yearly, [["type", "year"], ["type"]], **counts, **_valid_rates())
 
 
 def by_membership(records: TablesByType, extras: TablesByType, census: DataFrame) -> DataFrame:

@@ -126,3 +126,31 @@ FROM labelled l
 LEFT JOIN history h ON l.type = h.type AND l.procode_hes IS NOT DISTINCT FROM h.procode_hes
 WHERE year >= 2020
 """
+
+CODING_QUALITY_REPORT = """
+WITH coding(type, year, diagnosis, operstat) AS (
+    SELECT 'apc', file_year, diag_4_01, operstat FROM hes_apc_extra WHERE file_year < 2020
+    UNION ALL SELECT 'op', file_year, diag_4_01, operstat FROM hes_op_extra WHERE file_year < 2020
+    UNION ALL
+    SELECT 'apc', file_year, diag_4_01_hes, operstat_hes FROM hes_apc WHERE file_year >= 2020
+    UNION ALL
+    SELECT 'op', file_year, diag_4_01_hes, operstat_hes FROM hes_op WHERE file_year >= 2020
+),
+counted AS (
+    SELECT type, year, count(*) AS n, sum((diagnosis IS NULL OR diagnosis = 'R69X')::INT) AS diag,
+           sum((operstat = 1)::INT) AS op
+    FROM coding GROUP BY ALL
+),
+yearly AS (
+    FROM (SELECT unnest(['apc', 'op']) AS type, range AS year FROM range(2010, 2023))
+    LEFT JOIN counted USING (type, year)
+),
+totals AS (
+    SELECT type, coalesce(year::VARCHAR, 'All') AS year, coalesce(sum(n), 0)::BIGINT AS n,
+           if(count(diag) = count(*), sum(diag), NULL)::BIGINT AS n_missing_diag,
+           if(count(op) = count(*), sum(op), NULL)::BIGINT AS n_missing_op
+    FROM yearly GROUP BY type, ROLLUP (yearly.year)
+)
+SELECT *, 1 - n_missing_diag / n AS valid_rate_diag, 1 - n_missing_op / n AS valid_rate_proc
+FROM totals
+"""

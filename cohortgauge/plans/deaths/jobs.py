@@ -19,11 +19,11 @@ from cohortgauge.plans.deaths import (
 from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import require_columns
-from cohortgauge.sources.workspace import Workspace
+from cohortgauge.sources.workspace import Workspace, saved_table
 from cohortgauge.study import DateRange
 
 DATE_BASES = ("dod", "dor")
-SNAPSHOT_DAY = date.fromisoformat(study.DEATH_SNAPSHOT)
+SNAPSHOT_DAY = date.fromisoformat(study.SNAPSHOT)
 MID_2023 = datetime(2023, 7, 1, tzinfo=UTC)
 
 
@@ -43,7 +43,7 @@ def mortality_extract(
     output: str | None = None,
     period: DateRange = study.MORTALITY_YEARS,
     basis: str = "dod",
-    suffix: str = study.DEATH_SNAPSHOT,
+    suffix: str = study.SNAPSHOT,
 ) -> DataFrame:
     """Save the deaths of the study years as a dated snapshot table, so results can be repeated.
 
@@ -233,13 +233,15 @@ def death_register_as_of(
     *,
     moment: datetime = MID_2023,
     history_table: str | None = None,
+    saved_in: str | None = None,
 ) -> DataFrame:
     """Reproduce the register as it stood at a moment, so that an earlier analysis can be repeated.
 
-    With ``history_table``, read what ``death_register_history`` saved and not ``source``.
+    With ``history_table``, read what ``death_register_history`` saved and not ``source``: from
+    the output folder ``saved_in``, or else from the catalog.
     """
     if history_table:
-        return register.as_of(spark.table(history_table), moment)
+        return register.as_of(saved_table(spark, saved_in, history_table), moment)
     inputs = Inputs(spark, source)
     versions = register.history(inputs["death_records"], inputs["death_updates"])
     return register.as_of(versions, moment)

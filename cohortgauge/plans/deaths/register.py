@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.dates import compact_date
-from cohortgauge.operators.changes import upsert
+from cohortgauge.operators.changes import upsert_query
 from cohortgauge.operators.frames import fan_out, named, stack
 from cohortgauge.operators.joins import flag_members
 from cohortgauge.operators.ranking import best_row, ordered_scan
-from cohortgauge.sources.tables import SwappedTable
+from cohortgauge.sources.tables import GrowingTable, SwappedTable
 from cohortgauge.sources.workspace import Workspace
 
 VALUES = ("nhsno", "dod", "dor", "dodyr", "dodmt", "ageinyrs", "sex", "pcdr", "cause_text")
 CHANGE_KINDS = ("new", "amend", "cancel")
 # The latest update to a death wins; among those sent together, the one with the highest number.
 PRECEDENCE = ("sent_at", "update_id")
+# Changes are folded in at this share of the register's size, so rewriting it costs a fixed
+# multiple of the updates that have arrived.
+_FOLD_AT_SHARE = 0.5
 
 
 def starting_entries(deaths: DataFrame) -> DataFrame:
@@ -38,29 +41,39 @@ def update_entries(updates: DataFrame) -> DataFrame:
 
 
 class DeathRegister:
-    """The saved register: the table ``NAME_entries``, and the view ``NAME`` of its live deaths.
+    """The saved register: tables ``NAME_entries`` and ``NAME_changes``, and the view ``NAME``.
 
-    The table keeps each death's winning entry, even a cancellation, so that an older update which
-    arrives later can neither overwrite a newer one nor bring a cancelled death back.
+    A merge only appends to the changes, so it writes in proportion to its updates, and the view of
+    the live deaths applies them when it is read. Now and then they are folded into the entries.
+    Each death's winning entry is kept, even a cancellation, so that an older update which arrives
+    later can neither overwrite a newer one nor bring a cancelled death back.
     """
 
     def __init__(self, workspace: Workspace, deaths: DataFrame, name: str = "death_register"):
         """Open the register of a workspace, saving ``deaths`` as its start if it has none."""
         self._spark = workspace.spark
         self._name = name
-        self._entries = SwappedTable(workspace, f"{name}_entries")
+        entries, changes = f"{name}_entries", f"{name}_changes"
+        self._entries = SwappedTable(workspace, entries)
         if not self._entries.exists:
             self._entries.publish(starting_entries(deaths))
-        self._spark.sql(
-            f"""CREATE OR REPLACE VIEW {name} AS
-                SELECT death_id, {", ".join(VALUES)}, update_id AS last_update_id
-                FROM {name}_entries WHERE NOT cancelled"""
+        schema = self._entries.read().schema
+        self._changes = GrowingTable(workspace, changes, schema)
+        self._merged = upsert_query(entries, changes, "death_id", schema.names[1:], PRECEDENCE)
+        workspace.register_view(
+            name,
+            f"""SELECT death_id, {", ".join(VALUES)}, update_id AS last_update_id
+                FROM ({self._merged}) WHERE NOT cancelled""",
         )
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates, all or none. Merging them again or in another order changes nothing."""
-        merged = upsert(self._entries.read(), update_entries(updates), "death_id", PRECEDENCE)
-        self._entries.publish(merged)
+        latest = best_row(update_entries(updates), ["death_id"], PRECEDENCE, highest=True)
+        self._changes.publish(latest)
+        if self._changes.n_bytes > _FOLD_AT_SHARE * self._entries.n_bytes:
+            # A stop between these two steps leaves changes that merely apply a second time.
+            self._entries.publish(self._spark.sql(self._merged))
+            self._changes.retire()
 
     def read(self) -> DataFrame:
         """The deaths that stand, each with the ``last_update_id`` that set its values."""

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 from cohortgauge import study
 from cohortgauge.operators.coverage import all_grains, margins
 from cohortgauge.operators.frames import named
-from cohortgauge.operators.joins import flag_members
-from cohortgauge.plans.hospital.coverage import COVERAGE, covered_identifiers, flag_covered
-from cohortgauge.plans.hospital.records import (
-    PATIENT,
-    age_in_days,
-    known_birth,
-    patient_records,
-    study_records,
-)
+from cohortgauge.plans.hospital.coverage import COVERAGE, flag_covered
+from cohortgauge.plans.hospital.records import PATIENT, age_in_days, patient_records, study_records
 from cohortgauge.sources.inputs import TablesByType
 
 # Sketch sizes as powers of two, for standard errors of about 0.8% and 0.6%.
@@ -24,8 +17,6 @@ _HLL_SIZE = 14
 _THETA_SIZE = 15
 # How many tasks share the merging of one year's sketches.
 _MERGE_FAN_IN = 64
-# Quantiles are within 1 / this of the requested rank.
-_QUANTILE_ACCURACY = 1000
 
 
 def _patient_hash() -> Column:
@@ -33,9 +24,36 @@ def _patient_hash() -> Column:
     return F.xxhash64(PATIENT)
 
 
+def _yearly_tables(tables: TablesByType) -> list[tuple[str, int]]:
+    return [(kind, year) for kind in tables for year in study.ACTIVITY_YEARS[kind]]
+
+
+def _table_number(tables: TablesByType) -> str:
+    """SQL for the place of a record's type and year among the ``_yearly_tables``."""
+    shifts = {kind: number - year for number, (kind, year) in enumerate(_yearly_tables(tables))}
+    cases = " ".join(f"WHEN '{kind}' THEN {shift}" for kind, shift in shifts.items())
+    return f"year + CASE type {cases} END"
+
+
+def _per_yearly_table(tables: TablesByType, *fields: str) -> Column:
+    """For ``select``: a row per type and year, with SQL ``fields``; ``{n}`` is its place."""
+    rows = (
+        f"struct('{kind}' AS type, {year} AS year, {', '.join(fields).format(n=number)})"
+        for number, (kind, year) in enumerate(_yearly_tables(tables))
+    )
+    return F.expr(f"inline(array({', '.join(rows)}))")
+
+
 def patient_sketches(tables: TablesByType, census: DataFrame) -> DataFrame:
-    """HyperLogLog sketches of all ``patients`` and ``covered_patients`` per type and year."""
-    flagged = flag_covered(patient_records(tables).distinct(), census)
+    """HyperLogLog sketches of all ``patients`` and ``covered_patients`` per type and year.
+
+    A patient's types and years travel as the bits of one number, so one shuffle by patient both
+    removes repeats and meets the census.
+    """
+    seen = F.expr(f"bit_or(shiftleft(1L, {_table_number(tables)})) AS seen")
+    patients = flag_covered(patient_records(tables).groupBy(PATIENT).agg(seen), census)
+    is_seen = _per_yearly_table(tables, "getbit(seen, {n}) = 1 AS is_seen")
+    flagged = patients.select(PATIENT, "covered", is_seen).where("is_seen")
     patient = _patient_hash()
     return flagged.groupBy("type", "year").agg(
         *named(
@@ -87,14 +105,37 @@ def retention(tables: TablesByType) -> DataFrame:
 def age_quantiles(
     tables: TablesByType, census: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """Percentiles of the age in days on covered and uncovered records, per type and year."""
-    records = study_records(tables, PATIENT, "birth_date")
-    aged = records.select("type", "year", PATIENT, age_in_days(known_birth()).alias("age"))
-    ranks = [percentile / 100 for percentile in percentiles]
+    """Percentiles of the age in days on covered and uncovered records, per type and year.
+
+    Records are counted by patient and birth date, with a counter for each type and year, before
+    they meet the census. The calendar then bounds both a shared identifier's rows and the final
+    histogram, which is small enough to give exact percentiles.
+    """
+    counters = {f"n_{number}": number for number in range(len(_yearly_tables(tables)))}
+    births = (
+        study_records(tables, PATIENT, "birth_date")
+        .where(F.col("birth_date") != study.UNKNOWN_BIRTH)
+        .withColumn("number", F.expr(_table_number(tables)))
+        .groupBy(PATIENT, "birth_date")
+        .agg(*(F.expr(f"count_if(number = {n}) AS {name}") for name, n in counters.items()))
+    )
+    histogram = flag_covered(births, census).groupBy("covered", "birth_date")
+    histogram = histogram.agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
+    cumulative = histogram.selectExpr(
+        "covered",
+        "birth_date",
+        *(
+            f"""try_divide(sum({name}) OVER (PARTITION BY covered ORDER BY birth_date DESC),
+                           sum({name}) OVER (PARTITION BY covered)) AS share_{number}"""
+            for name, number in counters.items()
+        ),
+    )
+    age = age_in_days("birth_date")
+    ages = [F.min(F.when(F.col("share") >= percentile / 100, age)) for percentile in percentiles]
     return (
-        flag_members(aged, covered_identifiers(census), PATIENT, "covered", skewed_like=records)
+        cumulative.select("covered", "birth_date", _per_yearly_table(tables, "share_{n} AS share"))
+        .where("share > 0")
         .groupBy("type", "year", "covered")
-        .agg(F.percentile_approx("age", ranks, _QUANTILE_ACCURACY).alias("age_days"))
-        .withColumn("percentile", F.lit(list(percentiles)))
+        .agg(*named(percentile=F.lit(list(percentiles)), age_days=F.array(*ages)))
         .select("type", "year", "covered", F.inline(F.arrays_zip("percentile", "age_days")))
     )

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge import study
-from cohortgauge.plans.hospital import coverage, estimates, histories, quality, records
+from cohortgauge.plans.hospital import coverage, estimates, histories, incidence, quality, records
 from cohortgauge.plans.hospital.records import PARTITIONS, PATIENT
 from cohortgauge.plans.linkage import identifiers
 from cohortgauge.sources.inputs import Inputs, Source, TablesByType
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.sources.tables import PartitionedTable
-from cohortgauge.sources.workspace import Workspace
+from cohortgauge.sources.workspace import Workspace, saved_table
 from cohortgauge.study import YearsByType
 
 FIRST_EXTRACT_CUTOFF = datetime(2021, 1, 1, tzinfo=UTC)
@@ -23,10 +23,13 @@ def _with_census(spark: SparkSession, source: Source) -> tuple[TablesByType, Dat
     return inputs.hospital(), inputs["census_linked"]
 
 
-def _extract_rows(spark: SparkSession, source: Source, extract_table: str | None) -> DataFrame:
+def _extract_rows(
+    spark: SparkSession, source: Source, extract_table: str | None, folder: str | None
+) -> DataFrame:
     """A saved extract or, to the same effect, the records with its columns and their repeats."""
     if extract_table:
-        return require_columns(spark.table(extract_table), records.EXTRACT_COLUMNS, extract_table)
+        saved = saved_table(spark, folder, extract_table)
+        return require_columns(saved, records.EXTRACT_COLUMNS, extract_table)
     tables = Inputs(spark, source).hospital()
     return records.with_extract_age(records.study_records(tables, PATIENT, "dob_hes"))
 
@@ -37,11 +40,12 @@ def activity_extract(
     *,
     output: str | None = None,
     years: YearsByType = study.ACTIVITY_YEARS,
-    suffix: str = study.HOSPITAL_SNAPSHOT,
+    suffix: str = study.SNAPSHOT,
 ) -> DataFrame:
     """Save the distinct patients and birth dates of each yearly table, with the age in days.
 
-    Jobs with the option ``extract_table`` can read this smaller table in place of the records.
+    Jobs with the option ``extract_table`` can read this smaller table in place of the records,
+    from the catalog or, in a later process, from the same ``output`` folder.
     """
     tables = Inputs(spark, source).hospital(years)
     rows = records.extract(records.study_records(tables, PATIENT, "dob_hes", years=years))
@@ -76,26 +80,31 @@ def patient_year_ages(
     source: Source,
     *,
     extract_table: str | None = None,
+    saved_in: str | None = None,
     ignore_placeholder: bool = False,
 ) -> DataFrame:
     """Settle conflicting birth dates by keeping each patient's youngest age per year and type.
 
     Someone with only the placeholder birth date is over 200, or null with ``ignore_placeholder``.
     """
-    rows = _extract_rows(spark, source, extract_table)
+    rows = _extract_rows(spark, source, extract_table, saved_in)
     return records.youngest_ages(records.without_placeholder(rows) if ignore_placeholder else rows)
 
 
 def patient_ages_preview(spark: SparkSession, source: Source, *, rows: int = 100) -> DataFrame:
     """Show a few of the settled patient ages for a check by eye."""
-    return patient_year_ages(spark, source).limit(rows)
+    return records.some_youngest_ages(Inputs(spark, source).hospital(), rows)
 
 
 def patients_by_type(
-    spark: SparkSession, source: Source, *, extract_table: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    extract_table: str | None = None,
+    saved_in: str | None = None,
 ) -> DataFrame:
     """Count the distinct patients of each activity type over all study years."""
-    patients = coverage.patients_per_type(_extract_rows(spark, source, extract_table))
+    patients = coverage.patients_per_type(_extract_rows(spark, source, extract_table, saved_in))
     return patients.groupBy("type").agg(F.count("*").alias("n"))
 
 
@@ -108,7 +117,7 @@ def hospital_coverage(
 ) -> DataFrame:
     """Publish the share of each type's patients who are English cohort members as CSV."""
     census = Inputs(spark, source)["census_linked"]
-    report = coverage.by_type(_extract_rows(spark, source, extract_table), census)
+    report = coverage.by_type(_extract_rows(spark, source, extract_table, output), census)
     return Workspace(spark, output).save_csv(report, "hospital_coverage")
 
 
@@ -121,7 +130,7 @@ def hospital_coverage_by_age(
 ) -> DataFrame:
     """Publish patient coverage split at age 11, to set apart children born since the census."""
     census = Inputs(spark, source)["census_linked"]
-    report = coverage.by_age(_extract_rows(spark, source, extract_table), census)
+    report = coverage.by_age(_extract_rows(spark, source, extract_table, output), census)
     return Workspace(spark, output).save_csv(report, "hospital_coverage_by_age")
 
 
@@ -178,6 +187,19 @@ def cohort_hospital_history(
     return Workspace(spark, output).save_table(history, "cohort_hospital_history")
 
 
+def first_admission_incidence(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Give the cumulative risks of a first admission, and of dying before one, by census age.
+
+    Each member's last day of follow-up and outcome are saved as ``first_admission_follow_up``.
+    """
+    inputs = Inputs(spark, source)
+    followed = incidence.follow_up(inputs["census_linked"], inputs["hes_apc"])
+    saved = Workspace(spark, output).save_table(followed, "first_admission_follow_up")
+    return incidence.cumulative_incidence(saved)
+
+
 def inpatient_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Merge overlapping admitted episodes into stays, so a transfer is not a new admission."""
     return histories.spells(Inputs(spark, source)["hes_apc"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortgauge import study
 from cohortgauge.functions.dates import file_year_end, iso_date, whole_years
 from cohortgauge.operators.changes import unseen_rows
-from cohortgauge.operators.frames import stack
+from cohortgauge.operators.frames import literal_rows, stack
+from cohortgauge.operators.joins import null_safe_join
 from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.study import YearsByType
@@ -103,3 +104,14 @@ def youngest_ages(aged: DataFrame) -> DataFrame:
     The placeholder for an unknown birth lies in 1799, so any real date beats it.
     """
     return aged.groupBy("year", PATIENT, "type").agg(whole_years(F.min("age")).alias("age"))
+
+
+def some_youngest_ages(tables: TablesByType, size: int) -> DataFrame:
+    """Any ``size`` rows of ``youngest_ages``. Only the records of those groups are shuffled."""
+    records = study_records(tables, PATIENT, "dob_hes")
+    groups = records.select("year", PATIENT, "type")
+    chosen = list(dict.fromkeys(groups.take(10 * size)))[:size]
+    if len(chosen) < size:
+        chosen = groups.distinct().take(size)
+    wanted = F.broadcast(literal_rows(records.sparkSession, chosen, groups.schema.toDDL()))
+    return youngest_ages(with_extract_age(null_safe_join(records, wanted, groups.columns, "inner")))

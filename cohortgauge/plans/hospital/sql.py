@@ -227,3 +227,37 @@ SELECT type, year, coalesce(is_covered, false) AS covered, list(year_end - birth
 FROM records LEFT JOIN covered_patients USING (newnhsno_hes)
 WHERE birth <> DATE '1799-12-31' GROUP BY ALL
 """
+
+FIRST_ADMISSION_INCIDENCE = f"""
+WITH people AS (
+    SELECT final_nhs_number, min(age_census) AS age, min({iso_date("dod_deaths")}) AS death
+    FROM census_linked WHERE {IS_MEMBER} AND final_nhs_number IS NOT NULL GROUP BY ALL
+),
+admissions AS (
+    SELECT newnhsno_hes AS final_nhs_number, min({iso_date("admidate_hes")}) AS admission
+    FROM hes_apc WHERE {iso_date("admidate_hes")} >= DATE '2011-03-27' GROUP BY ALL
+),
+followed AS (
+    SELECT {age_band("age")} AS age_grp, least(admission, death, DATE '2021-12-30') AS last_day,
+           CASE last_day WHEN admission THEN 'admitted' WHEN death THEN 'died' END AS outcome
+    FROM people LEFT JOIN admissions USING (final_nhs_number)
+    WHERE death IS NULL OR death >= DATE '2011-03-27'
+),
+days AS (
+    SELECT age_grp, last_day AS event_date,
+           sum(count(*)) OVER (PARTITION BY age_grp ORDER BY last_day DESC)::BIGINT AS at_risk,
+           count(*) FILTER (outcome = 'admitted') AS admitted,
+           count(*) FILTER (outcome = 'died') AS died
+    FROM followed GROUP BY age_grp, last_day
+),
+curves AS (
+    SELECT *, coalesce(product(1 - (admitted + died) / at_risk) OVER earlier, 1) AS free_before
+    FROM days WHERE admitted + died > 0
+    WINDOW earlier AS (PARTITION BY age_grp ORDER BY event_date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT * EXCLUDE free_before, free_before * (1 - (admitted + died) / at_risk) AS event_free,
+       sum(free_before * admitted / at_risk) OVER so_far AS cum_admitted,
+       sum(free_before * died / at_risk) OVER so_far AS cum_died
+FROM curves WINDOW so_far AS (PARTITION BY age_grp ORDER BY event_date)
+"""

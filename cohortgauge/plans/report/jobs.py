@@ -7,27 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge import study
+from cohortgauge.functions.categories import Bands
 from cohortgauge.operators.frames import literal_rows, stack
 from cohortgauge.plans.deaths.jobs import death_chart_series
 from cohortgauge.plans.population.jobs import population_chart_series
+from cohortgauge.plans.report import age_bands, hand_over
 from cohortgauge.plans.report.stages import STRANDS, Delivery
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.resumable import ResumableOutputs
 from cohortgauge.sources.workspace import Workspace
 
+LIFE_STAGES = Bands(
+    (0, 1, 11, 25, 65, 85), ("infant", "child", "youth", "adult", "older", "oldest")
+)
+
 
 def full_study_run(
     spark: SparkSession,
     source: Source,
     *,
     output: str | None = None,
-    suffix: str = study.DEATH_SNAPSHOT,
+    suffix: str = study.SNAPSHOT,
     resume: bool = True,
 ) -> DataFrame:
     """Run the whole study, saving two extracts and eleven CSV results, and list what was saved.
 
     Started again with the same ``output``, ``suffix`` and input files, it keeps finished outputs
-    and redoes the rest. If input files were changed in place, use a new suffix or ``resume=False``.
+    and redoes the rest. If any input file has a new path, size or time, it redoes them all.
     Failed postcode and benchmark checks are logged and do not stop the run.
     """
     delivery = Delivery.open(Inputs(spark, source), suffix)
@@ -52,3 +58,43 @@ def chart_series(spark: SparkSession, source: Source, *, output: str | None = No
         for subject, series in subjects.items()
     )
     return Workspace(spark, output).save_csv(points, "chart_series")
+
+
+def coverage_by_age_bands(
+    spark: SparkSession, source: Source, *, output: str | None = None, bands: Bands = LIFE_STAGES
+) -> DataFrame:
+    """Publish yearly death, hospital and population coverage side by side, in any age bands."""
+    report = age_bands.banded(age_bands.coverage_by_age(Inputs(spark, source)), bands)
+    order = ["source", "year", "lower_age"]
+    return Workspace(spark, output).save_csv(report, "coverage_by_age_bands", order)
+
+
+def study_extracts(
+    spark: SparkSession, source: Source, *, output: str | None = None, suffix: str = study.SNAPSHOT
+) -> DataFrame:
+    """Save the death and patient extracts for a later run to pick up, and count their rows."""
+    saved = hand_over.save_extracts(Inputs(spark, source), Workspace(spark, output), suffix)
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, rows in saved.items()
+    )
+
+
+def saved_extract_hand_over(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    suffix: str = study.SNAPSHOT,
+    save: bool = True,
+) -> DataFrame:
+    """Save both extracts, reopen them from their folder and count the residents in each year.
+
+    Without ``save``, start from what ``study_extracts`` left in ``output``, in any earlier
+    process. Only the census is then read from ``source``.
+    """
+    inputs, workspace = Inputs(spark, source), Workspace(spark, output)
+    census = inputs["census_linked"]
+    if save:
+        hand_over.save_extracts(inputs, workspace, suffix)
+    return hand_over.link_saved_extracts(workspace, suffix, census)

@@ -1,10 +1,55 @@
 """The results that span all subjects, stated as plain DuckDB SQL."""
 
-from cohortgauge.plans.deaths.sql import DEATH_CHART_SERIES
-from cohortgauge.plans.population.sql import POPULATION_CHART_SERIES
+from cohortgauge.plans.deaths.sql import DEATH_CHART_SERIES, DEATH_COVERAGE_CELLS, MORTALITY_EXTRACT
+from cohortgauge.plans.hospital.sql import ACTIVITY_EXTRACT, PATIENT_YEAR_AGES
+from cohortgauge.plans.population.sql import POPULATION_BENCHMARK_CELLS, POPULATION_CHART_SERIES
+from cohortgauge.plans.sql import COVERED_PATIENTS, IS_RESIDENT
 
 CHART_SERIES = f"""
 SELECT 'deaths' AS subject, * FROM ({DEATH_CHART_SERIES})
 UNION ALL
 SELECT 'population', * FROM ({POPULATION_CHART_SERIES})
 """
+
+COVERAGE_BY_AGE_BANDS = f"""
+WITH {COVERED_PATIENTS},
+bands(lower_age, next_age, band) AS (
+    VALUES (0, 1, 'infant'), (1, 11, 'child'), (11, 25, 'youth'), (25, 65, 'adult'),
+           (65, 85, 'older'), (85, NULL, 'oldest')
+),
+aged(source, year, age, part, whole) AS (
+    SELECT 'deaths', dodyr, ageinyrs, deaths_in_census, deaths FROM ({DEATH_COVERAGE_CELLS})
+    UNION ALL
+    SELECT 'population', year, age, census, population FROM ({POPULATION_BENCHMARK_CELLS})
+    WHERE country = 'England'
+    UNION ALL
+    SELECT type, year, age, is_covered::INT, 1
+    FROM ({PATIENT_YEAR_AGES}) LEFT JOIN covered_patients USING (newnhsno_hes)
+    WHERE newnhsno_hes IS NOT NULL
+)
+SELECT source, year, band, lower_age, coalesce(sum(part), 0)::BIGINT AS covered,
+       if(count(whole) = count(*), sum(whole), NULL)::BIGINT AS total,
+       covered / nullif(total, 0) AS coverage
+FROM aged LEFT JOIN bands ON age >= lower_age AND age < coalesce(next_age, 2 ** 31)
+GROUP BY source, year, band, lower_age
+"""
+
+STUDY_EXTRACTS = f"""
+SELECT 'deaths_2011_2022_20230116' AS table_name, count(*) AS n_rows FROM ({MORTALITY_EXTRACT})
+UNION ALL
+SELECT 'hospital_extract_20230116', count(*) FROM ({ACTIVITY_EXTRACT})
+"""
+
+SAVED_EXTRACT_HAND_OVER = f"""
+WITH residents AS (FROM census_linked WHERE {IS_RESIDENT}),
+saved(source, year, identifier, is_member) AS (
+    SELECT 'deaths', left(dod, 4)::INT, nhsno, nhsno IN (SELECT nhsno_deaths FROM residents)
+    FROM ({MORTALITY_EXTRACT})
+    UNION ALL
+    SELECT type, year, newnhsno_hes, newnhsno_hes IN (SELECT final_nhs_number FROM residents)
+    FROM ({ACTIVITY_EXTRACT})
+)
+SELECT source, year, count(*) AS n_rows, count(DISTINCT identifier) AS n_identifiers,
+       count(DISTINCT identifier) FILTER (is_member) AS n_members
+FROM saved GROUP BY source, year
+"""

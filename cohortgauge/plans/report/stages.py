@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cohortgauge import study
-from cohortgauge.plans.coding import missingness
+from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import coverage as death_coverage
 from cohortgauge.plans.deaths import geography
 from cohortgauge.plans.hospital import coverage as hospital_coverage
@@ -92,7 +92,8 @@ def population_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
 def coding_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
     """Publish the missing diagnosis and procedure codes."""
     coded = {kind: delivery.hospital[kind] for kind in delivery.extras}
-    outputs.csv("coding_missingness", missingness.yearly_rates(coded, delivery.extras))
+    rows = eras.coding_rows(coded, delivery.extras)
+    outputs.csv("coding_missingness", missingness.yearly_rates(rows))
 
 
 STRANDS = (death_strand, hospital_strand, selection_strand, population_strand, coding_strand)

@@ -28,9 +28,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def import_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like ``read_csv``, for files from elsewhere: columns are found by name, others ignored."""
+    """Like ``read_csv``, for files from elsewhere: columns are found by name, others ignored.
+
+    All files of a folder must have the same header.
+    """
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    options = {**DIALECT, "multiLine": "true", "mode": "FAILFAST"}
-    header = require_columns(spark.read.options(**options).csv(path), declared, path).columns
+    lines = spark.read.options(**DIALECT | {"header": "false", "multiLine": "true"}).csv(path)
+    header = [name or "" for name in lines.first() or ()]
     fields = [StructField(name, declared.get(name.lower(), StringType())) for name in header]
-    return spark.read.options(**options).csv(path, StructType(fields)).select(*declared)
+    rows = read_csv(spark, path, StructType(fields))
+    return require_columns(rows, declared, path).select(*declared)

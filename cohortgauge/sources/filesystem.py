@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,32 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or ()]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder and below it."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a wildcard pattern."""
+    filesystem, hadoop_path = _resolve(spark, pattern)
+    return len(filesystem.globStatus(hadoop_path) or ())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Having no content, it is never half written."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -1,8 +1,10 @@
 """Find, open and check the study's input tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortgauge import study
 from cohortgauge.sources import filesystem
@@ -15,15 +17,24 @@ from cohortgauge.sources.schemas import (
     require_columns,
 )
 from cohortgauge.sources.yearly import read_tables, stack_years
+from cohortgauge.study import Years, YearsByType
 
 Source = str | Mapping[str, str]
 TablesByType = Mapping[str, DataFrame]
 
-_FAMILY_YEARS = {
+_STUDY_YEARS = {
     **{f"hes_{kind}": years for kind, years in study.ACTIVITY_YEARS.items()},
     **{f"hes_{kind}_extra": study.SEPARATE_CODING_YEARS for kind in study.CODED_TYPES},
 }
 
+# By type, what a feed's column reads as in a file that lacks it, where Spark would give null.
+_ABSENT = {
+    "string": "'cohortgauge: this file lacks the column'",
+    "int": "-2147480123",
+    "bigint": "-9223372036854770123L",
+    "timestamp": "TIMESTAMP '0002-03-04 05:06:07.890123Z'",
+}
+
 
 def folder_locations(folder: str) -> dict[str, str]:
     """Where each input lies in a folder of ``NAME.parquet`` files or folders."""
@@ -46,36 +57,51 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """Open an input and check that it has the required columns."""
-        if name not in self._locations:
+        return self._checked(name, _STUDY_YEARS.get(name, ()))
+
+    def table(self, name: str, years: Years, columns: Collection[str]) -> DataFrame:
+        """Open an input, or any other location, and check that it has some ``columns``.
+
+        Of a family, only the tables of these ``years`` need exist, and each is checked.
+        """
+        if name in SCHEMAS and name not in self._locations:
             raise MissingInputError(f"no location given for {name}")
-        location = self._locations[name]
+        location = self._locations.get(name, name)
         if "/" in location and not filesystem.glob(self.spark, location):
             raise MissingInputError(f"{name} not found at {location}")
-        return require_columns(self._open(name, location), REQUIRED_COLUMNS[name], name)
+        if "{year}" in location and "/" not in location:
+            return stack_years(self.spark, location, sorted(set(years)), columns)
+        return require_columns(self._open(name, location), columns, name)
 
-    def hospital(self, types: Iterable[str] = study.ACTIVITY_YEARS) -> TablesByType:
-        """The hospital records of each activity type."""
-        return {kind: self[f"hes_{kind}"] for kind in types}
+    def hospital(self, years: YearsByType = study.ACTIVITY_YEARS) -> TablesByType:
+        """The hospital records of some activity types, covering at least the given years."""
+        return {kind: self._checked(f"hes_{kind}", years[kind]) for kind in years}
 
     def coding(self) -> tuple[TablesByType, TablesByType]:
         """The records of the clinically coded types, and their separate coding tables."""
-        records = self.hospital(study.CODED_TYPES)
+        records = self.hospital({kind: study.ACTIVITY_YEARS[kind] for kind in study.CODED_TYPES})
         for kind, table in records.items():
             require_columns(table, INLINE_CODING_COLUMNS, f"hes_{kind}")
         return records, {kind: self[f"hes_{kind}_extra"] for kind in records}
 
+    def _checked(self, name: str, years: Years) -> DataFrame:
+        if name not in SCHEMAS:
+            raise MissingInputError(f"there is no input called {name}")
+        return self.table(name, years, REQUIRED_COLUMNS[name])
+
     def _open(self, name: str, location: str) -> DataFrame:
         if location.endswith(".csv"):
             return import_csv(self.spark, location, SCHEMAS[name])
         if "/" in location:
             return self.spark.read.parquet(location)
-        if "{year}" in location:
-            return stack_years(self.spark, location, _FAMILY_YEARS[name])
         return read_tables(self.spark, [location])[0]
 
 
 class Feeds(Inputs):
-    """The same inputs as streams of arriving Parquet files, about ``batch_bytes`` at a time."""
+    """The same inputs as streams of arriving Parquet files, about ``batch_bytes`` at a time.
+
+    A file that lacks a column which the job uses stops the stream, whenever it arrives.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, batch_bytes: int):
         super().__init__(spark, source)
@@ -85,13 +111,25 @@ class Feeds(Inputs):
         """The rows of a feed that have already arrived, as a static table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._locations[name])
 
-    def _open(self, name: str, location: str) -> DataFrame:
-        if "/" not in location:
+    def table(self, name: str, years: Years, columns: Collection[str]) -> DataFrame:
+        """Open an input as a stream, which only a path can be."""
+        if "/" not in (location := self._locations.get(name, "/")):
             raise MissingInputError(f"{name} must be a path to be read as a stream: {location}")
+        return super().table(name, years, columns)
+
+    def _open(self, name: str, location: str) -> DataFrame:
         if filesystem.is_file(self.spark, location):
             # The file source takes a folder or a wildcard pattern, but not a single file.
             folder, _, file_name = location.rpartition("/")
             location = f"{folder}/{{{file_name}}}"
         # By default, a file stamped a week before the newest one would be ignored as too old.
         options = {"maxBytesPerTrigger": self._batch_bytes, "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
+        schema, guarded = StructType.fromDDL(SCHEMAS[name]), {}
+        for field in schema:
+            absent = _ABSENT[field.dataType.simpleString()]
+            field.metadata = {"EXISTS_DEFAULT": absent}
+            refusal = F.raise_error(f"a file of {name} lacks the required column {field.name}")
+            value = F.col(field.name)
+            guarded[field.name] = F.when(value == F.expr(absent), refusal).otherwise(value)
+        feed = self.spark.readStream.schema(schema).options(**options).parquet(location)
+        return feed.withColumns(guarded)

@@ -2,7 +2,10 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Sequence
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +16,14 @@ from cohortgauge.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 
-def delivery_name(suffix: str, tables: Iterable[DataFrame]) -> str:
-    """A short name for a delivery, which changes with the suffix and the set of input files."""
-    digest = hashlib.sha256(suffix.encode())
-    for table in tables:
-        digest.update("\n".join(sorted(table.inputFiles())).encode())
-    return digest.hexdigest()[:16]
+def delivery_name(suffix: str, tables: Sequence[DataFrame]) -> str:
+    """A short name that changes with the suffix and any input file's path, size or time."""
+    files = [sorted(table.inputFiles()) for table in tables]
+    literal_paths = {re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(uri)) for uri in chain(*files)}
+    # Spark lists the files side by side, and opens none of them for these columns.
+    listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(literal_paths))
+    (states,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    return hashlib.sha256(repr((suffix, files, states)).encode()).hexdigest()[:16]
 
 
 class ResumableOutputs:

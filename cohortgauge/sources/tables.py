@@ -14,11 +14,12 @@ from cohortgauge.sources import filesystem
 from cohortgauge.sources.workspace import Workspace, sql_text
 
 _MARKER = "_FINISHED_"
+_RETIRED = "_RETIRED_"
 
 
-def _finished_writes(workspace: Workspace, root: str) -> list[int]:
-    markers = filesystem.glob(workspace.spark, f"{root}/*/{_MARKER}*")
-    return [int(marker.rpartition(_MARKER)[2]) for marker in markers]
+def _marked_writes(workspace: Workspace, root: str, marker: str = _MARKER) -> list[int]:
+    paths = filesystem.glob(workspace.spark, f"{root}/*/{marker}*")
+    return [int(path.rpartition(marker)[2]) for path in paths]
 
 
 def _write(df: DataFrame, folder: str, number: int) -> None:
@@ -37,7 +38,7 @@ class SwappedTable:
         self._workspace = workspace
         self._name = name
         self._root = workspace.path("tables", name)
-        self.version = max(_finished_writes(workspace, self._root), default=-1)
+        self.version = max(_marked_writes(workspace, self._root), default=-1)
         if self.exists:
             self._expose(workspace.spark.read.parquet(self._folder(self.version)).schema)
 
@@ -46,6 +47,11 @@ class SwappedTable:
         """Whether any version has been published."""
         return self.version >= 0
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the current version's files."""
+        return filesystem.total_bytes(self._workspace.spark, self._folder(self.version))
+
     def read(self) -> DataFrame:
         """The rows of the current version."""
         return self._workspace.spark.table(self._name)
@@ -61,7 +67,7 @@ class SwappedTable:
 
     def _expose(self, schema: StructType) -> None:
         spark, folder = self._workspace.spark, self._folder(self.version)
-        if self.version > 0 and spark.catalog.tableExists(self._name):
+        if self.version > 0 and self._workspace.claim(self._name):
             spark.sql(f"ALTER TABLE {self._name} SET LOCATION {sql_text(folder)}")
         else:
             self._workspace.register_table(self._name, folder, schema)
@@ -74,12 +80,19 @@ class GrowingTable:
         self._spark = workspace.spark
         self._name = name
         self._root = workspace.path("tables", name)
-        finished = _finished_writes(workspace, self._root)
-        self.version = max(finished, default=-1)
+        self.version = max(_marked_writes(workspace, self._root), default=-1)
+        self._first = max(_marked_writes(workspace, self._root, _RETIRED), default=-1) + 1
+        self._sizes: dict[int, int] = {}
         layout = StructType(list(schema)).add("batch", "long")
         workspace.register_table(name, self._root, layout, ["batch"])
-        if finished:
-            self._expose(finished)
+        self._alter("ADD IF NOT EXISTS", self._batches)
+
+    @property
+    def n_bytes(self) -> int:
+        """The size of the table's files."""
+        for number in set(self._batches) - self._sizes.keys():
+            self._sizes[number] = filesystem.total_bytes(self._spark, self._folder(number))
+        return sum(self._sizes[number] for number in self._batches)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -87,13 +100,27 @@ class GrowingTable:
 
     def publish(self, df: DataFrame) -> None:
         """Add ``df`` as the next batch."""
-        _write(df, f"{self._root}/batch={self.version + 1}", self.version + 1)
+        _write(df, self._folder(self.version + 1), self.version + 1)
         self.version += 1
-        self._expose([self.version])
+        self._alter("ADD IF NOT EXISTS", [self.version])
+
+    def retire(self) -> None:
+        """Take all batches so far out of the table. Their files stay, as a record of changes."""
+        filesystem.touch(self._spark, f"{self._folder(self.version)}/{_RETIRED}{self.version}")
+        self._alter("DROP IF EXISTS", self._batches, separator=", ")
+        self._first = self.version + 1
+
+    @property
+    def _batches(self) -> range:
+        return range(self._first, self.version + 1)
+
+    def _folder(self, number: int) -> str:
+        return f"{self._root}/batch={number}"
 
-    def _expose(self, batches: list[int]) -> None:
-        partitions = " ".join(f"PARTITION (batch = {number})" for number in batches)
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+    def _alter(self, change: str, batches: Sequence[int], separator: str = " ") -> None:
+        if batches:
+            partitions = separator.join(f"PARTITION (batch = {number})" for number in batches)
+            self._spark.sql(f"ALTER TABLE {self._name} {change} {partitions}")
 
 
 class PartitionedTable:

@@ -1,26 +1,37 @@
 """The folder in which a run saves its tables, CSV results and stream checkpoints."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortgauge.operators import skew
 from cohortgauge.sources import filesystem
 from cohortgauge.sources.csv import DIALECT, read_csv
+from cohortgauge.sources.schemas import MissingInputError
 from cohortgauge.sources.scratch import fresh_folder
 
 # CSV with line feeds inside values cannot be split, so each file must suit one task.
 _CSV_ROWS_PER_FILE = 2_000_000
+# Beside a saved table's files: what they hold, and then an empty file to say that all is written.
+_DESCRIPTION, _SAVED = "_table.json", "_SAVED"
+# The table property by which the library knows its own tables and views.
+_OWNER = "cohortgauge.output"
+# Replacing a catalog entry takes several statements, which jobs in other threads must not split.
+_CATALOG = RLock()
 
 
 class Workspace:
     """Saves outputs by name under ``root/tables``, ``root/csv`` and ``root/checkpoints``.
 
     Saving under a name replaces that output and nothing else. Tables are Parquet, registered in
-    the session's current database. Without a ``root`` the run gets a new folder inside
-    ``spark.checkpoint.dir``; pass the same ``root`` again to replace or resume earlier work.
+    the session's current database; a name that someone else's table has there is refused. Without
+    a ``root`` the run gets a new scratch folder inside ``spark.checkpoint.dir``. Pass the same
+    ``root`` again to reopen, replace or resume earlier work.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -47,53 +58,129 @@ class Workspace:
         writer.csv(folder, mode="overwrite")
         return read_csv(self.spark, folder, df.schema)
 
-    def save_table(
-        self, df: DataFrame, name: str, partition_by: Sequence[str] = (), *, keep_rest: bool = False
-    ) -> DataFrame:
-        """Save a table that SQL can query by name and return its rows.
+    def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Save a table that SQL can query by name and return its rows."""
+        self._write(df, name, partition_by, "static")
+        return self._finish(name, df.schema, partition_by)
 
-        With ``keep_rest``, only the partitions that ``df`` has rows for are replaced.
-        """
+    def replace_partitions(
+        self, df: DataFrame, name: str, partition_by: Sequence[str], values: Iterable[Sequence]
+    ) -> DataFrame:
+        """Like ``save_table``, for the partitions with these ``values`` alone, even empty ones."""
+        folders = [
+            "/".join([self.path("tables", name), *map("{}={}".format, partition_by, partition)])
+            for partition in values
+        ]
+        earlier = {folder: filesystem.glob(self.spark, f"{folder}/part-*") for folder in folders}
+        self._write(df, name, partition_by, "dynamic")
+        for folder, files in earlier.items():
+            # Spark leaves a partition alone if it has no new rows for it.
+            if files and filesystem.is_file(self.spark, files[0]):
+                df.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")
+        return self._finish(name, df.schema, partition_by)
+
+    def open_table(self, name: str) -> DataFrame:
+        """The rows that any earlier run saved under a name. This needs no catalog."""
         folder = self.path("tables", name)
-        if not partition_by:
-            df.write.saveAsTable(name, "parquet", "overwrite", path=folder)
-            return self.spark.table(name)
-        # Rebalancing gives each partition a few full files, not a sliver from every task.
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        overwrite = "dynamic" if keep_rest else "static"
-        writer.option("partitionOverwriteMode", overwrite).parquet(folder, mode="overwrite")
-        return self.reopen_table(name, df.schema, partition_by)
+        if not filesystem.glob(self.spark, folder):
+            raise MissingInputError(f"no table {name} has been saved in {self.root}")
+        if filesystem.is_file(self.spark, f"{folder}/{_SAVED}"):
+            saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
+            if saved["n_files"] == self._count_files(name, saved["partition_by"]):
+                return self._rows_in(folder, StructType.fromJson(saved["schema"]))
+        raise MissingInputError(f"the table in {folder} is only half written; save it again")
 
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Put the files saved under a table name in the catalog, and return their rows."""
-        self.register_table(name, self.path("tables", name), schema, partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name).select(*schema.names)
+        folder = self.path("tables", name)
+        with _CATALOG:
+            self.register_table(name, folder, schema, partition_by)
+            if partition_by:
+                self.spark.catalog.recoverPartitions(name)
+        return self._rows_in(folder, schema)
 
     def save_split(self, df: DataFrame, column: str, names: Sequence[str]) -> list[DataFrame]:
         """Save several tables in one pass; ``column`` says which of ``names`` a row goes to."""
         root = self.path("tables", f"{names[0]}_split")
+        for name in names:
+            self.claim(name)
         df.write.option("partitionOverwriteMode", "static").parquet(root, "overwrite", column)
         folders = {name: f"{root}/{column}={name}" for name in names}
-        for folder in folders.values():
-            filesystem.touch(self.spark, f"{folder}/_SUCCESS")
         schema = df.drop(column).schema
-        return [self.register_table(name, folder, schema) for name, folder in folders.items()]
+        for name, folder in folders.items():
+            filesystem.touch(self.spark, f"{folder}/_SUCCESS")
+            self.register_table(name, folder, schema)
+        return [self._rows_in(folder, schema) for folder in folders.values()]
 
     def register_table(
         self, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> None:
         """Make existing files the table ``name``. Partitions are left for the caller to add."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {sql_text(folder)}"
-        )
-        return self.spark.table(name)
+        with _CATALOG:
+            if self.claim(name):
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({columns}) USING parquet {layout}
+                    LOCATION {sql_text(folder)} TBLPROPERTIES ('{_OWNER}' = 'true')"""
+            )
+
+    def register_view(self, name: str, query: str) -> None:
+        """Make a query over saved tables the view ``name``."""
+        verb = "CREATE OR REPLACE" if self.claim(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} TBLPROPERTIES ('{_OWNER}' = 'true') AS {query}")
+
+    def claim(self, name: str) -> bool:
+        """Refuse a name that someone else's table has; say whether one of ours has it."""
+        with _CATALOG:
+            if not self.spark.catalog.tableExists(name):
+                return False
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _OWNER not in properties:
+            raise ValueError(f"{name} exists and was not made by cohortgauge; use another database")
+        return True
+
+    def _rows_in(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+    def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], overwrite: str) -> None:
+        folder = self.path("tables", name)
+        self.claim(name)
+        if partition_by and skew.fits_broadcast(df):
+            # A small table would be a sliver per task and partition. A large one has files of a
+            # fair size as it is, and is not worth a second shuffle.
+            df = df.hint("rebalance", *partition_by)
+        writer = df.write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(folder, "overwrite", list(partition_by) or None)
+
+    def _finish(self, name: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+        folder = self.path("tables", name)
+        description = {
+            "schema": schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "n_files": self._count_files(name, partition_by),
+        }
+        filesystem.write_text(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
+        filesystem.touch(self.spark, f"{folder}/{_SAVED}")
+        return self.reopen_table(name, schema, partition_by)
+
+    def _count_files(self, name: str, partition_by: Sequence[str]) -> int:
+        levels = [self.path("tables", name), *(f"{column}=*" for column in partition_by), "part-*"]
+        return filesystem.count_matches(self.spark, "/".join(levels))
+
+
+def saved_table(spark: SparkSession, output: str | None, name: str) -> DataFrame:
+    """A table that an earlier run saved in the ``output`` folder, or else one from the catalog."""
+    if output and name.isidentifier():
+        workspace = Workspace(spark, output)
+        if filesystem.glob(spark, workspace.path("tables", name)):
+            return workspace.open_table(name)
+    if not spark.catalog.tableExists(name):
+        raise MissingInputError(f"{name} is neither in the output folder nor in the catalog")
+    return spark.table(name)
 
 
 def sql_text(value: str) -> str:

@@ -1,6 +1,6 @@
 """Families of catalog tables, one per activity type and year, read as a single table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,15 @@ def scan_family(spark: SparkSession, types: Sequence[str], eras: Sequence[Era])
     )
 
 
-def stack_years(spark: SparkSession, pattern: str, years: Sequence[int]) -> DataFrame:
-    """Stack whole yearly tables and add ``file_year``. A column that a year lacks is null."""
-    tables = read_tables(spark, [pattern.format(year=year) for year in years])
-    return stack(table.withColumn("file_year", F.lit(year)) for year, table in zip(years, tables))
+def stack_years(
+    spark: SparkSession, pattern: str, years: Sequence[int], required: Collection[str]
+) -> DataFrame:
+    """Stack whole yearly tables and add ``file_year``.
+
+    Every year must have the ``required`` columns. Any other that a year lacks is null.
+    """
+    names = [pattern.format(year=year) for year in years]
+    return stack(
+        require_columns(table.withColumn("file_year", F.lit(year)), required, name)
+        for year, name, table in zip(years, names, read_tables(spark, names))
+    )

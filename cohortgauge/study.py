@@ -15,7 +15,22 @@ class DateRange(NamedTuple):
     last: date
 
 
-YearsByType = Mapping[str, Sequence[int]]
+class CodingEra(NamedTuple):
+    """Where clinical codes are kept, from ``first_year`` until the next era begins.
+
+    ``table`` has ``{type}`` in it. It names an input or a table that stacks all years, or, with
+    ``{year}`` in it as well, one catalog table per year. The other two fields are column names.
+    """
+
+    first_year: int
+    table: str
+    diagnosis: str
+    operstat: str
+
+
+Years = Sequence[int]
+YearsByType = Mapping[str, Years]
+CodingEras = Sequence[CodingEra]
 
 # Periods. Hospital file years run from April to March.
 CENSUS_DAY = date(2011, 3, 27)
@@ -23,16 +38,20 @@ FOLLOW_UP = DateRange(CENSUS_DAY, date(2021, 12, 30))
 MORTALITY_YEARS = DateRange(date(2011, 1, 1), date(2022, 12, 31))
 COHORT_YEARS = range(2011, 2022)
 BENCHMARK_YEARS = range(2011, 2021)
+DELIVERED_YEARS = range(2010, 2023)
 ACTIVITY_YEARS: YearsByType = {"apc": COHORT_YEARS, "op": COHORT_YEARS, "ae": range(2011, 2020)}
 
 # Until 2019 clinical codes came in separate "extra" tables; since then, on the record itself.
 CODED_TYPES = ("apc", "op")
 SEPARATE_CODING_YEARS = range(2011, 2020)
 INLINE_CODING_YEARS = range(2020, 2022)
+CODING_ERAS: CodingEras = (
+    CodingEra(date.min.year, "hes_{type}_extra", "diag_4_01", "operstat"),
+    CodingEra(INLINE_CODING_YEARS[0], "hes_{type}", "diag_4_01_hes", "operstat_hes"),
+)
 
-# Delivery dates that name the saved extracts.
-DEATH_SNAPSHOT = "20230116"
-HOSPITAL_SNAPSHOT = "20230927"
+# The delivery date that names the saved extracts.
+SNAPSHOT = "20230116"
 
 # Inclusion rules, in the order the study applies them; a rule passes when its column is 1.
 # Usual residents decide death and hospital coverage. The followed cohort must also be linked to

@@ -1,11 +1,12 @@
 """Running SQL in DuckDB over a folder of inputs, and comparing results regardless of row order."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge.catalogue import JOBS
 from cohortgauge.plans.coding import sql as coding
@@ -62,6 +63,20 @@ def plan_of(df: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> str:
+    """The final plans of everything that an action runs, samples and writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    events = spark._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    earlier = history.executionsList()
+    first = earlier.last().executionId() + 1 if earlier.size() else 0
+    action()
+    events.waitUntilEmpty()
+    numbers = range(first, history.executionsList().last().executionId() + 1)
+    graphs = [history.planGraph(number).allNodes() for number in numbers]
+    return "\n".join(nodes.apply(n).desc() for nodes in graphs for n in range(nodes.size()))
+
+
 def file_states(folder: str | Path, pattern: str = "part-*") -> dict[Path, int]:
     """When each data file under a folder was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}

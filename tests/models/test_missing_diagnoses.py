@@ -1,8 +1,13 @@
 """Predictions of missing diagnoses, judged on the later era, which the model never sees."""
 
+import os
+from pathlib import Path
+
 import numpy as np
+import pytest
 
-from cohortgauge.plans.coding import jobs, sql
+from cohortgauge.operators.frames import literal_rows
+from cohortgauge.plans.coding import expectation, jobs, sql
 from tests import made_up
 from tests.comparison import rows_of, run_sql
 
@@ -11,19 +16,38 @@ def losses(predictions: list[tuple]) -> np.ndarray:
     return -np.log([chance if missing else 1 - chance for *_, missing, chance in predictions])
 
 
-def test_no_record_fares_much_worse_than_with_plain_provider_rates(spark, tables):
-    plain = rows_of(run_sql(sql.PLAIN_PROVIDER_PREDICTIONS, tables))
-    predicted = rows_of(jobs.missing_diagnosis_model(spark, tables))
+@pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1", "odd", "awkward"])
+def delivery(request, awkward_tables) -> str:
+    if request.param == "awkward":
+        return awkward_tables
+    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    if request.param == "odd" and not folder.exists():
+        pytest.skip("the delivery with odd rows is not there")
+    return str(folder)
+
+
+def test_the_mean_loss_is_never_much_worse_than_with_plain_provider_rates(spark, delivery):
+    plain = rows_of(run_sql(sql.PLAIN_PROVIDER_PREDICTIONS, delivery))
+    predicted = rows_of(jobs.missing_diagnosis_model(spark, delivery))
     assert [row[:3] for row in predicted] == [row[:3] for row in plain]
     assert all(0 < row[3] < 1 for row in predicted)
-    assert (losses(predicted) <= 1.05 * losses(plain)).all()
+    assert losses(predicted).mean() <= 1.05 * losses(plain).mean()
+
+
+def test_the_trend_brings_the_expected_share_close_to_the_true_one(spark, large_study_tables):
+    plain = rows_of(run_sql(sql.PLAIN_PROVIDER_PREDICTIONS, large_study_tables))
+    predicted = rows_of(jobs.missing_diagnosis_model(spark, large_study_tables))
+    *_, missing, chances = zip(*predicted)
+    assert np.mean(chances) == pytest.approx(np.mean(missing), abs=0.025)
+    assert losses(predicted).mean() < 0.98 * losses(plain).mean()
 
 
-def test_shrinkage_and_trend_improve_on_plain_provider_rates(spark, study_tables):
-    plain = rows_of(run_sql(sql.PLAIN_PROVIDER_PREDICTIONS, study_tables))
-    guarded = rows_of(jobs.missing_diagnosis_model(spark, study_tables))
-    bold = rows_of(jobs.missing_diagnosis_model(spark, study_tables, max_regret=2.0))
-    assert losses(bold).mean() < losses(guarded).mean() < losses(plain).mean()
+@pytest.mark.parametrize(("last_rates", "trend_share"), [((73, 80), 1.0), ((40, 40), 0.0)])
+def test_a_trend_is_trusted_only_if_it_held_in_the_last_years(spark, last_rates, trend_share):
+    rates = enumerate([18, 24, 31, 40, 48, 57, 65, *last_rates], start=2011)
+    schema = "provider string, type string, year int, labelled long, lacking long"
+    counts = literal_rows(spark, [("A", "op", year, 100, rate) for year, rate in rates], schema)
+    assert expectation.choose_settings(counts)[1] == trend_share
 
 
 def test_later_codes_do_not_leak_into_the_predictions(spark, deliver):

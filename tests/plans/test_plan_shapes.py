@@ -1,15 +1,18 @@
 """The physical plans of the core analyses when nothing is small enough to broadcast."""
 
+import re
+
 import pytest
 
+from cohortgauge.catalogue import JOBS
 from cohortgauge.plans.coding import eras, missingness
 from cohortgauge.plans.deaths import coverage as death_coverage
 from cohortgauge.plans.hospital import coverage as hospital_coverage
 from cohortgauge.plans.hospital.records import patient_records, with_extract_age
 from cohortgauge.plans.linkage import selection
-from cohortgauge.plans.population import midyear
 from cohortgauge.sources.inputs import Inputs
-from tests.comparison import plan_of
+from cohortgauge.study import CODING_ERAS, COHORT_YEARS
+from tests.comparison import executed_plans, plan_of
 
 
 @pytest.fixture
@@ -24,13 +27,45 @@ def test_the_sample_flow_is_one_scan_and_one_shuffle(inputs):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
-def test_all_midyears_come_from_one_scan_of_the_census(inputs):
-    plan = plan_of(midyear.counts(inputs["census_linked"], linkage=None))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+@pytest.fixture
+def plans_of_job(spark, study_tables, configure, as_if_large):
+    """Everything that a job runs, from building its plan to the last row."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    return lambda name: executed_plans(spark, lambda: JOBS[name](spark, study_tables).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("midyear_population", "census_linked", 1),
+        ("approx_record_age_quantiles", "hes_op", 1),
+        ("approx_patient_coverage", "hes_op", 1),
+        ("activity_after_death", "hes_op", 2),
+        ("last_contact_before_death", "hes_op", 2),
+    ],
+)
+def test_passes_over_the_largest_table(plans_of_job, name, table, passes):
+    assert plans_of_job(name).count(f"/{table}.parquet") == passes
+
+
+def test_patients_are_shuffled_once_for_their_sketches(plans_of_job):
+    plans = plans_of_job("approx_patient_coverage")
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plans)
+    assert sorted(shuffles) == ["newnhsno_hes", "newnhsno_hes", "type", "type"]
+
+
+def test_the_preview_shuffles_only_the_records_of_its_groups(spark, study_tables, as_if_large):
+    plan = plan_of(JOBS["patient_ages_preview"](spark, study_tables))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan.partition("BroadcastHashJoin")[2]
+
+
+def test_a_large_extract_is_shuffled_once(plans_of_job):
+    assert plans_of_job("activity_extract").count("Exchange") == 1
 
 
 def test_coding_is_one_scan_per_table_of_only_its_years(inputs):
-    plan = plan_of(missingness.yearly_rates(*inputs.coding()))
+    plan = plan_of(missingness.yearly_rates(eras.read_codes(inputs, COHORT_YEARS, CODING_ERAS)))
     assert plan.count("FileScan") == plan.count("PushedFilters: [In(file_year") == 4
 
 

@@ -45,10 +45,17 @@ def test_the_extract_takes_the_callers_years(spark, deliver):
     assert rows_of(saved) == [("ae", 2020), ("op", 2010)]
 
 
-def test_hospital_coverage_can_start_from_the_saved_extract(spark, awkward_tables):
-    hospital.activity_extract(spark, awkward_tables, suffix="y")
+@pytest.mark.parametrize("found_in", ["catalog", "folder"])
+def test_hospital_coverage_can_start_from_the_saved_extract(
+    spark, awkward_tables, tmp_path, found_in
+):
+    hospital.activity_extract(spark, awkward_tables, output=str(tmp_path), suffix="y")
+    options = {"extract_table": "hospital_extract_y"}
+    if found_in == "folder":
+        spark.sql("DROP TABLE hospital_extract_y")
+        options["output"] = str(tmp_path)
     census = {"census_linked": f"{awkward_tables}/census_linked.parquet"}
-    by_age = hospital.hospital_coverage_by_age(spark, census, extract_table="hospital_extract_y")
+    by_age = hospital.hospital_coverage_by_age(spark, census, **options)
     assert_same_rows(by_age, run_sql(hospital_sql.HOSPITAL_COVERAGE_BY_AGE, awkward_tables))
 
 
@@ -88,6 +95,34 @@ def test_one_year_of_the_harmonised_table_can_be_replaced_alone(spark, deliver,
     ]
 
 
+def test_a_year_that_is_delivered_again_without_rows_is_emptied(spark, deliver, tmp_path):
+    rows = [record(1, "A", 2015), record(2, "A", 2020)]
+    coding.hospital_records_harmonised(spark, deliver(hes_op=rows), output=str(tmp_path))
+    only = {"op": [2020, 2021]}
+    saved = coding.hospital_records_harmonised(spark, deliver(), output=str(tmp_path), only=only)
+    assert rows_of(saved.select("type", "year")) == [("op", 2015)]
+
+
+def test_a_merge_writes_only_its_updates_until_they_are_many(spark, deliver, tmp_path):
+    def merge(death_ids: range) -> int:
+        updates = [update(death_id, death_id, "amend", day=1) for death_id in death_ids]
+        source = deliver(death_records=list(map(death, range(20_000))), death_updates=updates)
+        saved = deaths.death_register_upsert(spark, source, output=str(tmp_path))
+        assert saved.count() == 20_000
+        return saved.where("last_update_id = death_id").count()
+
+    entries = tmp_path / "tables" / "death_register_entries"
+    assert merge(range(0)) == 0
+    first_files = file_states(entries)
+    assert merge(range(1)) == 1
+    assert file_states(entries) == first_files
+
+    assert merge(range(1, 15_000)) == 15_000
+    assert file_states(entries) != first_files
+    assert merge(range(15_000, 15_001)) == 15_001
+    assert spark.table("death_register_changes").count() == 1
+
+
 def test_quarantined_deaths_keep_their_raw_values(spark, deliver):
     rows = [death(1), death(1), death(2, dod="2015-06-15", sex=9)]
     source = deliver(death_records=rows, postcode_lookup=[ENGLISH_POSTCODE])

@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortgauge.operators.frames import literal_rows
@@ -11,7 +12,7 @@ from cohortgauge.sources.inputs import folder_locations
 from cohortgauge.sources.schemas import MissingInputError
 from tests.comparison import STATEMENTS, assert_same_rows, file_states, rows_of, run_sql
 from tests.failures import Stopped, stop_at_marker
-from tests.made_up import member
+from tests.made_up import as_table, member
 
 TABLES = {"mortality_extract": "deaths_2011_2022_t1", "activity_extract": "hospital_extract_t1"}
 
@@ -49,10 +50,17 @@ def test_a_resumed_run_redoes_only_what_is_unfinished(spark, awkward_tables, tmp
         assert_same_rows(saved, expected)
 
 
-def test_outputs_of_another_delivery_are_not_kept(spark, deliver, tmp_path, caplog):
-    full_study_run(spark, deliver(census_linked=[member()]), output=str(tmp_path))
+@pytest.mark.parametrize("in_place", [False, True])
+def test_outputs_of_another_delivery_are_not_kept(spark, deliver, tmp_path, caplog, in_place):
+    source = deliver(census_linked=[member()])
+    full_study_run(spark, source, output=str(tmp_path))
+    if in_place:
+        census_file = f"{source}/census_linked.parquet/part-000.parquet"
+        pq.write_table(as_table("census_linked", []), census_file)
+    else:
+        source = deliver()
     caplog.set_level(logging.INFO, "cohortgauge")
-    manifest = rows_of(full_study_run(spark, deliver(), output=str(tmp_path)))
+    manifest = rows_of(full_study_run(spark, source, output=str(tmp_path)))
     assert len(written(caplog)) == 13
     with_rows = {name: n_rows for name, _, n_rows in manifest if n_rows}
     assert with_rows == {"coding_missingness": 22, "death_coverage_summary": 1}

@@ -8,7 +8,8 @@ from cohortgauge import study
 from cohortgauge.operators.frames import literal_rows
 from cohortgauge.plans.coding import jobs as coding
 from cohortgauge.plans.coding import sql as coding_sql
-from cohortgauge.sources.csv import read_csv
+from cohortgauge.plans.hospital import jobs as hospital
+from cohortgauge.sources.csv import import_csv, read_csv
 from cohortgauge.sources.inputs import Inputs, folder_locations
 from cohortgauge.sources.schemas import SCHEMAS, MissingInputError, require_columns
 from cohortgauge.sources.yearly import Era, scan_family
@@ -76,6 +77,13 @@ def test_estimates_are_found_by_name_beside_an_unnamed_row_number(spark, tmp_pat
         inputs["pop_estimates"]
 
 
+def test_csv_files_with_differing_headers_are_refused(spark, tmp_path: Path):
+    (tmp_path / "first.csv").write_text("age,sex\n60,2\n")
+    (tmp_path / "second.csv").write_text("sex,age\n2,60\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        import_csv(spark, str(tmp_path), "age int, sex int").collect()
+
+
 def test_a_family_is_read_under_common_names_with_provenance(spark, family):
     assert rows_of(scan_family(spark, ["op"], [OLD, NEW])) == [
         ("op_2019_old", "op", 2019, "A"),
@@ -100,3 +108,38 @@ def test_jobs_run_on_yearly_tables_whose_columns_drift(spark, awkward_tables):
     source = folder_locations(awkward_tables) | {"hes_op": "delivered_op_{year}"}
     expected = run_sql(coding_sql.CODING_MISSINGNESS, awkward_tables)
     assert_same_rows(coding.coding_missingness(spark, source), expected)
+
+
+def test_only_the_yearly_tables_that_the_caller_names_are_needed_and_all_are_read(spark):
+    for year in (2015, 2021, 2022):
+        patients = literal_rows(spark, [("A", None)], "newnhsno_hes string, dob_hes string")
+        patients.createOrReplaceTempView(f"sparse_op_{year}")
+    source = {"hes_op": "sparse_op_{year}"}
+    for years in [2015], [2021, 2022]:
+        saved = hospital.activity_extract(spark, source, years={"op": years})
+        assert rows_of(saved.select("year")) == [(year,) for year in years]
+
+
+def test_coding_quality_takes_the_callers_years_and_eras(spark):
+    for kind in study.CODED_TYPES:
+        stacked = [(2029, "R69X", 1), (2029, "A", 8), (2030, "A", 8)]
+        columns = "file_year int, main string, status int"
+        literal_rows(spark, stacked, columns).createOrReplaceTempView(f"all_{kind}")
+        yearly = literal_rows(spark, [(None, None)], "icd string, opcs int")
+        yearly.createOrReplaceTempView(f"coded_{kind}_2030")
+    eras = [
+        study.CodingEra(2030, "coded_{type}_{year}", "icd", "opcs"),
+        study.CodingEra(2000, "all_{type}", "main", "status"),
+    ]
+    report = coding.coding_quality_report(spark, {}, years=[2029, 2030], eras=eras)
+    assert rows_of(report.where("type = 'op'").drop("type")) == [
+        ("2029", 2, 1, 1, 0.5, 0.5),
+        ("2030", 1, 1, None, 0.0, None),
+        ("All", 3, 2, None, pytest.approx(1 / 3), None),
+    ]
+    with pytest.raises(MissingInputError, match="not found: coded_apc_2031, coded_op_2031$"):
+        coding.coding_quality_report(spark, {}, years=[2031], eras=eras)
+    with pytest.raises(MissingInputError, match="all_apc lacks required columns: icd$"):
+        coding.coding_quality_report(spark, {}, eras=[eras[1]._replace(diagnosis="icd")])
+    with pytest.raises(ValueError, match="an era that has begun"):
+        coding.coding_quality_report(spark, {}, years=[1999], eras=eras)

@@ -63,6 +63,19 @@ def test_saving_again_leaves_no_old_partition_whatever_the_session(spark, worksp
     assert rows_of(spark.table("yearly")) == [(0, 2012)]
 
 
+@pytest.mark.parametrize("kind", ["TABLE", "VIEW", "TEMPORARY VIEW"])
+def test_someone_elses_table_is_never_replaced(spark, workspace, kind):
+    name = f"foreign_{kind.replace(' ', '_').lower()}"
+    spark.sql(f"CREATE {kind} {name} AS SELECT 7 AS id")
+    with pytest.raises(ValueError, match="not made by cohortgauge"):
+        workspace.save_table(spark.range(1), name)
+    with pytest.raises(ValueError, match="not made by cohortgauge"):
+        SwappedTable(workspace, name).publish(spark.range(1))
+    with pytest.raises(ValueError, match="not made by cohortgauge"):
+        workspace.register_view(name, "SELECT 1 AS id")
+    assert rows_of(spark.table(name)) == [(7,)]
+
+
 def test_a_split_saves_empty_tables_too_and_replaces_all(spark, workspace, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     names = ["split_kept", "split_rejected"]

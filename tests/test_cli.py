@@ -6,6 +6,7 @@ import pytest
 
 from cohortgauge.catalogue import JOBS, purpose
 from cohortgauge.cli import build_parser, main
+from cohortgauge.functions.categories import Bands
 from tests.made_up import member
 
 
@@ -21,6 +22,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         ("mortality_extract --period 0001-01-01..9999-12-31", "period", (date.min, date.max)),
         ("activity_extract --years op=2011..2012", "years", {"op": range(2011, 2013)}),
         ("activity_extract_refresh --since 2022-03-01", "since", datetime(2022, 3, 1, tzinfo=UTC)),
+        ("coding_validity --years 2015", "years", range(2015, 2016)),
+        ("coding_validity --eras 2000:hdfs:/x:a:b", "eras", [(2000, "hdfs:/x", "a", "b")]),
+        ("coverage_by_age_bands --bands 0=young,65=old", "bands", Bands((0, 65), ("young", "old"))),
         ("full_study_run --no-resume", "resume", False),
         ("linked_patient_sample --seed 7", "seed", 7),
         ("linked_patient_sample", "fraction", 0.1),

@@ -19,6 +19,9 @@ FIXED_ROW_COUNTS = {
     "hospital_delivery_quality": 31,
     "coding_missingness": 22,
     "coding_validity": 2,
+    "coding_quality_report": 28,
+    "study_extracts": 2,
+    "saved_extract_hand_over": 0,
     "census_column_profile": 15,
     "join_cardinality_audit": 4,
     "midyear_control_totals": 11,
@@ -100,6 +103,7 @@ def test_only_estimates_samples_and_the_whole_run_lack_sql():
         "linkage_propensity_weights",
         "linkage_review_sample",
         "linked_patient_sample",
+        "matched_death_controls",
         "missing_diagnosis_model",
         "mortality_rate_model",
         "patient_ages_preview",
