@@ -67,11 +67,19 @@ def stream_deaths_after_admission(
     every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
     days: int = 30,
+    lanes: int = 8,
 ) -> DataFrame:
-    """Pair each death with the admissions shortly before it, whichever of the two arrives first."""
+    """Pair each death with the admissions shortly before it, whichever of the two arrives first.
+
+    One identifier's admissions are spread over ``lanes`` tasks, and each death is kept in all of
+    them. Neither ``days`` nor ``lanes`` can change once the stream has run.
+    """
+    if days < 0 or lanes < 1:
+        raise ValueError("days cannot be negative, and there must be at least one lane")
     feeds = Feeds(spark, source, batch_bytes)
-    pairs = monitors.deaths_after_admission(feeds["death_records"], feeds["hes_apc"], days)
+    pairs = monitors.deaths_after_admission(feeds["death_records"], feeds["hes_apc"], days, lanes)
     runner = StreamRunner(Workspace(spark, output), "live_deaths_after_admission", every)
+    runner.pin(days=days, lanes=lanes)
     return runner.append(pairs, "append")
 
 

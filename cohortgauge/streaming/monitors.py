@@ -20,6 +20,9 @@ from cohortgauge.plans.hospital.records import (
 from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.streaming.state import distinct_by, first_arrivals, first_times
 
+# A period is this many look-back windows long, so most deaths need to be kept in only one.
+_WINDOWS_PER_PERIOD = 4
+
 
 def new_english_deaths(arriving: DataFrame, earlier: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Each English death in the follow-up once. ``earlier`` deaths show the hot postcodes."""
@@ -90,15 +93,18 @@ def weekly_counts(new_records: DataFrame) -> DataFrame:
     )
 
 
-def deaths_after_admission(deaths: DataFrame, admitted: DataFrame, days: int) -> DataFrame:
+def deaths_after_admission(
+    deaths: DataFrame, admitted: DataFrame, days: int, lanes: int
+) -> DataFrame:
     """Each pair of a death and an episode of that patient that began up to ``days`` before it.
 
-    The two sides meet on the identifier and a period of ``days + 1`` days. That spreads a shared
-    identifier over the calendar, and a death is compared only with the admissions of two periods.
+    The two sides meet on the identifier, a period of the calendar and a lane. Episodes are dealt
+    over the lanes by their number and the far fewer deaths repeated in each, so even one period
+    of one shared identifier is spread over that many tasks and state stores.
     """
 
     def period_of(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (days + 1))
+        return F.floor(F.unix_date(day) / (_WINDOWS_PER_PERIOD * (days + 1)))
 
     died, began = F.col("death_date"), F.col("admission_date")
     registered = deaths.select("death_id", "nhsno", compact_date("dod").alias("death_date"))
@@ -111,8 +117,10 @@ def deaths_after_admission(deaths: DataFrame, admitted: DataFrame, days: int) ->
     episodes = distinct_by(episodes.where("nhsno != ''").dropna(), "record_id").withColumn(
         "period", period_of(began)
     )
+    registered = registered.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    episodes = episodes.withColumn("lane", F.pmod(F.xxhash64("record_id"), lanes).cast("int"))
     gap = F.datediff(died, began)
-    pairs = registered.join(episodes, ["nhsno", "period"]).where(gap.between(0, days))
+    pairs = registered.join(episodes, ["nhsno", "period", "lane"]).where(gap.between(0, days))
     return pairs.select(
         "death_id", "record_id", "nhsno", "admission_date", "death_date", gap.alias("days_to_death")
     )

@@ -69,6 +69,15 @@ class StreamRunner:
         self._checkpoint = workspace.path("checkpoints", name)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    def pin(self, **options: int) -> None:
+        """Record options that shape the stream's state, and refuse others from then on."""
+        spark, folder = self._workspace.spark, f"{self._checkpoint}_options"
+        wanted = ",".join(f"{name}={value}" for name, value in options.items())
+        for recorded in filesystem.glob(spark, f"{folder}/*"):
+            if (earlier := recorded.rpartition("/")[2]) != wanted:
+                raise ValueError(f"{self._name} was started with {earlier}; use a new output")
+        filesystem.touch(spark, f"{folder}/{wanted}")
+
     def run(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch to ``handle``. After a stop, the last one may come again."""
         writer = (

@@ -4,22 +4,35 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge.operators.frames import named
 
 
+def _batch_number() -> Column:
+    """The number of the running micro-batch, which Spark tells its tasks but not its SQL."""
+
+    def for_each_row(rows: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(rows))
+
+    return F.arrow_udf(for_each_row, "long")(F.lit(True))
+
+
 def first_times(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
     """In update mode, the keys of a micro-batch and which conditions they meet for the first time.
 
-    Being an aggregate, this merges a key's rows before the shuffle. The state holds the time stamp
-    of the batch that first met each condition, which Spark keeps when it repeats a batch.
+    Being an aggregate, this merges a key's rows before the shuffle. The state holds the number of
+    the batch that first met each condition, and that of the key's latest batch: the running one.
+    Batch numbers only rise, and a repeated batch keeps its own, so no clock is involved.
     """
-    stamp = F.current_timestamp()
-    firsts = {name: F.min(F.when(met, F.col("_stamp"))) for name, met in conditions.items()}
-    stamped = stream.withColumn("_stamp", stamp).groupBy(*keys).agg(*named(**firsts))
-    return stamped.withColumns({name: F.col(name).eqNullSafe(stamp) for name in conditions})
+    batch = F.col("_batch")
+    is_first = {
+        name: F.min(F.when(met, batch)).eqNullSafe(F.max(batch)) for name, met in conditions.items()
+    }
+    return stream.withColumn("_batch", _batch_number()).groupBy(*keys).agg(*named(**is_first))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Streams reach the result of a batch query, whatever the arrival order, batching and stops."""
 
+import re
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortgauge.catalogue import JOBS_BY_SUBJECT
 from cohortgauge.streaming import jobs, runner, sql
@@ -24,8 +27,18 @@ def forget_last_commit(output: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def set_last_batch_ahead(output: Path) -> None:
+    """Stamp the last batch as a machine whose clock ran a day fast would have."""
+    last = max(output.glob("checkpoints/*/offsets/[0-9]*"))
+    stamp = re.compile(r'(?<="batchTimestampMs":)\d+')
+    ahead, n_stamps = stamp.subn(lambda ms: str(int(ms[0]) + 86_400_000), last.read_text())
+    assert n_stamps == 1
+    last.write_text(ahead)
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 @pytest.mark.parametrize("name", JOBS_BY_SUBJECT["streaming"])
-def test_late_files_and_a_repeated_batch_give_the_batch_result(spark, tmp_path, configure, name):
+def test_late_files_a_repeated_batch_and_a_wrong_clock_do_no_harm(spark, tmp_path, configure, name):
     configure("spark.sql.shuffle.partitions", 2)
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     source, output = tmp_path / "inputs", tmp_path / "output"
@@ -37,6 +50,7 @@ def test_late_files_and_a_repeated_batch_give_the_batch_result(spark, tmp_path,
     job(spark, str(source), output=str(output))
 
     forget_last_commit(output)
+    set_last_batch_ahead(output)
     for table in tables.keys() - static:
         made_up.backdate(add_file(source, table, tables[table][1::2]))
     result = job(spark, str(source), output=str(output))
@@ -94,6 +108,26 @@ def test_a_stream_refuses_to_resume_from_half_its_state(spark, deliver, tmp_path
         jobs.stream_activity_extract(spark, source, output=str(tmp_path / "half"))
 
 
+def test_one_month_of_one_identifier_is_spread_over_tasks(spark, deliver, tmp_path):
+    episodes = [record(number, "P1", admidate_hes="2015-06-01") for number in range(2000)]
+    source = deliver(death_records=[made_up.death(1)], hes_apc=episodes)
+    pairs = jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path))
+    per_task = [n for _, n in pairs.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(per_task) == 2000
+    assert len(per_task) >= 4
+    with pytest.raises(ValueError, match="was started with days=30,lanes=8"):
+        jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path), lanes=2)
+
+
+@pytest.mark.parametrize("column", ["diag_4_01", "file_year"])
+def test_a_feed_file_without_a_required_column_stops_the_stream(spark, deliver, column):
+    source = deliver()
+    rows = made_up.as_table("hes_op_extra", [{"record_id": 1, "file_year": 2015}])
+    pq.write_table(rows.drop_columns(column), f"{source}/hes_op_extra.parquet/short.parquet")
+    with pytest.raises(StreamingQueryException, match=f"lacks the required column {column}"):
+        jobs.stream_coding_missingness(spark, source)
+
+
 def test_feeds_without_files_give_an_empty_result_and_leave_the_session_as_it_was(spark, tmp_path):
     for kind in ("apc", "op", "ae"):
         (tmp_path / f"hes_{kind}.parquet").mkdir()
