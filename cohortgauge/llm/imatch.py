@@ -80,7 +80,7 @@ def fingerprint(
         return _signatures(kept if len(kept) >= min_terms else terms, multipliers, limits)
 
     if shared := lexicon.shared:
-        signed = over_texts(lambda content: sign(_terms(content), shared.value), text, "array<long>")
+        signed = over_texts(lambda data: sign(_terms(data), shared.value), text, "array<long>")
         return docs.withColumn(output, signed)
 
     @F.arrow_udf("array<long>")

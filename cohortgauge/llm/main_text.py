@@ -162,8 +162,8 @@ def _declared_article(tokens: list[Token]) -> int:
 def _declared_text(page: bytes) -> str | None:
     tokens = tokens_of(page.decode("utf-8-sig", errors="replace"))
     if declared := _declared_article(tokens):
-        inside = (text for span, text in blocks_of(tokens) if tokens[span.start].article == declared)
-        return "\n\n".join(inside)
+        blocks = blocks_of(tokens)
+        return "\n\n".join(text for span, text in blocks if tokens[span.start].article == declared)
     return None
 
 

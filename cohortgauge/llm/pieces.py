@@ -129,7 +129,8 @@ class _WordEncoder:
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(some):
                 bounds = np.append(0, ends - np.arange(len(ends)))
-                yield pa.LargeListArray.from_arrays(bounds, np.delete(ids, ends).astype(self._dtype))
+                own_ids = np.delete(ids, ends).astype(self._dtype)
+                yield pa.LargeListArray.from_arrays(bounds, own_ids)
             else:
                 texts = (word.decode(errors="replace") for word in some)
                 yield pa.array([_ids_of(self._tokenizer, text) for text in texts], self._ids.type)

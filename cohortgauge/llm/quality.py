@@ -68,7 +68,8 @@ def score(
     Equal texts score the same, no other column is read, and no rows give no rows.
     """
     shared = Shared(docs.sparkSession, model)
-    return docs.withColumn(output, over_texts(lambda content: shared.value(content), text, "double"))
+    probability = over_texts(lambda content: shared.value(content), text, "double")
+    return docs.withColumn(output, probability)
 
 
 @dataclass(frozen=True)

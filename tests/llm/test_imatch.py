@@ -39,7 +39,8 @@ def test_only_the_set_of_terms_within_the_band_counts(spark):
     lexicon = imatch.Lexicon(docs, **BAND)
     assert lexicon.terms.count() == len(band)
     signed = [(kept(text), signatures) for text, signatures in fingerprints(docs, lexicon)]
-    agreement = Counter((a == b, x[0] == y[0], x == y) for (a, x), (b, y) in combinations(signed, 2))
+    pairs = combinations(signed, 2)
+    agreement = Counter((a == b, x[0] == y[0], x == y) for (a, x), (b, y) in pairs)
     assert agreement.keys() == {(True,) * 3, (False,) * 3}
     assert agreement[True, True, True] == 4
 
@@ -81,9 +82,8 @@ def test_odd_rows_are_signed_alike_by_broadcast_and_by_join(odd_docs, as_if_larg
 def test_likeness_leaves_out_subsets_that_are_empty_on_both_sides(spark):
     rows = [([0, 0], [0, 0]), ([1, 0], [0, 0]), ([1, 2, 0], [3, 2, 0]), (None, [1])]
     pairs = literal_rows(spark, rows, "a array<long>, b array<long>")
-    assert [value for (value,) in pairs.select(imatch.likeness("a", "b")).collect()] == [
-        *(1.0, 0.0, 0.5, None)
-    ]
+    likenesses = [value for (value,) in pairs.select(imatch.likeness("a", "b")).collect()]
+    assert likenesses == [1.0, 0.0, 0.5, None]
 
 
 def test_an_empty_table_stays_empty(no_docs):

@@ -28,8 +28,8 @@ LAYOUTS = {
         </div><form><label>Mail</label></form><p hidden>{CHATTER}<p>{SECOND}<p>End.</article>""",
     "unmarked neighbours": f"""<div><p>{CHATTER}</div><main><article>{STORY}</article>
         <section><p>{FIRST}</section></main><div><p>{CHATTER}</div>""",
-    "scripts": f"""<HEAD><TITLE>{CHATTER}</TITLE><style>p > a {{}}</style></HEAD><!-- <p>{CHATTER} -->
-        <SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>{STORY}<script>{CHATTER}""",
+    "scripts": f"""<HEAD><TITLE>{CHATTER}</TITLE><style>p > a {{}}</style></HEAD>
+        <!-- <p>{CHATTER} --><SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>{STORY}<script>{CHATTER}""",
 }
 
 
@@ -46,7 +46,7 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     ("page", "text"),
     [
         ("<p> a \n b&amp;c &lt;p&gt; &#233;&#x41; &copy d < e</p>", "a b&c <p> éA © d < e"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a><br>line<br> <br>next", "unbroken link line\n\nnext"),
+        ("<p>un<b>bro</b>ken <a href=x>a</a><br>line<br> <br>next", "unbroken a line\n\nnext"),
         ("<ul><li>one two<li>three four</ul></div></p>", "one two\n\nthree four"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off in a <a href='ta", "cut off in a"),
@@ -74,18 +74,18 @@ def test_the_scan_finds_the_best_of_all_stretches():
 
 
 def test_labelled_pages_teach_what_a_site_puts_beside_its_articles(spark):
-    def page(n: int, wrapper: str) -> tuple[str, str]:
-        story, blurb = (" ".join(made_up.prose(n + k, size).split()) for k, size in enumerate([90, 25]))
-        return f"<{wrapper}><p>{story}</p></{wrapper}><div class=x7>{blurb}</div>", story
+    def page(n: int) -> tuple[str, str]:
+        story, blurb = (" ".join(made_up.prose(n + size, size).split()) for size in (90, 25))
+        return f"<div><p>{story}</p></div><div class=x7><p>{blurb}</div>", story
 
-    rows = [page(n, "div") for n in range(30)] + [(None, "a"), ("<p>a", None), ("<p>a", "b")]
+    rows = [page(n) for n in range(30)] + [(None, "a"), ("<p>a", None), ("<p>a", "b")]
     weights = main_text.fit(literal_rows(spark, rows * 2, "html string, text string"))
-    for markup, story in (page(n, "div") for n in range(100, 110)):
+    for markup, story in (page(n) for n in range(100, 110)):
         assert extracted(markup) != story == extracted(markup, weights)
 
 
 def test_pages_that_declare_their_article_label_themselves(spark):
-    pages = [LAYOUTS["semantic"], LAYOUTS["table"], "<article>a</article><article>b</article>", None]
+    pages = [LAYOUTS["semantic"], LAYOUTS["table"], "<article>a</article>" * 2, None]
     labelled = main_text.label_by_markup(literal_rows(spark, zip(pages), "html string"))
     assert [row.text for row in labelled.collect()] == [ARTICLE, None, None, None]
 
@@ -95,7 +95,8 @@ def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (1, ""), (2, " <p> "), (3, long_page)]
     pages = made_up.with_clashing_columns(literal_rows(spark, rows, "text int, html string"))
     result = main_text.extract(pages, main_text.fit(main_text.label_by_markup(pages)))
-    assert [row.text for row in result.collect()] == [*[""] * 4, " ".join(made_up.LONG_TEXT.split())]
+    *blanks, long_text = (row.text for row in result.collect())
+    assert (blanks, long_text) == ([""] * 4, " ".join(made_up.LONG_TEXT.split()))
     made_up.assert_other_columns_untouched(result)
     assert main_text.extract(pages.limit(0), main_text.fit(result.limit(0))).isEmpty()
 

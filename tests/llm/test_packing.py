@@ -101,7 +101,7 @@ def test_written_matrices_give_back_every_odd_row(odd_docs, vocabularies, tmp_pa
 
 
 def test_best_fit_decreasing_wastes_little_on_a_corpus(spark, study_tables):
-    used = [ends[-1] for (ends,) in jobs.token_matrices(spark, study_tables)[["cu_seqlens"]].collect()]
+    used = [row.cu_seqlens[-1] for row in jobs.token_matrices(spark, study_tables).collect()]
     assert sum(used) / (2048 * len(used)) > 0.99
 
 
@@ -118,7 +118,7 @@ def test_configurations_beat_the_greedy_start():
 def test_plans_hold_every_piece_and_stay_small_for_any_number(seed):
     draw = random.Random(seed)
     capacity, most = draw.choice([1, 7, 300, 2048]), draw.choice([1, 50, 10**12])
-    counts = {length: draw.randint(1, most) for length in draw.choices(range(1, capacity + 1), k=400)}
+    counts = {draw.randint(1, capacity): draw.randint(1, most) for _ in range(400)}
     lots = plan_lots(counts, capacity, draw.choice([1, 8, 64]), draw.choice([0.1, 0.25, 0.5]))
     planned = Counter()
     for lot in lots:

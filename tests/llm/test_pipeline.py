@@ -25,7 +25,8 @@ NEAR_COPY = next(
 def deliver_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     docs = made_up.with_clashing_columns(made_up.documents(spark, rows, ", lang string"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = literal_rows(spark, labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -35,7 +36,8 @@ def test_each_stage_removes_its_own_faults_and_no_good_document(spark, tmp_path)
     source = deliver_corpus(spark, tmp_path, rows, labels)
     docs = original = jobs.table(spark, source, "documents")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), faults in zip(filters, [SPAM, [FOREIGN], [EXACT_COPY], [NEAR_COPY]], strict=True):
+    planted = [SPAM, [FOREIGN], [EXACT_COPY], [NEAR_COPY]]
+    for (_, stage), faults in zip(filters, planted, strict=True):
         docs = staged(stage(spark, docs, source))
         rows = [row for row in rows if row not in faults]
         assert docs.dtypes == original.dtypes
@@ -46,7 +48,8 @@ def test_each_stage_removes_its_own_faults_and_no_good_document(spark, tmp_path)
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
     rows = [(*row, [None, "en"][n % 2]) for n, row in enumerate(made_up.ODD_ROWS)]
-    source = deliver_corpus(spark, tmp_path, rows, [(n, n % 3 or None) for n in range(30)] + [(6, 0)])
+    labels = [(n, n % 3 or None) for n in range(30)] + [(6, 0)]
+    source = deliver_corpus(spark, tmp_path, rows, labels)
     result = staged(stage(spark, jobs.table(spark, source, "documents"), source))
     if name == "packing":
         assert result.where("piece = 0").count() == len(rows)
