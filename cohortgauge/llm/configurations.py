@@ -5,6 +5,8 @@ problem" (1961): the simplex method prices each size, and a knapsack finds the c
 is worth most at those prices.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _TOLERANCE = 1e-7
@@ -19,32 +21,39 @@ def optimal_configurations(
     ``sizes`` is distinct and ascending. The bins hold exactly ``demands`` items of each size.
     That is so after every pivot, so the limit on pivots, a guard against cycling, loses no item.
     """
-    basis = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+
+    # The inverse is only ever updated. Computing one can deadlock OpenBLAS in a process that has
+    # forked, as starting Spark does.
+    def pivot(leaving: int, entering: np.ndarray) -> None:
+        direction = inverse @ entering
+        row = inverse[leaving] / direction[leaving]
+        inverse[:] -= np.outer(direction, row)
+        basis[leaving], inverse[leaving] = entering, row
+
+    for exhausted, configuration in _greedy_configurations(sizes, demands, capacity):
+        pivot(exhausted, configuration)
     # Equal demands tie the ratio test; a little noise keeps the method moving.
-    amounts = inverse @ demands / demands.max()
-    amounts += np.random.default_rng(0).uniform(1e-11, 2e-11, len(sizes))
+    noise = np.random.default_rng(0).uniform(1e-9, 2e-9, len(sizes))
+    shares = demands / demands.max() + noise @ basis
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
         if entering @ prices <= 1 + _TOLERANCE:
             break
-        direction = inverse @ entering
+        amounts, direction = inverse @ shares, inverse @ entering
         (shrinking,) = np.nonzero(direction > _TOLERANCE)
-        leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
-        row, amount = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
-        amounts -= direction * amount
-        basis[leaving], inverse[leaving], amounts[leaving] = entering, row, amount
-    return basis, np.maximum(np.linalg.solve(basis.T, demands), 0)
+        pivot(shrinking[np.argmin(amounts[shrinking] / direction[shrinking])], entering)
+    return basis, np.maximum(inverse @ demands, 0)
 
 
-def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """First-fit-decreasing configurations. Each uses up one size, so they are independent."""
+def _greedy_configurations(
+    sizes: np.ndarray, demands: np.ndarray, capacity: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """First-fit-decreasing configurations, each with the one size that it uses up."""
     left = dict(enumerate(demands.astype(float)))
-    basis = np.zeros((len(sizes), len(sizes)), np.int64)
-    for configuration in basis:
-        free = capacity
+    while left:
+        configuration, free = np.zeros(len(sizes), np.int64), capacity
         for index in reversed(left):
             configuration[index], free = divmod(free, sizes[index])
         used = np.flatnonzero(configuration)
@@ -52,7 +61,7 @@ def _greedy_basis(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.n
         for index in used:
             left[index] -= amount * configuration[index]
         del left[exhausted]
-    return basis
+        yield exhausted, configuration
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -40,16 +40,18 @@ def pack(
     *,
     length: str = "length",
     ties: Sequence[str] = (),
-    n_groups: int = 256,
-    small_share: float = 0.25,
+    groupings: Sequence[tuple[int, float]] = ((512, 1 / 3), (256, 1 / 4)),
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` (from 0) and its ``offset`` there, gapless from 0.
 
-    Pieces over ``small_share`` of ``capacity`` are rounded up in ``n_groups`` groups; more groups
-    waste less and take longer to plan. Pieces of one length take their slots in the order of the
-    columns ``ties``, and a repeated row gets a slot each time. Lengths must be from 1 to
-    ``capacity``: a null or any other is refused. All other columns are carried along, so keep
-    them narrow; ones with the names of the two results are replaced. No pieces give no rows.
+    Each of the ``groupings`` is a number of groups, and the share of ``capacity`` up to which a
+    piece is small; the one that needs the fewest sequences is used. More groups waste less and
+    take longer to plan.
+
+    Pieces of one length take their slots in the order of the columns ``ties``, and a repeated row
+    gets a slot each time. Lengths must be from 1 to ``capacity``: a null or any other is refused.
+    All other columns are carried along, so keep them narrow; ones with the names of the two
+    results are replaced. No pieces give no rows.
     """
     rank, slot = spare_names(pieces, "rank", "slot")
     ranked = numbered(pieces, [length, *ties], rank)
@@ -57,8 +59,9 @@ def pack(
     counts = dict(ranked.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no {length} from 1 to {capacity}")
-    lots = plan_lots(counts, capacity, n_groups, small_share)
-    plan = Shared(pieces.sparkSession, _slot_table(lots))
+    plans = (plan_lots(counts, capacity, *grouping) for grouping in groupings)
+    fewest = min(plans, key=lambda lots: sum(lot.size for lot in lots))
+    plan = Shared(pieces.sparkSession, _slot_table(fewest))
 
     @F.arrow_udf("sequence_id long, offset long")
     def slot_of(ranks: pa.Array) -> pa.Array:

@@ -1,9 +1,12 @@
 """Cutting and packing: no id is lost, no place is used twice, and little space is wasted."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -114,6 +117,17 @@ def test_configurations_beat_the_greedy_start():
     assert max(best_fit(np.repeat(sizes, demands)[::-1].tolist(), 100)) + 1 == 1100
 
 
+def test_planning_does_not_stall_in_a_process_that_has_just_forked():
+    script = """
+import subprocess
+from cohortgauge.llm.packing import plan_lots
+subprocess.run(["true"], preexec_fn=int)
+plan_lots(dict.fromkeys(range(700, 2000), 3), 2048, 256, 1 / 3)
+"""
+    root = Path(__file__).parents[2]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, timeout=120)
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_plans_hold_every_piece_and_stay_small_for_any_number(seed):
     draw = random.Random(seed)
