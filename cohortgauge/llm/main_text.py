@@ -9,6 +9,8 @@ works on their logarithms, so no weight ever changes its sign.
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
+from itertools import product
 from math import exp
 
 from pyspark.sql import DataFrame
@@ -19,24 +21,24 @@ from cohortgauge.llm.tasks import Shared, over_texts
 from cohortgauge.operators.frames import named
 from cohortgauge.sources.scratch import staged
 
-# The score of a word or tag of each kind before any learning.
+# The score of a word or tag of each kind before any learning. A leaf is a container of bare text.
 PRIOR_SCORES = {
     "title text": 3.0,
     "text": 1.0,
     "link text": 0.05,
-    "inline": -0.02,
-    "prose": -0.2,
-    "container": -2.0,
-    "furniture": -3.0,
-    "article": -10.0,
+    "inline": -0.05,
+    "prose": -0.4,
+    "leaf": -1.0,
+    "furniture": -2.0,
+    "container": -12.0,
+    "article": -12.0,
 }
 # Inside the element that a page declares as its article, tags cost this share of their score.
 # Outside it, words earn this share.
 _DISCOUNT = 0.02
 
-_EPOCHS = 3
-# One page says much about its own elements, and little about all others of their kind.
-_DETAIL_STEP, _KIND_STEP = 0.2, 0.01
+_EPOCHS = 2
+_FIRST_STEP = 0.1
 _MAX_LOG_FACTOR = 4.0
 _DRAWS = 2**53
 
@@ -114,38 +116,46 @@ def fit(
     """
     pairs = labelled.select(*named(html=F.col(html), text=F.col(text)))
     usable = pairs.where(F.octet_length("html") + F.octet_length("text") <= max_page_bytes)
-    examples = []
-    for page, known in sorted(sample_pages(usable, max_pages).collect()):
-        tokens = tokens_of(page)
-        wanted = {" ".join(block.split()) for block in known.split("\n\n")}
-        spans = [(span, block in wanted) for span, block in blocks_of(tokens)]
-        if truth := _covering([span for span, is_wanted in spans if is_wanted]):
-            # Hiding what a page declares makes its lesson useful for pages that declare nothing.
-            undeclared = [token._replace(article=0) for token in tokens]
-            examples.append((undeclared, [span for span, _ in spans], truth))
+    return _learn(sorted(sample_pages(usable, max_pages).collect()))
 
+
+def _learn(labelled: list[tuple[str, str]]) -> Weights:
+    """Pages are read without their declared article, and blind, to serve for pages like that."""
     log_factors: Counter = Counter()
-    for tokens, spans, truth in examples * _EPOCHS:
-        region = Weights(log_factors).best_region(tokens)
-        found = _covering([span for span in spans if _overlap(span, region)])
-        for feature, pull in _corrections(tokens, truth, found).items():
-            step = _KIND_STEP if feature in PRIOR_SCORES else _DETAIL_STEP
+    lessons = list(product(range(_EPOCHS), labelled, [False, True]))
+    for done, (_, (page, known), blind) in enumerate(lessons):
+        hidden = {"article": 0, "detail": None} if blind else {"article": 0}
+        tokens = [token._replace(**hidden) for token in tokens_of(page, blind=blind)]
+        step = _FIRST_STEP * (1 - done / len(lessons))
+        for feature, pull in _corrections(tokens, known, Weights(log_factors)).items():
             moved = log_factors[feature] + step * max(-1, min(pull, 1))
             log_factors[feature] = max(-_MAX_LOG_FACTOR, min(moved, _MAX_LOG_FACTOR))
     return Weights(dict(log_factors))
 
 
-def _corrections(tokens: list[Token], truth: range, found: range) -> Counter:
+def _corrections(tokens: list[Token], known: str, weights: Weights) -> Counter:
     """Missed words should weigh more and missed tags less; wrongly taken ones the other way."""
+    blocks, region = list(blocks_of(tokens)), weights.best_region(tokens)
+    truth = _place_of(known, blocks)
+    found = _covering([span for span, _ in blocks if _overlap(span, region)])
     pulls: Counter = Counter()
-    for place in sorted(set(truth).symmetric_difference(found)):
+    for place in set(truth).symmetric_difference(found) if truth else ():
         kind, detail, text, _, _ = tokens[place]
         if text is None or not text.isspace():
             pull = 1 if (place in truth) == (text is not None) else -1
-            pulls.update({kind: pull, (kind, detail): pull})
+            # Plain text is the unit in which all other scores are measured.
+            pulls[kind] += pull * (kind != "text")
+            pulls[kind, detail] += pull * (detail is not None)
     return pulls
 
 
+def _place_of(known: str, blocks: list[tuple[range, str]]) -> range:
+    """The tokens from the first to the last block that a known main text lines up with."""
+    wanted = [" ".join(block.split()) for block in known.split("\n\n")]
+    matches = SequenceMatcher(None, [text for _, text in blocks], wanted).get_matching_blocks()
+    return _covering([span for at, _, size in matches for span, _ in blocks[at : at + size]])
+
+
 def _declared_article(tokens: list[Token]) -> int:
     """The article element with most text, if it has the title or most of the page; otherwise 0."""
     sizes: Counter[int] = Counter()

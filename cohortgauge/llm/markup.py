@@ -75,16 +75,20 @@ class _Element:
     first_token: int = 0
     first_character: int = 0
     holds_title: bool = False
+    holds_blocks: bool = False
 
 
-def tokens_of(page: str) -> list[Token]:
+def tokens_of(page: str, *, blind: bool = False) -> list[Token]:
     """The tags and texts of a page. Each piece of furniture, such as a menu, is one tag.
 
     Unclosed elements end with their parent, stray end tags are ignored, and scripts, styles and
-    comments leave nothing.
+    comments leave nothing. Read ``blind``, the page is as if it had no attributes and ``div`` for
+    every container: it has no furniture and declares no article.
     """
     reader = _Reader()
     for is_end, name, content in _events(page):
+        if blind and name:
+            name, content = "div" if name in _CONTAINERS else name, ""
         if not name:
             reader.add_text(content)
         elif is_end:
@@ -227,6 +231,12 @@ class _Reader:
         self._n_open[element.name] -= 1
         self._open[-1].holds_title |= element.holds_title
         tag = self._tokens[element.first_token]
+        self._open[-1].holds_blocks |= element.holds_blocks or tag.ends_block
+        if tag.kind == "container" and not element.holds_blocks:
+            tag = tag._replace(kind="leaf")
+        elif tag.kind == "prose" and element.holds_blocks and element.name in ("td", "li"):
+            tag = tag._replace(kind="container")
+        self._tokens[element.first_token] = tag
         if tag.kind == "furniture":
             size = self._n_characters - element.first_character
             self._furniture[element.first_token] = element, len(self._tokens), size

@@ -65,7 +65,7 @@ def test_much_broken_markup_neither_recurses_nor_stalls(debris):
 
 def test_the_scan_finds_the_best_of_all_stretches():
     draw = random.Random(0)
-    kinds = [Token("container", ""), Token("furniture", ""), Token("text", "", "a b c")]
+    kinds = [Token("leaf", ""), Token("furniture", ""), Token("text", "", "a b c")]
     for _ in range(100):
         tokens = draw.choices(kinds, k=25)
         scores = [3 if token.text else main_text.PRIOR_SCORES[token.kind] for token in tokens]
@@ -75,7 +75,7 @@ def test_the_scan_finds_the_best_of_all_stretches():
 
 def test_labelled_pages_teach_what_a_site_puts_beside_its_articles(spark):
     def page(n: int) -> tuple[str, str]:
-        story, blurb = (" ".join(made_up.prose(n + size, size).split()) for size in (90, 25))
+        story, blurb = (" ".join(made_up.prose(n + size, size).split()) for size in (90, 45))
         return f"<div><p>{story}</p></div><div class=x7><p>{blurb}</div>", story
 
     rows = [page(n) for n in range(30)] + [(None, "a"), ("<p>a", None), ("<p>a", "b")]
@@ -84,6 +84,17 @@ def test_labelled_pages_teach_what_a_site_puts_beside_its_articles(spark):
         assert extracted(markup) != story == extracted(markup, weights)
 
 
+def test_lessons_from_pages_with_an_article_carry_over_to_pages_without(spark):
+    def page(n: int, article: str, aside: str) -> tuple[str, str]:
+        story, blurb = (" ".join(made_up.prose(n + size, size).split()) for size in (120, 60))
+        return f"<{article}><p>{story}</{article}><{aside}><p>{blurb}</{aside}>", story
+
+    pages = literal_rows(spark, [page(n, "article", "aside")[:1] for n in range(30)], "html string")
+    weights = main_text.fit(main_text.label_by_markup(pages))
+    markup, story = page(99, "div", "div class=q3")
+    assert extracted(markup) != story == extracted(markup, weights)
+
+
 def test_pages_that_declare_their_article_label_themselves(spark):
     pages = [LAYOUTS["semantic"], LAYOUTS["table"], "<article>a</article>" * 2, None]
     labelled = main_text.label_by_markup(literal_rows(spark, zip(pages), "html string"))
