@@ -6,6 +6,8 @@ whatever their names, and nulls outside ``text`` never decide a row's fate. Text
 however long they are, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cohortgauge.llm import jobs
 from cohortgauge.llm.exact_dedup import drop_exact_duplicates
 from cohortgauge.llm.rows import spare_names
 from cohortgauge.llm.simhash import drop_near_duplicates
+from cohortgauge.session import build_session
 from cohortgauge.sources.scratch import staged
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the placed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
