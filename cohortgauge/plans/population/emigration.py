@@ -4,6 +4,9 @@ No source records emigration, so leavers stay in the cohort as if alive and infl
 Their trace is that hospital contacts stop for good without a death. ``models.dropout`` learns for
 each age band how that differs from merely being healthy. Countries are learned apart, since the
 hospital records need not cover them equally.
+
+Contacts also stop for other reasons, such as a death that was not linked, so silence alone counts
+too many. Where a sample of people has been traced, their findings calibrate the probabilities.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cohortgauge import study
 from cohortgauge.functions.categories import age_band
-from cohortgauge.functions.dates import whole_years
+from cohortgauge.functions.dates import iso_date, midyear, whole_years
 from cohortgauge.functions.measures import percent
 from cohortgauge.functions.text import is_blank
 from cohortgauge.models import dropout
+from cohortgauge.models.calibration import Calibration, calibrate
 from cohortgauge.operators.joins import lookup, null_safe_join
 from cohortgauge.plans.cohort import distinct_lives
 from cohortgauge.plans.hospital.records import PATIENT, patient_records
@@ -42,7 +46,7 @@ def contact_histories(census: DataFrame, tables: TablesByType) -> DataFrame:
     )
 
 
-def score_members(census: DataFrame, tables: TablesByType) -> DataFrame:
+def score_members(census: DataFrame, tables: TablesByType, tracing: DataFrame | None) -> DataFrame:
     """The ``contact_histories`` with ``p_absent``, the chance of living abroad in each year.
 
     ``probably_left_in`` is the first year in which that passes one half. A linked death shows
@@ -53,16 +57,27 @@ def score_members(census: DataFrame, tables: TablesByType) -> DataFrame:
     absence = dropout.absence_by_history(
         people.where("may_have_left"), STRATA, "contact_years", len(YEARS)
     )
-    years_present = F.array_size(F.filter("p_absent", lambda chance: chance <= 0.5))
-    verdicts = absence.withColumns(
-        {
-            "may_have_left": F.lit(True),
-            "probably_left_in": F.when(years_present < len(YEARS), years_present + YEARS[0]),
-        }
-    )
     # There is at most one verdict per country, age band and set of contact years.
+    verdicts = F.broadcast(checkpointed(absence).withColumn("may_have_left", F.lit(True)))
     keys = ["may_have_left", *STRATA, "contact_years"]
-    return null_safe_join(people, F.broadcast(verdicts), keys).drop("may_have_left")
+    scored = null_safe_join(people, verdicts, keys).drop("may_have_left")
+    if tracing is not None:
+        correction = _calibration(scored, tracing)
+        scored = scored.withColumn("p_absent", F.transform("p_absent", correction.apply))
+    years_present = F.array_size(F.filter("p_absent", lambda chance: chance <= 0.5))
+    left_in = F.when(years_present < len(YEARS), years_present + YEARS[0])
+    return scored.withColumn("probably_left_in", left_in)
+
+
+def _calibration(scored: DataFrame, tracing: DataFrame) -> Calibration:
+    """Compare ``p_absent`` with whether the traced members had left by each 30 June."""
+    findings = tracing.groupBy("census_person_id").agg(F.min(iso_date("left_on")).alias("left"))
+    chances = scored.select("census_person_id", "p_absent")
+    traced = lookup(chances, findings, ["census_person_id"], "inner")
+    years = traced.select("left", F.posexplode("p_absent").alias("period", "chance"))
+    is_gone = F.col("left") <= midyear(F.col("period") + YEARS[0])
+    # A person's years are one observation between them.
+    return calibrate(years.withColumn("is_gone", is_gone), "chance", "is_gone", 1 / len(YEARS))
 
 
 def adjusted_coverage(scored: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -104,18 +104,20 @@ def population_coverage_full_benchmark(spark: SparkSession, source: Source) -> D
 
 
 def emigration_adjusted_coverage(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, use_tracing: bool = True
 ) -> DataFrame:
     """Learn from hospital contacts who has probably emigrated, and take them out of coverage.
 
     Each member's probabilities are saved as the table ``cohort_emigration``. The result extends
     ``population_coverage_full_benchmark`` by ``expected_emigrants`` (the sum of the probabilities),
     ``probable_emigrants`` (those more likely gone than not), and the ``adjusted_census`` and
-    ``adjusted_coverage`` without the expected ones.
+    ``adjusted_coverage`` without the expected ones. If ``source`` has ``emigration_tracing``, the
+    probabilities are calibrated on it; without it they tend to be too high.
     """
     inputs = Inputs(spark, source)
     estimates = inputs["pop_estimates"]
-    scored = emigration.score_members(inputs["census_linked"], inputs.hospital())
+    tracing = inputs.optional("emigration_tracing") if use_tracing else None
+    scored = emigration.score_members(inputs["census_linked"], inputs.hospital(), tracing)
     saved = Workspace(spark, output).save_table(scored, "cohort_emigration")
     return emigration.adjusted_coverage(saved, estimates)
 

@@ -59,6 +59,12 @@ class Inputs:
         """Open an input and check that it has the required columns."""
         return self._checked(name, _STUDY_YEARS.get(name, ()))
 
+    def optional(self, name: str) -> DataFrame | None:
+        """Open an input, unless it has no location or nothing lies at its path."""
+        location = self._locations.get(name)
+        is_absent = not location or "/" in location and not filesystem.glob(self.spark, location)
+        return None if is_absent else self[name]
+
     def table(self, name: str, years: Years, columns: Collection[str]) -> DataFrame:
         """Open an input, or any other location, and check that it has some ``columns``.
 

@@ -32,6 +32,7 @@ SCHEMAS = {
     "postcode_lookup": """pcd string, pcd2 string, pcds string, ctry string, rgn string,
         ru11ind string""",
     "pop_estimates": "age int, sex int, year int, country string, population bigint",
+    "emigration_tracing": "census_person_id bigint, traced_on string, left_on string",
 }
 
 # What the core study needs of each input. Jobs that need more say so when their plan is built.
@@ -57,6 +58,7 @@ REQUIRED_COLUMNS = {
     "hes_op_extra": ("file_year", "diag_4_01", "operstat"),
     "postcode_lookup": ("pcd", "ctry"),
     "pop_estimates": ("age", "sex", "year", "country", "population"),
+    "emigration_tracing": ("census_person_id", "left_on"),
 }
 INLINE_CODING_COLUMNS = ("diag_4_01_hes", "operstat_hes")
 
