@@ -17,7 +17,7 @@ from cohortgauge.session import build_session
 from cohortgauge.sources.inputs import Source, folder_locations
 from cohortgauge.sources.schemas import SCHEMAS
 from cohortgauge.sources.workspace import Workspace
-from cohortgauge.study import CodingEra, CodingEras, DateRange, Years, YearsByType
+from cohortgauge.study import CODING_ERAS, CodingEra, CodingEras, DateRange, Years, YearsByType
 
 # The job options that ``--output`` fills: where to save, and where to find what was saved.
 _OUTPUT_FOLDER = ("output", "saved_in")
@@ -167,7 +167,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     source = (folder_locations(arguments.input) if arguments.input else {}) | dict(arguments.table)
-    if not source or not source.keys() <= SCHEMAS.keys():
+    names_own_tables = vars(arguments).get("eras", CODING_ERAS) != CODING_ERAS
+    if not (source or names_own_tables) or not source.keys() <= SCHEMAS.keys():
         parser.error(f"give --input, or --table for some of: {', '.join(SCHEMAS)}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")

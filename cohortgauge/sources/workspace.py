@@ -43,9 +43,7 @@ class Workspace:
 
     def path(self, area: str, name: str) -> str:
         """The folder of one output. Names are plain words, so none can lead out of ``root``."""
-        if not re.fullmatch(r"\w+", name, re.ASCII):
-            raise ValueError(f"output names take only letters, digits and underscores: {name!r}")
-        return f"{self.root}/{area}/{name}"
+        return f"{self.root}/{area}/{_plain(name)}"
 
     def save_csv(self, df: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as CSV and return the written rows, so nothing is computed twice.
@@ -67,10 +65,8 @@ class Workspace:
         self, df: DataFrame, name: str, partition_by: Sequence[str], values: Iterable[Sequence]
     ) -> DataFrame:
         """Like ``save_table``, for the partitions with these ``values`` alone, even empty ones."""
-        folders = [
-            "/".join([self.path("tables", name), *map("{}={}".format, partition_by, partition)])
-            for partition in values
-        ]
+        layout = "".join(f"/{column}={{}}" for column in partition_by)
+        folders = [self.path("tables", name) + layout.format(*map(_plain, row)) for row in values]
         earlier = {folder: filesystem.glob(self.spark, f"{folder}/part-*") for folder in folders}
         self._write(df, name, partition_by, "dynamic")
         for folder, files in earlier.items():
@@ -183,6 +179,12 @@ def saved_table(spark: SparkSession, output: str | None, name: str) -> DataFrame
     return spark.table(name)
 
 
+def _plain(name: object) -> str:
+    if not re.fullmatch(r"\w+", str(name), re.ASCII):
+        raise ValueError(f"output names take only letters, digits and underscores: {name!r}")
+    return str(name)
+
+
 def sql_text(value: str) -> str:
     """Quote text as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
