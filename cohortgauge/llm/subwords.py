@@ -5,6 +5,7 @@ word is the bag of its character n-grams and itself, each hashed to a row of one
 A spelling that was never seen thus shares most of its vectors with the word that it resembles.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ _EPOCHS = 4
 _MIN_STEPS = 3000
 _EMBEDDING_RATE = 2.0
 _OUTPUT_RATE = 0.2
+# Repeats of a subword within one text count as evidence up to this number.
+_MAX_REPEATS = 8
 # The G statistic at which a subword learns at half its full pace.
 _HALF_EVIDENCE = 30
 # Subwords that would learn at less than this share of the fastest pace keep a zero vector.
@@ -54,10 +57,10 @@ class Subwords:
         return np.concatenate(found) * np.uint32(0x9E3779B1) >> (32 - self.bucket_bits)
 
     def bag(self, text: bytes) -> Bag:
-        """The distinct buckets of a text, and the share of its subwords in each."""
+        """The distinct buckets of a text, and how many of its subwords fall in each."""
         found = np.concatenate([self.of(passage) for passage in passages(text)])
         buckets, counts = np.unique(found, return_counts=True)
-        return buckets, (counts / max(len(found), 1)).astype(np.float32)
+        return buckets, counts.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -84,18 +87,24 @@ class SubwordClassifier:
 
 
 def fit_classifier(
-    texts: list[bytes], targets: np.ndarray, subwords: Subwords, dimensions: int
+    texts: list[bytes],
+    targets: np.ndarray,
+    subwords: Subwords,
+    dimensions: int,
+    faintest: float | Sequence[float] = 1.0,
 ) -> SubwordClassifier:
     """Train embeddings and softmax together by stochastic gradient descent.
 
-    ``targets`` counts from 0 without gaps. Every class is drawn equally often.
+    ``targets`` counts from 0 without gaps. Every class is drawn equally often. Each time a text is
+    drawn, its average is scaled by a random share from its class's ``faintest`` up to 1, as if
+    neutral words had been mixed in.
     """
     bags = [subwords.bag(text) for text in texts]
     class_sizes = np.bincount(targets)
     pace, is_known = _pace(bags, targets, 2**subwords.bucket_bits)
-    for row, (buckets, shares) in enumerate(bags):
+    for row, (buckets, counts) in enumerate(bags):
         learns = pace[buckets] > 0
-        bags[row] = buckets[learns], shares[learns] * pace[buckets[learns]]
+        bags[row] = buckets[learns], counts[learns] / counts.sum() * pace[buckets[learns]]
     norms = np.array([np.linalg.norm(inputs) for _, inputs in bags])
     unit = max(np.median(norms[targets == target]) for target in range(len(class_sizes))) or 1
 
@@ -105,8 +114,9 @@ def fit_classifier(
     biases = np.zeros(len(class_sizes), np.float32)
     n_steps = max(_EPOCHS * len(bags), _MIN_STEPS)
     rows = random.choice(len(bags), n_steps, p=1 / class_sizes[targets] / len(class_sizes))
-    for row, decay in zip(rows, np.linspace(1, 0, n_steps, dtype=np.float32)):
-        buckets, inputs = bags[row][0].astype(np.intp), bags[row][1] / unit
+    strengths = random.uniform(np.broadcast_to(faintest, class_sizes.shape)[targets[rows]], 1)
+    for row, strength, decay in zip(rows, strengths, np.linspace(1, 0, n_steps, dtype=np.float32)):
+        buckets, inputs = bags[row][0].astype(np.intp), bags[row][1] * np.float32(strength / unit)
         vectors = embeddings.take(buckets, axis=0)
         hidden = inputs @ vectors
         error = softmax(hidden @ weights + biases)
@@ -126,20 +136,22 @@ def _pace(bags: list[Bag], targets: np.ndarray, n_buckets: int) -> tuple[np.ndar
 
     A few telling words are a tiny part of an average, and plain descent would fit the common ones
     first. So the pace is the log ratio between the classes that use a subword most and least
-    (after Wang and Manning, "Baselines and bigrams", 2012), damped where it rests on few texts.
+    (after Wang and Manning, "Baselines and bigrams", 2012), damped where it rests on few uses.
     """
 
-    def n_texts_with(rows: np.ndarray) -> np.ndarray:
+    def uses_in(rows: np.ndarray) -> np.ndarray:
         counts = np.zeros(n_buckets, np.float32)
         for row in rows:
-            counts[bags[row][0]] += 1
+            buckets, repeats = bags[row]
+            counts[buckets] += np.minimum(repeats, _MAX_REPEATS)
         return counts
 
-    overall = n_texts_with(np.arange(len(bags)))
+    overall = uses_in(np.arange(len(bags)))
     is_known = overall > 0
     evidence, highest, lowest = 0, 0, np.inf
-    for target, share in enumerate(np.bincount(targets) / len(targets)):
-        observed = n_texts_with(np.flatnonzero(targets == target))[is_known]
+    for target in np.unique(targets):
+        observed = uses_in(np.flatnonzero(targets == target))[is_known]
+        share = (observed.sum() + 1) / (overall.sum() + 1)
         evidence += 2 * observed * np.log(np.maximum(observed, 1) / (share * overall[is_known]))
         rate = observed / share + 0.5
         highest, lowest = np.maximum(highest, rate), np.minimum(lowest, rate)

@@ -11,6 +11,8 @@ from cohortgauge.llm.training import SampleLimit, binary_labels, draw_sample, so
 
 # Digits stay inside words, so that a digit put for a letter spoils only the n-grams around it.
 SUBWORDS = Subwords(range(3, 7), Kind.LETTER | Kind.MARK | Kind.DIGIT, bucket_bits=20)
+# A toxic text stays toxic at a fifth of its strength: with fewer insults, or misspelt ones.
+_FAINTEST = (1.0, 0.2)
 
 ToxicityModel = Callable[[bytes], float]
 
@@ -34,7 +36,7 @@ def fit(
     if len(sample.classes) < 2:
         constant = float(sample.classes == [1])
         return lambda content: constant
-    classifier = fit_classifier(sample.texts, sample.targets, SUBWORDS, dimensions)
+    classifier = fit_classifier(sample.texts, sample.targets, SUBWORDS, dimensions, _FAINTEST)
     return lambda content: softmax(classifier.read(content)[0])[1]
 
 
