@@ -7,16 +7,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cohortgauge.llm.tasks import Shared, utf8
+from cohortgauge.llm.tasks import Shared, release_memory, utf8
 from cohortgauge.operators.frames import named
 
 _SLICE_BYTES = 2**22
-_KNOWN_BYTES = 2**24
+_MEMORY_BYTES = 2**25
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\0"
 
@@ -51,6 +52,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(_slices, batches)):
+            release_memory()
             ids, bounds = shared.value.encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(batch["doc_id"], ended, bounds + np.arange(len(bounds)), max_length)
@@ -74,8 +76,10 @@ class _WordEncoder:
     def __init__(self, definition: str, dtype: str):
         self._definition = definition
         self._dtype = dtype
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.from_numpy_dtype(np.dtype(dtype))))
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.from_numpy_dtype(np.dtype(dtype))))
+        # The sorted hashes of the remembered words, and where each of those words stands.
+        self._hashes, self._places = np.zeros(1, np.int64), np.zeros(1, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the places where each text starts and ends."""
@@ -84,16 +88,29 @@ class _WordEncoder:
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
 
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, _binary(data, word_bounds)]).dictionary_encode()
-        known_ids = pa.concat_arrays([self._ids, *self._tokenize(coded.dictionary[n_known:])])
-        if coded.dictionary.nbytes <= _KNOWN_BYTES:
-            self._words, self._ids = coded.dictionary, known_ids
-
-        ids = known_ids.take(coded.indices[n_known:])
+        words = _binary(data, word_bounds).dictionary_encode()
+        ids = self._recall(words.dictionary).take(words.indices)
         bounds = ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return ids.values.to_numpy().astype(self._dtype, copy=False), bounds
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory or else from the tokenizer."""
+        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64)
+        by_hash = np.argsort(hashes)
+        hashes, words = hashes[by_hash], words.take(by_hash)
+        nearest = np.searchsorted(self._hashes, hashes)
+        places = self._places.take(nearest, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words))
+
+        new_words = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._ids, *self._tokenize(new_words)])
+        if self._words.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._hashes = np.insert(self._hashes, nearest[is_new], hashes[is_new])
+            self._places = np.insert(self._places, nearest[is_new], places[is_new])
+        return ids.take(places[np.argsort(by_hash)])
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return self._load()
@@ -128,9 +145,8 @@ class _WordEncoder:
             ids = np.array(_ids_of(self._separating_tokenizer, joined))
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(some):
-                bounds = np.append(0, ends - np.arange(len(ends)))
-                own_ids = np.delete(ids, ends).astype(self._dtype)
-                yield pa.LargeListArray.from_arrays(bounds, own_ids)
+                bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                yield pa.ListArray.from_arrays(bounds, np.delete(ids, ends).astype(self._dtype))
             else:
                 texts = (word.decode(errors="replace") for word in some)
                 yield pa.array([_ids_of(self._tokenizer, text) for text in texts], self._ids.type)

@@ -33,6 +33,12 @@ class Shared[T]:
         return slot["value"]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and numpy allocate apart, and neither reuses the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
