@@ -151,7 +151,11 @@ def harmonise(
     """Each record of any type and era, or of ``only`` some years, once with its era's raw codes."""
     typed, separate = _typed_records(records), separate_codes(extras, "record_id", *CODES)
     if only is not None:
-        wanted = in_partitions((year, kind) for kind in only for year in only[kind])
+        resent = [(year, kind) for kind in only for year in only[kind]]
+        for year, kind in resent:
+            if year not in study.ACTIVITY_YEARS.get(kind, ()):
+                raise ValueError(f"the study has no {kind} records of {year} to replace")
+        wanted = in_partitions(resent)
         typed, separate = typed.where(wanted), separate.where(wanted)
     separate = separate.withColumnsRenamed({code: f"separate_{code}" for code in CODES})
     is_inline = F.col("year").isin(*INLINE.years)
