@@ -34,6 +34,8 @@ _FURNITURE_WORDS = set(
     "newsletter notice pagination popup promo related replies reply share sidebar signup social "
     "sponsor sponsored subscribe widget".split()
 )
+# With one of these words in its class name, a header is the article's own.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -140,7 +142,7 @@ def _classified(name: str, attribute_text: str, in_article: bool) -> tuple[str,
     role = attributes.get("role", "").lower()
 
     signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([name])
-    if in_article:
+    if in_article or _ARTICLE_WORDS.intersection(words):
         signs.discard("header")
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     if name == "main" or role == "main":

@@ -21,6 +21,8 @@ LAYOUTS = {
         <aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>""",
     "classes": f"""<div id=cookieNotice>{CHATTER}</div><div class="post">{STORY}</div>
         <div class='user-comments'><article><p>{CHATTER}<p>{CHATTER}</article></div>""",
+    "own header": f"""<div class=site-header><h1>Site</h1></div>
+        {STORY.replace("<h1>Title</h1>", "<h1 class=entry-header>Title</h1>")}""",
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights kept</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     "wrapped": f"<body class=nav><form><div class=has-sidebar>{STORY}<div class=sidebar>{FIRST}",
