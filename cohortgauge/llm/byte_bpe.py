@@ -8,6 +8,7 @@ automaton that finds the tokens works on strings.
 """
 
 import base64
+import io
 from array import array
 from collections.abc import Callable, Hashable, Mapping
 from functools import cached_property
@@ -22,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortgauge.llm.tasks import Shared, over_texts
+from cohortgauge.llm.tasks import PASSAGE_BYTES, Shared, over_texts
 
 # How GPT-2 style vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,7 +54,7 @@ def encode(
     other columns and empty tables pass through. A column named like ``output`` is replaced.
     """
     encoder = Shared(docs.sparkSession, Encoder(ranks, pattern))
-    ids = over_texts(lambda content: encoder.value.encode(content), text, "array<int>")
+    ids = over_texts(lambda content: encoder.value.encode(content), text, "array<int>", once=True)
     return docs.withColumn(output, ids)
 
 
@@ -107,11 +108,19 @@ class Encoder:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("a split pattern must not have capturing groups")
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        return np.frombuffer(b"".join(map(self._ids_of.__getitem__, pieces)), np.int32)
+        content, ids = text.decode(errors="replace"), io.BytesIO()
+        if len(text) <= PASSAGE_BYTES:
+            pieces = self._pattern.findall(content, concurrent=False)
+        else:
+            # The same pieces, more slowly, but without holding them all.
+            pieces = (match[0] for match in self._pattern.finditer(content))
+        ids.writelines(map(self._ids_of.__getitem__, pieces))
+        return np.frombuffer(ids.getvalue(), np.int32)
 
     @cached_property
     def _ids_of(self) -> Mapping[str, bytes]:

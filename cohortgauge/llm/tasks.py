@@ -49,15 +49,22 @@ def each(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
-def over_texts(function: Callable[[bytes], object], text: Column | str, returns: str) -> Column:
-    """A column of type ``returns`` with what ``function`` makes of each text's UTF-8 bytes."""
+def over_texts(
+    function: Callable[[bytes], object], text: Column | str, returns: str, *, once: bool = False
+) -> Column:
+    """A column of type ``returns`` with what ``function`` makes of each text's UTF-8 bytes.
+
+    Spark computes such a column again for each Python function that reads it. ``once`` prevents
+    that, at the price that later filters are not moved ahead of it.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.array(map(function, each(texts)), arrow_type, size=len(texts))
 
-    return F.arrow_udf(over_batch, spark_type)(utf8(text))
+    column = F.arrow_udf(over_batch, spark_type)
+    return (column.asNondeterministic() if once else column)(utf8(text))
 
 
 def passages(text: bytes, size: int = PASSAGE_BYTES) -> Iterator[bytes]:

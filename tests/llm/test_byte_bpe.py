@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cohortgauge.llm import byte_bpe, jobs
 from cohortgauge.operators.frames import literal_rows
+from tests.comparison import plan_of
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_untouched
 
 REPETITIVE = st.lists(st.sampled_from([*"aeist .\n-=0'é", "the", "ing", "aaaa"])).map("".join)
@@ -56,6 +57,7 @@ def test_odd_rows_are_encoded_exactly_and_decoded_back(odd_docs, ranks):
         assert ids == expected.encode_ordinary(text or "")
         assert decoded == (text or "").encode()
     assert_other_columns_untouched(result)
+    assert plan_of(result).count("over_batch(") == 1
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, ranks):
