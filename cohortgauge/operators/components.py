@@ -21,16 +21,18 @@ from cohortgauge.operators.joins import lookup
 from cohortgauge.sources.scratch import staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_bytes: int = 2**22) -> DataFrame:
     """``node`` and ``component`` for each node that a two-column edge list ties to another.
 
-    ``component`` is an arbitrary but repeatable node of the component.
+    ``component`` is an arbitrary but repeatable node of the component. Edges are spread no thinner
+    than about ``task_bytes`` per task, since the more of them a task sees, the more it settles.
     """
     edges = staged(edges.toDF("node", "other").where("node != other").distinct())
     renamings = []
     for step in count():
-        renamings.append(staged(_choose_leaders(edges, step)))
-        edges = staged(_collapse(edges, renamings[-1]))
+        n_tasks = skew.estimated_bytes(edges) // task_bytes + 1
+        renamings.append(staged(_choose_leaders(edges, step, n_tasks)))
+        edges = staged(_collapse(edges, renamings[-1]).coalesce(n_tasks))
         if edges.isEmpty():
             break
 
@@ -41,17 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, step: int, n_tasks: int) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     adjacent = edges.select(fan_out({"node": node, "other": other}, {"node": other, "other": node}))
     # Each node's edges are gathered, except a hub's. Rebalancing also bounds a partition's size.
     salted = skew.scatter(adjacent, "node", skew.hot_keys(adjacent, "node"))
-    ranked = salted.hint("rebalance", "node", skew.SALT).withColumns(
+    gathered = salted.hint("rebalance", "node", skew.SALT).coalesce(n_tasks)
+    ranked = gathered.withColumns(
         {"node_rank": F.xxhash64(F.lit(step), node), "other_rank": F.xxhash64(F.lit(step), other)}
     )
     proposals = ranked.mapInArrow(_partition_leaders, edges.toDF("node", "leader").schema)
     rank = F.struct(F.xxhash64(F.lit(step), "leader"), "leader")
-    return proposals.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
+    return proposals.groupBy("node").agg(F.min_by("leader", rank).alias("leader")).coalesce(n_tasks)
 
 
 def _collapse(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def test_a_long_chain_a_hub_and_small_clusters(spark, as_if_large, configure, mo
 
     steps, collapse = [], components._collapse
     monkeypatch.setattr(components, "_collapse", lambda *args: steps.append(1) or collapse(*args))
-    labels = components.connected_components(literal_rows(spark, edges, "a string, b string"))
+    table = literal_rows(spark, edges, "a string, b string")
+    labels = components.connected_components(table, task_bytes=1)
     found = defaultdict(list)
     for node, component in rows_of(labels):
         found[component].append(node)
