@@ -9,6 +9,7 @@ same argument, on the bits that are still free. Fingerprints are distinct by the
 shrink as their free bits run out, and no link is lost.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations, islice, repeat
 
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from cohortgauge.llm.rows import identity, one_per_group
 from cohortgauge.llm.tasks import over_texts, passages
 from cohortgauge.operators.components import connected_components
-from cohortgauge.operators.frames import literal_rows, named, stack
+from cohortgauge.operators.frames import named, stack
 from cohortgauge.operators.joins import lookup
 from cohortgauge.sources.scratch import staged
 
 _SEED = 42
+_ALL_BITS = -1
 _BUCKET = ["key", "layout"]
 
 
@@ -46,34 +48,21 @@ def close_pairs(
     ``fingerprints`` is one column of distinct longs. Buckets over ``bucket_size`` are split
     before they are joined, which changes the work but not the result.
     """
-    spark = fingerprints.sparkSession
-    members = fingerprints.toDF("fingerprint").withColumn("parent", F.lit(0))
-    parents = {0: _Layout(tuple(range(64)))}
+    members = fingerprints.toDF("fingerprint").withColumn("layout", F.lit(0))
+    layouts, to_split = [_Layout(tuple(range(64)))], [0]
     links = []
-    while True:
-        layouts = [
-            (parent, child)
-            for parent, layout in parents.items()
-            for child in layout.split(max_distance)
-        ]
-        # The number of layouts depends on ``max_distance`` and the depth, not on the data.
-        described = literal_rows(
-            spark,
-            [(parent, n, child.mask, child.differing) for n, (parent, child) in enumerate(layouts)],
-            "parent int, layout int, mask long, differing array<long>",
-        )
-        key = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
-        keyed = members.join(F.broadcast(described), "parent").select(key, "layout", "fingerprint")
-
-        divisible = [n for n, (_, child) in enumerate(layouts) if len(child.free) > max_distance + 1]
-        sizes = keyed.where(F.col("layout").isin(divisible)).groupBy(*_BUCKET).count()
+    while to_split:
+        keyed, layouts = _rebucketed(members, {n: layouts[n].split(max_distance) for n in to_split})
+        can_split = [n for n, layout in enumerate(layouts) if len(layout.free) > max_distance + 1]
+        sizes = keyed.where(F.col("layout").isin(can_split)).groupBy(*_BUCKET).count()
         crowded = staged(sizes.where(F.col("count") > bucket_size).select(*_BUCKET))
-        parents = {n: layouts[n][1] for (n,) in crowded.select("layout").distinct().collect()}
-        if not parents:
-            return stack([*links, _verified(keyed, described, max_distance)])
-        links.append(_verified(lookup(keyed, crowded, _BUCKET, "anti"), described, max_distance))
-        remaining = lookup(keyed, crowded, _BUCKET, "semi")
-        members = staged(remaining.select("fingerprint", F.col("layout").alias("parent")))
+        # The number of layouts depends on ``max_distance`` and the depth, not on the data.
+        to_split = sorted(n for (n,) in crowded.select("layout").distinct().collect())
+        if to_split:
+            members = staged(lookup(keyed, crowded, _BUCKET, "semi"))
+            keyed = lookup(keyed, crowded, _BUCKET, "anti")
+        links.append(_verified(keyed, layouts, max_distance))
+    return stack(links)
 
 
 def find_near_duplicates(
@@ -152,7 +141,7 @@ class _Layout:
     """
 
     free: tuple[int, ...]
-    differing: tuple[int, ...] = ()
+    differing: tuple[int, ...] = (_ALL_BITS,)
 
     @property
     def mask(self) -> int:
@@ -175,14 +164,31 @@ def _mask_of(bits: tuple[int, ...]) -> int:
     return sum(-(1 << bit) if bit == 63 else 1 << bit for bit in bits)
 
 
-def _verified(keyed: DataFrame, layouts: DataFrame, max_distance: int) -> DataFrame:
+def _rebucketed(
+    members: DataFrame, splits: Mapping[int, list[_Layout]]
+) -> tuple[DataFrame, list[_Layout]]:
+    """Each member under all layouts that its own splits into, and those layouts by number."""
+    layouts: list[_Layout] = []
+    entries = []
+    for parent, children in splits.items():
+        numbered = enumerate(children, start=len(layouts))
+        structs = (f"struct({n} AS layout, {child.mask}L AS mask)" for n, child in numbered)
+        entries.append(f"{parent}, array({', '.join(structs)})")
+        layouts += children
+    expanded = members.selectExpr("fingerprint", f"inline(map({', '.join(entries)})[layout])")
+    return expanded.selectExpr("fingerprint & mask AS key", "layout", "fingerprint"), layouts
+
+
+def _verified(keyed: DataFrame, layouts: list[_Layout], max_distance: int) -> DataFrame:
     lows, highs = (keyed.withColumnRenamed("fingerprint", side) for side in ("low", "high"))
-    difference = F.col("low").bitwiseXOR(F.col("high"))
-    close = lows.join(highs, _BUCKET).where(
-        (F.col("low") < F.col("high")) & (F.bit_count(difference) <= max_distance)
+    blocks = (", ".join(f"{mask}L" for mask in layout.differing) for layout in layouts)
+    differing = f"array({', '.join(f'array({masks})' for masks in blocks)})[layout]"
+    return (
+        lows.join(highs, _BUCKET)
+        .where(f"low < high AND bit_count(low ^ high) <= {max_distance}")
+        .where(f"forall({differing}, block -> (low ^ high) & block != 0)")
+        .select("low", "high")
     )
-    belongs = F.forall("differing", lambda block: difference.bitwiseAND(block) != 0)
-    return close.join(F.broadcast(layouts), "layout").where(belongs).select("low", "high")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortgauge.llm import jobs
 from cohortgauge.llm.simhash import close_pairs, drop_near_duplicates, find_near_duplicates, simhash
 from cohortgauge.operators.frames import literal_rows
+from tests.comparison import executed_plans
 from tests.failures import lose_executor
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_untouched, documents, prose
 
@@ -62,7 +63,11 @@ def test_a_chain_of_small_edits_is_one_component_even_after_a_lost_executor(spar
     rows = [(n, " ".join(words[n : n + 400])) for n in range(150)]
     rows += [(n, prose(8)) for n in range(150, 400)]
     assert 5 < max(len(component) for component in components_of(rows[:150]))
-    found = find_near_duplicates(documents(spark, rows))
+    docs = documents(spark, rows)
+    plans = executed_plans(spark, lambda: drop_near_duplicates(docs).collect())
+    assert not re.search("Cartesian|NestedLoop", plans)
+
+    found = find_near_duplicates(docs)
     found.collect()
     lose_executor(spark)
     assert_components(found, rows)
@@ -74,7 +79,8 @@ def test_every_close_pair_is_found_once_however_buckets_are_split(spark, max_dis
     centre, loose_bits = draw.getrandbits(64), [63, 47, 31, 15, *draw.sample(range(15), 5)]
     values = {centre ^ sum(draw.getrandbits(1) << bit for bit in loose_bits) for _ in range(400)}
     for start in (draw.getrandbits(64) for _ in range(100)):
-        values |= {start, start ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))}
+        flipped = draw.sample(range(64), draw.randint(1, 4))
+        values |= {start, start ^ sum(1 << bit for bit in flipped)}
     signed = sorted(value - 2**64 * (value >> 63) for value in values)
 
     fingerprints = literal_rows(spark, [[value] for value in signed], "value long")
