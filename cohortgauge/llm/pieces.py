@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cohortgauge.llm.tasks import Shared, release_memory, utf8
 from cohortgauge.operators.frames import named
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 _MEMORY_BYTES = 2**25
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\0"
@@ -123,12 +123,13 @@ class _WordEncoder:
 
     @cached_property
     def _splits_at_words(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " a ".join([*added, _PROBE])
+        tokenizer = self._separating_tokenizer
+        added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+        probe = " a ".join([*sorted(added - {_SEPARATOR}), _PROBE])
         data = np.frombuffer(probe.encode(), np.uint8)
         words = _binary(data, np.array([0, *np.flatnonzero(_word_bounds(data)), len(data)]))
         by_word = pa.concat_arrays(list(self._tokenize(words))).values.to_pylist()
-        return by_word == _ids_of(self._tokenizer, probe)
+        return by_word == _ids_of(tokenizer, probe)
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)

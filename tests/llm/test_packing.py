@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cohortgauge.llm import jobs
 from cohortgauge.llm.configurations import optimal_configurations
 from cohortgauge.llm.packing import pack, plan_lots
-from cohortgauge.llm.pieces import cut_into_pieces
+from cohortgauge.llm.pieces import _WordEncoder, cut_into_pieces
 from cohortgauge.llm.token_matrices import as_matrix, best_fit, write_token_matrices
 from cohortgauge.operators.frames import literal_rows
 from tests.failures import lose_executor
@@ -54,6 +54,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, vocabularies,
     parts = [*" \n\t.,'!aZ1é\u0301Σ\u00a0\u2003漢", "  ", "s", "ll", "the", "<|endoftext|>"]
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(30)))) for n in range(3000)]
     docs = made_up.documents(spark, rows)
+    assert _WordEncoder((vocabularies / name).read_text(encoding="utf-8"), "<u4")._splits_at_words
     assert cut(docs, vocabularies / name, 7) == pieces_of(rows, vocabularies / name, 7, 0)
 
 
