@@ -52,6 +52,7 @@ def write_token_matrices(
     )
     n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     n_shards = (n_docs + (n_bytes or 0)) // shard_bytes + 1
+    n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition number parts the copies of a row, and is the same when a task is run again.
     draw = F.xxhash64("doc_id", "piece", "ids", F.spark_partition_id())
 
@@ -60,11 +61,12 @@ def write_token_matrices(
 
     id_type = pieces.schema["doc_id"].dataType.simpleString()
     sequences = (
-        pieces.withColumn("shard", F.pmod(draw, n_shards))
+        pieces.withColumn("shard", F.pmod(draw, n_shards).cast("int"))
+        .repartitionById(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(
             pack,
-            "shard long, row int, id_bytes int, input_ids binary, position_ids binary, "
+            "shard int, row int, id_bytes int, input_ids binary, position_ids binary, "
             f"cu_seqlens array<int>, doc_ids array<{id_type}>, starts array<long>",
         )
     )
