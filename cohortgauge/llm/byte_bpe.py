@@ -63,9 +63,7 @@ def decode(docs: DataFrame, ranks: Ranks, *, ids: str = "ids", output: str = "by
 
     A null or empty array gives no bytes, and one with a null or unknown id gives null.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
-    vocabulary = Shared(docs.sparkSession, tokens)
+    vocabulary = Shared(docs.sparkSession, _by_rank(ranks))
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
@@ -74,6 +72,33 @@ def decode(docs: DataFrame, ranks: Ranks, *, ids: str = "ids", output: str = "by
     return docs.withColumn(output, decoded(ids))
 
 
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: Ranks,
+    *,
+    text: str = "text",
+    output: str = "coded",
+    pattern: str = SPLIT_PATTERN,
+) -> DataFrame:
+    """Add a struct of the ``ids`` from ``encode`` and the ``bytes`` that ``decode`` makes of them.
+
+    For checking a vocabulary, this needs one Python worker per task where the two steps need two.
+    """
+    codec = Shared(docs.sparkSession, (Encoder(ranks, pattern), _by_rank(ranks)))
+
+    def there_and_back(content: bytes) -> tuple[np.ndarray, bytes]:
+        encoder, vocabulary = codec.value
+        ids = encoder.encode(content)
+        return ids, _joined(vocabulary, pa.array(ids))
+
+    return docs.withColumn(output, over_texts(there_and_back, text, "ids array<int>, bytes binary"))
+
+
+def _by_rank(ranks: Ranks) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
+
 def _joined(vocabulary: pa.Array, ids: pa.Array | None) -> bytes | None:
     if not ids:
         return b""

@@ -66,8 +66,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(_vocabulary(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(table(spark, source, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    coded = byte_bpe.encode_and_decode(table(spark, source, "documents"), ranks)
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         *named(
             n_tokens=F.array_size("ids").cast("long"),

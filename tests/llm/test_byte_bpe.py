@@ -57,7 +57,10 @@ def test_odd_rows_are_encoded_exactly_and_decoded_back(odd_docs, ranks):
         assert ids == expected.encode_ordinary(text or "")
         assert decoded == (text or "").encode()
     assert_other_columns_untouched(result)
-    assert plan_of(result).count("over_batch(") == 1
+
+    at_once = byte_bpe.encode_and_decode(odd_docs, ranks).select("text", "coded.*")
+    assert at_once.collect() == rows
+    assert plan_of(result).count("over_batch(") == plan_of(at_once).count("over_batch(") == 1
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, ranks):
