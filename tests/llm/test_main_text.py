@@ -31,7 +31,8 @@ LAYOUTS = {
     "unmarked neighbours": f"""<div><p>{CHATTER}</div><main><article>{STORY}</article>
         <section><p>{FIRST}</section></main><div><p>{CHATTER}</div>""",
     "scripts": f"""<HEAD><TITLE>{CHATTER}</TITLE><style>p > a {{}}</style></HEAD>
-        <!-- <p>{CHATTER} --><SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>{STORY}<script>{CHATTER}""",
+        <!-- <p>{CHATTER} --><SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>
+        {STORY}<script>{CHATTER}""",
 }
 
 
