@@ -72,8 +72,9 @@ def fingerprint(
     that short texts are not all alike. Null and empty texts have only zeros. Equal texts have
     equal fingerprints, a column named ``output`` is replaced, and no rows give no rows.
     """
-    multipliers = characters.scrambled(np.arange(len(subset_shares), dtype=np.uint64)) | 1
-    limits = np.array([round(share * 2**64) - 1 for share in subset_shares], np.uint64)
+    seeds = characters.scrambled(np.arange(len(subset_shares), dtype=np.uint64))
+    multipliers = seeds.astype(np.uint32) | 1
+    limits = np.array([round(share * 2**32) - 1 for share in subset_shares], np.uint32)
 
     def sign(terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
         kept = terms[_is_among(terms, sorted_lexicon)]
@@ -135,8 +136,9 @@ def _is_among(terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
 
 def _signatures(terms: np.ndarray, multipliers: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """A term is in a subset if its hash, times that subset's multiplier, is within its limit."""
-    is_member = np.outer(multipliers, terms.view(np.uint64)) <= limits[:, None]
-    members = np.broadcast_to(terms.astype("<i8"), is_member.shape)[is_member].tobytes()
-    bounds = pairwise([0, *(8 * np.cumsum(is_member.sum(axis=1))).tolist()])
+    cells = np.flatnonzero(multipliers[:, None] * terms.astype(np.uint32) <= limits[:, None])
+    members = terms.astype("<i8").take(cells % max(len(terms), 1)).tobytes()
+    ends = np.searchsorted(cells, len(terms) * np.arange(len(limits) + 1))
+    bounds = pairwise((terms.itemsize * ends).tolist())
     hashes = [xxhash.xxh64_intdigest(members[a:b]) if a < b else _NO_TERMS for a, b in bounds]
     return np.array(hashes, np.uint64).view(np.int64)
