@@ -9,8 +9,9 @@ automaton that finds the tokens works on strings.
 
 import base64
 import io
+import re
 from array import array
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from functools import cached_property
 from itertools import pairwise
 from math import inf
@@ -28,6 +29,21 @@ from cohortgauge.llm.tasks import PASSAGE_BYTES, Shared, over_texts
 # How GPT-2 style vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has gained since version 16, as code points in hex. The
+# regex package knows them, but tiktoken does not, and so splits a text as if they were unassigned.
+_RECENT_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CLASS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CHARACTERS)
+# The first class is a quick test that rules out the Latin, Greek and Cyrillic alphabets.
+_RECENT = re.compile(rf"[^\x00-\u052f](?<=[{_RECENT_CLASS}])")
+_UNASSIGNED = "\uffff"
+
 _MEMO_ENTRIES = 600_000
 _MEMO_KEY_LENGTH = 48
 
@@ -138,15 +154,19 @@ class Encoder:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
-        content, ids = text.decode(errors="replace"), io.BytesIO()
-        if len(text) <= PASSAGE_BYTES:
-            pieces = self._pattern.findall(content, concurrent=False)
-        else:
-            # The same pieces, more slowly, but without holding them all.
-            pieces = (match[0] for match in self._pattern.finditer(content))
-        ids.writelines(map(self._ids_of.__getitem__, pieces))
+        ids = io.BytesIO()
+        ids.writelines(map(self._ids_of.__getitem__, self.split(text)))
         return np.frombuffer(ids.getvalue(), np.int32)
 
+    def split(self, text: bytes) -> Iterable[str]:
+        """The matches of the split pattern in a UTF-8 text, by the classes of Unicode 16."""
+        content = text.decode(errors="replace")
+        masked = content if content.isascii() else _RECENT.sub(_UNASSIGNED, content)
+        if len(text) <= PASSAGE_BYTES and masked == content:
+            return self._pattern.findall(content, concurrent=False)
+        # Slower, but it holds one piece at a time and restores the masked characters.
+        return (content[match.start() : match.end()] for match in self._pattern.finditer(masked))
+
     @cached_property
     def _ids_of(self) -> Mapping[str, bytes]:
         return _Memo(self._encode_piece)

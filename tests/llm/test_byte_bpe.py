@@ -1,6 +1,8 @@
 """The backtracking encoder against a library that performs the merges."""
 
+import sys
 from hashlib import sha256
+from itertools import batched, chain
 
 import pytest
 import tiktoken
@@ -38,6 +40,16 @@ def test_any_text_gets_the_ids_of_the_merges(vocabularies, name):
     check()
 
 
+def test_every_code_point_is_split_off_as_the_merging_library_does_it():
+    # Only the contraction is ever merged, and only if the character before it is not a symbol.
+    tokens = [*(bytes([byte]) for byte in range(256)), b"'s"]
+    own_ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoder, expected = byte_bpe.Encoder(own_ranks), merging(own_ranks)
+    for codes in batched(chain(range(0xD800), range(0xE000, sys.maxunicode + 1)), 2**12):
+        text = "".join(f"{chr(code)}'s " for code in codes)
+        assert encoder.encode(text.encode()).tolist() == expected.encode_ordinary(text)
+
+
 def test_the_longest_token_is_given_up_where_the_merges_would_not_form_it():
     tokens = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab"]
     encoder = byte_bpe.Encoder({token: rank for rank, token in enumerate(tokens)})
