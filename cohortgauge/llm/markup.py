@@ -5,10 +5,11 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 # Element names, by how the HTML standard parses or lays them out.
-_RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe"}
+_RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | set(
@@ -23,7 +24,8 @@ _TEXT_KINDS = {"a": "link text", "h1": "title text"}
 
 # Elements, ARIA roles and words in class names that mark what is not the article.
 _FURNITURE_TAGS = set(
-    "aside button dialog footer form header menu nav object select svg template".split()
+    "aside audio button canvas dialog footer form header menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
@@ -36,6 +38,8 @@ _FURNITURE_WORDS = set(
 )
 # With one of these words in its class name, a header is the article's own.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# What follows one of these words in a class name is something that the element has or is about.
+_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -44,6 +48,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in _RAW_TEXT}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
@@ -125,7 +130,7 @@ def _events(page: str) -> Iterator[tuple[bool, str, str]]:
         slash, name, attributes = tag.groups("")
         name = name.lower()
         if name in _RAW_TEXT:
-            if not slash and not attributes.endswith("/"):
+            if not slash and not _SELF_CLOSING.search(attributes):
                 position = _RAW_TEXT_END[name].search(page, position).start()
         elif name:
             yield bool(slash), name, attributes
@@ -133,12 +138,20 @@ def _events(page: str) -> Iterator[tuple[bool, str, str]]:
         yield False, "", page[position:]
 
 
-def _classified(name: str, attribute_text: str, in_article: bool) -> tuple[str, str]:
+def _name_words(names: str) -> Iterator[str]:
+    """The words in class names that say what an element is: ``post`` in ``post-with-sidebar``."""
+    for name in names.split():
+        words = map(str.lower, _NAME_WORD.findall(name))
+        yield from takewhile(lambda word: word not in _QUALIFIERS, words)
+
+
+def _classified(name: str, attribute_text: str, in_article: bool, in_code: bool) -> tuple[str, str]:
     """The kind of an element, and its name with its class, or else its id."""
     found = _ATTRIBUTE.findall(attribute_text)
     attributes = {key.lower(): "".join(values) for key, *values in found}
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    # The id of an article's heading repeats its words, and classes within code only colour it.
+    own_id = "" if in_article and name in _HEADINGS else attributes.get("id", "")
+    words = set() if in_code else set(_name_words(f"{attributes.get('class', '')} {own_id}"))
     role = attributes.get("role", "").lower()
 
     signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([name])
@@ -185,7 +198,8 @@ class _Reader:
         if name in ("a", "li", "dd", "dt", "td", "th") and self._open[-1].name == name:
             self.end(name)
         around = self._open[-1]
-        kind, detail = _classified(name, attributes, around.article > 0)
+        in_code = not is_block and self._n_open["pre"] + self._n_open["code"] > 0
+        kind, detail = _classified(name, attributes, around.article > 0, in_code)
         place = len(self._tokens)
         self._tokens.append(Token(kind, detail, None, is_block, around.article))
         if name in _VOID or attributes.endswith("/") and not (is_block or name == "a"):

@@ -30,6 +30,10 @@ LAYOUTS = {
         </div><form><label>Mail</label></form><p hidden>{CHATTER}<p>{SECOND}<p>End.</article>""",
     "unmarked neighbours": f"""<div><p>{CHATTER}</div><main><article>{STORY}</article>
         <section><p>{FIRST}</section></main><div><p>{CHATTER}</div>""",
+    "qualified classes": f"""<div class="page withSidebar"><article class="has-comments tag-social">
+        {STORY.replace("h1", "h2")}</article><div class="sidebar-with-tabs">{CHATTER}</div>""",
+    "anchored heading": f"<article>{STORY.replace('<h1>', '<h1 id=social-policy>')}</article>",
+    "players": f"<article>{STORY}<video>Cannot play</video><noframes>{CHATTER}</noframes>",
     "scripts": f"""<HEAD><TITLE>{CHATTER}</TITLE><style>p > a {{}}</style></HEAD>
         <!-- <p>{CHATTER} --><SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>
         {STORY}<script>{CHATTER}""",
@@ -51,6 +55,8 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         ("<p> a \n b&amp;c &lt;p&gt; &#233;&#x41; &copy d < e</p>", "a b&c <p> éA © d < e"),
         ("<p>un<b>bro</b>ken <a href=x>a</a><br>line<br> <br>next", "unbroken a line\n\nnext"),
         ("<ul><li>one two<li>three four</ul></div></p>", "one two\n\nthree four"),
+        ("<pre>n = 1 <span class=comment># one</span></pre>", "n = 1 # one"),
+        ("<p>one <script src=/js/>let a;</script>two <script src='a.js'/>three", "one two three"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off in a <a href='ta", "cut off in a"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
