@@ -3,8 +3,9 @@
 ``records`` are the main tables and ``extras`` the separate coding tables, each by activity type.
 """
 
-from collections.abc import Sequence
-from math import inf
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cohortgauge.plans.hospital.records import (
 )
 from cohortgauge.sources.inputs import Inputs, TablesByType
 from cohortgauge.sources.yearly import Era, scan_family
-from cohortgauge.study import CodingEras, Years, YearsByType
+from cohortgauge.study import CodingEra, CodingEras, Years, YearsByType
 
 # The years, yearly table names and column names of the two eras.
 SEPARATE = Era(
@@ -39,6 +40,10 @@ CODES = ("diagnosis", "operstat")
 # The number comes first because Spark sorts fastest when the first key settles the order.
 RECORD_KEY = ["record_id", "type", "year"]
 
+_MAIN_RECORDS = "hes_{type}"
+# The column in which each of the study's eras lists an episode's further diagnoses.
+_FURTHER_DIAGNOSES = dict(zip(study.CODING_ERAS, ["diag_4_other", "diag_4_other_hes"]))
+
 
 def _era_rows(tables: TablesByType, suffix: str, era: Era, columns: Sequence[str]) -> DataFrame:
     stored = {name: era.columns.get(name, name) for name in columns}
@@ -68,38 +73,50 @@ def coding_rows(records: TablesByType, extras: TablesByType) -> DataFrame:
     return stack([separate_codes(extras, *CODES), inline_codes(records, *CODES)])
 
 
-def read_codes(inputs: Inputs, years: Years, eras: CodingEras) -> DataFrame:
-    """The ``coding_rows`` of any years under any eras. Only those years' tables are opened."""
-    starts = sorted(era.first_year for era in eras)
+def _years_by_era(years: Years, eras: CodingEras) -> dict[CodingEra, list[int]]:
+    """Each year under the last era that has begun by then."""
+    eras = sorted(eras)
+    starts = [era.first_year for era in eras]
     if len(set(starts)) < len(starts):
         raise ValueError(f"two eras begin in the same year: {starts}")
     if not (years and starts) or min(years) < starts[0]:
         raise ValueError("name at least one year, and an era that has begun by the earliest")
-    parts = []
-    for era in eras:
-        end = min((start for start in starts if start > era.first_year), default=inf)
-        own_years = sorted({year for year in years if era.first_year <= year < end})
-        columns = {code: getattr(era, code) for code in CODES}
-        if own_years and "{year}" in era.table:
-            family = [Era(own_years, era.table, columns)]
-            parts.append(scan_family(inputs.spark, study.CODED_TYPES, family))
-        elif own_years:
-            for kind in study.CODED_TYPES:
-                name = era.table.format(type=kind)
-                table = inputs.table(name, own_years, columns.values())
-                parts.append(rows_of_years(table, name, kind, own_years, columns))
-    return stack(parts).select("type", "year", *CODES)
-
-
-def further_diagnoses(admitted: DataFrame, admitted_extra: DataFrame) -> DataFrame:
-    """The ``year`` and comma-separated ``further`` diagnoses of admitted episodes in both eras."""
-    sources = [
-        (admitted_extra, "hes_apc_extra", SEPARATE, "diag_4_other"),
-        (admitted, "hes_apc", INLINE, "diag_4_other_hes"),
-    ]
+    grouped = defaultdict(list)
+    for year in sorted(set(years)):
+        grouped[eras[bisect_right(starts, year) - 1]].append(year)
+    return grouped
+
+
+def _read(
+    inputs: Inputs,
+    table: str,
+    years: Years,
+    columns: Mapping[str, str],
+    types: Sequence[str] = study.CODED_TYPES,
+) -> DataFrame:
+    """``type``, ``year`` and ``columns`` (new name to stored) from the ``table`` of an era."""
+    if "{year}" in table:
+        return scan_family(inputs.spark, types, [Era(years, table, columns)]).drop("source_table")
+    names = {kind: table.format(type=kind) for kind in types}
+    return stack(
+        rows_of_years(inputs.table(name, years, columns.values()), name, kind, years, columns)
+        for kind, name in names.items()
+    )
+
+
+def read_codes(inputs: Inputs, years: Years, eras: CodingEras) -> DataFrame:
+    """The ``coding_rows`` of any years under any eras. Only those years' tables are opened."""
     return stack(
-        rows_of_years(table, name, "apc", era.years, {"further": column})
-        for table, name, era, column in sources
+        _read(inputs, era.table, own_years, {code: getattr(era, code) for code in CODES})
+        for era, own_years in _years_by_era(years, eras).items()
+    )
+
+
+def further_diagnoses(inputs: Inputs, years: Years) -> DataFrame:
+    """The ``year`` and comma-separated ``further`` diagnoses of admitted episodes."""
+    return stack(
+        _read(inputs, era.table, own_years, {"further": _FURTHER_DIAGNOSES[era]}, ["apc"])
+        for era, own_years in _years_by_era(years, study.CODING_ERAS).items()
     )
 
 
@@ -108,22 +125,40 @@ def diagnosis_is_missing() -> Column:
     return is_missing(F.col("diagnosis"), study.UNKNOWN_DIAGNOSIS)
 
 
-def missing_counts_with(records: TablesByType, extras: TablesByType, attribute: str) -> DataFrame:
+def missing_counts_with(
+    inputs: Inputs, attribute: str, years: Years, eras: CodingEras
+) -> DataFrame:
     """Counts ``n`` and ``n_missing_diag`` of coding rows, beside a column of their main record.
 
-    The attribute is null for a coding row without a main record.
+    Codes that an era keeps apart from the main records are joined to them by record number. The
+    attribute is null for a coding row without a main record.
     """
     missing = diagnosis_is_missing()
-    earlier = (
-        separate_codes(extras, "record_id", "diagnosis")
-        .groupBy(*RECORD_KEY)
-        .agg(*named(n=F.count("*"), n_missing_diag=F.count_if(missing)))
-        .join(separately_coded_records(records, attribute), RECORD_KEY, "left")
-    )
-    later = inline_codes(records, attribute, "diagnosis").withColumns(
-        {"n": F.lit(1), "n_missing_diag": missing.cast("int")}
+    key, wanted = {"record_id": "record_id"}, {attribute: attribute}
+    parts = []
+    for era, own_years in _years_by_era(years, eras).items():
+        diagnosis = {"diagnosis": era.diagnosis}
+        if _is_inline(inputs, era):
+            rows = _read(inputs, era.table, own_years, wanted | diagnosis)
+            parts.append(rows.withColumns({"n": F.lit(1), "n_missing_diag": missing.cast("int")}))
+        else:
+            records = _read(inputs, _MAIN_RECORDS, own_years, key | wanted)
+            parts.append(
+                _read(inputs, era.table, own_years, key | diagnosis)
+                .groupBy(*RECORD_KEY)
+                .agg(*named(n=F.count("*"), n_missing_diag=F.count_if(missing)))
+                .join(records.dropDuplicates(RECORD_KEY), RECORD_KEY, "left")
+            )
+    return stack(parts).select("type", "year", attribute, "n", "n_missing_diag")
+
+
+def _is_inline(inputs: Inputs, era: CodingEra) -> bool:
+    """Whether an era keeps its codes in the tables of the main records."""
+    return all(
+        inputs.location(era.table.replace("{type}", kind))
+        == inputs.location(_MAIN_RECORDS.format(type=kind))
+        for kind in study.CODED_TYPES
     )
-    return stack([earlier, later]).select("type", "year", attribute, "n", "n_missing_diag")
 
 
 def _typed_records(records: TablesByType) -> DataFrame:

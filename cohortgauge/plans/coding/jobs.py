@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgauge import study
 from cohortgauge.plans.coding import diagnoses, expectation, missingness
-from cohortgauge.plans.coding.eras import further_diagnoses, harmonise, read_codes
-from cohortgauge.plans.hospital.records import PARTITIONS
+from cohortgauge.plans.coding.eras import (
+    further_diagnoses,
+    harmonise,
+    missing_counts_with,
+    read_codes,
+)
+from cohortgauge.plans.hospital.records import PARTITIONS, PATIENT
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.scratch import staged
 from cohortgauge.sources.workspace import Workspace
@@ -75,15 +80,29 @@ def coding_quality_report(
     return Workspace(spark, output).save_csv(report, "coding_quality_report", ["type", "year"])
 
 
-def coding_missingness_by_membership(spark: SparkSession, source: Source) -> DataFrame:
+def coding_missingness_by_membership(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
     """Test whether diagnoses are missing more often for patients outside the cohort."""
     inputs = Inputs(spark, source)
-    return missingness.by_membership(*inputs.coding(), inputs["census_linked"])
+    counts = missing_counts_with(inputs, PATIENT, years, eras)
+    return missingness.by_membership(counts, inputs["census_linked"])
 
 
-def provider_coding_scores(spark: SparkSession, source: Source) -> DataFrame:
+def provider_coding_scores(
+    spark: SparkSession,
+    source: Source,
+    *,
+    years: Years = study.COHORT_YEARS,
+    eras: CodingEras = study.CODING_ERAS,
+) -> DataFrame:
     """Score each provider's missing diagnoses against its year and type, to find outliers."""
-    return missingness.provider_scores(*Inputs(spark, source).coding())
+    counts = missing_counts_with(Inputs(spark, source), "procode_hes", years, eras)
+    return missingness.provider_scores(counts)
 
 
 def top_diagnoses(
@@ -109,10 +128,11 @@ def diagnosis_code_drift(
     return diagnoses.drift(read_codes(Inputs(spark, source), years, eras))
 
 
-def coding_depth(spark: SparkSession, source: Source) -> DataFrame:
+def coding_depth(
+    spark: SparkSession, source: Source, *, years: Years = study.COHORT_YEARS
+) -> DataFrame:
     """Show how many further diagnoses are coded on admitted episodes, year by year."""
-    inputs = Inputs(spark, source)
-    return diagnoses.depth(further_diagnoses(inputs["hes_apc"], inputs["hes_apc_extra"]))
+    return diagnoses.depth(further_diagnoses(Inputs(spark, source), years))
 
 
 def missing_diagnosis_model(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,6 @@ from cohortgauge.operators.joins import with_group_totals
 from cohortgauge.plans.coding import eras
 from cohortgauge.plans.hospital.coverage import flag_covered
 from cohortgauge.plans.hospital.records import PATIENT
-from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.scratch import checkpointed
 from cohortgauge.study import Years
 
@@ -68,9 +67,11 @@ def quality_report(yearly: DataFrame) -> DataFrame:
     return margins(yearly, [["type", "year"], ["type"]], **counts, **_valid_rates())
 
 
-def by_membership(records: TablesByType, extras: TablesByType, census: DataFrame) -> DataFrame:
-    """Missing diagnoses per type and year for covered, uncovered and unknown patients."""
-    counts = eras.missing_counts_with(records, extras, PATIENT)
+def by_membership(counts: DataFrame, census: DataFrame) -> DataFrame:
+    """Missing diagnoses per type and year for covered, uncovered and unknown patients.
+
+    ``counts`` are the ``missing_counts_with`` each record's patient.
+    """
     patients = flag_covered(DIAGNOSES.pool(counts, ["type", "year", PATIENT]), census)
     membership = (
         F.when(F.isnull(PATIENT), "unknown")
@@ -82,10 +83,12 @@ def by_membership(records: TablesByType, extras: TablesByType, census: DataFrame
     return pooled.select(*keys, *_DIAGNOSIS_MEASURES)
 
 
-def provider_scores(records: TablesByType, extras: TablesByType) -> DataFrame:
-    """Each provider's missing diagnoses, in standard errors from the rate of its type and year."""
+def provider_scores(counts: DataFrame) -> DataFrame:
+    """Each provider's missing diagnoses, in standard errors from the rate of its type and year.
+
+    ``counts`` are the ``missing_counts_with`` each record's provider.
+    """
     keys = ["type", "year", "procode_hes"]
-    counts = eras.missing_counts_with(records, extras, "procode_hes")
     # Without the checkpoint, the totals would repeat the join of all records to their codes.
     providers = checkpointed(DIAGNOSES.pool(counts, keys))
     compared = with_group_totals(providers, keys[:2], p=F.sum(DIAGNOSES.part) / F.sum("n"))

@@ -65,6 +65,10 @@ class Inputs:
         is_absent = not location or "/" in location and not filesystem.glob(self.spark, location)
         return None if is_absent else self[name]
 
+    def location(self, name: str) -> str:
+        """Where an input lies. Any other name is a location itself."""
+        return self._locations.get(name, name)
+
     def table(self, name: str, years: Years, columns: Collection[str]) -> DataFrame:
         """Open an input, or any other location, and check that it has some ``columns``.
 
@@ -72,7 +76,7 @@ class Inputs:
         """
         if name in SCHEMAS and name not in self._locations:
             raise MissingInputError(f"no location given for {name}")
-        location = self._locations.get(name, name)
+        location = self.location(name)
         if "/" in location and not filesystem.glob(self.spark, location):
             raise MissingInputError(f"{name} not found at {location}")
         if "{year}" in location and "/" not in location:

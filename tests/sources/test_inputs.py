@@ -143,3 +143,38 @@ def test_coding_quality_takes_the_callers_years_and_eras(spark):
         coding.coding_quality_report(spark, {}, eras=[eras[1]._replace(diagnosis="icd")])
     with pytest.raises(ValueError, match="an era that has begun"):
         coding.coding_quality_report(spark, {}, years=[1999], eras=eras)
+
+
+def test_providers_members_and_depth_are_reported_beyond_the_study_years(spark, deliver):
+    columns = (
+        "record_id long, newnhsno_hes string, procode_hes string, diag_4_01_hes string, "
+        "diag_4_other_hes string"
+    )
+    rows = [(1, "A", "P1", "I10", "X,Y"), (None, None, "P2", None, "")]
+    records = literal_rows(spark, rows, columns)
+    codes = literal_rows(spark, [(1, "R69X"), (2, "I10")], "record_id long, icd string")
+    source = folder_locations(deliver())
+    for kind in study.CODED_TYPES:
+        source[f"hes_{kind}"] = f"late_{kind}_{{year}}"
+        records.createOrReplaceTempView(f"late_{kind}_2029")
+        records.createOrReplaceTempView(f"late_{kind}_2030")
+        codes.createOrReplaceTempView(f"apart_{kind}_2030")
+    eras = [
+        study.CodingEra(2020, "late_{type}_{year}", "diag_4_01_hes", "operstat_hes"),
+        study.CodingEra(2030, "apart_{type}_{year}", "icd", "opcs"),
+    ]
+
+    def missing_by(job, column: str) -> set[tuple]:
+        report = job(spark, source, years=[2029, 2030], eras=eras).where("type = 'op'")
+        return set(rows_of(report.select("year", column, "n_missing_diag")))
+
+    by_provider = missing_by(coding.provider_coding_scores, "procode_hes")
+    assert by_provider == {(2029, "P1", 0), (2029, "P2", 1), (2030, "P1", 1), (2030, None, 0)}
+    assert missing_by(coding.coding_missingness_by_membership, "membership") == {
+        (2029, "uncovered", 0),
+        (2029, "unknown", 1),
+        (2030, "uncovered", 1),
+        (2030, "unknown", 0),
+    }
+    depths = coding.coding_depth(spark, source, years=[2029])
+    assert rows_of(depths) == [(2029, 0, 1, 0.5), (2029, 2, 1, 0.5)]
