@@ -1,28 +1,20 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from cohortgauge.llm.tasks import Shared, release_memory, utf8
+from cohortgauge.llm.vocabularies import JsonVocabulary
+from cohortgauge.llm.word_encoder import WordEncoder, as_binary, slices
 from cohortgauge.operators.frames import named
 
 _SLICE_BYTES = 2**21
-_MEMORY_BYTES = 2**25
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\0"
-
-# A tokenizer is applied word by word only if that gives this text its proper ids.
-_PROBE = "It's  a Café, 12 345 .\n\n  (ΟΔΟΣ é ́x) 'll of the   end \t "
 
 
 def cut_into_pieces(
@@ -32,30 +24,34 @@ def cut_into_pieces(
     max_length: int,
     end_id: int,
     dtype: str = "<u4",
+    special_tokens: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``.
 
     A document is the ids of its whole text under a ``tokenizers`` file, with no special tokens
-    added, and then ``end_id``; a null or empty text is ``end_id`` alone. Only a document over
+    added, and then ``end_id``; a null or empty text is ``end_id`` alone. The strings of
+    ``special_tokens`` in a text become their ids, unless that is switched off. Only a document over
     ``max_length`` is cut, into full pieces and a rest, and ``start`` counts its ids before the
     piece. ``ids`` holds them as bytes of the numpy type ``dtype``. Every row is a document, even
-    if it is repeated or its id is null. Other columns are ignored.
+    if it is repeated or its id is null. Other columns are ignored. A very long text needs memory
+    for its bytes and ids, with or without white space; ``vocabularies`` names the one exception.
     """
-    encoder = _WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), dtype)
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
     if max(end_id, vocabulary_size(tokenizer_file) - 1) > np.iinfo(dtype).max:
         raise ValueError(f"the ids of {tokenizer_file} do not fit {dtype}")
-    shared = Shared(docs.sparkSession, encoder)
+    vocabulary = JsonVocabulary(tokenizer_file, special_tokens=special_tokens)
+    shared = Shared(docs.sparkSession, WordEncoder(vocabulary, dtype))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_slices, batches)):
-            release_memory()
-            ids, bounds = shared.value.encode(batch["text"])
-            ended = np.insert(ids, bounds[1:], end_id)
-            yield _pieces(batch["doc_id"], ended, bounds + np.arange(len(bounds)), max_length)
+        for batch in batches:
+            for some in slices(batch["text"], _SLICE_BYTES):
+                release_memory()
+                ids, bounds = shared.value.encode(batch["text"][some])
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                yield _pieces(batch["doc_id"][some], ids, bounds, max_length)
 
     rows = docs.select(*named(doc_id=F.col(doc_id), text=utf8(text)))
     fields = StructType.fromDDL("piece int, start long, length long, ids binary")
@@ -67,133 +63,6 @@ def vocabulary_size(tokenizer_file: str) -> int:
     return Tokenizer.from_file(str(tokenizer_file)).get_vocab_size()
 
 
-class _WordEncoder:
-    """Encodes batches of texts, passing each distinct word to the tokenizer only once.
-
-    It remembers the words that it met first, which include the frequent ones, up to a fixed size.
-    """
-
-    def __init__(self, definition: str, dtype: str):
-        self._definition = definition
-        self._dtype = dtype
-        self._words = pa.array([b""], pa.large_binary())
-        self._ids = pa.array([[]], pa.list_(pa.from_numpy_dtype(np.dtype(dtype))))
-        # The sorted hashes of the remembered words, and where each of those words stands.
-        self._hashes, self._places = np.zeros(1, np.int64), np.zeros(1, np.int32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the places where each text starts and ends."""
-        data, text_bounds = _bytes_of(texts)
-        is_cut = _word_bounds(data) if self._splits_at_words else np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        word_bounds = np.flatnonzero(is_cut)
-
-        words = _binary(data, word_bounds).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
-        return ids.values.to_numpy().astype(self._dtype, copy=False), bounds
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, from memory or else from the tokenizer."""
-        hashes = np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64)
-        by_hash = np.argsort(hashes)
-        hashes, words = hashes[by_hash], words.take(by_hash)
-        nearest = np.searchsorted(self._hashes, hashes)
-        places = self._places.take(nearest, mode="clip")
-        is_new = np.asarray(pc.not_equal(self._words.take(places), words))
-
-        new_words = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, *self._tokenize(new_words)])
-        if self._words.nbytes + ids.nbytes <= _MEMORY_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-            self._hashes = np.insert(self._hashes, nearest[is_new], hashes[is_new])
-            self._places = np.insert(self._places, nearest[is_new], places[is_new])
-        return ids.take(places[np.argsort(by_hash)])
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    @cached_property
-    def _separating_tokenizer(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_special_tokens([_SEPARATOR])
-        return tokenizer
-
-    @cached_property
-    def _splits_at_words(self) -> bool:
-        tokenizer = self._separating_tokenizer
-        added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-        probe = " a ".join([*sorted(added - {_SEPARATOR}), _PROBE])
-        data = np.frombuffer(probe.encode(), np.uint8)
-        words = _binary(data, np.array([0, *np.flatnonzero(_word_bounds(data)), len(data)]))
-        by_word = pa.concat_arrays(list(self._tokenize(words))).values.to_pylist()
-        return by_word == _ids_of(tokenizer, probe)
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
-        """The ids of each word. A call costs as much as a word, so words share calls."""
-        separator_id = self._separating_tokenizer.token_to_id(_SEPARATOR)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            joined = _SEPARATOR.encode().join([*some, b""]).decode(errors="replace")
-            ids = np.array(_ids_of(self._separating_tokenizer, joined))
-            ends = np.flatnonzero(ids == separator_id)
-            if len(ends) == len(some):
-                bounds = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-                yield pa.ListArray.from_arrays(bounds, np.delete(ids, ends).astype(self._dtype))
-            else:
-                texts = (word.decode(errors="replace") for word in some)
-                yield pa.array([_ids_of(self._tokenizer, text) for text in texts], self._ids.type)
-
-
-def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _word_bounds(data: np.ndarray) -> np.ndarray:
-    """Marks the places in UTF-8 bytes where tokenizers that split at words all agree to split.
-
-    They lie between a visible character and a space or line feed, between a letter and a comma
-    or full stop, and after a lone line feed.
-    """
-    before, after = np.append(np.uint8(0), data), np.append(data, np.uint8(0))
-    follows_visible = (before > 0x20) & (before < 0x7F)
-    follows_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    follows_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    ends_line = follows_visible & (after == ord("\n"))
-
-    is_bound = ends_line | follows_visible & (after == ord(" "))
-    is_bound |= follows_letter & ((after == ord(",")) | (after == ord(".")))
-    is_bound[1:] |= ends_line[:-1] & (after[1:] > 0x20) & (after[1:] < 0x7F)
-    return is_bound
-
-
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The stretches of an array between ``bounds`` as binary values, without copying them."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    _, bounds = _bytes_of(batch["text"])
-    _, firsts = np.unique(bounds[:-1] // _SLICE_BYTES, return_index=True)
-    return (batch[first:last] for first, last in pairwise([*firsts, len(batch)]))
-
-
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int
 ) -> pa.RecordBatch:
@@ -207,6 +76,6 @@ def _pieces(
             "piece": piece.astype(np.int32),
             "start": piece * max_length,
             "length": np.diff(piece_bounds),
-            "ids": _binary(ids, piece_bounds).cast(pa.binary()),
+            "ids": as_binary(ids, piece_bounds).cast(pa.binary()),
         }
     )

@@ -35,9 +35,11 @@ def write_token_matrices(
     * ``doc_ids`` and ``starts`` say which document each segment is from, and from where in it.
 
     No id is lost: an overlong document is cut as in ``cut_into_pieces``, and a null or empty text
-    is ``end_id`` alone. Repeated rows and null ids are packed like any other, ties go by id, other
-    columns are ignored and an empty table writes no rows. A task packs about ``shard_bytes`` of
-    text at a time. An existing ``path`` is refused.
+    is ``end_id`` alone. The string of a special token is plain text, so no text can end its own
+    document. Repeated rows and null ids are packed like any other; without them, the sequences do
+    not depend on how the input is stored. Ties go by id, other columns are ignored and an empty
+    table writes no rows. A task packs about ``shard_bytes`` of text at a time. An existing ``path``
+    is refused.
     """
     largest = max(vocabulary_size(tokenizer_file) - 1, end_id, pad_id, sequence_length - 1)
     dtype = "<u2" if largest < 2**16 else "<u4"
@@ -47,14 +49,17 @@ def write_token_matrices(
         max_length=sequence_length,
         end_id=end_id,
         dtype=dtype,
+        special_tokens=False,
         doc_id=doc_id,
         text=text,
     )
-    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    totals = F.count("*"), F.count_distinct(doc_id), F.sum(F.octet_length(text))
+    n_docs, n_ids, n_bytes = docs.agg(*totals).first()
     n_shards = (n_docs + (n_bytes or 0)) // shard_bytes + 1
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The partition number parts the copies of a row, and is the same when a task is run again.
-    draw = F.xxhash64("doc_id", "piece", "ids", F.spark_partition_id())
+    copy = F.spark_partition_id() if n_ids < n_docs else F.lit(0)
+    draw = F.xxhash64("doc_id", "piece", "ids", copy)
 
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, sequence_length, pad_id, dtype)

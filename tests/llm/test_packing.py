@@ -16,16 +16,20 @@ from tokenizers import Tokenizer
 from cohortgauge.llm import jobs
 from cohortgauge.llm.configurations import optimal_configurations
 from cohortgauge.llm.packing import pack, plan_lots
-from cohortgauge.llm.pieces import _WordEncoder, cut_into_pieces
+from cohortgauge.llm.pieces import cut_into_pieces
 from cohortgauge.llm.token_matrices import as_matrix, best_fit, write_token_matrices
+from cohortgauge.llm.vocabularies import JsonVocabulary
 from cohortgauge.operators.frames import literal_rows
 from tests.failures import lose_executor
 from tests.llm import made_up
 
 
-def pieces_of(rows: list[tuple], tokenizer_file, size: int, end_id: int) -> Counter:
+def pieces_of(
+    rows: list[tuple], tokenizer_file, size: int, end_id: int, special_tokens: bool = True
+) -> Counter:
     """(doc_id, start, ids) from encoding each whole text on its own."""
     tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file)), Counter()
+    tokenizer.encode_special_tokens = not special_tokens
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id)
         pieces.update((doc_id, n, ids[n : n + size]) for n in range(0, len(ids), size))
@@ -54,7 +58,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, vocabularies,
     parts = [*" \n\t.,'!aZ1é\u0301Σ\u00a0\u2003漢", "  ", "s", "ll", "the", "<|endoftext|>"]
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(30)))) for n in range(3000)]
     docs = made_up.documents(spark, rows)
-    assert _WordEncoder((vocabularies / name).read_text(encoding="utf-8"), "<u4")._splits_at_words
+    assert JsonVocabulary(vocabularies / name, special_tokens=True)._splits_at_words
     assert cut(docs, vocabularies / name, 7) == pieces_of(rows, vocabularies / name, 7, 0)
 
 
@@ -98,12 +102,24 @@ def test_written_matrices_give_back_every_odd_row(odd_docs, vocabularies, tmp_pa
         padding = 512 - spans[-1][1]
         assert positions == [n for a, b in spans for n in range(b - a)] + [0] * padding
         assert ids[512 - padding :] == [9] * padding
-    assert found == pieces_of(made_up.ODD_ROWS, file, 512, 50256)
+    assert found == pieces_of(made_up.ODD_ROWS, file, 512, 50256, special_tokens=False)
+    assert (as_matrix(written) == 50256).sum() == len(made_up.ODD_ROWS)
     assert len(set(written["shard"].to_pylist())) > 1
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_matrices(odd_docs, file, path, **options)
 
 
+def test_sequences_do_not_depend_on_the_layout_of_files(spark, vocabularies, tmp_path):
+    docs = made_up.documents(spark, [(n, made_up.prose(n, 5 + n)) for n in range(100)])
+    options = {"end_id": 0, "sequence_length": 256, "shard_bytes": 2**13}
+    file = vocabularies / "byte_bpe_50k.json"
+    one, five = (
+        write_token_matrices(docs.repartition(n), file, str(tmp_path / str(n)), **options).collect()
+        for n in (1, 5)
+    )
+    assert sorted(one) == sorted(five)
+
+
 def test_best_fit_decreasing_wastes_little_on_a_corpus(spark, study_tables):
     used = [row.cu_seqlens[-1] for row in jobs.token_matrices(spark, study_tables).collect()]
     assert sum(used) / (2048 * len(used)) > 0.99
@@ -145,6 +161,28 @@ def test_plans_hold_every_piece_and_stay_small_for_any_number(seed):
     assert len(lots) < 1500
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The optimum, by trying every order in which sequences can be filled."""
+    best = {0: (1, 0)}
+    for placed in range(1, 2 ** len(lengths)):
+        earlier = [(best[placed ^ 1 << n], size) for n, size in enumerate(lengths) if placed >> n & 1]
+        best[placed] = min(
+            (count, used + size) if used + size <= capacity else (count + 1, size)
+            for (count, used), size in earlier
+        )
+    return best[2 ** len(lengths) - 1][0]
+
+
+def test_small_plans_are_optimal_or_one_sequence_over():
+    excess = Counter()
+    for seed in range(200):
+        draw = random.Random(seed)
+        lengths = draw.choices(range(draw.choice([1, 15, 25]), draw.choice([50, 101])), k=11)
+        planned = sum(lot.size for lot in plan_lots(Counter(lengths), 100, 256, 0.25))
+        excess[planned - fewest_sequences(lengths, 100)] += 1
+    assert excess.keys() <= {0, 1} and excess[0] >= 180
+
+
 def test_grouping_beats_best_fit_decreasing_where_three_pieces_should_share():
     lengths = random.Random(0).choices(range(520, 850), k=30_000)
     planned = sum(lot.size for lot in plan_lots(Counter(lengths), 2048, 256, 0.25))
