@@ -1,8 +1,8 @@
 """The corpus operators as jobs over a folder of tables, with their production settings.
 
-``source`` holds ``documents.parquet`` (doc_id, text, lang), ``labels.parquet`` (doc_id, quality,
-toxic) and ``pages.parquet`` (page_id, url, html). Vocabularies come from ``tokenizer_dir``, by
-default the folder that the environment variable ``TOKENIZER_DIR`` names.
+``source`` holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id,
+quality, toxic) and ``pages.parquet`` (page_id, url, html). Vocabularies come from
+``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -11,13 +11,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgauge.llm import byte_bpe, language, main_text, quality, toxicity
+from cohortgauge.llm import byte_bpe, language, main_text, mixing, quality, toxicity
+from cohortgauge.llm.alignment import MEASURES, align
 from cohortgauge.llm.exact_dedup import find_exact_duplicates
 from cohortgauge.llm.packing import pack
 from cohortgauge.llm.pieces import cut_into_pieces
 from cohortgauge.llm.simhash import find_near_duplicates
 from cohortgauge.llm.token_matrices import write_token_matrices
 from cohortgauge.llm.training import in_fold
+from cohortgauge.llm.vocabularies import JsonVocabulary, PieceVocabulary
 from cohortgauge.operators.frames import named
 from cohortgauge.sources.scratch import fresh_folder
 
@@ -26,6 +28,10 @@ MIN_TOXICITY = 0.5
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 SEQUENCE_LENGTH = 2048
+SOURCE_WEIGHTS = (1, 2, 3)
+MAX_EPOCHS = 3
+# A source's share of a mix is right to about one block, so short blocks serve small sources too.
+BLOCK_WORDS = 128
 
 # The number of folds, and the one that is held out of training.
 LABEL_FOLD = (5, 0)
@@ -127,6 +133,29 @@ def token_matrices(
     )
 
 
+def source_mix(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
+    """How many words of each document go into a mix, as large as the corpus, of weighted sources."""
+    docs = table(spark, source, "documents")
+    sized = docs.select("doc_id", "source", mixing.count_words("text").alias("size"))
+    weights = mixing.repeating_weights(docs.select("source"), SOURCE_WEIGHTS)
+    plan = mixing.mix(sized, weights, max_epochs=MAX_EPOCHS, block_tokens=BLOCK_WORDS, seed=seed)
+    return plan.documents
+
+
+def token_alignment(
+    spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of that."""
+    alignment = align(
+        table(spark, source, "documents"),
+        JsonVocabulary(_vocabulary(tokenizer_dir, "byte_bpe_50k.json"), special_tokens=False),
+        PieceVocabulary(_vocabulary(tokenizer_dir, "piece_bpe_32k.model")),
+        condense=lambda groups: F.sha2(groups, 256),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.col("groups")).otherwise("")
+    return alignment.documents.select("doc_id", *MEASURES, digest.alias("groups_sha256"))
+
+
 def with_quality(docs: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Add quality scores from a model that has seen no held-out label."""
     model = quality.fit(docs, _training_labels(labels, "quality"))
