@@ -100,36 +100,33 @@ def _stitched(
     chunks: DataFrame, matrices: DataFrame, name: str, neighbour: int, guess: Vector
 ) -> DataFrame:
     """Add the vector that each chunk gets from its ``neighbour``, once the passes have settled."""
-    guessed = F.lit(list(guess)).cast("array<long>")
-    state = staged(matrices.withColumn("vector", _levelled(_through("matrix", guessed))))
+    guessed = f"array({', '.join(f'{cost}L' for cost in guess)})"
+    state = staged(matrices.withColumn("vector", F.expr(_through_matrix(guessed))))
+    doubled = f"array({', '.join(_through_matrix(f'further[{column}]') for column in STATES)})"
+    is_parallel = " AND ".join(f"rerun[{n}] - rerun[0] = vector[{n}] - vector[0]" for n in STATES)
     reach = neighbour
     while True:
-        ahead = state.selectExpr(f"chunk - {reach} AS chunk", "matrix AS further", "vector AS start")
-        rerun = F.coalesce(_levelled(_through("matrix", F.col("start"))), "vector")
-        doubled = F.transform("further", lambda column: _through("matrix", column))
-        fixed_up = {
-            "is_changed": rerun != F.col("vector"),
-            "vector": rerun,
-            "matrix": F.coalesce(doubled, "matrix"),
-        }
-        state = staged(state.join(ahead, "chunk", "left").withColumns(fixed_up))
-        state = state.drop("further", "start")
-        if state.where("is_changed").isEmpty():
+        ahead = state.select(F.col("chunk") - reach, "matrix", "vector")
+        rerun = state.join(ahead.toDF("chunk", "further", "start"), "chunk", "left").selectExpr(
+            "chunk",
+            "vector",
+            f"nvl2(start, {_through_matrix('start')}, vector) AS rerun",
+            f"nvl2(further, {doubled}, matrix) AS matrix",
+        )
+        state = staged(
+            rerun.selectExpr("chunk", "matrix", "rerun AS vector", f"{is_parallel} AS has_converged")
+        )
+        if state.where("NOT has_converged").isEmpty():
             break
         reach *= 2
-    received = state.selectExpr(f"chunk - {neighbour} AS chunk", f"vector AS {name}")
-    return chunks.join(received, "chunk", "left").withColumn(name, F.coalesce(name, guessed))
+    received = state.select(F.col("chunk") - neighbour, "vector").toDF("chunk", name)
+    return chunks.join(received, "chunk", "left").withColumn(name, F.expr(f"nvl({name}, {guessed})"))
 
 
-def _through(matrix: str, vector: Column) -> Column:
-    """The min-plus product of a matrix, given by its columns, and a vector; null for null."""
-    sums = [F.zip_with(matrix, vector, lambda costs, cost: costs[row] + cost) for row in STATES]
-    return F.when(vector.isNotNull(), F.array(*map(F.array_min, sums)))
-
-
-def _levelled(vector: Column) -> Column:
-    """A vector less its smallest entry, so that vectors that differ by a constant are equal."""
-    return F.transform(vector, lambda cost: cost - F.array_min(vector))
+def _through_matrix(vector: str) -> str:
+    """SQL for the min-plus product of ``matrix``, which lists its columns, and a vector."""
+    rows = (", ".join(f"matrix[{n}][{row}] + {vector}[{n}]" for n in STATES) for row in STATES)
+    return f"array({', '.join(f'least({sums})' for sums in rows)})"
 
 
 def _favouring(state: int, margin: int) -> Vector:

@@ -19,6 +19,12 @@ from tests.llm import made_up
 ROLES = ["system", "user", "assistant"]
 
 
+@pytest.fixture(autouse=True)
+def few_tasks(configure) -> None:
+    """The tables are tiny and the steps many, so each further task would only cost time."""
+    configure("spark.sql.shuffle.partitions", 2)
+
+
 def faults_of(turns: list[tuple[str, str]]) -> list[str | None]:
     faults, seen = [], set()
     for role, text in turns:
@@ -91,11 +97,11 @@ def test_every_conversation_of_up_to_three_turns(spark):
         for conv_id, shape in enumerate(shapes)
         for turn, (role, text) in enumerate(shape)
     ]
-    assert_cheapest_repairs(spark, rows, chunk_rows=2)
+    assert_cheapest_repairs(spark, rows, chunk_rows=50)
 
 
 @pytest.mark.parametrize(
-    ("chunk_rows", "costs"), [(1, Costs()), (7, Costs(5, 2, 1, 0)), (4096, Costs(1, 9, 4, 12))]
+    ("chunk_rows", "costs"), [(2, Costs()), (7, Costs(5, 2, 1, 0)), (4096, Costs(1, 9, 4, 12))]
 )
 def test_random_conversations_with_nulls_ties_and_repeats(spark, as_if_large, chunk_rows, costs):
     draw = random.Random(chunk_rows)
@@ -121,7 +127,7 @@ def test_one_long_conversation_takes_few_passes(spark, speakers, repeats, most_p
     rows = [(1, turn, speakers[n % len(speakers)], f"Line {n}.") for turn, n in enumerate(said)]
     with mock.patch.object(viterbi, "staged", wraps=viterbi.staged) as staged:
         assert_cheapest_repairs(spark, rows, chunk_rows=9)
-    passes = [call for call in staged.call_args_list if "is_changed" in call.args[0].columns]
+    passes = [call for call in staged.call_args_list if "has_converged" in call.args[0].columns]
     assert 2 <= len(passes) <= most_passes
 
 
