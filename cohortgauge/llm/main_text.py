@@ -2,12 +2,16 @@
 
 The method follows Pasternack and Roth, "Extracting article text from the web with maximum
 subsequence segmentation" (2009). Every word scores above zero and every tag below, and one scan
-finds the stretch with the highest sum. A perceptron learns the weights from labelled pages. It
-works on their logarithms, so no weight ever changes its sign.
+finds the stretch with the highest sum. What an element's name, role and classes hint at scales all
+scores within it, so a wrapper around a whole page changes nothing, whatever it is called. Blocks
+of the chosen stretch that weigh far less than its best, such as adverts, are then left out.
+
+A perceptron learns the weights of kinds and hints from labelled pages, starting from the priors
+below. It works on logarithms, so no score ever changes its sign.
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import product
@@ -16,7 +20,7 @@ from math import exp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortgauge.llm.markup import Token, blocks_of, tokens_of
+from cohortgauge.llm.markup import ARTICLE_WORDS, Block, Page, read_page
 from cohortgauge.llm.tasks import Shared, over_texts
 from cohortgauge.operators.frames import named
 from cohortgauge.sources.scratch import staged
@@ -29,47 +33,96 @@ PRIOR_SCORES = {
     "inline": -0.05,
     "prose": -0.4,
     "leaf": -1.0,
-    "furniture": -2.0,
     "container": -12.0,
     "article": -12.0,
 }
+# Elements, ARIA roles and words of class names that surely or maybe mark what is not the article,
+# and the logarithms of the factors that they and the marks of an article start with.
+_SURELY_OTHER = """<aside> <dialog> <footer> <form> <header> <menu> <nav> role=alert role=alertdialog
+    role=banner role=complementary role=contentinfo role=dialog role=form role=menu role=navigation
+    role=search ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent
+    cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter
+    pagination popup promo replies reply sidebar signup sponsor sponsored subscribe""".split()
+_MAYBE_OTHER = "aside banner foot notice related share social widget".split()
+PRIOR_HINTS = {
+    **dict.fromkeys(_SURELY_OTHER, -7.0),
+    **dict.fromkeys(_MAYBE_OTHER, -3.5),
+    **dict.fromkeys(sorted(ARTICLE_WORDS), 1.0),
+    **dict.fromkeys(["<article>", "role=article"], 1.0),
+    **dict.fromkeys(["<main>", "role=main"], 7.0),
+}
 # Inside the element that a page declares as its article, tags cost this share of their score.
 # Outside it, words earn this share.
 _DISCOUNT = 0.02
+# A page has no main text unless some stretch scores this much: half a plain word.
+_LEAST_SCORE = 0.5
+# A block is left out if it is scaled down to less than this share of the stretch's best block.
+_LEAST_SCALE = 0.12
 
 _EPOCHS = 2
-_FIRST_STEP = 0.1
-_MAX_LOG_FACTOR = 4.0
+_FIRST_STEPS = {"kind": 0.1, "hint": 0.5}
+_MAX_LOG_FACTORS = {"kind": 4.0, "hint": 8.0}
 _DRAWS = 2**53
 
 
 @dataclass(frozen=True)
 class Weights:
-    """The logarithms of what learning multiplies prior scores by, per kind and per element."""
-
-    log_factors: Mapping[object, float] = field(default_factory=dict)
-
-    def best_region(self, tokens: list[Token]) -> range:
-        """The stretch with the highest total score: the first if there are several."""
-        learned, declared = self.log_factors.get, _declared_article(tokens)
-        best, best_total = range(0), 0.0
-        start, total = 0, 0.0
-        for place, (kind, detail, text, _, article) in enumerate(tokens):
-            if total <= 0:
-                start, total = place, 0.0
-            weight = PRIOR_SCORES[kind] * exp(learned(kind, 0) + learned((kind, detail), 0))
-            if declared and (article == declared) == (text is None):
-                weight *= _DISCOUNT
-            total += weight if text is None else weight * _n_words(text)
-            if total > best_total:
-                best, best_total = range(start, place + 1), total
-        return best
-
-    def main_text(self, page: bytes) -> str:
-        """The whole blocks that the best region touches."""
-        tokens = tokens_of(page.decode("utf-8-sig", errors="replace"))
-        region = self.best_region(tokens)
-        return "\n\n".join(text for span, text in blocks_of(tokens) if _overlap(span, region))
+    """The logarithms of what learning multiplies priors by, for ("kind", name) or ("hint", name)."""
+
+    log_factors: Mapping[tuple[str, str], float] = field(default_factory=dict)
+
+    def main_text(self, source: bytes) -> str:
+        """The ``main_blocks`` of a page's markup."""
+        return _joined(self.main_blocks(read_page(source.decode("utf-8-sig", errors="replace"))))
+
+    def main_blocks(self, page: Page) -> list[Block]:
+        """The whole blocks that the best stretch touches, without those that interrupt it."""
+        scales = self.scales(page)
+        scores = self._scores(page, scales)
+        stretch = best_stretch(scores)
+        if sum(scores[stretch.start : stretch.stop]) < _LEAST_SCORE:
+            return []
+        touched = [block for block in page.blocks if _overlap(block.span, stretch)]
+        return _without_interruptions(page, touched, scales)
+
+    def scales(self, page: Page) -> list[float]:
+        """The factor within each element. Good hints make up for bad ones around, but no more."""
+        logs = [0.0]
+        for element in page.elements[1:]:
+            pull = sum(
+                strength * (PRIOR_HINTS.get(hint, 0) + self.log_factors.get(("hint", hint), 0))
+                for hint, strength in element.hints.items()
+            )
+            logs.append(min(logs[element.parent] + pull, 0))
+        return list(map(exp, logs))
+
+    def _scores(self, page: Page, scales: list[float]) -> list[float]:
+        learned, declared = self.log_factors.get, _declared_article(page, scales)
+        of_kind = {k: prior * exp(learned(("kind", k), 0)) for k, prior in PRIOR_SCORES.items()}
+        scores = []
+        for number, text, _ in page.tokens:
+            element = page.elements[number]
+            if text is None:
+                score = of_kind[element.kind]
+                is_discounted = element.article == declared != number
+            else:
+                score = of_kind[element.text_kind] * _n_words(text)
+                is_discounted = element.article != declared
+            scores.append(score * scales[number] * (_DISCOUNT if declared and is_discounted else 1))
+        return scores
+
+
+def best_stretch(scores: Iterable[float]) -> range:
+    """The places of the stretch with the highest total above 0: the first if there are several."""
+    best, best_total = range(0), 0.0
+    start, total = 0, 0.0
+    for place, score in enumerate(scores):
+        if total <= 0:
+            start, total = place, 0.0
+        total += score
+        if total > best_total:
+            best, best_total = range(start, place + 1), total
+    return best
 
 
 def extract(
@@ -123,60 +176,96 @@ def _learn(labelled: list[tuple[str, str]]) -> Weights:
     """Pages are read without their declared article, and blind, to serve for pages like that."""
     log_factors: Counter = Counter()
     lessons = list(product(range(_EPOCHS), labelled, [False, True]))
-    for done, (_, (page, known), blind) in enumerate(lessons):
-        hidden = {"article": 0, "detail": None} if blind else {"article": 0}
-        tokens = [token._replace(**hidden) for token in tokens_of(page, blind=blind)]
-        step = _FIRST_STEP * (1 - done / len(lessons))
-        for feature, pull in _corrections(tokens, known, Weights(log_factors)).items():
-            moved = log_factors[feature] + step * max(-1, min(pull, 1))
-            log_factors[feature] = max(-_MAX_LOG_FACTOR, min(moved, _MAX_LOG_FACTOR))
+    for done, (_, (source, known), blind) in enumerate(lessons):
+        page = read_page(source, blind=blind)
+        for element in page.elements:
+            element.article = 0
+        for (family, name), pull in _corrections(page, known, Weights(log_factors)).items():
+            step = _FIRST_STEPS[family] * (1 - done / len(lessons)) * _clipped(pull, 1)
+            moved = log_factors[family, name] + step
+            log_factors[family, name] = _clipped(moved, _MAX_LOG_FACTORS[family])
     return Weights(dict(log_factors))
 
 
-def _corrections(tokens: list[Token], known: str, weights: Weights) -> Counter:
+def _corrections(page: Page, known: str, weights: Weights) -> Counter:
     """Missed words should weigh more and missed tags less; wrongly taken ones the other way."""
-    blocks, region = list(blocks_of(tokens)), weights.best_region(tokens)
-    truth = _place_of(known, blocks)
-    found = _covering([span for span, _ in blocks if _overlap(span, region)])
+    truth, found = _blocks_like(known, page.blocks), weights.main_blocks(page)
     pulls: Counter = Counter()
-    for place in set(truth).symmetric_difference(found) if truth else ():
-        kind, detail, text, _, _ = tokens[place]
-        if text is None or not text.isspace():
-            pull = 1 if (place in truth) == (text is not None) else -1
-            # Plain text is the unit in which all other scores are measured.
-            pulls[kind] += pull * (kind != "text")
-            pulls[kind, detail] += pull * (detail is not None)
+    if not truth:
+        return pulls
+    true_places = _covering(truth)
+    for place in set(true_places).symmetric_difference(_covering(found)):
+        number, text, _ = page.tokens[place]
+        kind = page.elements[number].kind if text is None else page.elements[number].text_kind
+        # Plain text is the unit in which all other scores are measured.
+        if kind != "text" and not (text and text.isspace()):
+            pulls["kind", kind] += 1 if (place in true_places) == (text is not None) else -1
+
+    too_weak = _elements_around(page, set(truth).difference(found))
+    too_strong = _elements_around(page, found) - _elements_around(page, truth)
+    for sign, numbers in (1, too_weak), (-1, too_strong):
+        for number in sorted(numbers):
+            for hint, strength in page.elements[number].hints.items():
+                pulls["hint", hint] += sign * strength
     return pulls
 
 
-def _place_of(known: str, blocks: list[tuple[range, str]]) -> range:
-    """The tokens from the first to the last block that a known main text lines up with."""
+def _elements_around(page: Page, blocks: Iterable[Block]) -> set[int]:
+    numbers = set()
+    for block in blocks:
+        number = _element_of(page, block)
+        while number not in numbers:
+            numbers.add(number)
+            number = page.elements[number].parent
+    return numbers
+
+
+def _blocks_like(known: str, blocks: list[Block]) -> list[Block]:
+    """The blocks that a known main text lines up with."""
     wanted = [" ".join(block.split()) for block in known.split("\n\n")]
-    matches = SequenceMatcher(None, [text for _, text in blocks], wanted).get_matching_blocks()
-    return _covering([span for at, _, size in matches for span, _ in blocks[at : at + size]])
+    matches = SequenceMatcher(None, [block.text for block in blocks], wanted).get_matching_blocks()
+    return [block for start, _, size in matches for block in blocks[start : start + size]]
+
+
+def _without_interruptions(page: Page, blocks: list[Block], scales: list[float]) -> list[Block]:
+    scaled = [(scales[_element_of(page, block)], block) for block in blocks]
+    best, _ = max(scaled, key=lambda pair: pair[0] * len(pair[1].text), default=(0, None))
+    return [block for scale, block in scaled if scale >= _LEAST_SCALE * best]
 
 
-def _declared_article(tokens: list[Token]) -> int:
-    """The article element with most text, if it has the title or most of the page; otherwise 0."""
+def _declared_article(page: Page, scales: list[float]) -> int:
+    """The article element with most scaled text, if it has a title or most of the page; else 0."""
     sizes: Counter[int] = Counter()
-    titled = set()
-    for kind, _, text, _, article in tokens:
-        if text is not None and kind != "link text":
-            sizes[article] += len(text.strip())
-        if kind == "title text":
-            titled.add(article)
+    titled = {e.article for e in page.elements if e.text_kind == "title text" and e.n_characters}
+    for number, text, _ in page.tokens:
+        if text is not None and page.elements[number].text_kind != "link text":
+            sizes[page.elements[number].article] += len(text.strip()) * scales[number]
     largest = max(sorted(sizes.keys() - {0}), key=sizes.get, default=0)
-    return largest if largest in titled or 2 * sizes[largest] > sizes.total() else 0
+    needed = _DISCOUNT if largest in titled else 0.5
+    return largest if sizes[largest] > needed * sizes.total() else 0
 
 
-def _declared_text(page: bytes) -> str | None:
-    tokens = tokens_of(page.decode("utf-8-sig", errors="replace"))
-    if declared := _declared_article(tokens):
-        blocks = blocks_of(tokens)
-        return "\n\n".join(text for span, text in blocks if tokens[span.start].article == declared)
+def _declared_text(source: bytes) -> str | None:
+    page = read_page(source.decode("utf-8-sig", errors="replace"))
+    scales = Weights().scales(page)
+    if declared := _declared_article(page, scales):
+        own = [b for b in page.blocks if page.elements[_element_of(page, b)].article == declared]
+        return _joined(_without_interruptions(page, own, scales))
     return None
 
 
+def _element_of(page: Page, block: Block) -> int:
+    return page.tokens[block.span.start].element
+
+
+def _joined(blocks: Iterable[Block]) -> str:
+    return "\n\n".join(block.text for block in blocks)
+
+
+def _clipped(value: float, limit: float) -> float:
+    return max(-limit, min(value, limit))
+
+
 def _n_words(text: str) -> int:
     """Words, or a tenth of the characters for scripts that do not put spaces between them."""
     words = text.split()
@@ -187,5 +276,5 @@ def _overlap(left: range, right: range) -> bool:
     return left.start < right.stop and right.start < left.stop
 
 
-def _covering(spans: list[range]) -> range:
-    return range(spans[0].start, spans[-1].stop) if spans else range(0)
+def _covering(blocks: Sequence[Block]) -> range:
+    return range(blocks[0].span.start, blocks[-1].span.stop) if blocks else range(0)

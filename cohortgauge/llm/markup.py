@@ -3,41 +3,26 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
 # Element names, by how the HTML standard parses or lays them out.
 _RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_CONTROLS_AND_MEDIA = set("audio button canvas object select svg template video".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure hr li ol p pre summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-_CONTAINERS = set(
-    "article aside body center details dialog div fieldset footer form header hgroup html legend "
-    "main menu nav section".split()
-)
+_LANDMARKS = set("article aside dialog footer form header main menu nav".split())
+_CONTAINERS = _LANDMARKS | set("body center details div fieldset hgroup html legend section".split())
 _TEXT_KINDS = {"a": "link text", "h1": "title text"}
 
-# Elements, ARIA roles and words in class names that mark what is not the article.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header menu nav object select svg template "
-    "video".split()
-)
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright foot footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar signup social "
-    "sponsor sponsored subscribe widget".split()
-)
 # With one of these words in its class name, a header is the article's own.
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # What follows one of these words in a class name is something that the element has or is about.
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 
@@ -51,51 +36,61 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.I) for name in _RAW_TEXT}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*")
 
 
-class Token(NamedTuple):
-    """A run of text, or a tag if ``text`` is None.
+@dataclass(slots=True)
+class Element:
+    """An element, with the broad ``kind`` of its tags and the ``text_kind`` of its words.
 
-    Its weight depends on its broad ``kind`` and on ``detail``: the name and class of its element
-    or, for text, of the nearest container or classed element. ``article`` numbers the innermost
-    element around it that claims to be the main content; 0 stands for none.
+    ``hints`` says what its name, role, classes and id suggest about it, each with a strength up
+    to 1. ``article`` numbers the innermost element, itself included, that claims to be the main
+    content; 0 stands for none.
     """
 
-    kind: str
-    detail: str
+    name: str
+    kind: str = "container"
+    text_kind: str = "text"
+    parent: int = 0
+    article: int = 0
+    hints: dict[str, float] = field(default_factory=dict)
+    is_hidden: bool = False
+    holds_blocks: bool = False
+    n_characters: int = 0
+
+
+class Token(NamedTuple):
+    """A run of text directly within an element, or one of its tags if ``text`` is None."""
+
+    element: int
     text: str | None = None
     ends_block: bool = False
-    article: int = 0
 
 
-@dataclass(slots=True)
-class _Element:
-    """An open element. ``text_kind``, ``text_detail`` and ``article`` apply to what it holds."""
+class Block(NamedTuple):
+    """Text that is laid out as one block, with single spaces, and the places of its tokens."""
 
-    name: str
-    text_kind: str = "text"
-    text_detail: str = ""
-    article: int = 0
-    first_token: int = 0
-    first_character: int = 0
-    holds_title: bool = False
-    holds_blocks: bool = False
+    span: range
+    text: str
+
+
+class Page(NamedTuple):
+    """All that a reader could see of a page. Element 0 is the page itself."""
 
+    elements: list[Element]
+    tokens: list[Token]
+    blocks: list[Block]
 
-def tokens_of(page: str, *, blind: bool = False) -> list[Token]:
-    """The tags and texts of a page. Each piece of furniture, such as a menu, is one tag.
 
-    Unclosed elements end with their parent, stray end tags are ignored, and scripts, styles and
-    comments leave nothing. Read ``blind``, the page is as if it had no attributes and ``div`` for
-    every container: it has no furniture and declares no article.
+def read_page(source: str, *, blind: bool = False) -> Page:
+    """Read a page, leaving out only scripts, styles, comments, controls and hidden elements.
+
+    Unclosed elements end with their parent, and stray end tags are ignored. Read ``blind``, the
+    page is as if it had ``div`` for every container and gave no hints.
     """
-    reader = _Reader()
-    for is_end, name, content in _events(page):
-        if blind and name:
-            name, content = "div" if name in _CONTAINERS else name, ""
+    reader = _Reader(blind)
+    for is_end, name, content in _events(source):
         if not name:
             reader.add_text(content)
         elif is_end:
@@ -105,21 +100,6 @@ def tokens_of(page: str, *, blind: bool = False) -> list[Token]:
     return reader.finish()
 
 
-def blocks_of(tokens: Iterable[Token]) -> Iterator[tuple[range, str]]:
-    """The blocks that have text: the places of their tokens, and that text with single spaces."""
-    parts: list[str] = []
-    first = last = None
-    for place, token in enumerate([*tokens, Token("container", "", ends_block=True)]):
-        if token.text is not None:
-            parts.append(token.text)
-            if not token.text.isspace():
-                first, last = place if first is None else first, place
-        elif token.ends_block:
-            if first is not None:
-                yield range(first, last + 1), " ".join("".join(parts).split())
-            parts, first = [], None
-
-
 def _events(page: str) -> Iterator[tuple[bool, str, str]]:
     """(is an end tag, name, attributes) for a tag, and (False, "", text) for text."""
     position = 0
@@ -138,56 +118,59 @@ def _events(page: str) -> Iterator[tuple[bool, str, str]]:
         yield False, "", page[position:]
 
 
-def _name_words(names: str) -> Iterator[str]:
-    """The words in class names that say what an element is: ``post`` in ``post-with-sidebar``."""
-    for name in names.split():
-        words = map(str.lower, _NAME_WORD.findall(name))
-        yield from takewhile(lambda word: word not in _QUALIFIERS, words)
-
-
-def _classified(name: str, attribute_text: str, in_article: bool, in_code: bool) -> tuple[str, str]:
-    """The kind of an element, and its name with its class, or else its id."""
-    found = _ATTRIBUTE.findall(attribute_text)
-    attributes = {key.lower(): "".join(values) for key, *values in found}
-    # The id of an article's heading repeats its words, and classes within code only colour it.
-    own_id = "" if in_article and name in _HEADINGS else attributes.get("id", "")
-    words = set() if in_code else set(_name_words(f"{attributes.get('class', '')} {own_id}"))
-    role = attributes.get("role", "").lower()
-
-    signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([name])
-    if in_article or _ARTICLE_WORDS.intersection(words):
-        signs.discard("header")
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if name == "main" or role == "main":
-        kind = "article"
-    elif name not in ("html", "body") and (signs or is_hidden or role in _FURNITURE_ROLES):
-        kind = "furniture"
-    elif "article" in (name, role):
-        kind = "article"
-    else:
-        kind = "prose" if name in _PROSE else "container" if name in _CONTAINERS else "inline"
-    label = _SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
-    return kind, ".".join([name, *label.split()])
+def _blocks(tokens: list[Token]) -> Iterator[Block]:
+    parts: list[str] = []
+    first = last = None
+    for place, token in enumerate([*tokens, Token(0, ends_block=True)]):
+        if token.text is not None:
+            parts.append(token.text)
+            if not token.text.isspace():
+                first, last = place if first is None else first, place
+        elif token.ends_block:
+            if first is not None:
+                yield Block(range(first, last + 1), " ".join("".join(parts).split()))
+            parts, first = [], None
+
+
+def _hints(name: str, attributes: dict[str, str], in_article: bool) -> dict[str, float]:
+    """The last word of a class name says what a thing is, so the words before it count less."""
+    if name in ("html", "body"):
+        return {}
+    # The id of a heading only repeats its words.
+    own_id = "" if name in _HEADINGS else attributes.get("id", "")
+    hints: dict[str, float] = {}
+    for label in f"{attributes.get('class', '')} {own_id}".split():
+        words = map(str.lower, _NAME_WORD.findall(label))
+        words = list(takewhile(lambda word: word not in _QUALIFIERS, words))
+        for word in words:
+            hints[word] = max(hints.get(word, 0), 1 if word == words[-1] else 1 / len(words))
+    if role := attributes.get("role"):
+        hints[f"role={role.lower()}"] = 1
+    if name in _LANDMARKS:
+        hints[f"<{name}>"] = 1
+    if in_article or ARTICLE_WORDS.intersection(hints):
+        hints.pop("header", None)
+        hints.pop("<header>", None)
+    return hints
 
 
 class _Reader:
     """Follows the open elements of one page and collects its tokens."""
 
-    def __init__(self) -> None:
+    def __init__(self, blind: bool):
+        self._blind = blind
+        self._elements = [Element("")]
         self._tokens: list[Token] = []
-        self._open = [_Element("")]
+        self._innermost = 0
         self._n_open: Counter[str] = Counter()
-        self._n_characters = 0
-        self._furniture: dict[int, tuple[_Element, int, int]] = {}
 
     def add_text(self, source: str) -> None:
+        around = self._elements[self._innermost]
         if "&" in source:
             source = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source))
-        if source:
-            around = self._open[-1]
-            token = Token(around.text_kind, around.text_detail, source, article=around.article)
-            self._tokens.append(token)
-            self._n_characters += len(source.strip())
+        if source and not around.is_hidden:
+            self._tokens.append(Token(self._innermost, source))
+            around.n_characters += len(source.strip())
 
     def start(self, name: str, attributes: str) -> None:
         if name == "br":
@@ -195,66 +178,79 @@ class _Reader:
         is_block = name in _PROSE or name in _CONTAINERS
         if is_block:
             self.end("p")
-        if name in ("a", "li", "dd", "dt", "td", "th") and self._open[-1].name == name:
+        is_in_its_like = self._elements[self._innermost].name == name
+        if is_in_its_like and name in ("a", "li", "dd", "dt", "td", "th"):
             self.end(name)
-        around = self._open[-1]
-        in_code = not is_block and self._n_open["pre"] + self._n_open["code"] > 0
-        kind, detail = _classified(name, attributes, around.article > 0, in_code)
-        place = len(self._tokens)
-        self._tokens.append(Token(kind, detail, None, is_block, around.article))
+        self._open(name, attributes)
         if name in _VOID or attributes.endswith("/") and not (is_block or name == "a"):
-            return
-        names_its_text = name in _CONTAINERS or detail != name
-        element = _Element(
-            name,
-            text_kind=_TEXT_KINDS.get(name, around.text_kind),
-            text_detail=detail if names_its_text else around.text_detail,
-            article=place + 1 if kind == "article" else around.article,
-            first_token=place,
-            first_character=self._n_characters,
-            holds_title=name in ("h1", "main"),
-        )
-        self._open.append(element)
-        self._n_open[name] += 1
+            self._close()
 
     def end(self, name: str) -> None:
         while self._n_open[name] and self._close() != name:
             pass
 
-    def finish(self) -> list[Token]:
-        while len(self._open) > 1:
+    def finish(self) -> Page:
+        while self._innermost:
             self._close()
-        tokens, place = [], 0
-        while place < len(self._tokens):
-            tokens.append(self._tokens[place])
-            if place in self._furniture:
-                element, last_token, n_characters = self._furniture[place]
-                # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
-                if not (element.holds_title and 2 * n_characters > self._n_characters):
-                    place = last_token
-            place += 1
-        return tokens
+        for element in self._elements:
+            # Some sites wrap whole pages in a form, so it counts by how little of one it holds.
+            if "<form>" in element.hints and element.n_characters:
+                element.hints["<form>"] = 1 - element.n_characters / self._elements[0].n_characters
+        return Page(self._elements, self._tokens, list(_blocks(self._tokens)))
+
+    def _open(self, name: str, attribute_text: str) -> None:
+        found = _ATTRIBUTE.findall(attribute_text)
+        attributes = {key.lower(): "".join(values) for key, *values in found}
+        around, number = self._elements[self._innermost], len(self._elements)
+        hints = {} if self._blind else _hints(name, attributes, around.article > 0)
+        kind = "prose" if name in _PROSE else "container" if name in _CONTAINERS else "inline"
+        if hints.keys() & {"<article>", "<main>", "role=article", "role=main"}:
+            kind = "article"
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_hidden = name in _CONTROLS_AND_MEDIA or is_hidden and name not in ("html", "body")
+        element = Element(
+            name,
+            kind,
+            text_kind=_TEXT_KINDS.get(name, around.text_kind),
+            parent=self._innermost,
+            article=number if kind == "article" else around.article,
+            hints=hints,
+            is_hidden=is_hidden or around.is_hidden,
+        )
+        self._elements.append(element)
+        self._innermost = number
+        self._n_open[name] += 1
+        self._add_tag()
+
+    def _close(self) -> str:
+        self._add_tag()
+        element = self._elements[self._innermost]
+        around = self._elements[element.parent]
+        self._innermost = element.parent
+        self._n_open[element.name] -= 1
+        around.n_characters += element.n_characters
+        around.holds_blocks |= element.holds_blocks or element.kind != "inline"
+        if element.kind == "container" and not element.holds_blocks:
+            element.kind = "leaf"
+        elif element.name in ("td", "li") and element.kind == "prose" and element.holds_blocks:
+            element.kind = "container"
+        elif element.kind == "inline" and not element.holds_blocks:
+            # Words within a sentence stand or fall with it, whatever their class.
+            element.hints = {}
+        return element.name
+
+    def _add_tag(self) -> None:
+        element = self._elements[self._innermost]
+        if not element.is_hidden:
+            self._tokens.append(Token(self._innermost, ends_block=element.kind != "inline"))
 
     def _line_break(self) -> None:
         """One break is white space, and a second in a row starts a new block."""
+        around = self._elements[self._innermost]
+        if around.is_hidden:
+            return
         recent = [token for token in self._tokens[-3:] if not (token.text or "").isspace()]
-        is_second = bool(recent) and recent[-1][:2] == ("inline", "br")
-        self._tokens.append(Token("inline", "br", None, is_second, self._open[-1].article))
+        is_second = bool(recent) and self._elements[recent[-1].element].name == "br"
+        self._tokens.append(Token(len(self._elements), ends_block=is_second))
+        self._elements.append(Element("br", "inline", parent=self._innermost))
         self.add_text(" ")
-
-    def _close(self) -> str:
-        element = self._open.pop()
-        self._n_open[element.name] -= 1
-        self._open[-1].holds_title |= element.holds_title
-        tag = self._tokens[element.first_token]
-        self._open[-1].holds_blocks |= element.holds_blocks or tag.ends_block
-        if tag.kind == "container" and not element.holds_blocks:
-            tag = tag._replace(kind="leaf")
-        elif tag.kind == "prose" and element.holds_blocks and element.name in ("td", "li"):
-            tag = tag._replace(kind="container")
-        self._tokens[element.first_token] = tag
-        if tag.kind == "furniture":
-            size = self._n_characters - element.first_character
-            self._furniture[element.first_token] = element, len(self._tokens), size
-        self._tokens.append(tag)
-        return element.name

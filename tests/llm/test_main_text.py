@@ -8,13 +8,13 @@ from itertools import combinations
 import pytest
 
 from cohortgauge.llm import jobs, main_text
-from cohortgauge.llm.markup import Token
 from cohortgauge.operators.frames import literal_rows
 from tests.llm import made_up
 
 FIRST, SECOND, CHATTER = (" ".join(made_up.prose(n, 40 * n).split()) for n in (1, 2, 3))
 MENU = "<ul>" + "<li><a href='/a>b'>Some section</a>" * 8 + "</ul>"
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
+UNTITLED = STORY.replace("h1", "h2")
 ARTICLE = f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd."
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>
@@ -31,8 +31,15 @@ LAYOUTS = {
     "unmarked neighbours": f"""<div><p>{CHATTER}</div><main><article>{STORY}</article>
         <section><p>{FIRST}</section></main><div><p>{CHATTER}</div>""",
     "qualified classes": f"""<div class="page withSidebar"><article class="has-comments tag-social">
-        {STORY.replace("h1", "h2")}</article><div class="sidebar-with-tabs">{CHATTER}</div>""",
+        {UNTITLED}</article><div class="sidebar-with-tabs">{CHATTER}</div>""",
     "anchored heading": f"<article>{STORY.replace('<h1>', '<h1 id=social-policy>')}</article>",
+    "misnamed wrapper": f'<div class="content-sidebar-wrap"><article>{UNTITLED}</article></div>',
+    "page-wide form": f'<p>Skip to the text</p><form id="f"><div>{UNTITLED}</div></form>',
+    "long footer": f"<form><article>{STORY}</article></form><footer>{CHATTER * 9}</footer>",
+    "topical section": f"""<article><h1>Title</h1><p>{FIRST}<section id="related-work"><p>{SECOND}
+        </section><div class=related>{CHATTER}</div><p>End.</article>""",
+    "topical class": f'<div>{MENU}</div><article class="post topic-social-care">{UNTITLED}',
+    "many comments": f"<div>{STORY}</div><ol class=comment-list>{f'<li><p>{CHATTER}' * 20}</ol>",
     "players": f"<article>{STORY}<video>Cannot play</video><noframes>{CHATTER}</noframes>",
     "scripts": f"""<HEAD><TITLE>{CHATTER}</TITLE><style>p > a {{}}</style></HEAD>
         <!-- <p>{CHATTER} --><SCRIPT>let a = "</p><p>{CHATTER}";</SCRIPT>
@@ -57,6 +64,7 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         ("<ul><li>one two<li>three four</ul></div></p>", "one two\n\nthree four"),
         ("<pre>n = 1 <span class=comment># one</span></pre>", "n = 1 # one"),
         ("<p>one <script src=/js/>let a;</script>two <script src='a.js'/>three", "one two three"),
+        ('<p>See <a class="related-link">the report</a> <i class=ad>now</i>.', "See the report now."),
         ("no markup at all", "no markup at all"),
         ("<p>cut off in a <a href='ta", "cut off in a"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
@@ -74,12 +82,42 @@ def test_much_broken_markup_neither_recurses_nor_stalls(debris):
 
 def test_the_scan_finds_the_best_of_all_stretches():
     draw = random.Random(0)
-    kinds = [Token("leaf", ""), Token("furniture", ""), Token("text", "", "a b c")]
     for _ in range(100):
-        tokens = draw.choices(kinds, k=25)
-        scores = [3 if token.text else main_text.PRIOR_SCORES[token.kind] for token in tokens]
+        scores = draw.choices([-1, -2, 3], k=25)
         best = max(0, *(sum(scores[a:b]) for a, b in combinations(range(26), 2)))
-        assert sum(scores[n] for n in main_text.Weights().best_region(tokens)) == best
+        assert sum(scores[n] for n in main_text.best_stretch(scores)) == best
+
+
+def test_labelled_pages_overrule_the_priors(spark):
+    def page(n: int) -> tuple[str, str]:
+        first, second = (" ".join(made_up.prose(n + size, size).split()) for size in (90, 45))
+        markup = f"<div><p>{first}<div class=cookies>{second}</div></div><footer>{CHATTER}"
+        return markup, f"{first}\n\n{second}"
+
+    weights = main_text.fit(literal_rows(spark, map(page, range(30)), "html string, text string"))
+    markup, recipe = page(99)
+    assert extracted(markup) != recipe == extracted(markup, weights)
+
+
+def test_the_job_needs_both_its_scan_and_its_learned_weights(spark, tmp_path, monkeypatch):
+    def page(n: int) -> tuple[str, str]:
+        story, blurb = (" ".join(made_up.prose(n + size, size).split()) for size in (150, 90))
+        tag = "article" if n % 2 else "div"
+        return f"<div>{MENU}</div><{tag}><p>{story}</{tag}><div class=teaser><p>{blurb}", story
+
+    def n_right() -> int:
+        found = jobs.page_texts(spark, str(tmp_path)).collect()
+        return sum(row.text == page(row.page_id)[1] for row in found)
+
+    rows = [(n, None, page(n)[0]) for n in range(40)]
+    pages = literal_rows(spark, rows, "page_id long, url string, html string")
+    pages.coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    assert n_right() == 40
+    with monkeypatch.context() as patch:
+        patch.setattr(main_text, "_EPOCHS", 0)
+        assert n_right() == 20
+    monkeypatch.setattr(main_text, "best_stretch", lambda scores: range(len(scores)))
+    assert n_right() == 0
 
 
 def test_labelled_pages_teach_what_a_site_puts_beside_its_articles(spark):
