@@ -58,7 +58,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def languages(spark: SparkSession, source: str) -> DataFrame:
     """The language of each document, and whether that answer is too doubtful to rely on."""
-    return with_language(table(spark, source, "documents"), "answer").select(
+    docs = table(spark, source, "documents")
+    return language.identify(docs, language_model(docs), output="answer").select(
         "doc_id",
         in_fold("doc_id", *LANGUAGE_FOLD).alias("held_out"),
         F.col("answer.lang").alias("lang_pred"),
@@ -162,10 +163,9 @@ def with_quality(docs: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     return quality.score(docs, model, output=output)
 
 
-def with_language(docs: DataFrame, output: str) -> DataFrame:
-    """Add the language according to a model that has seen no held-out document."""
-    model = language.fit(docs.where(~in_fold("doc_id", *LANGUAGE_FOLD)))
-    return language.identify(docs, model, output=output)
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the documents' languages that has seen no held-out document."""
+    return language.fit(docs.where(~in_fold("doc_id", *LANGUAGE_FOLD)))
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -50,12 +50,13 @@ def fit(
     text: str = "text",
     language: str = "lang",
     limit: SampleLimit = SampleLimit(rows=8000, text_bytes=2**23),
-    dimensions: int = 8,
+    dimensions_per_bit: int = 4,
 ) -> LanguageModel:
     """Learn from a sample, within ``limit``, of the documents whose ``language`` is not null.
 
-    All languages weigh the same, and a repeated text counts once. A fifth of the sample is kept
-    back for calibration. Without labelled documents the model answers ``und`` throughout.
+    Every language is learned and weighs the same, and a repeated text counts once. The embeddings
+    grow with the bits that it takes to name a language. A fifth of the sample is kept back for
+    calibration. Without labelled documents the model answers ``und`` throughout.
     """
     label = F.col(language).cast("string")
     key = F.struct(doc_id, label.alias("label"))
@@ -63,6 +64,7 @@ def fit(
     if not sample.classes:
         return LanguageModel([])
 
+    dimensions = dimensions_per_bit * max((len(sample.classes) - 1).bit_length(), 2)
     kept_back = sample.for_calibration
     texts = list(compress(sample.texts, ~kept_back))
     classifier = fit_classifier(texts, sample.targets[~kept_back], SUBWORDS, dimensions)

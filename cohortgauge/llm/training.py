@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgauge.llm.tasks import utf8
-from cohortgauge.operators.frames import literal_rows
+from cohortgauge.operators.frames import literal_rows, named
+from cohortgauge.operators.ranking import top_rows
 from cohortgauge.sources.scratch import staged
 
 _DRAWS = 2**53
@@ -18,13 +19,13 @@ _DRAWS = 2**53
 class SampleLimit:
     """The most that a classifier is fitted on, however large the corpus.
 
-    The ``classes`` most frequent labels share ``rows`` and ``text_bytes`` evenly. Texts are taken
-    whole or not at all.
+    All labels share ``rows`` and ``text_bytes`` evenly, and bytes that one leaves go to the others.
+    Texts are taken whole. No label is lost: one with no text that fits gets its shortest all the
+    same, and more labels than ``rows`` are refused.
     """
 
     rows: int
     text_bytes: int
-    classes: int = 256
 
 
 @dataclass(frozen=True)
@@ -64,29 +65,29 @@ def draw_sample(texts: DataFrame, labels: DataFrame, limit: SampleLimit) -> Samp
     """
     texts = texts.toDF("id", "text")
     labels = labels.toDF("id", "label").where("id IS NOT NULL AND label IS NOT NULL").distinct()
-    labels = staged(labels.join(texts.select("id").distinct(), "id", "semi"))
-    frequent = labels.groupBy("label").count().orderBy(F.desc("count"), "label")
-    counts = dict(frequent.limit(limit.classes).collect())
-    if not counts:
+    labels = labels.join(texts.select("id").distinct(), "id", "semi")
+    labels = staged(labels.withColumn("draw", F.pmod(F.xxhash64("id"), _DRAWS) / _DRAWS))
+    classes = labels.groupBy("label").agg(*named(count=F.count("*"), least=F.min("draw")))
+    found = classes.take(limit.rows + 1)
+    if len(found) > limit.rows:
+        raise ValueError(f"a sample of {limit.rows} rows cannot hold all labels; raise its limit")
+    if not found:
         return Sample([], np.zeros(0, int), [], np.zeros(0))
+    counts, quota = {label: count for label, count, _ in found}, limit.rows // len(found)
 
-    count_of = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
-    place = F.pmod(F.xxhash64("id"), _DRAWS) / _DRAWS * count_of[F.col("label")]
-    drawn = labels.where(place < limit.rows / len(counts)).orderBy(place, "label").limit(limit.rows)
-    examples = texts.join(F.broadcast(drawn), "id").select(utf8("text").alias("text"), "label")
+    classes = F.broadcast(literal_rows(texts.sparkSession, found, classes.schema.toDDL()))
+    place = F.when(F.col("draw") > F.col("least"), F.col("draw") * F.col("count")).otherwise(0)
+    drawn = labels.join(classes, "label").where(place < quota).orderBy(place, "label")
+    drawn = F.broadcast(drawn.limit(limit.rows).select("id", "label"))
+    examples = texts.join(drawn, "id").select(utf8("text").alias("text"), "label")
     examples = staged(
         examples.distinct().withColumns(
             {"key": F.xxhash64("text", "label"), "size": F.octet_length("text")}
         )
     )
 
-    room = dict.fromkeys(counts, limit.text_bytes // len(counts))
-    keys = []
-    sizes = examples.select("key", "label", "size").orderBy("key").limit(limit.rows)
-    for key, label, size in sizes.collect():
-        if size <= room[label]:
-            room[label] -= size
-            keys.append((key,))
+    sizes = top_rows(examples.select("key", "label", "size"), ["label"], ["key"], quota, "turn")
+    keys = zip(_within_bytes(sizes.select("turn", "key", "label", "size").collect(), limit))
     chosen = F.broadcast(literal_rows(texts.sparkSession, keys, "key long"))
     table = examples.join(chosen, "key", "semi").toArrow().sort_by("key")
 
@@ -95,6 +96,25 @@ def draw_sample(texts: DataFrame, labels: DataFrame, limit: SampleLimit) -> Samp
     return Sample(table["text"].to_pylist(), targets, classes.tolist(), totals / totals.sum())
 
 
+def _within_bytes(candidates: list[tuple[int, int, Hashable, int]], limit: SampleLimit) -> set[int]:
+    """The keys that are taken of some (turn, key, label, size)."""
+    shortest = {label: key for _, key, label, _ in sorted(candidates, key=lambda c: (-c[3], c[1]))}
+    room = dict.fromkeys(shortest, limit.text_bytes // len(shortest))
+    taken: dict[int, Hashable] = {}
+    for _, key, label, size in sorted(candidates):
+        if size <= room[label]:
+            room[label] -= size
+            taken[key] = label
+    taken |= {shortest[label]: label for label in shortest.keys() - taken.values()}
+
+    left = limit.text_bytes - sum(size for _, key, _, size in candidates if key in taken)
+    for _, key, label, size in sorted(candidates):
+        if key not in taken and size <= left:
+            left -= size
+            taken[key] = label
+    return set(taken)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities from scores, along the last axis."""
     powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
@@ -111,7 +131,7 @@ def fit_temperature(
     if not len(targets):
         return 1.0
     n_rows, n_classes = logits.shape
-    softened = (n_rows * np.eye(n_classes)[targets] + 1) / (n_rows + n_classes)
+    softened = (n_rows * np.eye(n_classes)[targets] + 2 / n_classes) / (n_rows + 2)
 
     def loss(temperature: float) -> float:
         surprise = -np.log(softmax(logits / temperature) + 1e-300)

@@ -1,5 +1,6 @@
 """The three classifiers, judged on held-out documents, and the sample that they learn from."""
 
+import random
 import zlib
 
 import numpy as np
@@ -139,6 +140,31 @@ def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
         assert sample.shares == pytest.approx([0.9, 0.1])
 
 
+def test_no_label_is_lost_for_the_length_of_its_texts(spark):
+    texts = [*(prose(n) for n in range(40)), LONG_TEXT, LONG_TEXT[:91_000], LONG_TEXT[:92_000]]
+    docs = documents(spark, enumerate(texts))
+    labels = labels_of(spark, [(n, min(n // 2, 20)) for n in range(43)])
+    for text_bytes, lengths in (2**18, [91_000, 92_000]), (2**15, [91_000]):
+        sample = draw_sample(docs, labels, SampleLimit(1000, text_bytes))
+        assert sample.classes == list(range(21))
+        assert sorted(len(text) for text in sample.texts if len(text) > 9000) == lengths
+    with pytest.raises(ValueError, match="cannot hold all labels"):
+        draw_sample(docs, labels, SampleLimit(20, 2**20))
+
+
+def test_three_hundred_languages_are_all_learned(spark):
+    def text_in(number: int, seed: int) -> str:
+        """Words of a language that is made up for the test."""
+        letters = random.Random(number).choices("abcdefghijklmnopqrstuvwxyz", k=36)
+        syllables, draw = list(map("".join, zip(*[iter(letters)] * 3))), random.Random(seed)
+        return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(25))
+
+    rows = [(n, text_in(n % 300, n), str(n % 300)) for n in range(1800)]
+    model = language.fit(documents(spark, rows, ", lang string"))
+    answers = [model.identify(text_in(n, 9999).encode(), 0.5)[::2] for n in range(300)]
+    assert answers == [(str(n), False) for n in range(300)]
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(size=(20_000, 2))
