@@ -1,4 +1,8 @@
-"""Texts as arrays of code points, and hashes of their words, for use inside tasks."""
+"""Texts as arrays of code points, and hashes of their words, for use inside tasks.
+
+A run without white space may be megabytes long. Only its code points and flags are held whole,
+about a dozen bytes per character; all arithmetic is done on windows of a fixed size.
+"""
 
 import sys
 import unicodedata
@@ -6,6 +10,8 @@ from enum import IntFlag
 
 import numpy as np
 
+WINDOW = 2**17
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _TABLES: dict[str, np.ndarray] = {}
 
@@ -26,17 +32,17 @@ class Kind(IntFlag):
 def code_points(text: bytes) -> np.ndarray:
     """The characters of a UTF-8 text, with a space before and after."""
     framed = f" {text.decode(errors='replace')} "
-    return np.frombuffer(framed.encode("utf-32-le"), np.uint32).astype(np.intp)
+    return np.frombuffer(framed.encode("utf-32-le"), np.uint32)
 
 
 def kinds(codes: np.ndarray) -> np.ndarray:
     """The ``Kind`` of each character."""
-    return _tables()["kind"].take(codes)
+    return _looked_up(_tables()["kind"], codes)
 
 
 def lower(codes: np.ndarray) -> np.ndarray:
     """Each character in lower case."""
-    return _tables()["lower"].take(codes)
+    return _looked_up(_tables()["lower"], codes)
 
 
 def word_bounds(in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,10 +54,17 @@ def word_bounds(in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(codes: np.ndarray, in_word: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: the sum of a hash of each character with its place."""
     starts, ends = word_bounds(in_word)
-    lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    places = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
-    return np.add.reduceat(scrambled((places << 21 | codes[in_word]).view(np.uint64)), firsts)
+    hashes = np.zeros(len(starts), np.uint64)
+    for low in range(0, len(codes), WINDOW):
+        high = low + WINDOW
+        words = slice(ends.searchsorted(low, "right"), starts.searchsorted(high))
+        begins = np.maximum(starts[words], low)
+        lengths = np.minimum(ends[words], high) - begins
+        firsts = lengths.cumsum() - lengths
+        letters = codes[low:high][in_word[low:high]]
+        places = np.arange(len(letters)) + (begins - starts[words] - firsts).repeat(lengths)
+        hashes[words] += np.add.reduceat(scrambled((places << 21 | letters).view(np.uint64)), firsts)
+    return hashes
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -62,6 +75,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _looked_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    starts = range(0, len(codes), WINDOW)
+    return np.concatenate([table.take(codes[start : start + WINDOW]) for start in starts])
+
+
 def _kind_of(character: str) -> Kind:
     if character.isspace():
         return Kind.SPACE

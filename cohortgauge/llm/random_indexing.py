@@ -40,12 +40,12 @@ class WordVectors:
         total = np.zeros((_N_VIEWS, self.table.shape[1]))
         echo = np.zeros(_N_VIEWS)
         n_words = 0
-        for passage in passages(text):
-            rows, _ = _words(passage)
+        for (rows, _), n_carried in _word_runs(text, overlap=1):
             vectors = self.table.take(rows, axis=0)
-            total += np.ones(rows.shape[1], np.float32) @ vectors
+            n_new = rows.shape[1] - n_carried
+            total += np.ones(n_new, np.float32) @ vectors[:, n_carried:]
             echo += [np.vdot(view[1:], view[:-1]) for view in vectors]
-            n_words += rows.shape[1]
+            n_words += n_new
         mean = total / max(n_words, 1)
         # The last entry tells a model how much of the others is chance.
         spread = [np.linalg.norm(mean, axis=1), echo / max(n_words, 1), [n_words and n_words**-0.5]]
@@ -59,18 +59,17 @@ def fit_word_vectors(
     shape = (_SPELLING_ROWS + _SHAPE_ROWS) // _BLOCK_ROWS, _BLOCK_ROWS * dimensions
 
     def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.int32)
+        sums = np.zeros(shape, np.int64)
         for batch in batches:
             for content in each(batch["text"]):
-                for passage in passages(content):
-                    _add_contexts(sums.reshape(-1), passage, dimensions, window)
+                _add_contexts(sums.reshape(-1), content, dimensions, window)
         yield _used_blocks(sums)
 
     def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, np.int64)
         for batch in batches:
             for block, part in zip(each(batch["block"]), each(batch["sums"])):
-                sums[block] += np.frombuffer(part, np.int32)
+                sums[block] += np.frombuffer(part, np.int64)
         yield _used_blocks(sums)
 
     schema = "block long, sums binary"
@@ -88,7 +87,17 @@ def _used_blocks(sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"block": used, "sums": blocks})
 
 
-def _words(passage: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _word_runs(text: bytes, overlap: int) -> Iterator[tuple[np.ndarray, int]]:
+    """A text's ``_words`` in runs of bounded size, and how many of each repeat the run before."""
+    carried = np.zeros((2, _N_VIEWS, 0), np.intp)
+    for words in map(_words, passages(text)):
+        for start in range(0, words.shape[-1], characters.WINDOW):
+            run = np.concatenate([carried, words[..., start : start + characters.WINDOW]], axis=-1)
+            yield run, carried.shape[-1]
+            carried = run[..., -overlap:]
+
+
+def _words(passage: bytes) -> np.ndarray:
     """The table row and the hash of each word: one line for spellings and one for shapes."""
     codes = characters.code_points(passage)
     kinds = characters.kinds(codes)
@@ -100,20 +109,22 @@ def _words(passage: bytes) -> tuple[np.ndarray, np.ndarray]:
     spellings = characters.word_hashes(codes, in_word)
     shapes = characters.scrambled(shapes.view(np.uint64))
     rows = [spellings % _SPELLING_ROWS, _SPELLING_ROWS + shapes % _SHAPE_ROWS]
-    return np.array(rows, np.intp), np.array([spellings >> 32, shapes >> 32], np.intp)
+    return np.array([rows, [spellings >> 32, shapes >> 32]], np.intp)
 
 
-def _add_contexts(sums: np.ndarray, passage: bytes, dimensions: int, window: int) -> None:
+def _add_contexts(sums: np.ndarray, text: bytes, dimensions: int, window: int) -> None:
     """An index vector is +1 in one place and -1 in another, both drawn from the word's hash."""
-    rows, hashes = _words(passage)
-    starts = rows * dimensions
-    plus = hashes % dimensions
-    minus = (plus + 1 + hashes // dimensions % (dimensions - 1)) % dimensions
-    for places, sign in (plus, 1), (minus, -1):
-        cells = []
-        for gap in range(1, window + 1):
-            cells += [starts[:, gap:] + places[:, :-gap], starts[:, :-gap] + places[:, gap:]]
-        np.add.at(sums, np.concatenate(cells, axis=None), sums.dtype.type(sign))
+    for (rows, hashes), n_carried in _word_runs(text, overlap=window):
+        starts = rows * dimensions
+        plus = hashes % dimensions
+        minus = (plus + 1 + hashes // dimensions % (dimensions - 1)) % dimensions
+        for places, sign in (plus, 1), (minus, -1):
+            cells = []
+            for gap in range(1, window + 1):
+                first = max(gap, n_carried)
+                later, earlier = np.s_[:, first:], np.s_[:, first - gap : -gap]
+                cells += [starts[later] + places[earlier], starts[earlier] + places[later]]
+            np.add.at(sums, np.concatenate(cells, axis=None), sums.dtype.type(sign))
 
 
 def _distinctive(contexts: np.ndarray) -> np.ndarray:

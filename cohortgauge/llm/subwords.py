@@ -5,7 +5,7 @@ word is the bag of its character n-grams and itself, each hashed to a row of one
 A spelling that was never seen thus shares most of its vectors with the word that it resembles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from cohortgauge.llm.training import softmax
 
 _EPOCHS = 4
 _MIN_STEPS = 3000
+_MIN_STEPS_PER_CLASS = 100
 _EMBEDDING_RATE = 2.0
 _OUTPUT_RATE = 0.2
 # Repeats of a subword within one text count as evidence up to this number.
@@ -37,13 +38,36 @@ class Subwords:
     word_kinds: Kind
     bucket_bits: int
 
-    def of(self, text: bytes) -> np.ndarray:
-        """The bucket of each subword. The start and end of a word count as characters."""
-        codes = characters.code_points(text)
-        in_word = (characters.kinds(codes) & self.word_kinds.value) != 0
-        letters = characters.lower(codes) * in_word
+    def of(self, text: bytes) -> Iterator[np.ndarray]:
+        """The bucket of each subword, in arrays of bounded size.
 
-        found = [characters.word_hashes(letters, in_word).astype(np.uint32)]
+        The start and end of a word count as characters.
+        """
+        for passage in passages(text):
+            codes = characters.code_points(passage)
+            in_word = (characters.kinds(codes) & self.word_kinds.value) != 0
+            codes = characters.lower(codes)
+            codes *= in_word
+            words = characters.word_hashes(codes, in_word).astype(np.uint32)
+            for start in range(0, len(codes), characters.WINDOW):
+                end = start + characters.WINDOW
+                window = slice(start, end + self.lengths.stop)
+                found = [words[start:end], *self._grams(codes[window], in_word[window])]
+                yield np.concatenate(found) * np.uint32(0x9E3779B1) >> (32 - self.bucket_bits)
+
+    def bag(self, text: bytes) -> Bag:
+        """The distinct buckets of a text, and how many of its subwords fall in each."""
+        parts = self.of(text)
+        buckets, counts = np.unique(next(parts), return_counts=True)
+        for part in parts:
+            totals = np.bincount(part, minlength=2**self.bucket_bits)
+            totals[buckets] += counts
+            buckets = np.flatnonzero(totals).astype(np.uint32)
+            counts = totals[buckets]
+        return buckets, counts.astype(np.float32)
+
+    def _grams(self, letters: np.ndarray, in_word: np.ndarray) -> Iterator[np.ndarray]:
+        """The hashes of the n-grams that start within a window, given a few characters more."""
         grams, is_whole = letters, np.ones(len(letters) - 1, bool)
         for length in range(1, self.lengths.stop):
             if length > 1:
@@ -53,14 +77,8 @@ class Subwords:
                 is_whole = is_whole[:-1] & in_word[length - 2 : -1]
             if length in self.lengths:
                 touches_word = in_word if length == 1 else in_word[:-1] | in_word[1:]
-                found.append(grams[is_whole if length > 2 else touches_word])
-        return np.concatenate(found) * np.uint32(0x9E3779B1) >> (32 - self.bucket_bits)
-
-    def bag(self, text: bytes) -> Bag:
-        """The distinct buckets of a text, and how many of its subwords fall in each."""
-        found = np.concatenate([self.of(passage) for passage in passages(text)])
-        buckets, counts = np.unique(found, return_counts=True)
-        return buckets, counts.astype(np.float32)
+                counts = is_whole if length > 2 else touches_word
+                yield grams[: characters.WINDOW][counts[: characters.WINDOW]]
 
 
 @dataclass(frozen=True)
@@ -77,8 +95,8 @@ class SubwordClassifier:
         """The logits of a whole text, and the share of its subwords that are known."""
         total = np.zeros(self.embeddings.shape[1])
         n_subwords = n_known = 0
-        for passage in passages(text):
-            buckets = self.subwords.of(passage).astype(np.intp)
+        for part in self.subwords.of(text):
+            buckets = part.astype(np.intp)
             total += np.ones(len(buckets), np.float32) @ self.embeddings.take(buckets, axis=0)
             n_subwords += len(buckets)
             n_known += np.count_nonzero(self.is_known.take(buckets))
@@ -112,7 +130,7 @@ def fit_classifier(
     embeddings = np.zeros((len(pace), dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, len(class_sizes))).astype(np.float32)
     biases = np.zeros(len(class_sizes), np.float32)
-    n_steps = max(_EPOCHS * len(bags), _MIN_STEPS)
+    n_steps = max(_EPOCHS * len(bags), _MIN_STEPS, _MIN_STEPS_PER_CLASS * len(class_sizes))
     rows = random.choice(len(bags), n_steps, p=1 / class_sizes[targets] / len(class_sizes))
     strengths = random.uniform(np.broadcast_to(faintest, class_sizes.shape)[targets[rows]], 1)
     for row, strength, decay in zip(rows, strengths, np.linspace(1, 0, n_steps, dtype=np.float32)):

@@ -67,10 +67,10 @@ def over_texts(
     return (column.asNondeterministic() if once else column)(utf8(text))
 
 
-def passages(text: bytes, size: int = PASSAGE_BYTES) -> Iterator[bytes]:
-    """A text in parts of about ``size`` bytes, cut between words, to bound working arrays."""
+def passages(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``PASSAGE_BYTES``, as far as there is white space to cut at."""
     start = 0
-    while gap := _WHITE_SPACE.search(text, start + size):
+    while gap := _WHITE_SPACE.search(text, start + PASSAGE_BYTES):
         yield text[start : gap.start()]
         start = gap.start()
     yield text[start:]
