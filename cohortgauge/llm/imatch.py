@@ -4,9 +4,12 @@ The lexicon is the terms within a band of inverse document frequency (Chowdhury
 signature is the hash of a text's sorted distinct terms within one subset of the lexicon. An edit
 that changes one signature often misses another random subset (Kołcz et al., 2004). The subsets
 here range from the whole lexicon to a small share of it, so the share of equal signatures falls
-gradually as two texts drift apart.
+gradually as two texts drift apart. A few last subsets are drawn from the widest band, that of all
+terms, so that texts without a lexicon term are not all alike.
 """
 
+from collections.abc import Sequence
+from functools import lru_cache
 from itertools import pairwise
 from math import log
 
@@ -20,11 +23,14 @@ from cohortgauge.llm import characters
 from cohortgauge.llm.characters import Kind
 from cohortgauge.llm.rows import spare_names
 from cohortgauge.llm.tasks import Shared, each, over_texts, passages, utf8
+from cohortgauge.operators.frames import named
 from cohortgauge.operators.joins import lookup
 from cohortgauge.sources.scratch import staged
 
 # The share of the lexicon in each subset: all of it, then seven each of 1/2, 1/4, ... 1/512.
 SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 10) for _ in range(7)))
+# The share of all terms in each of the further subsets.
+OPEN_SHARES = (1.0, 1 / 2, 1 / 2, 1 / 4, 1 / 4, 1 / 8, 1 / 8, 1 / 16)
 
 _TERM_KINDS = Kind.LETTER | Kind.MARK | Kind.DIGIT
 _NO_TERMS = 0
@@ -64,40 +70,35 @@ def fingerprint(
     text: str = "text",
     output: str = "fingerprint",
     subset_shares: tuple[float, ...] = SUBSET_SHARES,
-    min_terms: int = 5,
+    open_shares: tuple[float, ...] = OPEN_SHARES,
 ) -> DataFrame:
     """Add each whole text's signatures: one long per subset, and 0 where it has no term there.
 
-    A text with fewer than ``min_terms`` lexicon terms is signed with all of its terms instead, so
-    that short texts are not all alike. Null and empty texts have only zeros. Equal texts have
-    equal fingerprints, a column named ``output`` is replaced, and no rows give no rows.
+    The subsets of the lexicon come first, and then those of all terms. Null and empty texts have
+    only zeros. Equal texts have equal fingerprints, a column named ``output`` is replaced, and no
+    rows give no rows. Name the text's own column as ``output`` and no text is ever shuffled.
     """
-    seeds = characters.scrambled(np.arange(len(subset_shares), dtype=np.uint64))
-    multipliers = seeds.astype(np.uint32) | 1
-    limits = np.array([round(share * 2**32) - 1 for share in subset_shares], np.uint32)
+    copied = docs.withColumn(output, F.col(text))
+    return _signed(copied, [output], lexicon, _Subsets(subset_shares, open_shares))
 
-    def sign(terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
-        kept = terms[_is_among(terms, sorted_lexicon)]
-        return _signatures(kept if len(kept) >= min_terms else terms, multipliers, limits)
-
-    if shared := lexicon.shared:
-        signed = over_texts(lambda data: sign(_terms(data), shared.value), text, "array<long>")
-        return docs.withColumn(output, signed)
 
-    @F.arrow_udf("array<long>")
-    def sign_joined(texts: pa.Array, found: pa.Array) -> pa.Array:
-        parts = (np.sort(np.array(terms or [], np.int64)) for terms in each(found))
-        return pa.array(list(map(sign, map(_terms, each(texts)), parts)), pa.list_(pa.int64()))
+def compare(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Show how well fingerprints tell a ``text`` that was ``edited`` from an unrelated ``neighbour``.
 
-    digest, found = spare_names(docs, "digest", "found")
-    keyed = docs.withColumn(digest, F.sha2(utf8(text), 256))
-    occurrences = keyed.select(
-        digest, F.explode(over_texts(_terms, text, "array<long>")).alias("term")
+    Per ``doc_id``, this gives the text's ``n_chars``, the ``edited_sha256``, the ``fingerprint``
+    and ``edited_fingerprint`` in hex, and the likenesses ``near_edited`` and ``near_next``.
+    """
+    texts = ["text", "edited", "neighbour"]
+    facts = named(n_chars=F.char_length("text").cast("long"), edited_sha256=F.sha2("edited", 256))
+    described = rows.select("doc_id", *facts, *texts)
+    signed = _signed(described, texts, lexicon, _Subsets(SUBSET_SHARES, OPEN_SHARES))
+    results = named(
+        fingerprint=as_hex("text"),
+        edited_fingerprint=as_hex("edited"),
+        near_edited=likeness("text", "edited"),
+        near_next=likeness("text", "neighbour"),
     )
-    matches = lookup(staged(occurrences.distinct()), lexicon.terms, ["term"], "semi")
-    by_text = matches.groupBy(digest).agg(F.collect_list("term").alias(found))
-    joined = lookup(keyed, by_text, [digest])
-    return joined.withColumn(output, sign_joined(utf8(text), found)).drop(digest, found)
+    return signed.select("*", *results).drop(*texts)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -117,6 +118,52 @@ def as_hex(signatures: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda value: F.hex(value)), "-"))
 
 
+class _Subsets:
+    """A term is in a subset if its hash, times that subset's multiplier, is within its limit."""
+
+    def __init__(self, of_lexicon: Sequence[float], of_all: Sequence[float]):
+        shares = [*of_lexicon, *of_all]
+        seeds = characters.scrambled(np.arange(len(shares), dtype=np.uint64))
+        limits = np.array([round(share * 2**32) - 1 for share in shares], np.uint32)
+        rules = np.array([seeds.astype(np.uint32) | 1, limits])
+        self._of_lexicon, self._of_all = np.hsplit(rules, [len(of_lexicon)])
+
+    def sign(self, terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
+        kept = terms[_is_among(terms, sorted_lexicon)]
+        hashes = _signatures(kept, *self._of_lexicon) + _signatures(terms, *self._of_all)
+        return np.array(hashes, np.uint64).view(np.int64)
+
+
+def _signed(rows: DataFrame, texts: list[str], lexicon: Lexicon, subsets: _Subsets) -> DataFrame:
+    """Replace some columns of texts by their fingerprints."""
+    row, found, signed = spare_names(rows, "row", "found", "signed")
+    shared, nested = lexicon.shared, pa.list_(pa.list_(pa.int64()))
+
+    @F.arrow_udf("array<array<long>>")
+    def sign_texts(*columns: pa.Array) -> pa.Array:
+        # A text often comes again at once, in another column of the next row.
+        sign = lru_cache(2 * len(columns))(lambda text: subsets.sign(_terms(text), shared.value))
+        return pa.array([list(map(sign, some)) for some in zip(*map(each, columns))], nested)
+
+    @F.arrow_udf("array<array<long>>")
+    def sign_terms(*columns: pa.Array) -> pa.Array:
+        arrays = ([cell.values.to_numpy() for cell in cells] for cells in zip(*columns))
+        return pa.array([[subsets.sign(t, known) for t in some] for known, *some in arrays], nested)
+
+    if shared:
+        rows = rows.withColumn(signed, sign_texts(*map(utf8, texts)))
+    else:
+        terms = {name: over_texts(_terms, name, "array<long>") for name in texts}
+        rows = staged(rows.withColumns(terms).withColumn(row, F.monotonically_increasing_id()))
+        occurrences = rows.select(row, F.explode(F.array_distinct(F.concat(*texts))).alias("term"))
+        matches = lookup(occurrences, lexicon.terms, ["term"], "semi")
+        known = matches.groupBy(row).agg(F.sort_array(F.collect_list("term")).alias(found))
+        signatures = sign_terms(F.coalesce(found, F.array()), *texts)
+        rows = rows.join(known, row, "left").withColumn(signed, signatures)
+    replaced = {name: F.col(signed)[place] for place, name in enumerate(texts)}
+    return rows.withColumns(replaced).drop(row, found, signed)
+
+
 def _terms(text: bytes) -> np.ndarray:
     """The sorted hashes of a text's distinct terms."""
     found = []
@@ -134,11 +181,9 @@ def _is_among(terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
     return sorted_lexicon.take(np.searchsorted(sorted_lexicon, terms), mode="clip") == terms
 
 
-def _signatures(terms: np.ndarray, multipliers: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """A term is in a subset if its hash, times that subset's multiplier, is within its limit."""
+def _signatures(terms: np.ndarray, multipliers: np.ndarray, limits: np.ndarray) -> list[int]:
     cells = np.flatnonzero(multipliers[:, None] * terms.astype(np.uint32) <= limits[:, None])
     members = terms.astype("<i8").take(cells % max(len(terms), 1)).tobytes()
     ends = np.searchsorted(cells, len(terms) * np.arange(len(limits) + 1))
     bounds = pairwise((terms.itemsize * ends).tolist())
-    hashes = [xxhash.xxh64_intdigest(members[a:b]) if a < b else _NO_TERMS for a, b in bounds]
-    return np.array(hashes, np.uint64).view(np.int64)
+    return [xxhash.xxh64_intdigest(members[a:b]) if a < b else _NO_TERMS for a, b in bounds]

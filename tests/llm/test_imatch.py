@@ -1,53 +1,107 @@
 """I-Match fingerprints against sets of words."""
 
 import random
+import struct
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 from math import log
 
 import pytest
 import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortgauge.llm import imatch
+from cohortgauge.llm.neighbours import with_neighbour
 from cohortgauge.operators.frames import literal_rows
 from tests.llm.made_up import ODD_ROWS, assert_other_columns_untouched, documents, prose
+from tests.llm.plain import split_mix, word_hash
 
 BAND = {"min_idf": log(3), "max_idf": log(100)}
+N_OF_LEXICON = len(imatch.SUBSET_SHARES)
+TWINS = [(n * n - 500, prose(n // 2, 3 + n // 2)) for n in range(120)]
 
 
 def terms_of(text: str | None) -> frozenset[str]:
     return frozenset(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
 
 
+def band_of(texts: list[str]) -> set[str]:
+    counts = Counter(term for text in texts for term in terms_of(text))
+    return {term for term, count in counts.items() if 3 <= len(texts) / count <= 100}
+
+
+def signatures_of(text: str, band: set[str]) -> list[int]:
+    """Unsigned, from the text's set of terms, one subset and one term at a time."""
+    hashes = {term: word_hash(term) for term in terms_of(text)}
+    signatures = []
+    for number, share in enumerate([*imatch.SUBSET_SHARES, *imatch.OPEN_SHARES]):
+        eligible = [h for term, h in hashes.items() if term in band or number >= N_OF_LEXICON]
+        members = [h for h in eligible if h * (split_mix(number) | 1) % 2**32 < share * 2**32]
+        packed = struct.pack(f"<{len(members)}Q", *sorted(members, key=lambda h: h ^ 2**63))
+        signatures.append(xxhash.xxh64_intdigest(packed) if members else 0)
+    return signatures
+
+
+def likeness_of(left: list[int], right: list[int]) -> float:
+    compared = [a == b for a, b in zip(left, right) if a or b]
+    return sum(compared) / len(compared) if compared else 1.0
+
+
 def fingerprints(docs, lexicon) -> list[tuple]:
     signed = imatch.fingerprint(docs, lexicon).select("text", "fingerprint")
     return sorted(signed.collect(), key=repr)
 
 
-def test_only_the_set_of_terms_within_the_band_counts(spark):
+def test_only_the_set_of_terms_counts_and_first_that_within_the_band(spark):
     texts = [prose(n) for n in range(200)]
     shuffled = " ".join(random.Random(0).sample(texts[0].split(), 80))
-    texts += [shuffled.upper(), texts[1] + " unique", texts[2] + " th er on", "a b", "a c", "B, a!"]
-    counts = Counter(term for text in texts for term in terms_of(text))
-    band = {term for term, count in counts.items() if 3 <= len(texts) / count <= 100}
-
-    def kept(text: str) -> frozenset[str]:
-        return terms_of(text) & band if len(terms_of(text) & band) >= 5 else terms_of(text)
-
-    docs = documents(spark, enumerate(texts))
+    texts += [shuffled.upper(), texts[1] + " unique", texts[2] + " th er on", "xa", "xb", "A, b!"]
+    band, docs = band_of(texts), documents(spark, enumerate(texts))
     lexicon = imatch.Lexicon(docs, **BAND)
     assert lexicon.terms.count() == len(band)
-    signed = [(kept(text), signatures) for text, signatures in fingerprints(docs, lexicon)]
-    pairs = combinations(signed, 2)
-    agreement = Counter((a == b, x[0] == y[0], x == y) for (a, x), (b, y) in pairs)
+    signed = [(terms_of(text), signatures) for text, signatures in fingerprints(docs, lexicon)]
+    agreement = Counter(
+        (a & band == b & band, x[0] == y[0], x[:N_OF_LEXICON] == y[:N_OF_LEXICON])
+        for (a, x), (b, y) in combinations(signed, 2)
+    )
     assert agreement.keys() == {(True,) * 3, (False,) * 3}
-    assert agreement[True, True, True] == 4
+    assert agreement[True, True, True] == 6
+    assert all((a == b) == (x == y) for (a, x), (b, y) in combinations(signed, 2))
+
+
+@pytest.mark.parametrize("broadcast_terms", [2**22, 0])
+def test_signatures_and_likenesses_are_those_of_plain_sets(
+    spark, as_if_large, configure, broadcast_terms
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs, band = documents(spark, TWINS), band_of([text for _, text in TWINS])
+    pairs = with_neighbour(docs).withColumn("edited", F.expr("substr(text, 9) || ' new'"))
+    found = imatch.compare(pairs, imatch.Lexicon(docs, **BAND, broadcast_terms=broadcast_terms))
+    expected = []
+    for (doc_id, text), (_, neighbour) in zip(TWINS, TWINS[-1:] + TWINS):
+        edited = f"{text[8:]} new"
+        own, changed, other = (signatures_of(t, band) for t in (text, edited, neighbour))
+        in_hex = ("-".join(f"{value:x}" for value in signatures) for signatures in (own, changed))
+        likenesses = likeness_of(own, changed), likeness_of(own, other)
+        digest = sha256(edited.encode()).hexdigest()
+        expected.append((doc_id, len(text), digest, *in_hex, *likenesses))
+    assert sorted(found.collect()) == expected
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, [(7, "é😀")], [(None, "ab")], []])
+def test_each_document_meets_the_one_with_the_next_lower_id(spark, rows):
+    ascending = sorted((doc_id is not None, doc_id, text or "") for doc_id, text in rows)
+    pairs = zip(ascending, ascending[-1:] + ascending)
+    expected = Counter((doc_id, text, other) for (_, doc_id, text), (*_, other) in pairs)
+    assert Counter(map(tuple, with_neighbour(documents(spark, rows)).collect())) == expected
 
 
 def test_subsets_hold_their_share_of_the_terms(spark):
     docs = documents(spark, [(n, f"word{n}") for n in range(2000)])
-    signed = imatch.fingerprint(docs, imatch.Lexicon(docs), subset_shares=(1, 0.5, 0.5))
+    shares = {"subset_shares": (1, 0.5), "open_shares": (0.5,)}
+    signed = imatch.fingerprint(docs, imatch.Lexicon(docs), **shares)
     patterns = Counter(tuple(map(bool, row.fingerprint)) for row in signed.collect())
     assert all(pattern[0] for pattern in patterns)
     assert list(patterns.values()) == pytest.approx([500] * 4, rel=0.15)
