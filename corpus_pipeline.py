@@ -7,17 +7,20 @@ however long they are, and an empty table stays empty.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgauge.llm import jobs
+from cohortgauge.llm import jobs, language
 from cohortgauge.llm.exact_dedup import drop_exact_duplicates
 from cohortgauge.llm.rows import spare_names
 from cohortgauge.llm.simhash import drop_near_duplicates
 from cohortgauge.session import build_session
 from cohortgauge.sources.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Without labels to learn from, all rows stay.
@@ -32,10 +35,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language is in doubt, which includes null, empty and letterless ones.
 
-    A null ``lang`` only keeps a row out of training. If no row has one, no language is known.
+    A null ``lang`` only keeps a row out of training. Without a language to learn, all rows stay.
     """
+    model = jobs.language_model(docs)
+    if not model.languages:
+        logger.warning("no document names its language, so none is dropped for it")
+        return docs
     (answer,) = spare_names(docs, "answer")
-    return jobs.with_language(docs, answer).where(~F.col(answer)["rejected"]).drop(answer)
+    identified = language.identify(docs, model, output=answer)
+    return identified.where(~F.col(answer)["rejected"]).drop(answer)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
