@@ -1,5 +1,9 @@
 """The whole pipeline on a small corpus with planted faults, all made up for the test."""
 
+import re
+from collections import Counter
+from collections.abc import Callable
+
 import pytest
 
 import corpus_pipeline
@@ -45,19 +49,49 @@ def test_each_stage_removes_its_own_faults_and_no_good_document(spark, tmp_path)
     assert {row.doc_id for row in pack(spark, docs, source).collect()} == {row[0] for row in GOOD}
 
 
+def first_of_each(rows: list[tuple], group_of: Callable[[str], object]) -> list[tuple]:
+    by_id = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0), reverse=True)
+    return list({group_of(row[1] or ""): row for row in by_id}.values())
+
+
+def expected_survivors(name: str, spark, source: str) -> list[tuple]:
+    rows, docs = made_up.ODD_ROWS, jobs.table(spark, source, "documents")
+    if name == "quality":
+        scored = jobs.with_quality(docs, jobs.table(spark, source, "labels"), "p")
+        scores = dict(scored.select("text", "p").collect())
+        return [row for row in rows if scores[row[1]] >= 0.3]
+    if name == "language":
+        model = jobs.language_model(docs)
+        return [row for row in rows if not model.identify((row[1] or "").encode(), 0.5)[2]]
+    if name == "exact_dedup":
+        return first_of_each(rows, lambda text: re.sub(r"\s+", " ", text, flags=re.ASCII))
+    prints = {text or "": fingerprint_of(text) for text in {text for _, text in rows}}
+    return first_of_each(
+        rows, lambda text: min(p for p in prints.values() if (p ^ prints[text]).bit_count() <= 2)
+    )
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
+def test_every_stage_keeps_exactly_the_right_odd_rows(spark, tmp_path, name, stage):
     rows = [(*row, [None, "en"][n % 2]) for n, row in enumerate(made_up.ODD_ROWS)]
-    labels = [(n, n % 3 or None) for n in range(30)] + [(6, 0)]
+    labels = [(n, n % 3 or None) for n in range(30)] + [(6, 0), (9, 0), (18, 0)]
     source = deliver_corpus(spark, tmp_path, rows, labels)
     result = staged(stage(spark, jobs.table(spark, source, "documents"), source))
     if name == "packing":
         assert result.where("piece = 0").count() == len(rows)
     else:
-        assert {row[:3] for row in result.collect()} <= set(rows)
+        expected = expected_survivors(name, spark, source)
+        assert 0 < len(expected) < len(rows)
+        assert Counter(row[:2] for row in result.collect()) == Counter(expected)
         made_up.assert_other_columns_untouched(result)
 
 
+def test_a_corpus_without_labels_or_languages_passes_both_filters_whole(spark, tmp_path):
+    source = deliver_corpus(spark, tmp_path, [(n, text, None) for n, text, _ in GOOD], [])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert stage(spark, jobs.table(spark, source, "documents"), source).count() == len(GOOD)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, deliver_corpus(spark, tmp_path, [], []))
     assert packed.isEmpty()
