@@ -35,6 +35,7 @@ def hospital_records_harmonised(
     inputs, workspace = Inputs(spark, source), Workspace(spark, output)
     coded, extras = inputs.coding()
     records = harmonise({**coded, "ae": inputs["hes_ae"]}, extras, only)
+    records = records.hint("rebalance", *PARTITIONS)
     if only is None:
         return workspace.save_table(records, "hospital_records", PARTITIONS)
     resent = [(year, kind) for kind in only for year in only[kind]]

@@ -46,7 +46,7 @@ class ResumableOutputs:
         """The rows of an output kept as the table ``name``, saved unless it is finished."""
         return self._once(
             (output, "table"),
-            self._workspace.path("tables", name),
+            folder=lambda: self._workspace.versions(name).current,
             save=lambda: self._workspace.save_table(df, name, partition_by),
             reopen=lambda: self._workspace.reopen_table(name, df.schema, partition_by),
         )
@@ -56,7 +56,7 @@ class ResumableOutputs:
         folder = self._workspace.path("csv", output)
         return self._once(
             (output, "csv"),
-            folder,
+            folder=lambda: folder,
             save=lambda: self._workspace.save_csv(df, output, order_by),
             reopen=lambda: read_csv(self._workspace.spark, folder, df.schema),
         )
@@ -64,11 +64,11 @@ class ResumableOutputs:
     def _once(
         self,
         output: tuple[str, str],
-        folder: str,
+        folder: Callable[[], str],
         save: Callable[[], DataFrame],
         reopen: Callable[[], DataFrame],
     ) -> DataFrame:
-        spark, marker = self._workspace.spark, f"{folder}/{self._marker}"
+        spark, marker = self._workspace.spark, f"{folder()}/{self._marker}"
         is_finished = False
         if self._resume and filesystem.glob(spark, f"{marker}*"):
             rows = reopen()
@@ -77,7 +77,7 @@ class ResumableOutputs:
         if not is_finished:
             rows = save()
             n_rows = rows.count()
-            filesystem.touch(spark, f"{marker}{n_rows}")
+            filesystem.touch(spark, f"{folder()}/{self._marker}{n_rows}")
         logger.info("%s %s: %d rows", "kept" if is_finished else "wrote", output[0], n_rows)
         self.manifest.append((*output, n_rows))
         return rows

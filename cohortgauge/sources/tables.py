@@ -11,46 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortgauge.sources import filesystem
+from cohortgauge.sources.versions import FINISHED, marked_numbers
 from cohortgauge.sources.workspace import Workspace, sql_text
 
-_MARKER = "_FINISHED_"
 _RETIRED = "_RETIRED_"
 
 
-def _marked_writes(workspace: Workspace, root: str, marker: str = _MARKER) -> list[int]:
-    paths = filesystem.glob(workspace.spark, f"{root}/*/{marker}*")
-    return [int(path.rpartition(marker)[2]) for path in paths]
-
-
-def _write(df: DataFrame, folder: str, number: int) -> None:
-    df.write.parquet(folder, mode="overwrite")
-    filesystem.touch(df.sparkSession, f"{folder}/{_MARKER}{number}")
-
-
 class SwappedTable:
-    """A table that is replaced as a whole: readers see the old rows or the new, never a mix.
+    """A table that is often replaced as a whole, and whose columns never change.
 
-    Versions alternate between two folders, and the catalog entry moves once a version is
-    complete. A new version may therefore be computed from the current one.
+    The catalog entry moves in one step once a version is complete, so readers see the old rows or
+    the new, and a new version may be computed from the current one.
     """
 
     def __init__(self, workspace: Workspace, name: str):
         self._workspace = workspace
         self._name = name
-        self._root = workspace.path("tables", name)
-        self.version = max(_marked_writes(workspace, self._root), default=-1)
+        self._versions = workspace.versions(name)
         if self.exists:
-            self._expose(workspace.spark.read.parquet(self._folder(self.version)).schema)
+            self._expose(workspace.spark.read.parquet(self._versions.current).schema)
+
+    @property
+    def version(self) -> int:
+        """The number of the current version, from 0; -1 before the first."""
+        return self._versions.number
 
     @property
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self.version >= 0
+        return self._versions.exists
 
     @property
     def n_bytes(self) -> int:
         """The size of the current version's files."""
-        return filesystem.total_bytes(self._workspace.spark, self._folder(self.version))
+        return filesystem.total_bytes(self._workspace.spark, self._versions.current)
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
@@ -58,15 +52,12 @@ class SwappedTable:
 
     def publish(self, df: DataFrame) -> None:
         """Make ``df`` the next version."""
-        _write(df, self._folder(self.version + 1), self.version + 1)
-        self.version += 1
+        df.write.parquet(self._versions.following, mode="overwrite")
+        self._versions.switch()
         self._expose(df.schema)
 
-    def _folder(self, version: int) -> str:
-        return f"{self._root}/{'odd' if version % 2 else 'even'}"
-
     def _expose(self, schema: StructType) -> None:
-        spark, folder = self._workspace.spark, self._folder(self.version)
+        spark, folder = self._workspace.spark, self._versions.current
         if self.version > 0 and self._workspace.claim(self._name):
             spark.sql(f"ALTER TABLE {self._name} SET LOCATION {sql_text(folder)}")
         else:
@@ -80,11 +71,11 @@ class GrowingTable:
         self._spark = workspace.spark
         self._name = name
         self._root = workspace.path("tables", name)
-        self.version = max(_marked_writes(workspace, self._root), default=-1)
-        self._first = max(_marked_writes(workspace, self._root, _RETIRED), default=-1) + 1
+        self.version = max(marked_numbers(self._spark, self._root), default=-1)
+        self._first = max(marked_numbers(self._spark, self._root, _RETIRED), default=-1) + 1
         self._sizes: dict[int, int] = {}
         layout = StructType(list(schema)).add("batch", "long")
-        workspace.register_table(name, self._root, layout, ["batch"])
+        workspace.register_table(name, self._root, layout, ["batch"], find_partitions=False)
         self._alter("ADD IF NOT EXISTS", self._batches)
 
     @property
@@ -100,7 +91,9 @@ class GrowingTable:
 
     def publish(self, df: DataFrame) -> None:
         """Add ``df`` as the next batch."""
-        _write(df, self._folder(self.version + 1), self.version + 1)
+        folder = self._folder(self.version + 1)
+        df.write.parquet(folder, mode="overwrite")
+        filesystem.touch(self._spark, f"{folder}/{FINISHED}{self.version + 1}")
         self.version += 1
         self._alter("ADD IF NOT EXISTS", [self.version])
 
@@ -138,13 +131,10 @@ class PartitionedTable:
         self._name = name
         self._partition_by = partition_by
         self._columns = initial.columns
-        root = workspace.path("tables", name)
-        marker = f"{root}/{_MARKER}0"
-        if filesystem.is_file(self._spark, marker):
+        if workspace.versions(name).exists:
             workspace.reopen_table(name, initial.schema, partition_by)
         else:
-            workspace.save_table(initial, name, partition_by)
-            filesystem.touch(self._spark, marker)
+            workspace.save_table(initial.hint("rebalance", *partition_by), name, partition_by)
 
     def read(self) -> DataFrame:
         """The saved rows."""

@@ -2,23 +2,24 @@
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortgauge.operators import skew
 from cohortgauge.sources import filesystem
 from cohortgauge.sources.csv import DIALECT, read_csv
 from cohortgauge.sources.schemas import MissingInputError
 from cohortgauge.sources.scratch import fresh_folder
+from cohortgauge.sources.versions import Versions
 
 # CSV with line feeds inside values cannot be split, so each file must suit one task.
 _CSV_ROWS_PER_FILE = 2_000_000
-# Beside a saved table's files: what they hold, and then an empty file to say that all is written.
-_DESCRIPTION, _SAVED = "_table.json", "_SAVED"
+# Beside a saved table's files: what they hold, and how many they are.
+_DESCRIPTION = "_table.json"
 # The table property by which the library knows its own tables and views.
 _OWNER = "cohortgauge.output"
 # Replacing a catalog entry takes several statements, which jobs in other threads must not split.
@@ -29,9 +30,11 @@ class Workspace:
     """Saves outputs by name under ``root/tables``, ``root/csv`` and ``root/checkpoints``.
 
     Saving under a name replaces that output and nothing else. Tables are Parquet, registered in
-    the session's current database; a name that someone else's table has there is refused. Without
-    a ``root`` the run gets a new scratch folder inside ``spark.checkpoint.dir``. Pass the same
-    ``root`` again to reopen, replace or resume earlier work.
+    the session's current database; a name that someone else's table has there is refused. A table
+    is written beside the one that it replaces, which stays readable until the new one is complete.
+
+    Without a ``root`` the run gets a new scratch folder inside ``spark.checkpoint.dir``. Pass the
+    same ``root`` again to reopen, replace or resume earlier work.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -45,6 +48,10 @@ class Workspace:
         """The folder of one output. Names are plain words, so none can lead out of ``root``."""
         return f"{self.root}/{area}/{_plain(name)}"
 
+    def versions(self, name: str) -> Versions:
+        """The versions of a saved table, or of a set of tables."""
+        return Versions(self.spark, self.path("tables", name))
+
     def save_csv(self, df: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as CSV and return the written rows, so nothing is computed twice.
 
@@ -57,72 +64,119 @@ class Workspace:
         return read_csv(self.spark, folder, df.schema)
 
     def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save a table that SQL can query by name and return its rows."""
-        self._write(df, name, partition_by, "static")
-        return self._finish(name, df.schema, partition_by)
+        """Save a table that SQL can query by name and return its rows.
+
+        Each task writes a file per partition that it has rows of, so gather partitions first.
+        """
+        with self.saving_together(name) as save:
+            return save(df, name, partition_by)
+
+    @contextmanager
+    def saving_together(self, set_name: str) -> Iterator[Callable[..., DataFrame]]:
+        """Gives a function like ``save_table``, for tables that must never be of different runs.
+
+        Each returns its rows at once, but all replace the earlier set only when the block ends.
+        """
+        versions, saved = self.versions(set_name), []
+
+        def save(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+            folder = _table_folder(versions.following, name, set_name)
+            self._write(df, name, folder, partition_by, "static")
+            self._describe(folder, df.schema, partition_by)
+            saved.append((name, folder, df.schema, partition_by))
+            return self._rows_in(folder, df.schema)
+
+        yield save
+        versions.switch()
+        for table in saved:
+            self.register_table(*table)
 
     def replace_partitions(
         self, df: DataFrame, name: str, partition_by: Sequence[str], values: Iterable[Sequence]
     ) -> DataFrame:
-        """Like ``save_table``, for the partitions with these ``values`` alone, even empty ones."""
+        """Like ``save_table``, for the partitions with these ``values`` alone, even empty ones.
+
+        Spark writes them aside and then moves them into the current version one by one.
+        """
+        versions = self.versions(name)
+        if not versions.exists:
+            return self.save_table(df, name, partition_by)
         layout = "".join(f"/{column}={{}}" for column in partition_by)
-        folders = [self.path("tables", name) + layout.format(*map(_plain, row)) for row in values]
+        folders = [versions.current + layout.format(*map(_plain, row)) for row in values]
         earlier = {folder: filesystem.glob(self.spark, f"{folder}/part-*") for folder in folders}
-        self._write(df, name, partition_by, "dynamic")
+        self._write(df, name, versions.current, partition_by, "dynamic")
         for folder, files in earlier.items():
             # Spark leaves a partition alone if it has no new rows for it.
             if files and filesystem.is_file(self.spark, files[0]):
                 df.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")
-        return self._finish(name, df.schema, partition_by)
+        self._describe(versions.current, df.schema, partition_by)
+        return self.reopen_table(name, df.schema, partition_by)
 
-    def open_table(self, name: str) -> DataFrame:
+    def open_table(self, name: str, set_name: str | None = None) -> DataFrame:
         """The rows that any earlier run saved under a name. This needs no catalog."""
-        folder = self.path("tables", name)
-        if not filesystem.glob(self.spark, folder):
+        set_name = set_name or name
+        root = self.path("tables", set_name)
+        if not filesystem.glob(self.spark, root):
             raise MissingInputError(f"no table {name} has been saved in {self.root}")
-        if filesystem.is_file(self.spark, f"{folder}/{_SAVED}"):
+        versions = self.versions(set_name)
+        folder = _table_folder(versions.current, name, set_name)
+        if versions.exists and filesystem.is_file(self.spark, f"{folder}/{_DESCRIPTION}"):
             saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
-            if saved["n_files"] == self._count_files(name, saved["partition_by"]):
+            if saved["n_files"] == self._count_files(folder, saved["partition_by"]):
                 return self._rows_in(folder, StructType.fromJson(saved["schema"]))
-        raise MissingInputError(f"the table in {folder} is only half written; save it again")
+        raise MissingInputError(f"the table in {root} is only half written; save it again")
 
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Put the files saved under a table name in the catalog, and return their rows."""
-        folder = self.path("tables", name)
-        with _CATALOG:
-            self.register_table(name, folder, schema, partition_by)
-            if partition_by:
-                self.spark.catalog.recoverPartitions(name)
+        folder = self.versions(name).current
+        self.register_table(name, folder, schema, partition_by)
         return self._rows_in(folder, schema)
 
     def save_split(self, df: DataFrame, column: str, names: Sequence[str]) -> list[DataFrame]:
         """Save several tables in one pass; ``column`` says which of ``names`` a row goes to."""
-        root = self.path("tables", f"{names[0]}_split")
-        for name in names:
+        versions = self.versions(f"{names[0]}_split")
+        for name in names[1:]:
             self.claim(name)
-        df.write.option("partitionOverwriteMode", "static").parquet(root, "overwrite", column)
-        folders = {name: f"{root}/{column}={name}" for name in names}
+        self._write(df, names[0], versions.following, [column], "static")
+        folders = {name: f"{versions.following}/{column}={name}" for name in names}
+        for folder in folders.values():
+            filesystem.touch(self.spark, f"{folder}/_SUCCESS")
+        versions.switch()
         schema = df.drop(column).schema
         for name, folder in folders.items():
-            filesystem.touch(self.spark, f"{folder}/_SUCCESS")
             self.register_table(name, folder, schema)
         return [self._rows_in(folder, schema) for folder in folders.values()]
 
     def register_table(
-        self, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        folder: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        *,
+        find_partitions: bool = True,
     ) -> None:
-        """Make existing files the table ``name``. Partitions are left for the caller to add."""
+        """Make existing files the table ``name``.
+
+        A replacement is prepared under another name, so the name never lacks some partitions.
+        """
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         with _CATALOG:
-            if self.claim(name):
-                self.spark.sql(f"DROP TABLE {name}")
+            entry = f"{name}__next" if self.claim(name) else name
+            if entry != name and self.claim(entry):
+                self.spark.sql(f"DROP TABLE {entry}")
             self.spark.sql(
-                f"""CREATE TABLE {name} ({columns}) USING parquet {layout}
+                f"""CREATE TABLE {entry} ({columns}) USING parquet {layout}
                     LOCATION {sql_text(folder)} TBLPROPERTIES ('{_OWNER}' = 'true')"""
             )
+            if partition_by and find_partitions:
+                self.spark.catalog.recoverPartitions(entry)
+            if entry != name:
+                self.spark.sql(f"DROP TABLE {name}")
+                self.spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
 
     def register_view(self, name: str, query: str) -> None:
         """Make a query over saved tables the view ``name``."""
@@ -142,29 +196,23 @@ class Workspace:
     def _rows_in(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
-    def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], overwrite: str) -> None:
-        folder = self.path("tables", name)
+    def _write(
+        self, df: DataFrame, name: str, folder: str, partition_by: Sequence[str], overwrite: str
+    ) -> None:
         self.claim(name)
-        if partition_by and skew.fits_broadcast(df):
-            # A small table would be a sliver per task and partition. A large one has files of a
-            # fair size as it is, and is not worth a second shuffle.
-            df = df.hint("rebalance", *partition_by)
         writer = df.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(folder, "overwrite", list(partition_by) or None)
 
-    def _finish(self, name: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
-        folder = self.path("tables", name)
+    def _describe(self, folder: str, schema: StructType, partition_by: Sequence[str]) -> None:
         description = {
             "schema": schema.jsonValue(),
             "partition_by": list(partition_by),
-            "n_files": self._count_files(name, partition_by),
+            "n_files": self._count_files(folder, partition_by),
         }
         filesystem.write_text(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
-        filesystem.touch(self.spark, f"{folder}/{_SAVED}")
-        return self.reopen_table(name, schema, partition_by)
 
-    def _count_files(self, name: str, partition_by: Sequence[str]) -> int:
-        levels = [self.path("tables", name), *(f"{column}=*" for column in partition_by), "part-*"]
+    def _count_files(self, folder: str, partition_by: Sequence[str]) -> int:
+        levels = [folder, *(f"{column}=*" for column in partition_by), "part-*"]
         return filesystem.count_matches(self.spark, "/".join(levels))
 
 
@@ -179,6 +227,11 @@ def saved_table(spark: SparkSession, output: str | None, name: str) -> DataFrame
     return spark.table(name)
 
 
+def _table_folder(version: str, name: str, set_name: str) -> str:
+    """A table that is saved alone fills the folder of its version."""
+    return version if name == set_name else f"{version}/{_plain(name)}"
+
+
 def _plain(name: object) -> str:
     if not re.fullmatch(r"\w+", str(name), re.ASCII):
         raise ValueError(f"output names take only letters, digits and underscores: {name!r}")

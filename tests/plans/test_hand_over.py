@@ -37,6 +37,6 @@ def test_missing_and_half_written_extracts_are_refused(spark, awkward_tables, tm
     with pytest.raises(MissingInputError, match="hospital_extract_h3 is only half written"):
         second_stage(spark, awkward_tables, tmp_path, "h3")
 
-    next(tmp_path.glob("tables/deaths_*/part-*")).unlink()
+    next(tmp_path.glob("tables/deaths_*/*/part-*")).unlink()
     with pytest.raises(MissingInputError, match="deaths_2011_2022_h3 is only half written"):
         second_stage(spark, awkward_tables, tmp_path, "h3")

@@ -63,6 +63,45 @@ def test_saving_again_leaves_no_old_partition_whatever_the_session(spark, worksp
     assert rows_of(spark.table("yearly")) == [(0, 2012)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_a_failed_rerun_leaves_the_earlier_table_readable(spark, workspace, partition_by):
+    def save(*columns: str):
+        rows = spark.range(0, 4, numPartitions=4).selectExpr(*columns, "id AS year")
+        return workspace.save_table(rows, "guarded", partition_by)
+
+    def assert_still(expected: list[tuple]) -> None:
+        assert rows_of(spark.sql("SELECT * FROM guarded")) == expected
+        assert rows_of(Workspace(spark, workspace.root).open_table("guarded")) == expected
+
+    for columns in ["1 AS a"], ["'x' AS b", "2 AS c"]:
+        saved = rows_of(save(*columns))
+        with pytest.raises(Exception, match="bad row"):
+            save("if(id = 3, raise_error('bad row'), 7) AS a")
+        assert_still(saved)
+        with stop_at_marker(), pytest.raises(Stopped):
+            save("8 AS a")
+        assert_still(saved)
+
+
+def test_a_table_can_be_replaced_by_a_query_of_itself(spark, workspace):
+    earlier = workspace.save_table(spark.range(1), "counter")
+    for count in range(3):
+        later = workspace.save_table(spark.sql("SELECT id + 1 AS id FROM counter"), "counter")
+        assert (rows_of(earlier), rows_of(later)) == ([(count,)], [(count + 1,)])
+        earlier = later
+    assert spark.sql("SHOW TABLES LIKE 'counter*'").count() == 1
+
+
+def test_tables_that_are_saved_together_are_never_of_different_runs(spark, workspace):
+    with workspace.saving_together("pair") as save:
+        save(save(spark.range(1), "one_half"), "other_half")
+    with pytest.raises(Stopped), workspace.saving_together("pair") as save:
+        save(spark.range(5), "one_half")
+        raise Stopped
+    for name in "one_half", "other_half":
+        assert rows_of(spark.table(name)) == rows_of(workspace.open_table(name, "pair")) == [(0,)]
+
+
 @pytest.mark.parametrize("kind", ["TABLE", "VIEW", "TEMPORARY VIEW"])
 def test_someone_elses_table_is_never_replaced(spark, workspace, kind):
     name = f"foreign_{kind.replace(' ', '_').lower()}"
