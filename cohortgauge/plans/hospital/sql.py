@@ -261,3 +261,26 @@ SELECT * EXCLUDE free_before, free_before * (1 - (admitted + died) / at_risk) AS
        sum(free_before * died / at_risk) OVER so_far AS cum_died
 FROM curves WINDOW so_far AS (PARTITION BY age_grp ORDER BY event_date)
 """
+
+# What the hazard model is fitted to: the members at risk on each day, and their deaths.
+DAILY_RISK_SETS = f"""
+WITH people AS (
+    SELECT final_nhs_number, {age_band("min(age_census)")} AS age_grp,
+           min(sex_census)::VARCHAR AS sex, min({iso_date("dod_deaths")}) AS dod
+    FROM census_linked WHERE {IS_MEMBER} AND final_nhs_number IS NOT NULL GROUP BY final_nhs_number
+),
+days AS (
+    SELECT moment::DATE AS day
+    FROM generate_series(DATE '2011-03-27', DATE '2021-12-30', INTERVAL 1 DAY) t(moment)
+),
+recent AS (
+    SELECT DISTINCT newnhsno_hes AS final_nhs_number, 'yes' AS answer,
+           {iso_date("admidate_hes")} + unnest(range(1, 366))::INT AS day
+    FROM hes_apc
+)
+SELECT day, age_grp, sex, coalesce(answer, 'no') AS admitted, count(*) AS at_risk,
+       count(*) FILTER (day = dod) AS deaths
+FROM people JOIN days ON day <= coalesce(dod, DATE '9999-12-31')
+LEFT JOIN recent USING (final_nhs_number, day)
+GROUP BY ALL
+"""
