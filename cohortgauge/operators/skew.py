@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from math import ceil
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ _SAMPLE_ROWS = 200_000
 _BYTES_PER_ROW = 100
 # Fewer sightings than this may be chance.
 _MIN_SIGHTINGS = 100
+# Setting a row aside by mistake costs nothing, so a few sightings of a whole row are enough.
+_MIN_ROW_SIGHTINGS = 10
 # Salted parts are smaller than an average task, as several may hash to the same one.
 _PARTS_PER_TASK = 4
 
@@ -37,6 +40,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def _n_parts(df: DataFrame) -> int:
+    return _PARTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(df: DataFrame, key: str) -> HotKeys:
     """The values of a column, null included, that need splitting, and into how many parts.
 
@@ -47,7 +54,7 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
     keys = df.select(key)
     if estimated_bytes(keys) <= HARMLESS_BYTES:
         return {}
-    n_parts = _PARTS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = _n_parts(df)
     rate = _SAMPLE_ROWS * _BYTES_PER_ROW / max(_input_bytes(keys), 1)
     while True:
         # The subtotal of the rollup is the size of the sample, and sorts first.
@@ -62,6 +69,21 @@ def hot_keys(df: DataFrame, key: str) -> HotKeys:
         rate *= _SAMPLE_ROWS / max(n_sampled, 1)
 
 
+def hot_rows(df: DataFrame) -> DataFrame | None:
+    """Once each, the rows whose copies would be a fair part of a task's load; None if none are.
+
+    The sample has a fixed greatest size, which bounds the result. A small table is not sampled.
+    """
+    if fits_broadcast(df):
+        return None
+    rate = min(_SAMPLE_ROWS * _BYTES_PER_ROW / max(_input_bytes(df), 1), 1.0)
+    sample = df.sample(rate, seed=0).orderBy(F.rand(1)).limit(_SAMPLE_ROWS).toArrow()
+    sightings = sample.group_by(df.columns).aggregate([([], "count_all")])
+    least = max(len(sample) / _n_parts(df), _MIN_ROW_SIGHTINGS)
+    hot = sightings.filter(pc.field("count_all") >= least).select(df.columns)
+    return df.sparkSession.createDataFrame(hot, df.schema) if len(hot) else None
+
+
 def parts_of(key: str, hot: HotKeys) -> Column:
     """Into how many parts a row's key is split; 1 unless it is hot."""
     values = [value for value in hot if value is not None]

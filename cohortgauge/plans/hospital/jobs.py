@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge import study
-from cohortgauge.plans.hospital import coverage, estimates, histories, incidence, quality, records
+from cohortgauge.models.cox import fit_cox
+from cohortgauge.plans.hospital import (
+    coverage,
+    estimates,
+    hazard,
+    histories,
+    incidence,
+    quality,
+    records,
+)
 from cohortgauge.plans.hospital.records import PARTITIONS, PATIENT
 from cohortgauge.plans.linkage import identifiers
 from cohortgauge.sources.inputs import Inputs, Source, TablesByType
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.sources.tables import PartitionedTable
 from cohortgauge.sources.workspace import Workspace, saved_table
-from cohortgauge.study import YearsByType
+from cohortgauge.study import DateRange, YearsByType
 
 FIRST_EXTRACT_CUTOFF = datetime(2021, 1, 1, tzinfo=UTC)
 
@@ -47,8 +56,7 @@ def activity_extract(
     Jobs with the option ``extract_table`` can read this smaller table in place of the records,
     from the catalog or, in a later process, from the same ``output`` folder.
     """
-    tables = Inputs(spark, source).hospital(years)
-    rows = records.extract(records.study_records(tables, PATIENT, "dob_hes", years=years))
+    rows = records.extract_to_save(Inputs(spark, source).hospital(years), years)
     return Workspace(spark, output).save_table(rows, records.extract_name(suffix), PARTITIONS)
 
 
@@ -200,6 +208,23 @@ def first_admission_incidence(
     return incidence.cumulative_incidence(saved)
 
 
+def mortality_hazard_after_admission(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = study.FOLLOW_UP,
+    recent_days: int = 365,
+) -> DataFrame:
+    """Learn how census age, sex and a recent hospital admission change the hazard of dying.
+
+    Each level of each factor gets its days at risk, its deaths and its coefficient in a Cox model.
+    The difference between two coefficients of one factor is the log of their hazard ratio.
+    """
+    inputs = Inputs(spark, source)
+    spells = hazard.risk_spells(inputs["census_linked"], inputs["hes_apc"], period, recent_days)
+    return fit_cox(spells, hazard.FACTORS)
+
+
 def inpatient_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Merge overlapping admitted episodes into stays, so a transfer is not a new admission."""
     return histories.spells(Inputs(spark, source)["hes_apc"])

@@ -10,6 +10,7 @@ from cohortgauge.functions.dates import file_year_end, iso_date, whole_years
 from cohortgauge.operators.changes import unseen_rows
 from cohortgauge.operators.frames import literal_rows, stack
 from cohortgauge.operators.joins import null_safe_join
+from cohortgauge.operators.layout import distinct_by_partition
 from cohortgauge.sources.inputs import TablesByType
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.study import YearsByType
@@ -81,6 +82,12 @@ def extract(records: DataFrame) -> DataFrame:
     return with_extract_age(records.select(*EXTRACT_KEY).distinct())
 
 
+def extract_to_save(tables: TablesByType, years: YearsByType = study.ACTIVITY_YEARS) -> DataFrame:
+    """The ``extract`` of some years, arranged to be written by ``PARTITIONS`` in few files."""
+    keys = study_records(tables, PATIENT, "dob_hes", years=years)
+    return with_extract_age(distinct_by_partition(keys, PARTITIONS))
+
+
 def extract_name(suffix: str) -> str:
     """The table name of a dated extract."""
     return f"hospital_extract_{suffix}"

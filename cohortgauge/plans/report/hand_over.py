@@ -17,7 +17,7 @@ from cohortgauge.sources.workspace import Workspace
 def save_extracts(inputs: Inputs, workspace: Workspace, suffix: str) -> dict[str, DataFrame]:
     """Save the death and patient extracts under a suffix, and return them by table name."""
     deaths = geography.dated_within(inputs["death_records"], study.MORTALITY_YEARS)
-    patients = records.extract(records.study_records(inputs.hospital(), records.PATIENT, "dob_hes"))
+    patients = records.extract_to_save(inputs.hospital())
     layouts = {
         geography.snapshot_name(suffix): (deaths, ()),
         records.extract_name(suffix): (patients, records.PARTITIONS),

@@ -63,7 +63,7 @@ def death_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
 
 def hospital_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
     """Save the patient extract and publish hospital coverage from it."""
-    rows = records.extract(records.study_records(delivery.hospital, records.PATIENT, "dob_hes"))
+    rows = records.extract_to_save(delivery.hospital)
     name = records.extract_name(delivery.suffix)
     extract = outputs.table("activity_extract", rows, name, records.PARTITIONS)
     outputs.csv("hospital_coverage", hospital_coverage.by_type(extract, delivery.census))

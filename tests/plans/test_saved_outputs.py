@@ -6,6 +6,8 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 from pyarrow import csv
 
+from cohortgauge.operators import skew
+from cohortgauge.operators.layout import distinct_by_partition
 from cohortgauge.plans.coding import jobs as coding
 from cohortgauge.plans.deaths import jobs as deaths
 from cohortgauge.plans.deaths import sql as deaths_sql
@@ -13,6 +15,7 @@ from cohortgauge.plans.hospital import jobs as hospital
 from cohortgauge.plans.hospital import sql as hospital_sql
 from cohortgauge.plans.population import jobs as population
 from cohortgauge.plans.population import sql as population_sql
+from cohortgauge.sources.scratch import staged
 from cohortgauge.study import DateRange
 from tests.comparison import assert_same_rows, file_states, rows_of, run_sql
 from tests.failures import Stopped, stop_at_marker
@@ -45,6 +48,23 @@ def test_the_extract_takes_the_callers_years(spark, deliver):
     assert rows_of(saved) == [("ae", 2020), ("op", 2010)]
 
 
+def test_a_large_extract_has_fewer_files_than_tasks_plus_partitions(
+    spark, study_tables, tmp_path, as_if_large, configure
+):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    saved = hospital.activity_extract(spark, study_tables, output=str(tmp_path), suffix="z")
+    assert_same_rows(saved, run_sql(hospital_sql.ACTIVITY_EXTRACT, study_tables))
+    assert 31 < len(file_states(tmp_path)) < 16 + 31
+
+
+def test_a_row_with_very_many_copies_is_kept_out_of_the_shuffle(spark, as_if_large):
+    columns = "if(id % 3 = 0, NULL, id) AS patient", "if(id % 3 = 0, 0, id % 2) AS year"
+    rows = staged(spark.range(3000).selectExpr(*columns))
+    assert rows_of(skew.hot_rows(rows)) == [(None, 0)]
+    assert_same_rows(distinct_by_partition(rows, ["year"]), rows.distinct())
+
+
 @pytest.mark.parametrize("found_in", ["catalog", "folder"])
 def test_hospital_coverage_can_start_from_the_saved_extract(
     spark, awkward_tables, tmp_path, found_in
