@@ -90,11 +90,12 @@ def summary(coverage_cells: DataFrame) -> DataFrame:
     return report.where("sex IS NOT NULL")
 
 
-def chart_series(coverage_cells: DataFrame) -> DataFrame:
+def chart_series(coverage_cells: DataFrame, period: DateRange = study.FOLLOW_UP) -> DataFrame:
     """The points of the charts by age and sex, by month and by year."""
     sex, year = _stated_sex(), F.col("dodyr")
-    # Follow-up starts on census day, so its first month holds only a few days.
-    part_month = (year <= study.CENSUS_DAY.year) & (F.col("dodmt") == study.CENSUS_DAY.month)
+    # A follow-up that starts within a month, as on census day, holds only some days of it.
+    start = period.first
+    part_month = (year <= start.year) & (F.col("dodmt") == start.month) & F.lit(start.day > 1)
     charts = [
         Chart("age_sex", sex.isNotNull(), x=age_band(F.col("ageinyrs")), series=sex),
         Chart("month", F.isnotnull("dodym") & ~part_month, x=F.date_format("dodym", "yyyy-MM")),

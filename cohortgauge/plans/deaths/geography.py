@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 def dated_within(deaths: DataFrame, period: DateRange, column: str = "dod") -> DataFrame:
     """The rows whose ``yyyyMMdd`` text in ``column`` is a real date within the period."""
+    if period.first > period.last:
+        raise ValueError(f"the period ends before it begins: {period.first}..{period.last}")
     # Such text sorts like the dates it spells, and a comparison of text reaches the file scan.
     first, last = (day.isoformat().replace("-", "") for day in period)
     return deaths.where(F.col(column).between(first, last) & compact_date(column).isNotNull())

@@ -1,4 +1,7 @@
-"""Jobs on the death register and on the share of deaths that the cohort covers."""
+"""Jobs on the death register and on the share of deaths that the cohort covers.
+
+The option ``period`` is the window in which a death must have occurred, both ends included.
+"""
 
 from datetime import UTC, date, datetime
 
@@ -20,7 +23,7 @@ from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import require_columns
 from cohortgauge.sources.workspace import Workspace, saved_table
-from cohortgauge.study import DateRange
+from cohortgauge.study import FOLLOW_UP, DateRange
 
 DATE_BASES = ("dod", "dor")
 SNAPSHOT_DAY = date.fromisoformat(study.SNAPSHOT)
@@ -32,8 +35,8 @@ def _linked_inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, Data
     return inputs["death_records"], inputs["postcode_lookup"], inputs["census_linked"]
 
 
-def _cells(spark: SparkSession, source: Source) -> DataFrame:
-    return coverage.cells(*_linked_inputs(spark, source))
+def _cells(spark: SparkSession, source: Source, period: DateRange) -> DataFrame:
+    return coverage.cells(*_linked_inputs(spark, source), period)
 
 
 def mortality_extract(
@@ -57,71 +60,91 @@ def mortality_extract(
     return Workspace(spark, output).save_table(snapshot, geography.snapshot_name(suffix, period))
 
 
-def deaths_with_geography(spark: SparkSession, source: Source) -> DataFrame:
+def deaths_with_geography(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Give every death in the follow-up its country, region and rural class by postcode."""
     inputs = Inputs(spark, source)
-    return geography.with_geography(inputs["death_records"], inputs["postcode_lookup"])
+    return geography.with_geography(inputs["death_records"], inputs["postcode_lookup"], period)
 
 
-def lookup_linkage_rate(spark: SparkSession, source: Source) -> DataFrame:
+def lookup_linkage_rate(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Check per year how many deaths find a country, since the others drop out of coverage."""
     inputs = Inputs(spark, source)
-    return geography.linkage_rate(inputs["death_records"], inputs["postcode_lookup"])
+    return geography.linkage_rate(inputs["death_records"], inputs["postcode_lookup"], period)
 
 
 def death_coverage_cells(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, period: DateRange = FOLLOW_UP
 ) -> DataFrame:
     """Publish the cohort's share of English deaths by age, sex, year and month as CSV."""
-    workspace = Workspace(spark, output)
-    return workspace.save_csv(_cells(spark, source), "death_coverage_cells", coverage.CELLS_ORDER)
+    cells = _cells(spark, source, period)
+    return Workspace(spark, output).save_csv(cells, "death_coverage_cells", coverage.CELLS_ORDER)
 
 
 def death_coverage_summary(
-    spark: SparkSession, source: Source, *, output: str | None = None, cells_csv: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    period: DateRange = FOLLOW_UP,
+    cells_csv: str | None = None,
 ) -> DataFrame:
     """Publish death coverage overall, by year, by sex, and by sex and age band as CSV.
 
     With ``cells_csv``, start from the output of ``death_coverage_cells`` and not from ``source``.
+    Those cells keep the period that they were made for.
     """
     if cells_csv:
         cells = import_csv(spark, cells_csv, coverage.CELLS_SCHEMA)
     else:
-        cells = _cells(spark, source)
+        cells = _cells(spark, source, period)
     return Workspace(spark, output).save_csv(coverage.summary(cells), "death_coverage_summary")
 
 
 def death_coverage_by_month(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, period: DateRange = FOLLOW_UP
 ) -> DataFrame:
     """Publish the monthly series of death coverage as CSV."""
-    monthly = coverage.by_month(_cells(spark, source))
+    monthly = coverage.by_month(_cells(spark, source, period))
     return Workspace(spark, output).save_csv(monthly, "death_coverage_by_month")
 
 
-def death_coverage_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_by_year(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Show how death coverage falls from year to year as the closed cohort ages."""
-    return coverage.pooled(_cells(spark, source), "dodyr")
+    return coverage.pooled(_cells(spark, source, period), "dodyr")
 
 
-def death_coverage_by_year_sex(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_by_year_sex(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Give yearly death coverage for each sex code as stored."""
-    return coverage.pooled(_cells(spark, source), "sex", "dodyr")
+    return coverage.pooled(_cells(spark, source, period), "sex", "dodyr")
 
 
-def death_coverage_by_age_year_sex(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_by_age_year_sex(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Give death coverage by sex code, year and ten-year age band."""
-    return coverage.pooled(_cells(spark, source), "sex", "dodyr", "age_grp")
+    return coverage.pooled(_cells(spark, source, period), "sex", "dodyr", "age_grp")
 
 
-def death_coverage_by_age_sex(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_by_age_sex(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Give the coverage of male and female deaths by age band over the whole follow-up."""
-    return coverage.by_age_and_stated_sex(_cells(spark, source))
+    return coverage.by_age_and_stated_sex(_cells(spark, source, period))
 
 
-def death_chart_series(spark: SparkSession, source: Source) -> DataFrame:
+def death_chart_series(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """List the points of the three death coverage charts, in percent and with their labels."""
-    return coverage.chart_series(_cells(spark, source))
+    return coverage.chart_series(_cells(spark, source, period), period)
 
 
 def death_coverage_by_area(spark: SparkSession, source: Source) -> DataFrame:
