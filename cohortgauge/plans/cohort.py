@@ -75,7 +75,7 @@ def alive_at_midyear(people: DataFrame, years: Sequence[int]) -> DataFrame:
     The age is null without a birth date and negative before the birth.
     """
     return (
-        people.withColumn("year", F.explode(F.lit(list(years))))
+        people.withColumn("year", F.explode(F.lit(sorted(set(years))).cast("array<int>")))
         .withColumn("day", midyear(F.col("year")))
         .where(outlives(F.col("day")))
         .withColumn("age", whole_years(F.datediff("day", "birth_date")))

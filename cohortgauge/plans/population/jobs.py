@@ -1,14 +1,23 @@
 """Jobs on the living cohort, its mortality and its share of the estimated population."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortgauge.plans.cohort import distinct_lives
-from cohortgauge.plans.population import benchmark, controls, emigration, midyear, mortality
+from cohortgauge.plans.population import (
+    benchmark,
+    controls,
+    emigration,
+    leavers,
+    midyear,
+    mortality,
+)
 from cohortgauge.sources.csv import import_csv
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.schemas import SCHEMAS
 from cohortgauge.sources.scratch import checkpointed
 from cohortgauge.sources.workspace import Workspace
+from cohortgauge.study import BENCHMARK_YEARS, COHORT_YEARS, Years
 
 
 def _benchmark_cells(
@@ -16,34 +25,37 @@ def _benchmark_cells(
     source: Source,
     estimates_csv: str | None = None,
     midyear_csv: str | None = None,
+    years: Years = BENCHMARK_YEARS,
 ) -> DataFrame:
     inputs = Inputs(spark, source)
     if midyear_csv:
         counts = import_csv(spark, midyear_csv, midyear.COUNTS_SCHEMA)
     else:
-        counts = midyear.counts(inputs["census_linked"], inputs["linkage_info"])
+        counts = midyear.counts(inputs["census_linked"], inputs["linkage_info"], years)
     if estimates_csv:
         estimates = import_csv(spark, estimates_csv, SCHEMAS["pop_estimates"])
     else:
         estimates = inputs["pop_estimates"]
-    return midyear.benchmark_cells(counts, estimates)
+    return midyear.benchmark_cells(counts, estimates, years)
 
 
 def midyear_population(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession, source: Source, *, output: str | None = None, years: Years = COHORT_YEARS
 ) -> DataFrame:
     """Publish the members alive each 30 June by age, sex and country as CSV; log the headcounts."""
     inputs = Inputs(spark, source)
-    counts = midyear.counts(inputs["census_linked"], inputs["linkage_info"])
+    counts = midyear.counts(inputs["census_linked"], inputs["linkage_info"], years)
     saved = Workspace(spark, output).save_csv(counts, "midyear_population", midyear.CELL)
     midyear.log_headcounts(saved)
     return saved
 
 
-def midyear_control_totals(spark: SparkSession, source: Source) -> DataFrame:
+def midyear_control_totals(
+    spark: SparkSession, source: Source, *, years: Years = COHORT_YEARS
+) -> DataFrame:
     """Set each year's headcount beside the counts that show how far repeats inflate it."""
     inputs = Inputs(spark, source)
-    return midyear.control_totals(inputs["census_linked"], inputs["linkage_info"])
+    return midyear.control_totals(inputs["census_linked"], inputs["linkage_info"], years)
 
 
 def population_benchmark_cells(
@@ -52,13 +64,14 @@ def population_benchmark_cells(
     *,
     estimates_csv: str | None = None,
     midyear_csv: str | None = None,
+    years: Years = BENCHMARK_YEARS,
 ) -> DataFrame:
     """Set each mid-year cell of the cohort beside its population estimate; log any mismatch.
 
     ``estimates_csv`` replaces the estimates in ``source``, and ``midyear_csv``, the output of
     ``midyear_population``, replaces counting the cohort again.
     """
-    cells = checkpointed(_benchmark_cells(spark, source, estimates_csv, midyear_csv))
+    cells = checkpointed(_benchmark_cells(spark, source, estimates_csv, midyear_csv, years))
     midyear.log_join_checks(cells)
     return cells
 
@@ -75,13 +88,14 @@ def population_coverage(
     output: str | None = None,
     estimates_csv: str | None = None,
     midyear_csv: str | None = None,
+    years: Years = BENCHMARK_YEARS,
 ) -> DataFrame:
     """Publish England's living cohort in percent of the population, with subtotals, as CSV.
 
     The CSV inputs are those of ``population_benchmark_cells``.
     """
     cells = population_benchmark_cells(
-        spark, source, estimates_csv=estimates_csv, midyear_csv=midyear_csv
+        spark, source, estimates_csv=estimates_csv, midyear_csv=midyear_csv, years=years
     )
     return Workspace(spark, output).save_csv(midyear.coverage(cells), "population_coverage")
 
@@ -104,9 +118,28 @@ def population_coverage_full_benchmark(spark: SparkSession, source: Source) -> D
 
 
 def emigration_adjusted_coverage(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Learn from traced members who has probably left England, and take them out of coverage.
+
+    Each living member gets, for each year, the probability ``p_left`` beside that year's coverage
+    without the expected leavers. The probabilities are saved as the table ``cohort_leavers``, and
+    the yearly members, leavers and coverage before and after are published as CSV.
+    """
+    inputs, workspace = Inputs(spark, source), Workspace(spark, output)
+    estimates, tracing = inputs["pop_estimates"], inputs["emigration_tracing"]
+    years = leavers.member_years(inputs["census_linked"], inputs.hospital(), tracing)
+    scored = workspace.save_table(leavers.with_chance_of_leaving(years), "cohort_leavers")
+    report = leavers.yearly_coverage(scored, estimates)
+    report = workspace.save_csv(report, "emigration_adjusted_coverage", ["year"])
+    by_year = F.broadcast(report.select("year", "coverage"))
+    return scored.join(by_year, "year").select(*scored.columns, "coverage")
+
+
+def emigration_from_silence(
     spark: SparkSession, source: Source, *, output: str | None = None, use_tracing: bool = True
 ) -> DataFrame:
-    """Learn from hospital contacts who has probably emigrated, and take them out of coverage.
+    """Estimate emigration from hospital contacts that stop, which needs no traced sample.
 
     Each member's probabilities are saved as the table ``cohort_emigration``. The result extends
     ``population_coverage_full_benchmark`` by ``expected_emigrants`` (the sum of the probabilities),

@@ -51,6 +51,7 @@ def control_totals(
     census: DataFrame, linkage: DataFrame, years: Sequence[int] = study.COHORT_YEARS
 ) -> DataFrame:
     """Each year's living members as joined rows ``n``, census rows and distinct persons."""
+    years = sorted(set(years))
     living_rows = {f"alive_{year}": F.count_if(outlives(midyear(F.lit(year)))) for year in years}
     per_year = [{"year": F.lit(year), "rows": F.col(f"alive_{year}")} for year in years]
     totals = (

@@ -217,3 +217,21 @@ FROM people cases LEFT JOIN people peers
     AND coalesce(peers.died, DATE '9999-12-31') > cases.died
 WHERE cases.died BETWEEN DATE '2011-03-27' AND DATE '2021-12-30' GROUP BY ALL
 """
+
+# What is known of each English member's years before the chance of having left is learned.
+TRACED_MEMBER_YEARS = f"""
+WITH {_MIDYEARS},
+contacts AS (
+    SELECT newnhsno_hes AS final_nhs_number, max(file_year) AS file_year
+    FROM (FROM hes_apc UNION ALL BY NAME FROM hes_op UNION ALL BY NAME FROM hes_ae) GROUP BY ALL
+),
+people AS (
+    SELECT census_person_id, max(file_year) AS last_seen, min({iso_date("dod_deaths")}) AS dod
+    FROM census_linked LEFT JOIN contacts USING (final_nhs_number)
+    WHERE {IS_MEMBER} AND {COUNTRY} = 'England' AND census_person_id IS NOT NULL GROUP BY ALL
+)
+SELECT census_person_id, year, last_seen,
+       (SELECT bool_or(coalesce({iso_date("left_on")} <= midyear, false)) FROM emigration_tracing t
+        WHERE t.census_person_id = people.census_person_id) AS known_left
+FROM people JOIN midyears ON coalesce(dod, DATE '9999-12-31') > midyear WHERE year <= 2020
+"""
