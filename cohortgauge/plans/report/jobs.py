@@ -1,5 +1,6 @@
 """Jobs that span all subjects of the study."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,17 +10,24 @@ from pyspark.sql import functions as F
 from cohortgauge import study
 from cohortgauge.functions.categories import Bands
 from cohortgauge.operators.frames import literal_rows, stack
-from cohortgauge.plans.deaths.jobs import death_chart_series
-from cohortgauge.plans.population.jobs import population_chart_series
-from cohortgauge.plans.report import age_bands, hand_over
+from cohortgauge.plans.deaths import coverage as death_coverage
+from cohortgauge.plans.deaths import jobs as deaths
+from cohortgauge.plans.population import jobs as population
+from cohortgauge.plans.report import age_bands, follow_up, hand_over, release
 from cohortgauge.plans.report.stages import STRANDS, Delivery
+from cohortgauge.sources import filesystem
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.resumable import ResumableOutputs
 from cohortgauge.sources.workspace import Workspace
+from cohortgauge.study import DateRange, Years
 
 LIFE_STAGES = Bands(
     (0, 1, 11, 25, 65, 85), ("infant", "child", "youth", "adult", "older", "oldest")
 )
+# Stands in for a secret in trial runs, which are saved only to the scratch folder.
+_TRIAL_SECRET = "trial run, not for release"
+
+logger = logging.getLogger(__name__)
 
 
 def full_study_run(
@@ -50,9 +58,35 @@ def full_study_run(
     return literal_rows(spark, sorted(outputs.manifest), schema)
 
 
+def extended_follow_up(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    period: DateRange = study.EXTENDED_FOLLOW_UP,
+    years: Years = study.EXTENDED_YEARS,
+) -> DataFrame:
+    """Carry death coverage and the mid-year counts forward to any period and years, in one run.
+
+    The postcode linkage rates, the three death coverage tables and the mid-year counts are
+    published as CSV under the names of their own jobs. The result sums them up by year.
+    """
+    workspace = Workspace(spark, output)
+    rates = deaths.lookup_linkage_rate(spark, source, period=period)
+    counts = population.midyear_population(spark, source, output=workspace.root, years=years)
+    cells = deaths.death_coverage_cells(spark, source, output=workspace.root, period=period)
+    workspace.save_csv(death_coverage.summary(cells), "death_coverage_summary")
+    workspace.save_csv(death_coverage.by_month(cells), "death_coverage_by_month")
+    rates = workspace.save_csv(rates, "lookup_linkage_rate")
+    return follow_up.overview(rates, cells, counts, years)
+
+
 def chart_series(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Publish the points of all seven charts of the report as one CSV, for any plotting tool."""
-    subjects = {"deaths": death_chart_series, "population": population_chart_series}
+    subjects = {
+        "deaths": deaths.death_chart_series,
+        "population": population.population_chart_series,
+    }
     points = stack(
         series(spark, source).select(F.lit(subject).alias("subject"), "*")
         for subject, series in subjects.items()
@@ -98,3 +132,33 @@ def saved_extract_hand_over(
     if save:
         hand_over.save_extracts(inputs, workspace, suffix)
     return hand_over.link_saved_extracts(workspace, suffix, census)
+
+
+def pseudonymised_cohort_release(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    secret: str | None = None,
+    secret_file: str | None = None,
+    k: int = 5,
+) -> DataFrame:
+    """Release members and their hospital records under pseudonyms, hiding rare combinations.
+
+    The tables ``released_members`` and ``released_records`` join on ``pseudonym`` and replace an
+    earlier release together. Birth year, sex and region are shown only where ``k`` members share
+    them. Releases with one secret can be linked to each other, and no others can. Give it as
+    ``secret`` or, to keep it off the command line, in a ``secret_file``. Only a trial run, without
+    ``output``, may go without.
+    """
+    if secret_file:
+        secret = filesystem.read_text(spark, secret_file).strip()
+    if secret is None:
+        if output:
+            raise ValueError("a release needs a secret or a secret file")
+        logger.warning("no secret was given, so anyone can recompute this trial's pseudonyms")
+        secret = _TRIAL_SECRET
+    workspace = Workspace(spark, output)
+    released = release.save_release(Inputs(spark, source), workspace, secret.encode(), k)
+    logger.info("the folder to hand over is %s", workspace.versions(release.RELEASE).current)
+    return released

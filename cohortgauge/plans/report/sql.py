@@ -1,9 +1,47 @@
 """The results that span all subjects, stated as plain DuckDB SQL."""
 
-from cohortgauge.plans.deaths.sql import DEATH_CHART_SERIES, DEATH_COVERAGE_CELLS, MORTALITY_EXTRACT
+from cohortgauge.plans.coding.sql import HOSPITAL_RECORDS_HARMONISED
+from cohortgauge.plans.deaths.sql import (
+    DEATH_CHART_SERIES,
+    DEATH_COVERAGE_CELLS,
+    LOOKUP_LINKAGE_RATE,
+    MORTALITY_EXTRACT,
+)
 from cohortgauge.plans.hospital.sql import ACTIVITY_EXTRACT, PATIENT_YEAR_AGES
-from cohortgauge.plans.population.sql import POPULATION_BENCHMARK_CELLS, POPULATION_CHART_SERIES
-from cohortgauge.plans.sql import COVERED_PATIENTS, IS_RESIDENT
+from cohortgauge.plans.population.sql import (
+    MIDYEAR_POPULATION,
+    POPULATION_BENCHMARK_CELLS,
+    POPULATION_CHART_SERIES,
+)
+from cohortgauge.plans.sql import (
+    COVERED_PATIENTS,
+    IS_MEMBER,
+    IS_RESIDENT,
+    iso_date,
+    over_other_times,
+)
+
+_FOLLOW_UP_OVERVIEW = f"""
+WITH rates AS ({LOOKUP_LINKAGE_RATE}),
+death_cells AS ({DEATH_COVERAGE_CELLS}),
+counts AS ({MIDYEAR_POPULATION}),
+asked AS (SELECT y::INT AS year FROM range(2011, 2022) t(y))
+SELECT year,
+       (SELECT coalesce(sum(n), 0) FROM asked a LEFT JOIN counts USING (year)
+        WHERE a.year = y.year GROUP BY a.year)::BIGINT AS alive,
+       (SELECT linkage_rate FROM rates WHERE dodyr IS NOT DISTINCT FROM year) AS linkage_rate,
+       coalesce(n_deaths, 0)::BIGINT AS deaths, coalesce(n_covered, 0)::BIGINT AS deaths_in_census,
+       coalesce(n_covered, 0) / n_deaths AS coverage
+FROM (FROM asked UNION SELECT dodyr FROM rates) y
+LEFT JOIN (
+    SELECT dodyr, sum(deaths) AS n_deaths, sum(deaths_in_census) AS n_covered
+    FROM death_cells GROUP BY dodyr
+) totals ON totals.dodyr IS NOT DISTINCT FROM year
+"""
+
+EXTENDED_FOLLOW_UP = over_other_times(
+    _FOLLOW_UP_OVERVIEW, "2011-07-01", "2022-12-31", range(2011, 2023)
+)
 
 CHART_SERIES = f"""
 SELECT 'deaths' AS subject, * FROM ({DEATH_CHART_SERIES})
@@ -53,3 +91,28 @@ SELECT source, year, count(*) AS n_rows, count(DISTINCT identifier) AS n_identif
        count(DISTINCT identifier) FILTER (is_member) AS n_members
 FROM saved GROUP BY source, year
 """
+
+# The two tables of a release, with the identifiers that pseudonyms stand for.
+IDENTIFIED_RELEASE_RECORDS = f"""
+SELECT newnhsno_hes AS identifier, type, year, diagnosis, operstat
+FROM ({HOSPITAL_RECORDS_HARMONISED})
+WHERE newnhsno_hes IN (SELECT final_nhs_number FROM census_linked WHERE {IS_MEMBER})
+"""
+
+IDENTIFIED_RELEASE_MEMBERS = f"""
+WITH people AS (
+    SELECT final_nhs_number AS identifier, year(min({iso_date("dob_census")}))::INT AS born,
+           min(sex_census) AS sex, min(region_code_census) AS region,
+           year(min({iso_date("dod_deaths")}))::INT AS death_year
+    FROM census_linked WHERE {IS_MEMBER} AND final_nhs_number IS NOT NULL GROUP BY identifier
+),
+coarser AS (
+    SELECT * REPLACE (if(count(*) OVER alike < 5, NULL, region) AS region)
+    FROM people WINDOW alike AS (PARTITION BY born, sex, region)
+)
+SELECT identifier, if(is_rare, NULL, born) AS birth_year, if(is_rare, NULL, sex) AS sex,
+       if(is_rare, NULL, region) AS region, death_year, coalesce(n, 0) AS n_records
+FROM (SELECT *, count(*) OVER (PARTITION BY born, sex, region) < 5 AS is_rare FROM coarser)
+LEFT JOIN (SELECT identifier, count(*) AS n FROM ({IDENTIFIED_RELEASE_RECORDS}) GROUP BY identifier)
+    USING (identifier)
+"""

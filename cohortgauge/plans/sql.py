@@ -42,6 +42,13 @@ def percent_label(part: str, whole: str) -> str:
     return f"sign({whole}) * ({tenths} + ({goes_up})::INT) / 10"
 
 
+def over_other_times(statement: str, first_day: str, last_day: str, years: range) -> str:
+    """A statement with another follow-up window and other mid-year years than the study's."""
+    window = "BETWEEN DATE '{}' AND DATE '{}'".format
+    statement = statement.replace(window("2011-03-27", "2021-12-30"), window(first_day, last_day))
+    return statement.replace("range(2011, 2022)", f"range({years.start}, {years.stop})")
+
+
 IS_RESIDENT = "(present_in_census = 1 AND present_in_cenmortlink = 1 AND uresindpuk11_census = 1)"
 IS_MEMBER = f"({IS_RESIDENT} AND cen_pr_flag = 1)"
 IS_ENGLISH_RESIDENT = f"({IS_RESIDENT} AND region_code_census <> 'W92000004')"

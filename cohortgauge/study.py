@@ -37,6 +37,8 @@ CENSUS_DAY = date(2011, 3, 27)
 FOLLOW_UP = DateRange(CENSUS_DAY, date(2021, 12, 30))
 MORTALITY_YEARS = DateRange(date(2011, 1, 1), date(2022, 12, 31))
 COHORT_YEARS = range(2011, 2022)
+EXTENDED_FOLLOW_UP = DateRange(date(2011, 7, 1), date(2022, 12, 31))
+EXTENDED_YEARS = range(2011, 2023)
 BENCHMARK_YEARS = range(2011, 2021)
 DELIVERED_YEARS = range(2010, 2023)
 ACTIVITY_YEARS: YearsByType = {"apc": COHORT_YEARS, "op": COHORT_YEARS, "ae": range(2011, 2020)}

@@ -25,6 +25,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         ("coding_validity --years 2015", "years", range(2015, 2016)),
         ("coding_validity --eras 2000:hdfs:/x:a:b", "eras", [(2000, "hdfs:/x", "a", "b")]),
         ("coverage_by_age_bands --bands 0=young,65=old", "bands", Bands((0, 65), ("young", "old"))),
+        ("midyear_population --years 2011..2022", "years", range(2011, 2023)),
+        ("pseudonymised_cohort_release --secret-file /keys/a", "secret_file", "/keys/a"),
         ("full_study_run --no-resume", "resume", False),
         ("linked_patient_sample --seed 7", "seed", 7),
         ("linked_patient_sample", "fraction", 0.1),

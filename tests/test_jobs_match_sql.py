@@ -21,6 +21,7 @@ FIXED_ROW_COUNTS = {
     "coding_validity": 2,
     "coding_quality_report": 28,
     "study_extracts": 2,
+    "extended_follow_up": 12,
     "saved_extract_hand_over": 0,
     "census_column_profile": 15,
     "join_cardinality_audit": 4,
@@ -98,6 +99,7 @@ def test_only_estimates_samples_and_the_whole_run_lack_sql():
         "approx_record_age_quantiles",
         "death_coverage_model",
         "emigration_adjusted_coverage",
+        "emigration_from_silence",
         "full_study_run",
         "link_score_mixture",
         "linkage_propensity_weights",
@@ -105,8 +107,10 @@ def test_only_estimates_samples_and_the_whole_run_lack_sql():
         "linked_patient_sample",
         "matched_death_controls",
         "missing_diagnosis_model",
+        "mortality_hazard_after_admission",
         "mortality_rate_model",
         "patient_ages_preview",
+        "pseudonymised_cohort_release",
         "raking_weights",
         "unidentified_death_linkage",
     }
