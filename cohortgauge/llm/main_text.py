@@ -28,6 +28,7 @@ from cohortgauge.sources.scratch import staged
 # The score of a word or tag of each kind before any learning. A leaf is a container of bare text.
 PRIOR_SCORES = {
     "title text": 3.0,
+    "heading text": 1.0,
     "text": 1.0,
     "link text": 0.05,
     "inline": -0.05,
@@ -38,11 +39,12 @@ PRIOR_SCORES = {
 }
 # Elements, ARIA roles and words of class names that surely or maybe mark what is not the article,
 # and the logarithms of the factors that they and the marks of an article start with.
-_SURELY_OTHER = """<aside> <dialog> <footer> <form> <header> <menu> <nav> role=alert role=alertdialog
-    role=banner role=complementary role=contentinfo role=dialog role=form role=menu role=navigation
-    role=search ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter
-    pagination popup promo replies reply sidebar signup sponsor sponsored subscribe""".split()
+_SURELY_OTHER = """<aside> <dialog> <footer> <form> <header> <menu> <nav>
+    role=alert role=alertdialog role=banner role=complementary role=contentinfo role=dialog
+    role=form role=menu role=navigation role=search
+    ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie
+    cookies copyright footer header masthead menu modal nav navbar navigation newsletter pagination
+    popup promo replies reply sidebar signup sponsor sponsored subscribe""".split()
 _MAYBE_OTHER = "aside banner foot notice related share social widget".split()
 PRIOR_HINTS = {
     **dict.fromkeys(_SURELY_OTHER, -7.0),
@@ -51,10 +53,10 @@ PRIOR_HINTS = {
     **dict.fromkeys(["<article>", "role=article"], 1.0),
     **dict.fromkeys(["<main>", "role=main"], 7.0),
 }
-# Inside the element that a page declares as its article, tags cost this share of their score.
-# Outside it, words earn this share.
+# Tags cost this share of their score where they lead from a heading into its text, and inside the
+# element that a page declares as its article. Outside that element, words earn this share.
 _DISCOUNT = 0.02
-# A page has no main text unless some stretch scores this much: half a plain word.
+# A lone block or a list of links is no main text unless it scores this much: half a plain word.
 _LEAST_SCORE = 0.5
 # A block is left out if it is scaled down to less than this share of the stretch's best block.
 _LEAST_SCALE = 0.12
@@ -67,7 +69,7 @@ _DRAWS = 2**53
 
 @dataclass(frozen=True)
 class Weights:
-    """The logarithms of what learning multiplies priors by, for ("kind", name) or ("hint", name)."""
+    """The logarithms of what learning multiplies priors by, per "kind" or "hint" and its name."""
 
     log_factors: Mapping[tuple[str, str], float] = field(default_factory=dict)
 
@@ -80,9 +82,11 @@ class Weights:
         scales = self.scales(page)
         scores = self._scores(page, scales)
         stretch = best_stretch(scores)
-        if sum(scores[stretch.start : stretch.stop]) < _LEAST_SCORE:
-            return []
         touched = [block for block in page.blocks if _overlap(block.span, stretch)]
+        kinds = [page.elements[_element_of(page, block)].text_kind for block in touched]
+        is_faint = sum(scores[stretch.start : stretch.stop]) < _LEAST_SCORE
+        if is_faint and len(kinds) - kinds.count("link text") < 2:
+            return []
         return _without_interruptions(page, touched, scales)
 
     def scales(self, page: Page) -> list[float]:
@@ -99,16 +103,20 @@ class Weights:
     def _scores(self, page: Page, scales: list[float]) -> list[float]:
         learned, declared = self.log_factors.get, _declared_article(page, scales)
         of_kind = {k: prior * exp(learned(("kind", k), 0)) for k, prior in PRIOR_SCORES.items()}
-        scores = []
+        scores, last_opened, follows_heading = [], 0, False
         for number, text, _ in page.tokens:
             element = page.elements[number]
             if text is None:
                 score = of_kind[element.kind]
-                is_discounted = element.article == declared != number
+                leads_in = follows_heading and number > last_opened
+                is_discounted = leads_in or declared and element.article == declared != number
+                last_opened = max(last_opened, number)
             else:
                 score = of_kind[element.text_kind] * _n_words(text)
-                is_discounted = element.article != declared
-            scores.append(score * scales[number] * (_DISCOUNT if declared and is_discounted else 1))
+                is_discounted = declared and element.article != declared
+                if score:
+                    follows_heading = element.text_kind in ("title text", "heading text")
+            scores.append(score * scales[number] * (_DISCOUNT if is_discounted else 1))
         return scores
 
 

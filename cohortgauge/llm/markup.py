@@ -18,8 +18,10 @@ _PROSE = _HEADINGS | set(
     "tfoot th thead tr ul".split()
 )
 _LANDMARKS = set("article aside dialog footer form header main menu nav".split())
-_CONTAINERS = _LANDMARKS | set("body center details div fieldset hgroup html legend section".split())
-_TEXT_KINDS = {"a": "link text", "h1": "title text"}
+_CONTAINERS = _LANDMARKS | set(
+    "body center details div fieldset hgroup html legend section".split()
+)
+_TEXT_KINDS = dict.fromkeys(_HEADINGS, "heading text") | {"h1": "title text", "a": "link text"}
 
 # With one of these words in its class name, a header is the article's own.
 ARTICLE_WORDS = {"article", "entry", "post", "story"}
@@ -58,6 +60,7 @@ class Element:
     is_hidden: bool = False
     holds_blocks: bool = False
     n_characters: int = 0
+    n_linked: int = 0
 
 
 class Token(NamedTuple):
@@ -154,6 +157,14 @@ def _hints(name: str, attributes: dict[str, str], in_article: bool) -> dict[str,
     return hints
 
 
+def _weigh_hints(element: Element, page_characters: int) -> None:
+    """Hints are surer of an element that is mostly links, and a form may wrap a whole page."""
+    doubt = 1 - (element.n_linked / element.n_characters) ** 2
+    element.hints = {hint: 1 - (1 - strength) * doubt for hint, strength in element.hints.items()}
+    if "<form>" in element.hints:
+        element.hints["<form>"] = 1 - element.n_characters / page_characters
+
+
 class _Reader:
     """Follows the open elements of one page and collects its tokens."""
 
@@ -193,9 +204,8 @@ class _Reader:
         while self._innermost:
             self._close()
         for element in self._elements:
-            # Some sites wrap whole pages in a form, so it counts by how little of one it holds.
-            if "<form>" in element.hints and element.n_characters:
-                element.hints["<form>"] = 1 - element.n_characters / self._elements[0].n_characters
+            if element.hints and element.n_characters:
+                _weigh_hints(element, self._elements[0].n_characters)
         return Page(self._elements, self._tokens, list(_blocks(self._tokens)))
 
     def _open(self, name: str, attribute_text: str) -> None:
@@ -229,6 +239,7 @@ class _Reader:
         self._innermost = element.parent
         self._n_open[element.name] -= 1
         around.n_characters += element.n_characters
+        around.n_linked += element.n_characters if element.name == "a" else element.n_linked
         around.holds_blocks |= element.holds_blocks or element.kind != "inline"
         if element.kind == "container" and not element.holds_blocks:
             element.kind = "leaf"

@@ -34,6 +34,10 @@ LAYOUTS = {
         {UNTITLED}</article><div class="sidebar-with-tabs">{CHATTER}</div>""",
     "anchored heading": f"<article>{STORY.replace('<h1>', '<h1 id=social-policy>')}</article>",
     "misnamed wrapper": f'<div class="content-sidebar-wrap"><article>{UNTITLED}</article></div>',
+    "wrongly named wrapper": f'<nav>{MENU}</nav><div class="right-sidebar">{UNTITLED}</div>',
+    "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{FIRST}</footer>",
+    "closing links": f"<article>{STORY}<div class=related-posts><h3>More</h3>{MENU}</div>",
+    "title apart": f"<div>{MENU}</div><div>{UNTITLED.replace('</h2>', '</h2><div><div>')}",
     "page-wide form": f'<p>Skip to the text</p><form id="f"><div>{UNTITLED}</div></form>',
     "long footer": f"<form><article>{STORY}</article></form><footer>{CHATTER * 9}</footer>",
     "topical section": f"""<article><h1>Title</h1><p>{FIRST}<section id="related-work"><p>{SECOND}
@@ -64,7 +68,7 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         ("<ul><li>one two<li>three four</ul></div></p>", "one two\n\nthree four"),
         ("<pre>n = 1 <span class=comment># one</span></pre>", "n = 1 # one"),
         ("<p>one <script src=/js/>let a;</script>two <script src='a.js'/>three", "one two three"),
-        ('<p>See <a class="related-link">the report</a> <i class=ad>now</i>.', "See the report now."),
+        ('<p>See <a class="related-link">a report</a> <i class=ad>now</i>.', "See a report now."),
         ("no markup at all", "no markup at all"),
         ("<p>cut off in a <a href='ta", "cut off in a"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
