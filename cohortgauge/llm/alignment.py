@@ -1,9 +1,9 @@
 """Aligning the tokens of two tokenizers, as needed to distil or move a model across vocabularies.
 
 Documents are shuffled by their full text, so each distinct text is tokenised and aligned once, and
-its pairs of ids are counted with the number of its copies. Each text's links are then rated by those
-corpus-wide counts: the most frequent pairs from a broadcast of bounded size, and all others by a
-join, in which no pair can be hot. At last the measures are joined back to the documents' ids.
+its pairs of ids are counted with the number of its copies. Each text's links are then rated by
+those corpus-wide counts: the most frequent pairs from a broadcast of bounded size, and all others
+by a join. At last the measures are joined back to the documents' ids.
 """
 
 from collections.abc import Callable, Iterator
@@ -126,7 +126,8 @@ def _ratings(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int) -> Dat
     # A closing entry above all pairs lets every search end on an entry.
     closing = {"pair": np.iinfo(np.int64).max, "count": 0, "is_best": np.int8(0)}
     table = frequent.toArrow().sort_by("pair")
-    shared = Shared(counts.sparkSession, [np.append(table[name], closing[name]) for name in closing])
+    columns = [np.append(table[name], value) for name, value in closing.items()]
+    shared = Shared(counts.sparkSession, columns)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, pair_counts, is_best = shared.value
@@ -135,7 +136,7 @@ def _ratings(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int) -> Dat
             places = np.searchsorted(pairs, tallies["pair"])
             is_rare = pairs[places] != tallies["pair"]
             links = np.where(is_rare, 0, tallies["links"])
-            rare = pa.StructArray.from_arrays([tallies[n][is_rare] for n in _TALLY.names], _TALLY.names)
+            rare = pa.record_batch({n: tallies[n][is_rare] for n in _TALLY.names}).to_struct_array()
             yield pa.record_batch(
                 {
                     "digest": batch["digest"],

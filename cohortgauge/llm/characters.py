@@ -63,7 +63,8 @@ def word_hashes(codes: np.ndarray, in_word: np.ndarray) -> np.ndarray:
         firsts = lengths.cumsum() - lengths
         letters = codes[low:high][in_word[low:high]]
         places = np.arange(len(letters)) + (begins - starts[words] - firsts).repeat(lengths)
-        hashes[words] += np.add.reduceat(scrambled((places << 21 | letters).view(np.uint64)), firsts)
+        parts = scrambled((places << 21 | letters).view(np.uint64))
+        hashes[words] += np.add.reduceat(parts, firsts)
     return hashes
 
 

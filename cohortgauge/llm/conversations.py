@@ -48,7 +48,7 @@ def repair(
     * ``role`` and ``text`` are the repaired turn, and null where a row is deleted.
     * ``turn``, ``fault`` and ``illegal`` describe the input row, and are null for an insert. The
       fault is the first that applies of ``blank`` (only ASCII white space), ``duplicate`` (role and
-      text came earlier in the conversation) and ``truncated`` (no ``.``, ``!`` or ``?`` at the end).
+      text came earlier in the conversation) and ``truncated`` (no closing ``.``, ``!`` or ``?``).
       The first two must be deleted. ``illegal`` says that the next row's role may not follow.
 
     Rows are taken by turn, nulls first, and ties by role and then whole text. A null role or text
@@ -107,8 +107,7 @@ def with_audits(conversations: DataFrame, edits: DataFrame) -> DataFrame:
     parts, so each conversation streams past one task, which holds only a letter per edit.
     """
     fields = StructType.fromDDL("audit string, repaired_sha256 string")
-    schema = StructType().add("conv_id", edits.schema["conv_id"].dataType)
-    schema = StructType([*schema, *fields])
+    schema = StructType([edits.schema["conv_id"], *fields])
     arrow_schema = to_arrow_schema(schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,7 +83,7 @@ def fingerprint(
 
 
 def compare(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Show how well fingerprints tell a ``text`` that was ``edited`` from an unrelated ``neighbour``.
+    """Show how near each ``text`` stays to its ``edited`` form, and to an unrelated ``neighbour``.
 
     Per ``doc_id``, this gives the text's ``n_chars``, the ``edited_sha256``, the ``fingerprint``
     and ``edited_fingerprint`` in hex, and the likenesses ``near_edited`` and ``near_next``.

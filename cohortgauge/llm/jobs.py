@@ -135,7 +135,7 @@ def token_matrices(
 
 
 def source_mix(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
-    """How many words of each document go into a mix, as large as the corpus, of weighted sources."""
+    """How many words of each document go into a weighted mix that is as large as the corpus."""
     docs = table(spark, source, "documents")
     sized = docs.select("doc_id", "source", mixing.count_words("text").alias("size"))
     weights = mixing.repeating_weights(docs.select("source"), SOURCE_WEIGHTS)

@@ -143,7 +143,7 @@ def _with_targets(sources: DataFrame, budget: float | None, max_epochs: int) ->
 def _apportion(
     sources: DataFrame, max_epochs: int, block_tokens: int, shard_blocks: int
 ) -> DataFrame:
-    """A row per block of the mix: its ``position``, ``shard``, source, and ``claim`` of that source.
+    """A row per block of the mix: its ``position``, ``shard``, source and that one's ``claim``.
 
     Giving out blocks one by one comes to the same as sorting all claims by their quotients.
     """
@@ -151,12 +151,13 @@ def _apportion(
     wanted = F.ceil(F.col("target") / block_tokens)
     available = F.expr(f"{max_epochs} * source_size DIV {block_tokens}")
     n_claims, first = F.col("n_claims"), F.col("first")
+    n_tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A large source's claims are listed in runs, so that many tasks share the work.
     runs = (
         sources.withColumn("n_claims", F.least(wanted, available))
         .where(n_claims > 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), n_claims - 1, F.lit(_CLAIMS_PER_ROW))))
-        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", first)
+        .repartition(n_tasks, "key", first)
     )
     claim = F.explode(F.sequence(first, F.least(first + _CLAIMS_PER_ROW, n_claims) - 1))
     claims = runs.withColumn("claim", claim).selectExpr(

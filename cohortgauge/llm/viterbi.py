@@ -4,7 +4,7 @@ The method follows Maleki, Musuvathi and Mytkowicz, "Parallelizing dynamic progr
 convergence" (2014). All rows are cut into chunks, regardless of where conversations end. Costs run
 backwards, so a chunk needs the cost vector of the chunk after it. It starts from speculative
 vectors instead: runs from different vectors soon differ only by constants, which change no choice.
-Fix-up passes then rerun each chunk from its neighbour's vector until none changes but by a constant.
+Fix-up passes then rerun each chunk from its neighbour's vector until only constants change.
 
 Some stretches never converge, such as a long run of one speaker or of rows that must go. So a rerun
 goes through the chunk's min-plus matrix and not its rows, and each pass reaches twice as far as the
@@ -113,14 +113,14 @@ def _stitched(
             f"nvl2(start, {_through_matrix('start')}, vector) AS rerun",
             f"nvl2(further, {doubled}, matrix) AS matrix",
         )
-        state = staged(
-            rerun.selectExpr("chunk", "matrix", "rerun AS vector", f"{is_parallel} AS has_converged")
-        )
+        rerun = rerun.withColumn("has_converged", F.expr(is_parallel))
+        state = staged(rerun.selectExpr("chunk", "matrix", "rerun AS vector", "has_converged"))
         if state.where("NOT has_converged").isEmpty():
             break
         reach *= 2
     received = state.select(F.col("chunk") - neighbour, "vector").toDF("chunk", name)
-    return chunks.join(received, "chunk", "left").withColumn(name, F.expr(f"nvl({name}, {guessed})"))
+    stitched = chunks.join(received, "chunk", "left")
+    return stitched.withColumn(name, F.coalesce(name, F.expr(guessed)))
 
 
 def _through_matrix(vector: str) -> str:
@@ -184,7 +184,7 @@ class _Lattice:
         self._margin = 2 * costs.insert + costs.delete
 
     def cost_matrix(self, rows: list[int]) -> Iterator[tuple]:
-        """Run back from a speculative vector for each state, and as one once they have converged."""
+        """Run back from a speculative vector for each state, and as one once they converge."""
         runs = {_favouring(state, self._margin): [state] for state in STATES}
         constants = [0] * len(STATES)
         for row in reversed(rows):

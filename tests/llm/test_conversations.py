@@ -36,7 +36,7 @@ def faults_of(turns: list[tuple[str, str]]) -> list[str | None]:
 
 
 def cheapest_script(turns: list[tuple[str, str]], costs: Costs) -> tuple[int, str, tuple[str, ...]]:
-    """Extend edit scripts in the order of cost and initials until one gives a sound conversation."""
+    """Extend edit scripts by cost and then initials, until one gives a sound conversation."""
     faults, queue, seen = faults_of(turns), [(0, "", 0, "", ())], set()
     while True:
         cost, audit, done, roles, lines = heapq.heappop(queue)
@@ -132,7 +132,7 @@ def test_one_long_conversation_takes_few_passes(spark, speakers, repeats, most_p
 
 
 def test_the_edits_hold_the_repaired_turns_and_what_was_wrong(spark):
-    rows = [(1, 0, "user", "Hi."), (1, 0, "user", "Hi."), (1, 1, "user", "Yes?"), (1, 4, "user", "So")]
+    rows = [(1, 0, "user", "Hi.")] * 2 + [(1, 1, "user", "Yes?"), (1, 4, "user", "So")]
     rows += [(1, 5, "assistant", "Right."), (1, 6, "user", "Bye!")]
     edits = conversations.repair(table_of(spark, rows)).orderBy("place", "step")
     assert edits.select("edit", "cost", "role", "text", "turn", "fault").collect() == [

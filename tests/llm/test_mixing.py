@@ -16,9 +16,8 @@ from tests.llm import made_up
 WEIGHTS = {"big": 2, "b": 7, "c": 7, "scarce": 5, "tiny": 1, "void": 3, "unwanted": 0, None: 4}
 N_DOCS = {"big": 400, "b": 150, "c": 150, "scarce": 6, "tiny": 1, "unwanted": 5, "new": 5, None: 30}
 _DRAW = random.Random(0)
-SIZED = [
-    (f"{source}{n}", source, _DRAW.randrange(120)) for source in N_DOCS for n in range(N_DOCS[source])
-] + [("empty", "void", 0), ("long", "big", 9000)]
+SIZED = [(f"{s}{n}", s, _DRAW.randrange(120)) for s, count in N_DOCS.items() for n in range(count)]
+SIZED += [("empty", "void", 0), ("long", "big", 9000)]
 BLOCK, SHARD = 50, 16
 
 
@@ -116,14 +115,17 @@ def assert_near_targets(result: list, docs: list[tuple]) -> None:
     targets = targets_of(sizes, {s: n % 3 + 1 for n, s in enumerate(in_order)}, sizes.total())
     taken = sizes_of([(None, row.source, row.taken) for row in result])
     for row in result:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         assert abs(taken[row.source] - row.target) < 1.5 * jobs.BLOCK_WORDS
 
 
 def test_the_job_comes_near_every_target_without_python_in_tasks(spark, study_tables):
     result = []
-    plans = executed_plans(spark, lambda: result.extend(jobs.source_mix(spark, study_tables).collect()))
+    plans = executed_plans(
+        spark, lambda: result.extend(jobs.source_mix(spark, study_tables).collect())
+    )
     assert not any(word in plans for word in ("Python", "Pandas", "Arrow", "CartesianProduct"))
     docs = jobs.table(spark, study_tables, "documents").select("doc_id", "text", "source")
     assert_near_targets(result, docs.collect())
