@@ -62,7 +62,10 @@ def one_per_group(docs: DataFrame, key: Column, members: DataFrame) -> DataFrame
     listed = members.select(F.col("identity").alias(name)).distinct()
     losers = listed.join(winners, name, "anti")
     doubtful, alone = screen(docs, key, members.select("identity"))
-    staying = doubtful.withColumn(name, key).dropDuplicates([name]).join(losers, name, "anti")
+    # Who stays is settled on identities alone, so the texts of those who go are not shuffled.
+    stayers = staged(doubtful.select(key.alias(name)).distinct().join(losers, name, "anti"))
+    likely, _ = screen(doubtful, key, stayers)
+    staying = likely.withColumn(name, key).dropDuplicates([name]).join(stayers, name, "semi")
     return alone.union(staying.drop(name))
 
 
