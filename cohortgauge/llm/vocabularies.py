@@ -5,8 +5,9 @@ passed in stretches. Only a run in which the tokenizer has no boundary of its ow
 of letters with nothing between them, must go in whole and costs that much.
 """
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -14,11 +15,14 @@ from pathlib import Path
 import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-SEPARATOR = "\0"
 STRETCH_CHARACTERS = 2**14
 
+# The letters of the Latin, Greek and Cyrillic alphabets.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+# A character that merges with nothing in a SentencePiece model.
+_GUARD = "\0"
 _LIKELY_CUT = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=.)|(?<=\S)(?=\s)")
 # A cut is tried out with this many characters to either side, which cover any special token. Two
 # sizes expose a boundary that depends on where counting began.
@@ -30,11 +34,6 @@ _PROBE = "It's  a Café, 12 345 .\n\n  (ΟΔΟΣ é ́x) 'll of the   end \t "
 class Vocabulary(ABC):
     """A tokenizer that travels to the executors as the contents of its file."""
 
-    @property
-    @abstractmethod
-    def separator_id(self) -> int:
-        """The id that ``encode`` gives to a ``SEPARATOR`` between words."""
-
     @abstractmethod
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
@@ -43,10 +42,11 @@ class Vocabulary(ABC):
     def word_bounds(self, data: np.ndarray) -> np.ndarray:
         """Marks places in UTF-8 bytes, about one per word, where a cut changes no id."""
 
-    def encode(self, text: str, *, separated: bool = False) -> np.ndarray:
-        """The ids of a text or, if it is ``separated``, of the words between its separators."""
-        parts = (self._ids_of(stretch, separated) for stretch in self._stretches(text))
-        return np.concatenate([np.array(ids, np.uint32) for ids in parts])
+    def encode(self, text: str) -> Sequence[int]:
+        """The ids of a whole text."""
+        if len(text) <= STRETCH_CHARACTERS:
+            return self._ids_of(text)
+        return np.concatenate([np.uint32(self._ids_of(part)) for part in self._stretches(text)])
 
     def _stretches(self, text: str) -> Iterator[str]:
         start, earliest = 0, STRETCH_CHARACTERS
@@ -58,7 +58,7 @@ class Vocabulary(ABC):
         yield text[start:]
 
     @abstractmethod
-    def _ids_of(self, text: str, separated: bool) -> list[int]: ...
+    def _ids_of(self, text: str) -> list[int]: ...
 
     @abstractmethod
     def _can_cut(self, text: str, place: int) -> bool: ...
@@ -67,17 +67,13 @@ class Vocabulary(ABC):
 class JsonVocabulary(Vocabulary):
     """A ``tokenizers`` file. It adds no special tokens.
 
-    With ``special_tokens``, their strings in a text become their ids; otherwise they are plain text.
+    With ``special_tokens``, their strings in a text become their ids; otherwise they are text.
     """
 
     def __init__(self, file: str, *, special_tokens: bool):
         self._definition = Path(file).read_text(encoding="utf-8")
         self._special_tokens = special_tokens
 
-    @property
-    def separator_id(self) -> int:
-        return self._separating.token_to_id(SEPARATOR)
-
     def token_bytes(self) -> list[bytes]:
         # A byte-level vocabulary spells visible Latin-1 bytes as themselves, and the others, in
         # order, as the characters from 256 on.
@@ -90,41 +86,58 @@ class JsonVocabulary(Vocabulary):
     def word_bounds(self, data: np.ndarray) -> np.ndarray:
         return _between_words(data) & self._splits_at_words
 
-    def _ids_of(self, text: str, separated: bool) -> list[int]:
-        tokenizer = self._separating if separated or SEPARATOR not in text else self._plain
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids_of(self, text: str) -> list[int]:
+        return self._shortcut(text) or self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _can_cut(self, text: str, place: int) -> bool:
         def is_boundary(context: int) -> bool:
-            left, right = text[max(place - context, 0) : place], text[place : place + context]
-            *halves, whole = (
-                self._separating.encode(part, add_special_tokens=False)
-                for part in (left, right, left + right)
+            halves = text[max(place - context, 0) : place], text[place : place + context]
+            left, right, whole = (
+                self._tokenizer.encode(part, add_special_tokens=False)
+                for part in (*halves, "".join(halves))
             )
-            n_words = sum(len(set(half.word_ids)) for half in halves)
-            return n_words == len(set(whole.word_ids)) and whole.ids == halves[0].ids + halves[1].ids
+            n_words = len(set(left.word_ids)) + len(set(right.word_ids))
+            return n_words == len(set(whole.word_ids)) and whole.ids == left.ids + right.ids
 
-        is_clear = SEPARATOR not in text[max(place - max(_CONTEXTS), 0) : place + max(_CONTEXTS)]
-        return self._splits_at_words and is_clear and all(map(is_boundary, _CONTEXTS))
+        return self._splits_at_words and all(map(is_boundary, _CONTEXTS))
 
     @cached_property
-    def _plain(self) -> Tokenizer:
+    def _tokenizer(self) -> Tokenizer:
         return self._load()
 
     @cached_property
-    def _separating(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
-        return tokenizer
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     @cached_property
     def _splits_at_words(self) -> bool:
-        added = {token.content for token in self._separating.get_added_tokens_decoder().values()}
-        probe = " a ".join([*sorted(added - {SEPARATOR}), _PROBE]).encode()
+        probe = " a ".join([*self._added_tokens, _PROBE]).encode()
         bounds = [0, *np.flatnonzero(_between_words(np.frombuffer(probe, np.uint8))), len(probe)]
         words = (probe[start:end].decode() for start, end in pairwise(bounds))
-        by_word = [token for word in words for token in self._ids_of(word, False)]
-        return by_word == self._ids_of(probe.decode(), False)
+        by_word = [token for word in words for token in self._ids_of(word)]
+        return by_word == self._ids_of(probe.decode())
+
+    @cached_property
+    def _shortcut(self) -> Callable[[str], list[int] | None]:
+        """Gives a word of letters straight to the model, which is three times as fast.
+
+        That is done only if the steps before the model just respell such a word letter by letter.
+        """
+        spelling = {c: found[0] for c in _LETTERS if len(found := self._pre_tokens(c)) == 1}
+        letters = "".join(spelling)
+        spelling[" "] = "".join(self._pre_tokens(" a")).removesuffix(spelling.get("a", ""))
+        table, tokenize = str.maketrans(spelling), self._tokenizer.model.tokenize
+        probes = [lead + letters + letters[::-1] for lead in ("", " ")]
+        is_respelt = all(self._pre_tokens(probe) == [probe.translate(table)] for probe in probes)
+        if not is_respelt or any(set(token) <= spelling.keys() for token in self._added_tokens):
+            return lambda text: None
+        is_word = re.compile(f" ?[{letters}]+").fullmatch
+        return lambda text: is_word(text) and [part.id for part in tokenize(text.translate(table))]
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normaliser is None else normaliser.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -140,13 +153,9 @@ class PieceVocabulary(Vocabulary):
     def __init__(self, file: str):
         self._model = Path(file).read_bytes()
         processor = self._load()
-        if not any(map(processor.is_byte, processor.encode(SEPARATOR))):
+        if not any(map(processor.is_byte, processor.encode(_GUARD))):
             raise ValueError(f"{file} does not spell unknown characters as bytes")
 
-    @property
-    def separator_id(self) -> int:
-        return self._opening[-1]
-
     def token_bytes(self) -> list[bytes]:
         processor = self._load()
         pieces = enumerate(map(processor.id_to_piece, range(processor.get_piece_size())))
@@ -161,9 +170,9 @@ class PieceVocabulary(Vocabulary):
         is_bound[places] = ~self._joined[data[places - 1], data[places]]
         return is_bound
 
-    def _ids_of(self, text: str, separated: bool) -> list[int]:
-        # The separator keeps the added space from merging with the text.
-        return self._processor.encode(SEPARATOR + text)[len(self._opening) :]
+    def _ids_of(self, text: str) -> list[int]:
+        # The guard keeps the added space from merging with the text.
+        return self._processor.encode(_GUARD + text)[len(self._opening) :]
 
     def _can_cut(self, text: str, place: int) -> bool:
         return not self._joined[_spelt(text[place - 1])[-1], _spelt(text[place])[0]]
@@ -174,7 +183,7 @@ class PieceVocabulary(Vocabulary):
 
     @cached_property
     def _opening(self) -> list[int]:
-        return self._processor.encode(SEPARATOR)
+        return self._processor.encode(_GUARD)
 
     @cached_property
     def _joined(self) -> np.ndarray:

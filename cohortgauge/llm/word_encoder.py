@@ -7,9 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortgauge.llm.vocabularies import SEPARATOR, Vocabulary
-
-_CALL_BYTES = 2**12
+from cohortgauge.llm.vocabularies import Vocabulary
 
 
 class WordEncoder:
@@ -50,8 +48,7 @@ class WordEncoder:
 
         new_words = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
-        new_ids = (self._tokenize(new_words[some]) for some in slices(new_words, _CALL_BYTES))
-        ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
         if self._words.nbytes + ids.nbytes <= self._memory_bytes:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
             self._hashes = np.insert(self._hashes, nearest[is_new], hashes[is_new])
@@ -59,17 +56,9 @@ class WordEncoder:
         return ids.take(places[np.argsort(by_hash)])
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. A call costs as much as a word, so the words share one."""
-        joined = SEPARATOR.encode().join([*words.to_pylist(), b""]).decode(errors="replace")
-        if joined.count(SEPARATOR) == len(words):
-            ids = self._vocabulary.encode(joined, separated=True)
-            ends = np.flatnonzero(ids == self._vocabulary.separator_id)
-            ids, ends = np.delete(ids, ends), ends - np.arange(len(ends))
-        else:
-            texts = (word.decode(errors="replace") for word in words.to_pylist())
-            parts = [self._vocabulary.encode(text) for text in texts]
-            ids, ends = np.concatenate(parts), np.cumsum([len(part) for part in parts])
-        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids.astype(self._dtype))
+        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        ids = pa.array(map(self._vocabulary.encode, texts), pa.list_(pa.uint32()), size=len(words))
+        return ids.cast(self._ids.type)
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

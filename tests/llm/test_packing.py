@@ -62,6 +62,16 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, vocabularies,
     assert cut(docs, vocabularies / name, 7) == pieces_of(rows, vocabularies / name, 7, 0)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_that_go_straight_to_the_model_get_the_same_ids(vocabularies, name):
+    vocabulary = JsonVocabulary(vocabularies / name, special_tokens=True)
+    tokenizer, draw = Tokenizer.from_file(str(vocabularies / name)), random.Random(0)
+    assert vocabulary._shortcut(" Übung") and not vocabulary._shortcut("it's")
+    for letter in map(chr, range(0x600)):
+        for word in letter, f" {letter}", f"Ab{letter}", f" {letter}{chr(draw.randrange(0x530))}Σ":
+            assert vocabulary.encode(word) == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_odd_rows_are_cut_without_loss(odd_docs, vocabularies):
     file = vocabularies / "word_bpe_49k.json"
     assert cut(odd_docs, file, 2048) == pieces_of(made_up.ODD_ROWS, file, 2048, 0)
@@ -165,7 +175,8 @@ def fewest_sequences(lengths: list[int], capacity: int) -> int:
     """The optimum, by trying every order in which sequences can be filled."""
     best = {0: (1, 0)}
     for placed in range(1, 2 ** len(lengths)):
-        earlier = [(best[placed ^ 1 << n], size) for n, size in enumerate(lengths) if placed >> n & 1]
+        members = [n for n in range(len(lengths)) if placed >> n & 1]
+        earlier = [(best[placed ^ 1 << n], lengths[n]) for n in members]
         best[placed] = min(
             (count, used + size) if used + size <= capacity else (count + 1, size)
             for (count, used), size in earlier

@@ -30,7 +30,7 @@ def jumble(n_bytes: int) -> str:
 
 @pytest.mark.parametrize("make", [base_64, chinese, jumble])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_tokenizers_get_short_stretches_and_give_the_same_ids(vocabularies, monkeypatch, name, make):
+def test_short_stretches_give_the_ids_of_the_whole_text(vocabularies, monkeypatch, name, make):
     monkeypatch.setattr(tokenizer_files, "STRETCH_CHARACTERS", 100)
     file, text = str(vocabularies / name), make(60_000)
     if name.endswith(".json"):
@@ -40,7 +40,7 @@ def test_tokenizers_get_short_stretches_and_give_the_same_ids(vocabularies, monk
         vocabulary = tokenizer_files.PieceVocabulary(file)
         whole = SentencePieceProcessor(model_file=file).encode(text)
     assert max(map(len, vocabulary._stretches(text))) < 2000
-    assert vocabulary.encode(f" {text}").tolist() == whole
+    assert list(vocabulary.encode(f" {text}")) == whole
     ids, _ = WordEncoder(vocabulary, "<u4").encode(pa.array([f" {text}".encode()]))
     assert ids.tolist() == whole
 
