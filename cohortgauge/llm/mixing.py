@@ -65,9 +65,11 @@ def mix(
 
     ``weights`` has two columns, source and weight. Sources share the budget by weight, but no
     target exceeds ``max_epochs`` times its source's size; the excess is shared again among the
-    others. A source stops claiming blocks once it reaches its target or has none left, and a tie
-    goes to the source that is first by code point. A source is read in full before any of its
-    blocks is repeated. The same rows and ``seed`` give the same plan, however they are stored.
+    others. A source stops claiming blocks once it reaches its target, and a tie goes to the source
+    that is first by code point. A block is short only if its source runs out, or has a target of
+    less than a block; such a source gets that much even if it wins no place, after all others.
+    A source is read in full before any of its tokens is repeated. The same rows and ``seed`` give
+    the same plan, however they are stored.
 
     A null source is a source, and the last. Repeated weights add up, and a source without a
     positive weight gives nothing. A null or negative size is 0. Every row is a document, even if
@@ -89,8 +91,11 @@ def mix(
     sources = staged(_with_targets(_weighted_sources(rows, weights), budget, max_epochs))
     seats = staged(_apportion(sources, max_epochs, block_tokens, shard_blocks))
     placed = staged(_end_to_end(rows, sources, seed))
-    spans = _cut_into_blocks(placed, max_epochs, block_tokens).join(
-        _choose_blocks(seats, block_tokens, seed), ["key", "block"]
+    spans = (
+        _cut_into_blocks(placed, max_epochs, block_tokens)
+        .join(_choose_blocks(seats, block_tokens, seed), ["key", "block"])
+        .where("offset < tokens")
+        .withColumn("length", F.expr("least(size - start, tokens - offset)"))
     )
 
     quotas = seats.groupBy("key", "shard").agg(F.count("*").alias("blocks"))
@@ -143,28 +148,31 @@ def _with_targets(sources: DataFrame, budget: float | None, max_epochs: int) ->
 def _apportion(
     sources: DataFrame, max_epochs: int, block_tokens: int, shard_blocks: int
 ) -> DataFrame:
-    """A row per block of the mix: its ``position``, ``shard``, source and that one's ``claim``.
+    """A row per block: its ``position``, ``shard`` and ``tokens``, and which ``claim`` won it.
 
     Giving out blocks one by one comes to the same as sorting all claims by their quotients.
     """
-    n_blocks = round((sources.agg(F.sum("target")).first()[0] or 0) / block_tokens, 6)
-    wanted = F.ceil(F.col("target") / block_tokens)
-    available = F.expr(f"{max_epochs} * source_size DIV {block_tokens}")
-    n_claims, first = F.col("n_claims"), F.col("first")
+    budget = round(sources.agg(F.sum("target")).first()[0] or 0)
+    n_blocks = (2 * budget + block_tokens) // (2 * block_tokens)
+    n_claims, first = F.ceil(F.col("target") / block_tokens), F.col("first")
     n_tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A large source's claims are listed in runs, so that many tasks share the work.
     runs = (
-        sources.withColumn("n_claims", F.least(wanted, available))
-        .where(n_claims > 0)
+        sources.where("target > 0")
         .withColumn("first", F.explode(F.sequence(F.lit(0), n_claims - 1, F.lit(_CLAIMS_PER_ROW))))
         .repartition(n_tasks, "key", first)
     )
     claim = F.explode(F.sequence(first, F.least(first + _CLAIMS_PER_ROW, n_claims) - 1))
+    supply = f"if(target < {block_tokens}, ceil(target), {max_epochs} * source_size)"
     claims = runs.withColumn("claim", claim).selectExpr(
-        "key", "source_size", "claim", "-target / (2 * claim + 1) AS falling_quotient"
+        "key",
+        "source_size",
+        "claim",
+        f"least({supply} - claim * {block_tokens}, {block_tokens}) AS tokens",
+        "-target / (2 * claim + 1) AS falling_quotient",
     )
     ranked = numbered(claims, ["falling_quotient", "key"], "position").drop("falling_quotient")
-    won = ranked.where(F.col("position") + 0.5 <= n_blocks)
+    won = ranked.where(f"position < {n_blocks} OR claim = 0")
     return won.withColumn("shard", F.expr(f"position DIV {shard_blocks}"))
 
 
@@ -181,7 +189,7 @@ def _choose_blocks(seats: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     steps = f"CAST(claim AS DECIMAL(18)) * {_STRIDE}BD + xxhash64({seed}, key, {epoch})"
     other = f"{first} + 1 + CAST(pmod({steps}, {n_others}) AS BIGINT)"
     block = f"if(claim = {first}, claim, {other}) AS block"
-    return seats.selectExpr("key", block, "shard", "position")
+    return seats.selectExpr("key", block, "tokens", "shard", "position")
 
 
 def _end_to_end(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -203,5 +211,4 @@ def _cut_into_blocks(placed: DataFrame, max_epochs: int, block_tokens: int) -> D
         .withColumn("block", F.expr(f"explode({blocks})"))
         .withColumn("start", F.expr(f"greatest(block * {block_tokens} - begin, 0)"))
         .withColumn("offset", F.expr(f"greatest(begin - block * {block_tokens}, 0)"))
-        .withColumn("length", F.expr(f"least(size - start, {block_tokens} - offset)"))
     )

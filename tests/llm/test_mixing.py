@@ -60,13 +60,13 @@ def test_quotas_are_those_of_giving_each_block_to_the_highest_quotient(plan):
     assert {row.source: row.target for row in plan.sources.collect()} == pytest.approx(targets)
     assert targets["scarce"] == 3 * sizes["scarce"] and targets["b"] == targets["c"]
 
-    limits = {s: min(ceil(targets[s] / BLOCK), 3 * sizes[s] // BLOCK) for s in sizes}
+    limits = {source: ceil(targets[source] / BLOCK) for source in sizes}
     won, quotas = Counter(), Counter()
     for position in range(floor(sizes.total() / BLOCK + 0.5)):
-        if claimants := [source for source in sizes if won[source] < limits[source]]:
-            winner = min(claimants, key=lambda s: (-targets[s] / (2 * won[s] + 1), s is None, s))
-            won[winner] += 1
-            quotas[position // SHARD, winner] += 1
+        claimants = [source for source in sizes if won[source] < limits[source]]
+        winner = min(claimants, key=lambda s: (-targets[s] / (2 * won[s] + 1), s is None, s))
+        won[winner] += 1
+        quotas[position // SHARD, winner] += 1
     assert {(row.shard, row.source): row.blocks for row in plan.quotas.collect()} == quotas
 
 
@@ -77,7 +77,11 @@ def test_spans_fill_every_block_and_repeat_no_token_before_all_are_read(plan):
         assert owners.setdefault(span.position, span.source) == span.source
         filled[span.position] += span.length
         reads[span.doc_id].update(range(span.start, span.start + span.length))
-    assert filled == dict.fromkeys(range(len(filled)), BLOCK)
+    assert sorted(filled) == list(range(len(filled)))
+    taken = sizes_of([(None, owners[position], size) for position, size in filled.items()])
+    ran_out = {source for source, size in sizes_of(SIZED).items() if taken[source] == 3 * size}
+    short = [owners[position] for position, size in filled.items() if size != BLOCK]
+    assert Counter(short) <= Counter(ran_out)
     quotas = Counter((position // SHARD, source) for position, source in owners.items())
     assert {(row.shard, row.source): row.blocks for row in plan.quotas.collect()} == quotas
 
@@ -107,6 +111,12 @@ def test_a_budget_beyond_all_epochs_takes_what_there_is(spark):
     ]
 
 
+def test_no_source_is_lost_for_being_smaller_than_a_block(spark):
+    rows = planned(spark, [("x", "b", 1000), ("y", "c", 2), ("z", "tiny", 15)])
+    taken = dict(rows.documents.select("doc_id", "taken").collect())
+    assert taken == {"x": 950, "y": 6, "z": 45}
+
+
 def assert_near_targets(result: list, docs: list[tuple]) -> None:
     sized = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in docs]
     assert Counter((row.doc_id, row.source, row.size) for row in result) == Counter(sized)
@@ -118,7 +128,7 @@ def assert_near_targets(result: list, docs: list[tuple]) -> None:
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
-        assert abs(taken[row.source] - row.target) < 1.5 * jobs.BLOCK_WORDS
+        assert abs(taken[row.source] - row.target) < jobs.BLOCK_WORDS
 
 
 def test_the_job_comes_near_every_target_without_python_in_tasks(spark, study_tables):
