@@ -8,12 +8,12 @@ gradually as two texts drift apart. A few last subsets are drawn from the widest
 terms, so that texts without a lexicon term are not all alike.
 """
 
-from collections.abc import Sequence
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 from math import log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ OPEN_SHARES = (1.0, 1 / 2, 1 / 2, 1 / 4, 1 / 4, 1 / 8, 1 / 8, 1 / 16)
 
 _TERM_KINDS = Kind.LETTER | Kind.MARK | Kind.DIGIT
 _NO_TERMS = 0
+_ROWS_AT_ONCE = 128
 
 
 class Lexicon:
@@ -60,7 +61,8 @@ class Lexicon:
         self.terms = staged(in_band.select("term"))
         self.shared = None
         if self.terms.count() <= broadcast_terms:
-            self.shared = Shared(docs.sparkSession, np.sort(self.terms.toArrow()["term"]))
+            hashes = self.terms.toArrow()["term"].to_numpy()
+            self.shared = Shared(docs.sparkSession, pd.Index(hashes))
 
 
 def fingerprint(
@@ -125,13 +127,18 @@ class _Subsets:
         shares = [*of_lexicon, *of_all]
         seeds = characters.scrambled(np.arange(len(shares), dtype=np.uint64))
         limits = np.array([round(share * 2**32) - 1 for share in shares], np.uint32)
-        rules = np.array([seeds.astype(np.uint32) | 1, limits])
-        self._of_lexicon, self._of_all = np.hsplit(rules, [len(of_lexicon)])
+        rules = list(zip(seeds.astype(np.uint32) | 1, limits))
+        self._of_lexicon, self._of_all = rules[: len(of_lexicon)], rules[len(of_lexicon) :]
 
-    def sign(self, terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
-        kept = terms[_is_among(terms, sorted_lexicon)]
-        hashes = _signatures(kept, *self._of_lexicon) + _signatures(terms, *self._of_all)
-        return np.array(hashes, np.uint64).view(np.int64)
+    def sign(self, texts: list[np.ndarray], lexicon: pd.Index) -> np.ndarray:
+        """A row of signatures for each of some texts, which are given by their sorted terms."""
+        terms, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        kept = np.flatnonzero(lexicon.get_indexer(terms) >= 0)
+        hashes = [
+            *_signatures(terms[kept], kept.searchsorted(bounds), self._of_lexicon),
+            *_signatures(terms, bounds, self._of_all),
+        ]
+        return np.array(hashes, np.uint64).view(np.int64).T.copy()
 
 
 def _signed(rows: DataFrame, texts: list[str], lexicon: Lexicon, subsets: _Subsets) -> DataFrame:
@@ -141,14 +148,22 @@ def _signed(rows: DataFrame, texts: list[str], lexicon: Lexicon, subsets: _Subse
 
     @F.arrow_udf("array<array<long>>")
     def sign_texts(*columns: pa.Array) -> pa.Array:
-        # A text often comes again at once, in another column of the next row.
-        sign = lru_cache(2 * len(columns))(lambda text: subsets.sign(_terms(text), shared.value))
-        return pa.array([list(map(sign, some)) for some in zip(*map(each, columns))], nested)
+        results = []
+        for some in batched(zip(*map(each, columns)), _ROWS_AT_ONCE):
+            # A text often comes again, in another column of the next row.
+            distinct = list(set(chain(*some)))
+            of_text = dict(zip(distinct, subsets.sign(list(map(_terms, distinct)), shared.value)))
+            results += ([of_text[text] for text in cells] for cells in some)
+        return pa.array(results, nested)
 
     @F.arrow_udf("array<array<long>>")
     def sign_terms(*columns: pa.Array) -> pa.Array:
-        arrays = ([cell.values.to_numpy() for cell in cells] for cells in zip(*columns))
-        return pa.array([[subsets.sign(t, known) for t in some] for known, *some in arrays], nested)
+        results = []
+        for some in batched(zip(*columns), _ROWS_AT_ONCE):
+            terms = [cell.values.to_numpy() for _, *cells in some for cell in cells]
+            known = pd.Index(np.concatenate([cell.values for cell, *_ in some])).unique()
+            results += map(list, np.split(subsets.sign(terms, known), len(some)))
+        return pa.array(results, nested)
 
     if shared:
         rows = rows.withColumn(signed, sign_texts(*map(utf8, texts)))
@@ -175,15 +190,11 @@ def _terms(text: bytes) -> np.ndarray:
     return np.append(terms[:1], terms[1:][terms[1:] != terms[:-1]])
 
 
-def _is_among(terms: np.ndarray, sorted_lexicon: np.ndarray) -> np.ndarray:
-    if not len(sorted_lexicon):
-        return np.zeros(len(terms), bool)
-    return sorted_lexicon.take(np.searchsorted(sorted_lexicon, terms), mode="clip") == terms
-
-
-def _signatures(terms: np.ndarray, multipliers: np.ndarray, limits: np.ndarray) -> list[int]:
-    cells = np.flatnonzero(multipliers[:, None] * terms.astype(np.uint32) <= limits[:, None])
-    members = terms.astype("<i8").take(cells % max(len(terms), 1)).tobytes()
-    ends = np.searchsorted(cells, len(terms) * np.arange(len(limits) + 1))
-    bounds = pairwise((terms.itemsize * ends).tolist())
-    return [xxhash.xxh64_intdigest(members[a:b]) if a < b else _NO_TERMS for a, b in bounds]
+def _signatures(terms: np.ndarray, bounds: np.ndarray, rules: list[tuple]) -> Iterator[list[int]]:
+    """For each subset, the signature of each text; a text's terms lie between two ``bounds``."""
+    draws = terms.astype(np.uint32)
+    for multiplier, limit in rules:
+        chosen = np.flatnonzero(draws * multiplier <= limit)
+        members = terms[chosen].astype("<i8", copy=False).tobytes()
+        spans = pairwise((terms.itemsize * chosen.searchsorted(bounds)).tolist())
+        yield [xxhash.xxh64_intdigest(members[a:b]) if a < b else _NO_TERMS for a, b in spans]
