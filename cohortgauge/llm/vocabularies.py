@@ -21,6 +21,7 @@ STRETCH_CHARACTERS = 2**14
 
 # The letters of the Latin, Greek and Cyrillic alphabets.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PUNCTUATION = b'!"#$%&()*+,-./:;?'
 # A character that merges with nothing in a SentencePiece model.
 _GUARD = "\0"
 _LIKELY_CUT = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=.)|(?<=\S)(?=\s)")
@@ -28,7 +29,7 @@ _LIKELY_CUT = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=.)|(?<=\S)(?=\s)"
 # sizes expose a boundary that depends on where counting began.
 _CONTEXTS = (64, 67)
 # A tokenizer is applied word by word only if that gives this text its proper ids.
-_PROBE = "It's  a Café, 12 345 .\n\n  (ΟΔΟΣ é ́x) 'll of the   end \t "
+_PROBE = "It's  a Café, 12 345 .\n\n  a-b/c!\nÉ (ΟΔΟΣ é ́x) 'll of the   end \t "
 
 
 class Vocabulary(ABC):
@@ -204,16 +205,23 @@ def _spelt(piece: str) -> bytes:
 def _between_words(data: np.ndarray) -> np.ndarray:
     """Marks the places in UTF-8 bytes where tokenizers that split at words all agree to split.
 
-    They lie between a visible character and a space or line feed, between a letter and a comma
-    or full stop, and after a lone line feed.
+    They lie between a visible character and a space or line feed, between a Latin letter and
+    punctuation, and after a lone line feed.
     """
     before, after = np.append(np.uint8(0), data), np.append(data, np.uint8(0))
     follows_visible = (before > 0x20) & (before < 0x7F)
     follows_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    follows_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    ends_line = follows_visible & (after == ord("\n"))
-
-    is_bound = ends_line | follows_visible & (after == ord(" "))
-    is_bound |= follows_letter & ((after == ord(",")) | (after == ord(".")))
-    is_bound[1:] |= ends_line[:-1] & (after[1:] > 0x20) & (after[1:] < 0x7F)
+    is_bound = follows_visible & (after == ord(" "))
+
+    feeds = np.flatnonzero(follows_visible & (after == ord("\n")))
+    next_bytes = after[feeds + 1]
+    is_bound[feeds] = True
+    is_bound[feeds + 1] = (next_bytes > 0x20) & (next_bytes < 0x7F) | (next_bytes == 0xC3)
+
+    marks = np.flatnonzero((after >= ord("!")) & (after <= ord("?")))
+    marks = marks[np.isin(after[marks], list(_PUNCTUATION))]
+    last, lead = before[marks], before[np.maximum(marks - 1, 0)]
+    # The characters that begin with the byte C3 are letters, but for the two signs × and ÷.
+    is_accented = (lead == 0xC3) & ((last | 0x20) != 0xB7)
+    is_bound[marks] |= is_accented | ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
     return is_bound

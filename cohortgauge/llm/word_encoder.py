@@ -53,7 +53,8 @@ class WordEncoder:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
             self._hashes = np.insert(self._hashes, nearest[is_new], hashes[is_new])
             self._places = np.insert(self._places, nearest[is_new], places[is_new])
-        return ids.take(places[np.argsort(by_hash)])
+        places[by_hash] = places.copy()
+        return ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))

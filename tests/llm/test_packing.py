@@ -55,7 +55,7 @@ def count_sequences(placed: list, capacity: int) -> int:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, vocabularies, name):
     draw = random.Random(0)
-    parts = [*" \n\t.,'!aZ1é\u0301Σ\u00a0\u2003漢", "  ", "s", "ll", "the", "<|endoftext|>"]
+    parts = [*" \n\t.,'!-#aZ1é×÷\u0301Σ\u00a0\u2003漢", "  ", "s", "ll", "the", "<|endoftext|>"]
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(30)))) for n in range(3000)]
     docs = made_up.documents(spark, rows)
     assert JsonVocabulary(vocabularies / name, special_tokens=True)._splits_at_words
