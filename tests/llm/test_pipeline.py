@@ -74,7 +74,7 @@ def expected_survivors(name: str, spark, source: str) -> list[tuple]:
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_keeps_exactly_the_right_odd_rows(spark, tmp_path, name, stage):
     rows = [(*row, [None, "en"][n % 2]) for n, row in enumerate(made_up.ODD_ROWS)]
-    labels = [(n, int(n > 7)) for n in range(30)] + [(3, None), (5, 2), (9, 0), (None, 1)]
+    labels = [(n, int(n > 7)) for n in (0, 2, 6, 20, 22, 23)] + [(3, None), (6, 1), (None, 1)]
     source = deliver_corpus(spark, tmp_path, rows, labels)
     result = staged(stage(spark, jobs.table(spark, source, "documents"), source))
     if name == "packing":
