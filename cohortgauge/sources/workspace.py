@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from cohortgauge.sources import filesystem
 from cohortgauge.sources.csv import DIALECT, read_csv
+from cohortgauge.sources.partitions import ReplacedPartitions
 from cohortgauge.sources.schemas import MissingInputError
-from cohortgauge.sources.scratch import fresh_folder
+from cohortgauge.sources.scratch import fresh_folder, staged
 from cohortgauge.sources.versions import Versions
 
 # CSV with line feeds inside values cannot be split, so each file must suit one task.
@@ -56,8 +57,11 @@ class Workspace:
         """Write a result as CSV and return the written rows, so nothing is computed twice.
 
         With ``order_by``, the files in name order hold the rows in ascending order, nulls last.
+        An earlier result stays until all new rows are computed, so a failed query cannot harm it.
         """
         folder = self.path("csv", name)
+        if filesystem.glob(self.spark, folder):
+            df = staged(df)
         ordered = df.orderBy(*map(F.asc_nulls_last, order_by)) if order_by else df
         writer = ordered.write.options(**DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
         writer.csv(folder, mode="overwrite")
@@ -81,7 +85,8 @@ class Workspace:
 
         def save(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
             folder = _table_folder(versions.following, name, set_name)
-            self._write(df, name, folder, partition_by, "static")
+            self._vacate(name, set_name, versions)
+            self._write(df, name, folder, partition_by)
             self._describe(folder, df.schema, partition_by)
             saved.append((name, folder, df.schema, partition_by))
             return self._rows_in(folder, df.schema)
@@ -96,21 +101,22 @@ class Workspace:
     ) -> DataFrame:
         """Like ``save_table``, for the partitions with these ``values`` alone, even empty ones.
 
-        Spark writes them aside and then moves them into the current version one by one.
+        All of them switch in one step, and the other partitions' files are not touched. The rows
+        must have the table's columns and belong to these partitions.
         """
         versions = self.versions(name)
         if not versions.exists:
             return self.save_table(df, name, partition_by)
-        layout = "".join(f"/{column}={{}}" for column in partition_by)
-        folders = [versions.current + layout.format(*map(_plain, row)) for row in values]
-        earlier = {folder: filesystem.glob(self.spark, f"{folder}/part-*") for folder in folders}
-        self._write(df, name, versions.current, partition_by, "dynamic")
-        for folder, files in earlier.items():
-            # Spark leaves a partition alone if it has no new rows for it.
-            if files and filesystem.is_file(self.spark, files[0]):
-                df.drop(*partition_by).limit(0).write.parquet(folder, mode="overwrite")
-        self._describe(versions.current, df.schema, partition_by)
-        return self.reopen_table(name, df.schema, partition_by)
+        if not (described := self._description(versions.current)):
+            raise _half_written(self.path("tables", name))
+        schema, layout = described
+        if (schema.simpleString(), layout) != (df.schema.simpleString(), list(partition_by)):
+            raise ValueError(f"{name} was saved with other columns or partitions; save it whole")
+        names = ["/".join(map(_plain, row)) for row in values]
+        # After a stop, the catalog may still point at the files that are about to be overwritten.
+        self.register_table(name, versions.current, schema, partition_by)
+        ReplacedPartitions(self.spark, versions.current, partition_by).replace(df, names)
+        return self.reopen_table(name, schema, partition_by)
 
     def open_table(self, name: str, set_name: str | None = None) -> DataFrame:
         """The rows that any earlier run saved under a name. This needs no catalog."""
@@ -120,11 +126,9 @@ class Workspace:
             raise MissingInputError(f"no table {name} has been saved in {self.root}")
         versions = self.versions(set_name)
         folder = _table_folder(versions.current, name, set_name)
-        if versions.exists and filesystem.is_file(self.spark, f"{folder}/{_DESCRIPTION}"):
-            saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
-            if saved["n_files"] == self._count_files(folder, saved["partition_by"]):
-                return self._rows_in(folder, StructType.fromJson(saved["schema"]))
-        raise MissingInputError(f"the table in {root} is only half written; save it again")
+        if versions.exists and (described := self._description(folder)):
+            return self._current_rows(folder, *described)
+        raise _half_written(root)
 
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -132,14 +136,14 @@ class Workspace:
         """Put the files saved under a table name in the catalog, and return their rows."""
         folder = self.versions(name).current
         self.register_table(name, folder, schema, partition_by)
-        return self._rows_in(folder, schema)
+        return self._current_rows(folder, schema, partition_by)
 
     def save_split(self, df: DataFrame, column: str, names: Sequence[str]) -> list[DataFrame]:
         """Save several tables in one pass; ``column`` says which of ``names`` a row goes to."""
         versions = self.versions(f"{names[0]}_split")
         for name in names[1:]:
             self.claim(name)
-        self._write(df, names[0], versions.following, [column], "static")
+        self._write(df, names[0], versions.following, [column])
         folders = {name: f"{versions.following}/{column}={name}" for name in names}
         for folder in folders.values():
             filesystem.touch(self.spark, f"{folder}/_SUCCESS")
@@ -160,12 +164,16 @@ class Workspace:
     ) -> None:
         """Make existing files the table ``name``.
 
-        A replacement is prepared under another name, so the name never lacks some partitions.
+        A table without partitions that keeps its columns moves to the files in one step. Any other
+        replacement is prepared under another name, so the name never lacks some partitions.
         """
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         with _CATALOG:
             entry = f"{name}__next" if self.claim(name) else name
+            if entry != name and not partition_by and self._can_move(name, schema):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(folder)}")
+                return
             if entry != name and self.claim(entry):
                 self.spark.sql(f"DROP TABLE {entry}")
             self.spark.sql(
@@ -173,7 +181,7 @@ class Workspace:
                     LOCATION {sql_text(folder)} TBLPROPERTIES ('{_OWNER}' = 'true')"""
             )
             if partition_by and find_partitions:
-                self.spark.catalog.recoverPartitions(entry)
+                self._add_partitions(entry, folder, partition_by)
             if entry != name:
                 self.spark.sql(f"DROP TABLE {name}")
                 self.spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
@@ -193,16 +201,58 @@ class Workspace:
             raise ValueError(f"{name} exists and was not made by cohortgauge; use another database")
         return True
 
+    def _catalog_entry(self, name: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+    def _can_move(self, name: str, schema: StructType) -> bool:
+        entry = self._catalog_entry(name)
+        is_plain = entry["type"] == "EXTERNAL" and not entry.get("partition_columns")
+        return is_plain and self.spark.table(name).schema.simpleString() == schema.simpleString()
+
+    def _add_partitions(self, entry: str, folder: str, partition_by: Sequence[str]) -> None:
+        self.spark.catalog.recoverPartitions(entry)
+        for name, newer in ReplacedPartitions(self.spark, folder, partition_by).folders.items():
+            values = zip(partition_by, map(sql_text, name.split("/")))
+            partition = f"PARTITION ({', '.join(map(' = '.join, values))})"
+            location = f"LOCATION {sql_text(newer)}"
+            self.spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partition} {location}")
+            self.spark.sql(f"ALTER TABLE {entry} {partition} SET {location}")
+
+    def _vacate(self, name: str, set_name: str, versions: Versions) -> None:
+        """Catch up on a catalog entry that a stop left on the folder that is to be written next."""
+        if versions.number < 1 or not self.claim(name):
+            return
+        current = _table_folder(versions.current, name, set_name)
+        following = _table_folder(versions.following, name, set_name)
+        is_behind = self._catalog_entry(name).get("location") == following
+        if is_behind and (described := self._description(current)):
+            self.register_table(name, current, *described)
+
     def _rows_in(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
-    def _write(
-        self, df: DataFrame, name: str, folder: str, partition_by: Sequence[str], overwrite: str
-    ) -> None:
+    def _current_rows(
+        self, folder: str, schema: StructType, partition_by: Sequence[str]
+    ) -> DataFrame:
+        replaced = ReplacedPartitions(self.spark, folder, partition_by)
+        return replaced.apply_to(self._rows_in(folder, schema))
+
+    def _write(self, df: DataFrame, name: str, folder: str, partition_by: Sequence[str]) -> None:
         self.claim(name)
-        writer = df.write.option("partitionOverwriteMode", overwrite)
+        writer = df.write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, "overwrite", list(partition_by) or None)
 
+    def _description(self, folder: str) -> tuple[StructType, list[str]] | None:
+        """The schema and partition columns of a saved table, if all its files are there."""
+        if not filesystem.is_file(self.spark, f"{folder}/{_DESCRIPTION}"):
+            return None
+        saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
+        layout = saved["partition_by"]
+        replaced = ReplacedPartitions(self.spark, folder, layout)
+        if saved["n_files"] != self._count_files(folder, layout) or not replaced.is_complete:
+            return None
+        return StructType.fromJson(saved["schema"]), layout
+
     def _describe(self, folder: str, schema: StructType, partition_by: Sequence[str]) -> None:
         description = {
             "schema": schema.jsonValue(),
@@ -232,6 +282,10 @@ def _table_folder(version: str, name: str, set_name: str) -> str:
     return version if name == set_name else f"{version}/{_plain(name)}"
 
 
+def _half_written(folder: str) -> MissingInputError:
+    return MissingInputError(f"the table in {folder} is only half written; save it again")
+
+
 def _plain(name: object) -> str:
     if not re.fullmatch(r"\w+", str(name), re.ASCII):
         raise ValueError(f"output names take only letters, digits and underscores: {name!r}")

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -46,6 +47,14 @@ def test_csv_files_have_headers_and_are_in_order_with_nulls_last(spark, tmp_path
     assert values == [*map(str, range(1, 100)), "NA"]
 
 
+def test_csv_outlives_a_failed_query_and_can_be_computed_from_itself(spark, workspace):
+    earlier = workspace.save_csv(spark.range(2), "result")
+    with pytest.raises(Exception, match="bad row"):
+        failing = spark.range(4).selectExpr("if(id = 3, raise_error('bad row'), id) AS id")
+        workspace.save_csv(failing, "result")
+    assert rows_of(workspace.save_csv(earlier.selectExpr("id + 5 AS id"), "result")) == [(5,), (6,)]
+
+
 def test_names_cannot_lead_out_of_the_workspace(spark, workspace):
     with pytest.raises(ValueError, match="only letters"):
         workspace.save_csv(spark.range(1), "../elsewhere")
@@ -83,6 +92,26 @@ def test_a_failed_rerun_leaves_the_earlier_table_readable(spark, workspace, part
         assert_still(saved)
 
 
+def test_a_stop_before_the_catalog_switches_and_then_a_failure_do_no_harm(spark, workspace):
+    workspace.save_table(spark.range(1), "lagging")
+    with mock.patch.object(Workspace, "register_table", side_effect=Stopped):
+        with pytest.raises(Stopped):
+            workspace.save_table(spark.range(1, 2), "lagging")
+    with pytest.raises(Exception, match="bad row"):
+        failing = spark.range(4).selectExpr("if(id = 3, raise_error('bad row'), id) AS id")
+        workspace.save_table(failing, "lagging")
+    assert rows_of(spark.table("lagging")) == [(1,)]
+
+
+def test_a_table_that_keeps_its_columns_is_never_missing_from_the_catalog(spark, workspace):
+    workspace.save_table(spark.range(1), "steady")
+    assert rows_of(spark.table("steady")) == [(0,)]
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        workspace.save_table(spark.range(1, 2), "steady")
+    assert not any(call.args[0].startswith("DROP") for call in sql.call_args_list)
+    assert rows_of(spark.table("steady")) == [(1,)]
+
+
 def test_a_table_can_be_replaced_by_a_query_of_itself(spark, workspace):
     earlier = workspace.save_table(spark.range(1), "counter")
     for count in range(3):
