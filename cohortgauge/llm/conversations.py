@@ -2,7 +2,8 @@
 
 A sound conversation is empty, or is an optional system turn and then pairs of a user's and an
 assistant's turn. Roles are told by their initials. Faults and edits are worked out on narrow rows,
-in ranges and chunks of even size, so one conversation may be any share of the table.
+in ranges and chunks of even size, so one conversation may be any share of the table. The texts move
+last, to the task that has their edits.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +30,8 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _LEGAL_PAIRS = ("su", "ua", "au")
 _ROWS_PER_BATCH = 4096
+_CONTENT_BYTES = 16
+_SLOT = ("conv_id", "turn", "role")
 
 
 def repair(
@@ -50,35 +53,32 @@ def repair(
       fault is the first that applies of ``blank`` (only ASCII white space), ``duplicate`` (role and
       text came earlier in the conversation) and ``truncated`` (no closing ``.``, ``!`` or ``?``).
       The first two must be deleted. ``illegal`` says that the next row's role may not follow.
+    * ``lane`` numbers the parts of a conversation that is too long for one task; otherwise null.
 
     Rows are taken by turn, nulls first, and ties by role and then whole text. A null role or text
     is empty, rows with a null id form one conversation, and a repeated row is a duplicate. Other
-    columns are ignored, and no rows give no edits. ``chunk_rows`` does not change the result.
+    columns are ignored, and no rows give no edits. ``chunk_rows`` does not change the edits.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role, text))
     rows = turns.select(*named(conv_id=F.col(conv_id), turn=F.col(turn), role=role, text=text))
     speaker = F.to_json(F.struct("conv_id", "role"))
-    rows = rows.withColumn("content", F.unhex(F.sha2(F.concat(speaker, "text"), 256)))
+    digest = F.unhex(F.sha2(F.concat(speaker, "text"), 256))
+    content = F.substring(digest, 1, _CONTENT_BYTES)
+
+    # Only rows that tie need their texts to be sorted, and more than their slot to be found again.
+    slot = F.struct(*_SLOT)
+    contested = staged(rows.groupBy(*_SLOT).count().where("count > 1").select(slot.alias("slot")))
+    tied, alone = screen(rows, slot, contested)
+    tied = tied.withColumn("tie", content)
+    found = staged(_diagnose(*(part.withColumn("content", content) for part in (tied, alone))))
 
-    found = staged(_diagnose(rows))
     fault = F.col("fault")
     symbol = viterbi.symbol(
         F.col("role"), fault == "truncated", fault.isin("blank", "duplicate"), F.col("ends")
     )
     edits = viterbi.cheapest_edits(found.withColumn("symbol", symbol), costs, chunk_rows)
-    edits = staged(edits.join(found, "place").withColumn("role", F.coalesce("new_role", "role")))
-
-    # A row that stays is the first with its content, so this join has each key once on each side.
-    texts = rows.select("content", "text").dropDuplicates(["content"])
-    common, of_row = ["conv_id", "place", "step", "edit", "cost"], ["turn", "fault", "illegal"]
-    kept = edits.where("edit IN ('K', 'R')").join(texts, "content")
-    return stack(
-        [
-            kept.select(*common, "role", "text", *of_row),
-            edits.where("edit = 'I'").select(*common, "role", F.lit("").alias("text")),
-            edits.where("edit = 'D'").select(*common, *of_row),
-        ]
-    )
+    texts = stack([tied.distinct(), alone])
+    return _with_texts(staged(edits.join(found, "place")), texts, _lanes(found, chunk_rows))
 
 
 def summarise(edits: DataFrame, conv_ids: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def with_audits(conversations: DataFrame, edits: DataFrame) -> DataFrame:
     """Add to rows of ``conv_id`` the edits' initials as ``audit``, and ``repaired_sha256``.
 
     The digest is that of the repaired turns as lines of ``role:text``. It cannot be computed in
-    parts, so each conversation streams past one task, which holds only a letter per edit.
+    parts, so each conversation streams past one task, which holds only a letter per edit. Straight
+    after ``repair``, only the texts of conversations in several lanes are shuffled for that.
     """
     fields = StructType.fromDDL("audit string, repaired_sha256 string")
     schema = StructType([edits.schema["conv_id"], *fields])
@@ -116,22 +117,23 @@ def with_audits(conversations: DataFrame, edits: DataFrame) -> DataFrame:
         for some in batched(audits, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    line = F.concat("role", F.lit(":"), "text").cast("binary").alias("line")
-    lines = edits.select("conv_id", "edit", line, "place", "step").repartition("conv_id")
-    in_order = lines.sortWithinPartitions("conv_id", "place", "step").drop("place", "step")
-    audited = null_safe_join(conversations, in_order.mapInArrow(digest, schema), ["conv_id"])
+    def audits_of(gathered: DataFrame) -> DataFrame:
+        line = F.concat("role", F.lit(":"), "text").cast("binary").alias("line")
+        in_order = gathered.sortWithinPartitions("conv_id", "place", "step")
+        return in_order.select("conv_id", "edit", line).mapInArrow(digest, schema)
+
+    # Spark leaves out the first shuffle where the rows already lie that way.
+    whole = edits.where("lane IS NULL").repartition("conv_id", "lane")
+    split = edits.where("lane IS NOT NULL").repartition("conv_id")
+    audited = null_safe_join(conversations, audits_of(whole).union(audits_of(split)), ["conv_id"])
     return audited.fillna(dict(zip(fields.names, _audit(iter(())))))
 
 
-def _diagnose(rows: DataFrame) -> DataFrame:
+def _diagnose(tied: DataFrame, alone: DataFrame) -> DataFrame:
     """Without its text, each row's ``place`` in the table, ``fault``, ``illegal`` and ``ends``."""
-    slot = ["conv_id", "turn", "role"]
-    rows = rows.withColumn("last", F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)))
-    # Only rows that tie need their texts to be sorted.
-    contested = rows.groupBy(*slot).count().where("count > 1").select(F.struct(*slot))
-    tied, alone = screen(rows, F.struct(*slot), contested)
-    placed = numbered(stack([tied, alone.drop("text")]), [*slot, "text"], "place")
-    placed = staged(placed.drop("text"))
+    last = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
+    rows = stack([tied.withColumn("last", last), alone.withColumn("last", last).drop("text")])
+    placed = numbered(rows, [*_SLOT, "text"], "place")
 
     firsts = placed.groupBy("content").agg(*named(place=F.min("place"), is_first=F.lit(True)))
     following = placed.selectExpr("place - 1 AS place", "conv_id AS next_id", "role AS next_role")
@@ -144,7 +146,35 @@ def _diagnose(rows: DataFrame) -> DataFrame:
     )
     findings = named(fault=fault, illegal=goes_on & ~pair.isin(*_LEGAL_PAIRS), ends=~goes_on)
     joined = placed.join(firsts.drop("content"), "place", "left").join(following, "place", "left")
-    return joined.select("place", *slot, "content", *findings)
+    return joined.select("place", *_SLOT, "tie", *findings)
+
+
+def _lanes(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """``n_lanes`` for the conversations above one task's share, which are fewer than the tasks."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(rows.count() // n_tasks, chunk_rows)
+    long = rows.groupBy("conv_id").count().where(F.col("count") > share)
+    return staged(long.select("conv_id", F.ceil(F.col("count") / chunk_rows).alias("n_lanes")))
+
+
+def _with_texts(edits: DataFrame, texts: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Give the edits their repaired turns, in one shuffle by conversation and lane.
+
+    A join would shuffle by its whole key and scatter each conversation, so a window pairs the rows.
+    """
+    key, edit = [*_SLOT, "tie"], F.col("edit")
+    rows = null_safe_join(stack([edits, texts]), F.broadcast(lanes), ["conv_id"])
+    # Edits that need no text go by their place, which spreads the copies of a much repeated row.
+    drawn = F.xxhash64(*key, F.when(edit.isin("D", "I"), F.col("place")))
+    rows = rows.withColumn("lane", F.pmod(drawn, "n_lanes")).repartition("conv_id", "lane")
+    said = F.first("text", ignorenulls=True).over(Window.partitionBy("lane", *key))
+    repaired = named(
+        role=F.when(edit != "D", F.coalesce("new_role", "role")),
+        text=F.when(edit == "I", "").when(edit != "D", said),
+        **{name: F.when(edit != "I", F.col(name)) for name in ("turn", "fault", "illegal")},
+    )
+    paired = rows.select("conv_id", "place", "step", "edit", "cost", *repaired, "lane")
+    return paired.where(edit.isNotNull())
 
 
 def _audit(edits: Iterator[tuple[object, str, bytes | None]]) -> tuple[str, str]:

@@ -9,6 +9,7 @@ from itertools import pairwise, product
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortgauge.llm import conversations, viterbi
 from cohortgauge.llm.viterbi import Costs
@@ -147,6 +148,26 @@ def test_the_edits_hold_the_repaired_turns_and_what_was_wrong(spark):
     assert Counter(row.illegal for row in edits.collect()) == {True: 3, False: 3, None: 1}
 
 
+def test_digests_reuse_the_shuffle_that_brought_the_texts(spark, as_if_large, capsys):
+    rows = [(n // 4, n % 4, ROLES[1 + n % 2], f"Line {n}.") for n in range(40)]
+    edits = conversations.repair(table_of(spark, rows))
+    conversations.with_audits(spark.range(10).toDF("conv_id"), edits).explain()
+    _, in_one_task, in_lanes = capsys.readouterr().out.split("MapInArrow")
+    assert [plan.count("REPARTITION_BY_COL") for plan in (in_one_task, in_lanes)] == [1, 2]
+
+
+@pytest.mark.parametrize("n_distinct", [1, 1500])
+def test_a_long_conversation_or_a_much_repeated_row_fills_no_task(spark, configure, n_distinct):
+    configure("spark.sql.shuffle.partitions", 6)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    turns = [n % n_distinct for n in range(1500)]
+    rows = [(None, turn, ROLES[1 + turn % 2], f"Line {turn}.") for turn in turns]
+    edits = conversations.repair(table_of(spark, [*rows, (1, 0, "user", "Hi.")]), chunk_rows=25)
+    sizes = [size for _, size in edits.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+    assert {row.conv_id for row in edits.where("lane IS NULL").collect()} == {1}
+
+
 def test_an_empty_table_has_no_edits(spark):
     assert_cheapest_repairs(spark, [], chunk_rows=4096)
 
