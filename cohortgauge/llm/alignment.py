@@ -27,8 +27,10 @@ from cohortgauge.sources.scratch import staged
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 _SLICE_BYTES = 2**20
+_LONG_TEXT_BYTES = 2**21
 _MEMORY_BYTES = 2**24
 _GROUPS_AT_ONCE = 2**16
+_TOKENS_AT_ONCE = 2**19
 # What follows an id in the written groups: another of its side, the other side, the next group.
 _MARKS = b",|;"
 # A pair of ids, as ``a * size of B + b``, and how many of a text's links have it.
@@ -183,16 +185,31 @@ class _Side:
         self._tokens = pa.array(vocabulary.token_bytes(), pa.large_binary())
         self.lengths = np.diff(bytes_of(self._tokens)[1]).astype(np.int32)
         dtype = np.min_scalar_type(len(self._tokens)).str
+        self._vocabulary = vocabulary
         self._encoder = WordEncoder(vocabulary, dtype, _MEMORY_BYTES)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, or none if they do not spell it."""
-        ids, bounds = self._encoder.encode(texts)
-        spelt, token_bounds = bytes_of(self._tokens.take(ids))
+        ids, bounds = self._ids_of(texts)
+        spelt, token_bounds = bytearray(), np.zeros(len(ids) + 1, np.int32)
+        for first in range(0, len(ids), _TOKENS_AT_ONCE):
+            data, ends = bytes_of(self._tokens.take(ids[first : first + _TOKENS_AT_ONCE]))
+            token_bounds[first : first + len(ends)] = len(spelt) + ends
+            spelt += data.data
         spans = pairwise(token_bounds[bounds].tolist())
-        is_exact = [text == spelt[a:b].tobytes() for text, (a, b) in zip(each(texts), spans)]
+        is_exact = [text == spelt[a:b] for text, (a, b) in zip(each(texts), spans)]
         return (ids[a : b if exact else a] for exact, (a, b) in zip(is_exact, pairwise(bounds)))
 
+    def _ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Only a slice's last text can be long. The word encoder would copy its ids many times over.
+        last = texts[-1].as_py()
+        if len(last) <= _LONG_TEXT_BYTES:
+            return self._encoder.encode(texts)
+        ids, bounds = self._encoder.encode(texts[:-1])
+        more = np.asarray(self._vocabulary.encode(last.decode(errors="replace")), ids.dtype)
+        release_memory()
+        return np.append(ids, more), np.append(bounds, len(ids) + len(more))
+
 
 class _Aligner:
     """The work on single texts."""
@@ -219,9 +236,10 @@ class _Aligner:
         endings = endings[endings > 0]
         group_ends = np.flatnonzero(endings == 3)
         sizes = len(a), len(b), len(group_ends), len(endings)
+        cuts = group_ends[_GROUPS_AT_ONCE:-1:_GROUPS_AT_ONCE] + 1
+        del a_ends, group_ends
 
         groups, pairs = bytearray(), np.empty(len(endings), np.int64)
-        cuts = group_ends[_GROUPS_AT_ONCE:-1:_GROUPS_AT_ONCE] + 1
         for first, last in pairwise([0, *cuts, len(endings)]):
             some = endings[first:last]
             ends_a, ends_b = some & 1, some >> 1

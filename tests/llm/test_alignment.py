@@ -6,11 +6,12 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from cohortgauge.llm import jobs
+from cohortgauge.llm import alignment, jobs
 from cohortgauge.llm.alignment import align
 from cohortgauge.llm.vocabularies import JsonVocabulary, PieceVocabulary
 from tests.failures import lose_executor
@@ -88,6 +89,20 @@ def test_every_measure_and_pair_is_exact(spark, vocabularies, as_if_large, rows,
     )
 
 
+def test_the_way_for_long_texts_gives_the_same_alignment(vocabularies, monkeypatch):
+    aligner = alignment._Aligner(
+        JsonVocabulary(vocabularies / "byte_bpe_50k.json", special_tokens=False),
+        PieceVocabulary(vocabularies / "piece_bpe_32k.model"),
+    )
+    texts = [f" {text}".encode() for _, text in scrambled_rows()[:300] if text]
+    batches = [texts, [b"".join(texts)], [b"", b" a"], [b" a", " a▁b".encode()], [b" \xff"]]
+    usual = [list(aligner.align(pa.array(batch))) for batch in batches]
+    monkeypatch.setattr(alignment, "_LONG_TEXT_BYTES", 0)
+    monkeypatch.setattr(alignment, "_TOKENS_AT_ONCE", 7)
+    assert [list(aligner.align(pa.array(batch))) for batch in batches] == usual
+    assert usual[1][0][0] > 1000
+
+
 def test_the_job_digests_the_groups_of_texts_that_have_any(
     spark, study_tables, vocabularies, tmp_path
 ):
