@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one with its options."""
+"""The command line: list the jobs, run one with its options, or look after saved tables."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from types import UnionType
 from typing import Union, get_args, get_origin
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from cohortgauge.catalogue import JOBS, JOBS_BY_SUBJECT, Job, purpose
 from cohortgauge.functions.categories import Bands
@@ -21,6 +22,7 @@ from cohortgauge.study import CODING_ERAS, CodingEra, CodingEras, DateRange, Yea
 
 # The job options that ``--output`` fills: where to save, and where to find what was saved.
 _OUTPUT_FOLDER = ("output", "saved_in")
+_TABLE_COMMANDS = ("tables", "restore")
 
 logger = logging.getLogger(__name__)
 
@@ -85,6 +87,7 @@ _OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     CodingEras: (coding_eras, "YYYY:TABLE:DIAGNOSIS:STATUS,..."),
     YearsByType: (years_by_type, "TYPE=YYYY..YYYY,..."),
 }
+_REPEATABLE = {"type": assignment, "action": "append", "default": []}
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -98,19 +101,23 @@ def _plain_type(option: inspect.Parameter) -> object:
     return get_args(option.annotation)[0] if is_optional else option.annotation
 
 
-def _common_options() -> argparse.ArgumentParser:
+def _session_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
-    repeatable = {"type": assignment, "action": "append", "default": []}
+    parser.add_argument("--database", help="the database in which tables are registered")
+    parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **_REPEATABLE)
+    return parser
+
+
+def _common_options() -> argparse.ArgumentParser:
+    parser = _session_options()
     parser.add_argument("--input", metavar="FOLDER", help="a folder of NAME.parquet inputs")
     parser.add_argument(
         "--table",
         metavar="NAME=LOCATION",
         help="read one input from a path, a table or a family of tables with {year} in its name",
-        **repeatable,
+        **_REPEATABLE,
     )
     parser.add_argument("--output", metavar="FOLDER", help="where results and state are saved")
-    parser.add_argument("--database", help="the database in which tables are registered")
-    parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
     parser.add_argument("--show", metavar="N", type=int, default=20, help="result rows to print")
     return parser
 
@@ -118,8 +125,14 @@ def _common_options() -> argparse.ArgumentParser:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="cohortgauge", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="list | JOB")
+    names = " | ".join(["list", *_TABLE_COMMANDS, "JOB"])
+    commands = parser.add_subparsers(dest="command", required=True, metavar=names)
     commands.add_parser("list")
+    in_folder = _session_options()
+    in_folder.add_argument("--output", metavar="FOLDER", required=True, help="an output folder")
+    commands.add_parser("tables", parents=[in_folder], description="List the saved tables.")
+    restore = commands.add_parser("restore", parents=[in_folder], description="Undo a save.")
+    restore.add_argument("name", help="the table that is to go back to its earlier version")
     common = _common_options()
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -143,11 +156,32 @@ def _print_jobs() -> None:
             print(f"  {name}\n      {purpose(job)}")
 
 
-def _run(arguments: argparse.Namespace, source: Source) -> None:
+def _session(arguments: argparse.Namespace) -> SparkSession:
     spark = build_session(dict(arguments.conf))
     if arguments.database:
         spark.catalog.setCurrentDatabase(arguments.database)
-    job = JOBS[arguments.command]
+    return spark
+
+
+def _source(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> Source:
+    source = (folder_locations(arguments.input) if arguments.input else {}) | dict(arguments.table)
+    names_own_tables = vars(arguments).get("eras", CODING_ERAS) != CODING_ERAS
+    if not (source or names_own_tables) or not source.keys() <= SCHEMAS.keys():
+        parser.error(f"give --input, or --table for some of: {', '.join(SCHEMAS)}")
+    return source
+
+
+def _manage_tables(arguments: argparse.Namespace) -> None:
+    workspace = Workspace(_session(arguments), arguments.output)
+    if arguments.command == "restore":
+        workspace.restore_previous(arguments.name)
+    for name, version, n_bytes, can_restore in workspace.saved_tables():
+        earlier = "the one before can be restored" if can_restore else "no other is kept"
+        print(f"{name}: version {version}, {n_bytes:,} bytes; {earlier}")
+
+
+def _run(arguments: argparse.Namespace, source: Source) -> None:
+    spark, job = _session(arguments), JOBS[arguments.command]
     given = vars(arguments) | dict.fromkeys(_OUTPUT_FOLDER, arguments.output)
     options = {option.name: given[option.name] for option in _options_of(job)}
     if "output" in options and not arguments.output:
@@ -166,15 +200,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         _print_jobs()
         return 0
 
-    source = (folder_locations(arguments.input) if arguments.input else {}) | dict(arguments.table)
-    names_own_tables = vars(arguments).get("eras", CODING_ERAS) != CODING_ERAS
-    if not (source or names_own_tables) or not source.keys() <= SCHEMAS.keys():
-        parser.error(f"give --input, or --table for some of: {', '.join(SCHEMAS)}")
-
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cohortgauge").setLevel(logging.INFO)
     try:
-        _run(arguments, source)
+        if arguments.command in _TABLE_COMMANDS:
+            _manage_tables(arguments)
+        else:
+            _run(arguments, _source(parser, arguments))
     except (ValueError, AnalysisException) as error:
         print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1

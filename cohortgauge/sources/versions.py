@@ -31,6 +31,11 @@ class Versions:
         """Whether any version has been finished."""
         return self.number >= 0
 
+    @property
+    def has_previous(self) -> bool:
+        """Whether ``following`` still bears the marker of the version before the current one."""
+        return filesystem.is_file(self._spark, f"{self.following}/{FINISHED}{self.number - 1}")
+
     @property
     def current(self) -> str:
         """The folder of the latest finished version."""

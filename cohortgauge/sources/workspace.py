@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ _OWNER = "cohortgauge.output"
 _CATALOG = RLock()
 
 
+class SavedTable(NamedTuple):
+    """A table in an output folder, and whether ``Workspace.restore_previous`` can go back."""
+
+    name: str
+    version: int
+    n_bytes: int
+    can_restore: bool
+
+
 class Workspace:
     """Saves outputs by name under ``root/tables``, ``root/csv`` and ``root/checkpoints``.
 
@@ -130,6 +140,31 @@ class Workspace:
             return self._current_rows(folder, *described)
         raise _half_written(root)
 
+    def saved_tables(self) -> Iterator[SavedTable]:
+        """The complete tables that ``save_table`` has left here, by name. No rows are read."""
+        for folder in sorted(filesystem.glob(self.spark, f"{self.root}/tables/*")):
+            versions = Versions(self.spark, folder)
+            if versions.exists and self._description(versions.current):
+                yield SavedTable(
+                    name=folder.rpartition("/")[2],
+                    version=versions.number,
+                    n_bytes=filesystem.total_bytes(self.spark, versions.current),
+                    can_restore=self._previous_description(versions) is not None,
+                )
+
+    def restore_previous(self, name: str) -> DataFrame:
+        """Go back to a table as it was before its latest ``save_table``, and return those rows.
+
+        No file is copied and the undone version stays, so doing this again returns to it. A save
+        that failed since has used up the room of the earlier version, which is then refused.
+        """
+        versions = self.versions(name)
+        if not (described := self._previous_description(versions)):
+            raise MissingInputError(f"no complete earlier version of {name} is in {self.root}")
+        self.claim(name)
+        versions.switch()
+        return self.reopen_table(name, *described)
+
     def reopen_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -249,10 +284,14 @@ class Workspace:
         saved = json.loads(filesystem.read_text(self.spark, f"{folder}/{_DESCRIPTION}"))
         layout = saved["partition_by"]
         replaced = ReplacedPartitions(self.spark, folder, layout)
-        if saved["n_files"] != self._count_files(folder, layout) or not replaced.is_complete:
+        # There are more files than were saved once rows have been appended.
+        if self._count_files(folder, layout) < saved["n_files"] or not replaced.is_complete:
             return None
         return StructType.fromJson(saved["schema"]), layout
 
+    def _previous_description(self, versions: Versions) -> tuple[StructType, list[str]] | None:
+        return self._description(versions.following) if versions.has_previous else None
+
     def _describe(self, folder: str, schema: StructType, partition_by: Sequence[str]) -> None:
         description = {
             "schema": schema.jsonValue(),
