@@ -1,9 +1,11 @@
-"""Applying a feed of whole-row inserts, replacements and deletions to a keyed table."""
+"""Applying whole-row inserts, replacements and deletions to a table, and finding them again."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortgauge.operators.frames import named
 from cohortgauge.operators.joins import null_safe_join
 
 
@@ -31,3 +33,22 @@ def upsert_query(
 def unseen_rows(rows: DataFrame, saved: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not yet in ``saved``. Null equals null."""
     return null_safe_join(rows, saved.select(*keys), keys, "left_anti")
+
+
+def count_differences(earlier: DataFrame, later: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the rows of two versions of a table, and how many were added and removed.
+
+    Whole rows are compared, so a changed row is one removed and one added. Repeats count and null
+    equals null. There is no join: copies of a row are merged in their task, however many they are.
+    """
+    is_later, before, after = F.col("_is_later"), F.col("_before"), F.col("_after")
+    both = earlier.withColumn("_is_later", F.lit(False))
+    both = both.unionByName(later.withColumn("_is_later", F.lit(True)))
+    copies = named(_before=F.count_if(~is_later), _after=F.count_if(is_later))
+    totals = named(
+        n_earlier=F.sum(before),
+        n_added=F.sum(F.greatest(after - before, F.lit(0))),
+        n_removed=F.sum(F.greatest(before - after, F.lit(0))),
+        n_later=F.sum(after),
+    )
+    return both.groupBy(*earlier.columns).agg(*copies).groupBy(*by).agg(*totals)

@@ -15,21 +15,26 @@ from cohortgauge.operators.frames import complete, named
 from cohortgauge.operators.joins import flag_members, lookup
 from cohortgauge.plans.cohort import residents
 from cohortgauge.plans.deaths.geography import english_areas, followed_deaths
-from cohortgauge.study import DateRange
+from cohortgauge.study import FOLLOW_UP, DateRange
 
 COVERAGE = Rate("covered", "deaths")
 
 
-def registrations(deaths: DataFrame, *columns: str) -> DataFrame:
+def registrations(deaths: DataFrame, *columns: str, period: DateRange = FOLLOW_UP) -> DataFrame:
     """The deaths in the follow-up, cut down to what coverage needs. Works on streams too."""
-    return followed_deaths(deaths).select("death_id", "nhsno", "pcd", "death_date", *columns)
+    followed = followed_deaths(deaths, period)
+    return followed.select("death_id", "nhsno", "pcd", "death_date", *columns)
 
 
 def english_deaths(
-    deaths: DataFrame, postcodes: DataFrame, *columns: str, areas: Sequence[str] = ()
+    deaths: DataFrame,
+    postcodes: DataFrame,
+    *columns: str,
+    areas: Sequence[str] = (),
+    period: DateRange = FOLLOW_UP,
 ) -> DataFrame:
     """One row per English death in the follow-up, with further columns and postcode attributes."""
-    rows = registrations(deaths, *columns)
+    rows = registrations(deaths, *columns, period=period)
     places = english_areas(postcodes, *areas)
     return lookup(rows.distinct(), places, ["pcd"], "inner", skewed_like=rows)
 
@@ -56,10 +61,12 @@ def count_by_month(deaths: DataFrame, covered: DataFrame) -> DataFrame:
     return count_covered(deaths, covered, death_month=F.trunc("death_date", "month"))
 
 
-def by_area(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
+def by_area(
+    deaths: DataFrame, postcodes: DataFrame, census: DataFrame, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Coverage by region and urban-rural class, by each alone, and overall."""
     areas = {name: F.col(name) for name in ("rgn", "ru11ind")}
-    english = english_deaths(deaths, postcodes, areas=list(areas))
+    english = english_deaths(deaths, postcodes, areas=list(areas), period=period)
     cells = count_covered(english, covered_identifiers(census), **areas)
     report = COVERAGE.margins(cells, [["rgn", "ru11ind"], ["rgn"], ["ru11ind"]])
     return report.select(*cells.columns)
@@ -71,10 +78,14 @@ def _months_starting_in(period: DateRange) -> list[date]:
     return [start for start in starts if period.first <= start <= period.last]
 
 
-def rolling_trend(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
-    """Coverage in each month after that of the census, over twelve months, and a year before."""
-    months = _months_starting_in(study.FOLLOW_UP)
-    observed = count_by_month(english_deaths(deaths, postcodes), covered_identifiers(census))
+def rolling_trend(
+    deaths: DataFrame, postcodes: DataFrame, census: DataFrame, period: DateRange = FOLLOW_UP
+) -> DataFrame:
+    """Coverage in each month that starts in the period, over twelve months, and a year before."""
+    if not (months := _months_starting_in(period.checked())):
+        raise ValueError(f"no month starts within {period.first}..{period.last}")
+    english = english_deaths(deaths, postcodes, period=period)
+    observed = count_by_month(english, covered_identifiers(census))
     lag = F.col("lag")
 
     def coverage_of(lags: Column) -> Column:
@@ -100,7 +111,9 @@ def rolling_trend(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) ->
     return complete(series, expected, "death_month date", zero=["deaths", "covered"])
 
 
-def uncovered_reasons(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
+def uncovered_reasons(
+    deaths: DataFrame, postcodes: DataFrame, census: DataFrame, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Each year's uncovered deaths by the first reason that explains them."""
     on_census, respondent, resident = (passes(study.RESIDENT_RULES[:n]) for n in (1, 2, 3))
     standing = census.groupBy(F.col("nhsno_deaths").alias("nhsno")).agg(
@@ -120,7 +133,7 @@ def uncovered_reasons(deaths: DataFrame, postcodes: DataFrame, census: DataFrame
         .when(F.col("born_later"), "born_after_census")
         .otherwise("not_found")
     )
-    english = english_deaths(deaths, postcodes, "ageinyrs")
+    english = english_deaths(deaths, postcodes, "ageinyrs", period=period)
     return (
         _per_identifier(english, year=year, born_later=born_later)
         .join(standing, "nhsno", "left")
@@ -131,7 +144,9 @@ def uncovered_reasons(deaths: DataFrame, postcodes: DataFrame, census: DataFrame
     )
 
 
-def odds_model(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> DataFrame:
+def odds_model(
+    deaths: DataFrame, postcodes: DataFrame, census: DataFrame, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """The coefficients of a ridge logistic regression of being covered on year, sex and age band.
 
     There are no rows unless both covered and uncovered deaths occur.
@@ -141,7 +156,7 @@ def odds_model(deaths: DataFrame, postcodes: DataFrame, census: DataFrame) -> Da
         "sex": F.col("sex"),
         "age_grp": age_band(F.col("ageinyrs")),
     }
-    english = english_deaths(deaths, postcodes, "sex", "ageinyrs")
+    english = english_deaths(deaths, postcodes, "sex", "ageinyrs", period=period)
     cells = count_covered(english, covered_identifiers(census), **factors)
     model = glm.fit(cells, list(factors), events="covered", trials="deaths", family=glm.LOGISTIC)
     return model.terms.withColumnRenamed("trials", "deaths")

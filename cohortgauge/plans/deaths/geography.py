@@ -20,10 +20,8 @@ logger = logging.getLogger(__name__)
 
 def dated_within(deaths: DataFrame, period: DateRange, column: str = "dod") -> DataFrame:
     """The rows whose ``yyyyMMdd`` text in ``column`` is a real date within the period."""
-    if period.first > period.last:
-        raise ValueError(f"the period ends before it begins: {period.first}..{period.last}")
     # Such text sorts like the dates it spells, and a comparison of text reaches the file scan.
-    first, last = (day.isoformat().replace("-", "") for day in period)
+    first, last = (day.isoformat().replace("-", "") for day in period.checked())
     return deaths.where(F.col(column).between(first, last) & compact_date(column).isNotNull())
 
 
@@ -79,9 +77,12 @@ def linkage_rate(
     return POSTCODE_LINKAGE.pool(joined, ["dodyr"]).select("dodyr", "n", "linked", "linkage_rate")
 
 
-def log_linkage_rates(deaths: DataFrame, postcodes: DataFrame) -> None:
+def log_linkage_rates(
+    deaths: DataFrame, postcodes: DataFrame, period: DateRange = study.FOLLOW_UP
+) -> None:
     """Log each study year's ``linkage_rate``, and one for all other stored years together."""
-    study_year = F.when(F.col("dodyr").isin(*study.COHORT_YEARS), F.col("dodyr").cast("string"))
+    stored = F.col("dodyr")
+    study_year = F.when(stored.between(period.first.year, period.last.year), stored.cast("string"))
     dated = deaths.withColumn("dodyr", study_year.otherwise("other years"))
-    for year, n, linked, _ in sorted(linkage_rate(dated, postcodes).collect()):
+    for year, n, linked, _ in sorted(linkage_rate(dated, postcodes, period).collect()):
         logger.info("deaths of %s placed by their postcode: %d of %d", year, linked, n)

@@ -147,24 +147,32 @@ def death_chart_series(
     return coverage.chart_series(_cells(spark, source, period), period)
 
 
-def death_coverage_by_area(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_by_area(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Show in which regions and kinds of settlement the cohort misses deaths."""
-    return breakdowns.by_area(*_linked_inputs(spark, source))
+    return breakdowns.by_area(*_linked_inputs(spark, source), period)
 
 
-def death_coverage_rolling(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_rolling(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Smooth monthly death coverage over twelve months and set it beside the year before."""
-    return breakdowns.rolling_trend(*_linked_inputs(spark, source))
+    return breakdowns.rolling_trend(*_linked_inputs(spark, source), period)
 
 
-def uncovered_death_reasons(spark: SparkSession, source: Source) -> DataFrame:
+def uncovered_death_reasons(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Explain, year by year, why English deaths fall outside the cohort."""
-    return breakdowns.uncovered_reasons(*_linked_inputs(spark, source))
+    return breakdowns.uncovered_reasons(*_linked_inputs(spark, source), period)
 
 
-def death_coverage_model(spark: SparkSession, source: Source) -> DataFrame:
+def death_coverage_model(
+    spark: SparkSession, source: Source, *, period: DateRange = FOLLOW_UP
+) -> DataFrame:
     """Separate the effects of age, sex and year on the odds that a death is covered."""
-    return breakdowns.odds_model(*_linked_inputs(spark, source))
+    return breakdowns.odds_model(*_linked_inputs(spark, source), period)
 
 
 def unidentified_death_linkage(

@@ -50,14 +50,22 @@ def activity_extract(
     output: str | None = None,
     years: YearsByType = study.ACTIVITY_YEARS,
     suffix: str = study.SNAPSHOT,
+    keep_other_years: bool = False,
 ) -> DataFrame:
     """Save the distinct patients and birth dates of each yearly table, with the age in days.
 
     Jobs with the option ``extract_table`` can read this smaller table in place of the records,
     from the catalog or, in a later process, from the same ``output`` folder.
+
+    ``keep_other_years`` takes in yearly tables that are new or were sent again: only ``years`` are
+    read and replaced, all in one step, and the rest of the saved extract stays as it is.
     """
     rows = records.extract_to_save(Inputs(spark, source).hospital(years), years)
-    return Workspace(spark, output).save_table(rows, records.extract_name(suffix), PARTITIONS)
+    workspace, name = Workspace(spark, output), records.extract_name(suffix)
+    if not keep_other_years:
+        return workspace.save_table(rows, name, PARTITIONS)
+    delivered = [(year, kind) for kind, span in years.items() for year in span]
+    return workspace.replace_partitions(rows, name, PARTITIONS, delivered)
 
 
 def activity_extract_refresh(

@@ -76,9 +76,11 @@ def population_benchmark_cells(
     return cells
 
 
-def benchmark_join_checks(spark: SparkSession, source: Source) -> DataFrame:
+def benchmark_join_checks(
+    spark: SparkSession, source: Source, *, years: Years = BENCHMARK_YEARS
+) -> DataFrame:
     """Check that joining the estimates added no rows and gave every cohort cell a denominator."""
-    return midyear.join_checks(_benchmark_cells(spark, source))
+    return midyear.join_checks(_benchmark_cells(spark, source, years=years))
 
 
 def population_coverage(
@@ -100,14 +102,19 @@ def population_coverage(
     return Workspace(spark, output).save_csv(midyear.coverage(cells), "population_coverage")
 
 
-def population_coverage_matched_cells(spark: SparkSession, source: Source) -> DataFrame:
+def population_coverage_matched_cells(
+    spark: SparkSession, source: Source, *, years: Years = BENCHMARK_YEARS
+) -> DataFrame:
     """Give population coverage over the cells with an estimate, so that no subtotal is unknown."""
-    return midyear.coverage(_benchmark_cells(spark, source).where("population IS NOT NULL"))
+    cells = _benchmark_cells(spark, source, years=years)
+    return midyear.coverage(cells.where("population IS NOT NULL"))
 
 
-def population_chart_series(spark: SparkSession, source: Source) -> DataFrame:
+def population_chart_series(
+    spark: SparkSession, source: Source, *, years: Years = BENCHMARK_YEARS
+) -> DataFrame:
     """List the points of the four population coverage charts, with their labels."""
-    return midyear.chart_series(midyear.coverage(_benchmark_cells(spark, source)))
+    return midyear.chart_series(midyear.coverage(_benchmark_cells(spark, source, years=years)))
 
 
 def population_coverage_full_benchmark(spark: SparkSession, source: Source) -> DataFrame:

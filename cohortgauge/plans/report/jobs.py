@@ -2,6 +2,7 @@
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from cohortgauge.operators.frames import literal_rows, stack
 from cohortgauge.plans.deaths import coverage as death_coverage
 from cohortgauge.plans.deaths import jobs as deaths
 from cohortgauge.plans.population import jobs as population
-from cohortgauge.plans.report import age_bands, follow_up, hand_over, release
-from cohortgauge.plans.report.stages import STRANDS, Delivery
+from cohortgauge.plans.report import age_bands, follow_up, hand_over, release, snapshots
+from cohortgauge.plans.report.stages import STRANDS, Delivery, Times
 from cohortgauge.sources import filesystem
 from cohortgauge.sources.inputs import Inputs, Source
 from cohortgauge.sources.resumable import ResumableOutputs
@@ -24,6 +25,7 @@ from cohortgauge.study import DateRange, Years
 LIFE_STAGES = Bands(
     (0, 1, 11, 25, 65, 85), ("infant", "child", "youth", "adult", "older", "oldest")
 )
+END_OF_2020 = date(2020, 12, 31)
 # Stands in for a secret in trial runs, which are saved only to the scratch folder.
 _TRIAL_SECRET = "trial run, not for release"
 
@@ -36,15 +38,23 @@ def full_study_run(
     *,
     output: str | None = None,
     suffix: str = study.SNAPSHOT,
+    period: DateRange = study.FOLLOW_UP,
+    years: Years = study.COHORT_YEARS,
+    benchmark_years: Years = study.BENCHMARK_YEARS,
     resume: bool = True,
 ) -> DataFrame:
     """Run the whole study, saving two extracts and eleven CSV results, and list what was saved.
 
-    Started again with the same ``output``, ``suffix`` and input files, it keeps finished outputs
-    and redoes the rest. If any input file has a new path, size or time, it redoes them all.
-    Failed postcode and benchmark checks are logged and do not stop the run.
+    Deaths are followed over ``period``, and the mortality extract widens to hold it. The living are
+    counted in ``years``, and set beside the estimates in those that are among ``benchmark_years``.
+
+    Started again with the same ``output``, ``suffix`` and input files, it redoes only the outputs
+    that are unfinished or whose period or years have changed. If any input file has a new path,
+    size or time, it redoes them all. Failed postcode and benchmark checks are logged and do not
+    stop the run.
     """
-    delivery = Delivery.open(Inputs(spark, source), suffix)
+    times = Times(period.checked(), years, benchmark_years)
+    delivery = Delivery.open(Inputs(spark, source), suffix, times)
     outputs = ResumableOutputs(Workspace(spark, output), delivery.name(), resume)
     # Running the strands side by side keeps the cluster busy while one writes a small result.
     with ThreadPoolExecutor() as pool:
@@ -81,15 +91,21 @@ def extended_follow_up(
     return follow_up.overview(rates, cells, counts, years)
 
 
-def chart_series(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def chart_series(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    period: DateRange = study.FOLLOW_UP,
+    years: Years = study.BENCHMARK_YEARS,
+) -> DataFrame:
     """Publish the points of all seven charts of the report as one CSV, for any plotting tool."""
     subjects = {
-        "deaths": deaths.death_chart_series,
-        "population": population.population_chart_series,
+        "deaths": deaths.death_chart_series(spark, source, period=period),
+        "population": population.population_chart_series(spark, source, years=years),
     }
     points = stack(
-        series(spark, source).select(F.lit(subject).alias("subject"), "*")
-        for subject, series in subjects.items()
+        series.select(F.lit(subject).alias("subject"), "*") for subject, series in subjects.items()
     )
     return Workspace(spark, output).save_csv(points, "chart_series")
 
@@ -134,6 +150,24 @@ def saved_extract_hand_over(
     return hand_over.link_saved_extracts(workspace, suffix, census)
 
 
+def extract_snapshot_changes(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    earlier: date = END_OF_2020,
+    later: date = deaths.SNAPSHOT_DAY,
+) -> DataFrame:
+    """Compare the dated extracts of two days, to see which years' results need another run.
+
+    Extracts that ``output`` holds with a day as their suffix are read as they were saved. A missing
+    one is first cut from the rows of ``source`` that had been loaded by the end of that day (UTC),
+    and saved. Per source and year, ``n_earlier + n_added - n_removed`` is ``n_later``.
+    """
+    days = DateRange(earlier, later).checked()
+    return snapshots.changes(Inputs(spark, source), Workspace(spark, output), days)
+
+
 def pseudonymised_cohort_release(
     spark: SparkSession,
     source: Source,

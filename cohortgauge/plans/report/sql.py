@@ -17,6 +17,8 @@ from cohortgauge.plans.sql import (
     COVERED_PATIENTS,
     IS_MEMBER,
     IS_RESIDENT,
+    RECORDS,
+    compact_date,
     iso_date,
     over_other_times,
 )
@@ -92,6 +94,21 @@ SELECT source, year, count(*) AS n_rows, count(DISTINCT identifier) AS n_identif
 FROM saved GROUP BY source, year
 """
 
+# Both days' extracts are cut from one delivery, so rows can only have been added.
+EXTRACT_SNAPSHOT_CHANGES = f"""
+WITH {RECORDS},
+extracted(source, year, loaded) AS (
+    SELECT 'deaths', left(dod, 4)::INT, epoch_us(loaded_at) FROM death_records
+    WHERE year({compact_date("dod")}) BETWEEN 2011 AND 2022
+    UNION ALL
+    SELECT type, year, epoch_us(min(loaded_at)) FROM records
+    GROUP BY type, year, newnhsno_hes, dob_hes
+)
+SELECT source, year, count(*) FILTER (loaded < epoch_us(TIMESTAMP '2021-01-01')) AS n_earlier,
+       count(*) - n_earlier AS n_added, 0::BIGINT AS n_removed, count(*) AS n_later
+FROM extracted WHERE loaded < epoch_us(TIMESTAMP '2023-01-17') GROUP BY source, year
+"""
+
 # The two tables of a release, with the identifiers that pseudonyms stand for.
 IDENTIFIED_RELEASE_RECORDS = f"""
 SELECT newnhsno_hes AS identifier, type, year, diagnosis, operstat

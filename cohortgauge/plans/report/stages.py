@@ -1,6 +1,7 @@
 """The stages of the study, in five strands that do not depend on each other."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,30 @@ from cohortgauge.plans.linkage import links, selection
 from cohortgauge.plans.population import midyear
 from cohortgauge.sources.inputs import Inputs, TablesByType
 from cohortgauge.sources.resumable import ResumableOutputs, delivery_name
+from cohortgauge.study import DateRange, Years
+
+
+@dataclass(frozen=True)
+class Times:
+    """The ``period`` of deaths, the mid-year ``years``, and the years that have estimates."""
+
+    period: DateRange
+    years: Years
+    benchmark_years: Years
+
+    @property
+    def mortality_years(self) -> DateRange:
+        """The usual years of the mortality extract, and any others that the period reaches."""
+        years = [day.year for day in (*study.MORTALITY_YEARS, *self.period)]
+        return DateRange(date(min(years), 1, 1), date(max(years), 12, 31))
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """All inputs of the study, and the ``suffix`` that dates its extracts."""
+    """All inputs of the study, the ``suffix`` that dates its extracts, and its ``times``."""
 
     suffix: str
+    times: Times
     census: DataFrame
     linkage: DataFrame
     deaths: DataFrame
@@ -30,11 +48,12 @@ class Delivery:
     extras: TablesByType
 
     @classmethod
-    def open(cls, inputs: Inputs, suffix: str) -> "Delivery":
+    def open(cls, inputs: Inputs, suffix: str, times: Times) -> "Delivery":
         """Open every input, which checks its columns, so that a bad one stops a run early."""
         coded, extras = inputs.coding()
         return cls(
             suffix,
+            times,
             census=inputs["census_linked"],
             linkage=inputs["linkage_info"],
             deaths=inputs["death_records"],
@@ -52,10 +71,14 @@ class Delivery:
 
 def death_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
     """Save the mortality extract, check its postcodes and publish death coverage from it."""
-    snapshot = geography.dated_within(delivery.deaths, study.MORTALITY_YEARS)
-    deaths = outputs.table("mortality_extract", snapshot, geography.snapshot_name(delivery.suffix))
-    geography.log_linkage_rates(deaths, delivery.postcodes)
-    cells = death_coverage.cells(deaths, delivery.postcodes, delivery.census)
+    period, extracted = delivery.times.period, delivery.times.mortality_years
+    snapshot = geography.dated_within(delivery.deaths, extracted)
+    name = geography.snapshot_name(delivery.suffix, extracted)
+    deaths = outputs.table("mortality_extract", snapshot, name)
+    geography.log_linkage_rates(deaths, delivery.postcodes, period)
+
+    outputs = outputs.depending_on(period)
+    cells = death_coverage.cells(deaths, delivery.postcodes, delivery.census, period)
     cells = outputs.csv("death_coverage_cells", cells, death_coverage.CELLS_ORDER)
     outputs.csv("death_coverage_summary", death_coverage.summary(cells))
     outputs.csv("death_coverage_by_month", death_coverage.by_month(cells))
@@ -81,12 +104,15 @@ def selection_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
 
 def population_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:
     """Publish the mid-year counts, check their join to the estimates and publish coverage."""
-    counts = midyear.counts(delivery.census, delivery.linkage)
-    counts = outputs.csv("midyear_population", counts, midyear.CELL)
+    years = sorted(set(delivery.times.years))
+    counts = midyear.counts(delivery.census, delivery.linkage, years)
+    counts = outputs.depending_on(years).csv("midyear_population", counts, midyear.CELL)
     midyear.log_headcounts(counts)
-    cells = midyear.benchmark_cells(counts, delivery.estimates)
+
+    compared = [year for year in years if year in delivery.times.benchmark_years]
+    cells = midyear.benchmark_cells(counts, delivery.estimates, compared)
     midyear.log_join_checks(cells)
-    outputs.csv("population_coverage", midyear.coverage(cells))
+    outputs.depending_on(compared).csv("population_coverage", midyear.coverage(cells))
 
 
 def coding_strand(delivery: Delivery, outputs: ResumableOutputs) -> None:

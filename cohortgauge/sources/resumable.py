@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from cohortgauge.sources import filesystem
 from cohortgauge.sources.csv import read_csv
+from cohortgauge.sources.partitions import ReplacedPartitions
 from cohortgauge.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -23,7 +24,11 @@ def delivery_name(suffix: str, tables: Sequence[DataFrame]) -> str:
     # Spark lists the files side by side, and opens none of them for these columns.
     listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(literal_paths))
     (states,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
-    return hashlib.sha256(repr((suffix, files, states)).encode()).hexdigest()[:16]
+    return _short_name(suffix, files, states)
+
+
+def _short_name(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
 class ResumableOutputs:
@@ -40,15 +45,25 @@ class ResumableOutputs:
         self._resume = resume
         self.manifest: list[tuple[str, str, int]] = []
 
+    def depending_on(self, *options: object) -> "ResumableOutputs":
+        """The same run, for outputs that must also be redone when one of these options changes."""
+        outputs = ResumableOutputs(
+            self._workspace, _short_name(self._marker, *options), self._resume
+        )
+        outputs.manifest = self.manifest
+        return outputs
+
     def table(
         self, output: str, df: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The rows of an output kept as the table ``name``, saved unless it is finished."""
+        saved = self._workspace.versions(name).current
         return self._once(
             (output, "table"),
             folder=lambda: self._workspace.versions(name).current,
             save=lambda: self._workspace.save_table(df, name, partition_by),
             reopen=lambda: self._workspace.reopen_table(name, df.schema, partition_by),
+            is_altered=bool(ReplacedPartitions(df.sparkSession, saved, partition_by).folders),
         )
 
     def csv(self, output: str, df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
@@ -67,10 +82,11 @@ class ResumableOutputs:
         folder: Callable[[], str],
         save: Callable[[], DataFrame],
         reopen: Callable[[], DataFrame],
+        is_altered: bool = False,
     ) -> DataFrame:
         spark, marker = self._workspace.spark, f"{folder()}/{self._marker}"
         is_finished = False
-        if self._resume and filesystem.glob(spark, f"{marker}*"):
+        if self._resume and not is_altered and filesystem.glob(spark, f"{marker}*"):
             rows = reopen()
             n_rows = rows.count()
             is_finished = filesystem.is_file(spark, f"{marker}{n_rows}")

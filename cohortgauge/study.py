@@ -14,6 +14,12 @@ class DateRange(NamedTuple):
     first: date
     last: date
 
+    def checked(self) -> "DateRange":
+        """This range, unless it runs backward."""
+        if self.first > self.last:
+            raise ValueError(f"the period ends before it begins: {self.first}..{self.last}")
+        return self
+
 
 class CodingEra(NamedTuple):
     """Where clinical codes are kept, from ``first_year`` until the next era begins.

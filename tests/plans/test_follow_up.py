@@ -77,8 +77,42 @@ def test_the_chart_leaves_out_a_part_month_only(spark, december_deaths, first_da
     assert rows_of(points.where("chart = 'month'").select("x")) == months
 
 
-def test_a_backward_window_is_refused_before_anything_is_written(spark, deliver, tmp_path):
+@pytest.mark.parametrize("name", ["death_coverage_by_area", "uncovered_death_reasons"])
+def test_breakdowns_follow_the_window(spark, awkward_tables, name):
+    period = DateRange(date(2015, 6, 15), date(2022, 12, 31))
+    statement = over_other_times(STATEMENTS[name], *period, study.COHORT_YEARS)
+    report = JOBS[name](spark, awkward_tables, period=period)
+    assert_same_rows(report, run_sql(statement, awkward_tables))
+
+
+def test_the_trend_and_the_model_follow_the_window(spark, december_deaths):
+    trend = JOBS["death_coverage_rolling"](spark, december_deaths, period=TO_YEARS_END)
+    assert rows_of(trend) == [(date(2021, 12, 1), 2, 1, 0.5, 0.5, None)]
+    terms = JOBS["death_coverage_model"](spark, december_deaths, period=TO_YEARS_END)
+    assert set(rows_of(terms.select("deaths"))) == {(2,)}
+    with pytest.raises(ValueError, match="no month starts"):
+        part_month = TO_YEARS_END._replace(first=date(2021, 12, 2))
+        JOBS["death_coverage_rolling"](spark, december_deaths, period=part_month)
+
+
+def test_charts_and_checks_follow_the_years(spark, deliver):
+    estimate = {"year": 2022, "country": "England", "sex": 1, "age": 72, "population": 4}
+    source = deliver(
+        census_linked=[member()],
+        pop_estimates=[estimate],
+        death_records=[death(1), death(2, dod="20211231", dodyr=2021, dodmt=12)],
+        postcode_lookup=[ENGLISH_POSTCODE],
+    )
+    points = JOBS["chart_series"](spark, source, period=TO_YEARS_END, years=[2022])
+    yearly = points.where("chart = 'year'").select("subject", "x")
+    assert rows_of(yearly) == [("deaths", "2021"), ("population", "2022")]
+    for name in "benchmark_join_checks", "population_coverage_matched_cells":
+        assert set(rows_of(JOBS[name](spark, source, years=[2022]).select("year"))) == {(2022,)}
+
+
+@pytest.mark.parametrize("name", ["extended_follow_up", "full_study_run"])
+def test_a_backward_window_is_refused_before_anything_is_written(spark, deliver, tmp_path, name):
     backward = DateRange(*reversed(TO_YEARS_END))
     with pytest.raises(ValueError, match="ends before it begins"):
-        JOBS["extended_follow_up"](spark, deliver(), output=str(tmp_path), period=backward)
+        JOBS[name](spark, deliver(), output=str(tmp_path), period=backward)
     assert not any(tmp_path.iterdir())

@@ -1,18 +1,23 @@
 """The whole study: what it saves, and how it carries on after a stop."""
 
 import logging
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from cohortgauge.operators.frames import literal_rows
 from cohortgauge.plans.report.jobs import full_study_run
+from cohortgauge.plans.sql import over_other_times
 from cohortgauge.sources.csv import read_csv
 from cohortgauge.sources.inputs import folder_locations
+from cohortgauge.sources.resumable import ResumableOutputs
 from cohortgauge.sources.schemas import MissingInputError
+from cohortgauge.sources.workspace import Workspace
+from cohortgauge.study import DateRange
 from tests.comparison import STATEMENTS, assert_same_rows, file_states, rows_of, run_sql
 from tests.failures import Stopped, stop_at_marker
-from tests.made_up import as_table, member
+from tests.made_up import ENGLISH_POSTCODE, as_table, death, member
 
 TABLES = {"mortality_extract": "deaths_2011_2022_t1", "activity_extract": "hospital_extract_t1"}
 
@@ -72,3 +77,43 @@ def test_a_missing_column_stops_the_run_before_any_write(spark, deliver, tmp_pat
     with pytest.raises(MissingInputError, match="hes_op_extra lacks required columns: diag_4_01"):
         full_study_run(spark, source, output=str(tmp_path))
     assert not any(tmp_path.iterdir())
+
+
+def test_other_times_redo_only_the_outputs_that_depend_on_them(spark, deliver, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "cohortgauge")
+    estimate = {"year": 2022, "country": "England", "sex": 1, "age": 72, "population": 4}
+    source = deliver(
+        census_linked=[member(nhsno_deaths="P2")],
+        death_records=[death(1), death(2, dod="20230101", dodyr=2023, dodmt=1)],
+        postcode_lookup=[ENGLISH_POSTCODE],
+        pop_estimates=[estimate],
+    )
+
+    def rewritten(**times) -> set[str]:
+        caplog.clear()
+        assert full_study_run(spark, source, output=str(tmp_path), **times).count() == 13
+        return written(caplog)
+
+    rewritten()
+    period, years = DateRange(date(2012, 1, 1), date(2023, 1, 1)), range(2011, 2023)
+    redone = {f"death_coverage_{name}" for name in ("cells", "summary", "by_month")}
+    redone.add("midyear_population")
+    assert rewritten(period=period, years=years) == {"mortality_extract", *redone}
+    assert spark.table("deaths_2011_2023_20230116").count() == 2
+    for name in redone:
+        expected = run_sql(over_other_times(STATEMENTS[name], *period, years), source)
+        schema = spark.createDataFrame(expected).schema
+        assert_same_rows(read_csv(spark, str(tmp_path / "csv" / name), schema), expected)
+
+    assert rewritten(period=period, years=years, benchmark_years=[2022]) == {"population_coverage"}
+    report = spark.read.csv(str(tmp_path / "csv" / "population_coverage"), header=True)
+    assert set(rows_of(report.select("year", "coverage"))) == {("2022", "25.0")}
+
+
+def test_a_table_with_a_year_from_elsewhere_is_not_kept(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    own, other = (spark.sql(f"SELECT {n} AS visits, 2020 AS year") for n in (1, 2))
+    outputs = ResumableOutputs(workspace, "first", resume=True)
+    outputs.table("visits", own, "mixed_years", ["year"])
+    workspace.replace_partitions(other, "mixed_years", ["year"], [(2020,)])
+    assert rows_of(outputs.table("visits", own, "mixed_years", ["year"])) == [(1, 2020)]

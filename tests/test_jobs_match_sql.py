@@ -23,6 +23,7 @@ FIXED_ROW_COUNTS = {
     "study_extracts": 2,
     "extended_follow_up": 12,
     "saved_extract_hand_over": 0,
+    "extract_snapshot_changes": 0,
     "census_column_profile": 15,
     "join_cardinality_audit": 4,
     "midyear_control_totals": 11,
