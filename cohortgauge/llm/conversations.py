@@ -22,6 +22,7 @@ from cohortgauge.llm.rows import numbered, screen
 from cohortgauge.llm.viterbi import Costs
 from cohortgauge.operators.frames import named, stack
 from cohortgauge.operators.joins import null_safe_join
+from cohortgauge.operators.ranking import ordered_scan
 from cohortgauge.sources.scratch import staged
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -81,6 +82,19 @@ def repair(
     return _with_texts(staged(edits.join(found, "place")), texts, _lanes(found, chunk_rows))
 
 
+def repaired_turns(edits: DataFrame) -> DataFrame:
+    """The conversations after ``repair``, in the form of its input, with turns gapless from 0.
+
+    A conversation whose rows were all deleted is gone. Turns are numbered in ranges of even size,
+    so a long conversation fills no task, at the price of one more shuffle of the texts.
+    """
+    kept = edits.where("edit != 'D'").select("conv_id", "place", "step", "role", "text")
+    # The scan needs a key that is never null, even where the id is.
+    counted = staged(kept).withColumns({"key": F.to_json(F.struct("conv_id")), "one": F.lit(1)})
+    scanned = ordered_scan(counted, ["key"], ["place", "step"], "one")
+    return scanned.select("conv_id", (F.col("running") - 1).alias("turn"), "role", "text")
+
+
 def summarise(edits: DataFrame, conv_ids: DataFrame) -> DataFrame:
     """For each distinct value of ``conv_ids``, what ``repair`` found and what mending it cost.
 

@@ -148,6 +148,26 @@ def test_the_edits_hold_the_repaired_turns_and_what_was_wrong(spark):
     assert Counter(row.illegal for row in edits.collect()) == {True: 3, False: 3, None: 1}
 
 
+@pytest.mark.parametrize("n_rows", [600, 0])
+def test_repaired_turns_are_the_cheapest_script_without_gaps(spark, configure, n_rows):
+    configure("spark.sql.shuffle.partitions", 4)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pick = random.Random(0).choice
+    texts = ["", "Same!", *["Line {}."] * 5]
+    conv_ids = [*[None] * 40, *range(40)]
+    rows = [(pick(conv_ids), 3 * n, pick(ROLES), pick(texts).format(n)) for n in range(n_rows)]
+    expected = Counter(
+        (conv_id, turn, *line.split(":"))
+        for conv_id in set(conv_ids)
+        for turn, line in enumerate(
+            cheapest_script([row[2:] for row in rows if row[0] == conv_id], Costs())[2]
+        )
+    )
+    turns = conversations.repaired_turns(conversations.repair(table_of(spark, rows)))
+    assert turns.columns == ["conv_id", "turn", "role", "text"]
+    assert Counter(map(tuple, turns.collect())) == expected
+
+
 def test_digests_reuse_the_shuffle_that_brought_the_texts(spark, as_if_large, capsys):
     rows = [(n // 4, n % 4, ROLES[1 + n % 2], f"Line {n}.") for n in range(40)]
     edits = conversations.repair(table_of(spark, rows))
