@@ -9,6 +9,7 @@ Sources stay in a table, so there may be any number of them, and no task holds a
 """
 
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,13 +72,15 @@ def mix(
     A source is read in full before any of its tokens is repeated. The same rows and ``seed`` give
     the same plan, however they are stored.
 
-    A null source is a source, and the last. Repeated weights add up, and a source without a
-    positive weight gives nothing. A null or negative size is 0. Every row is a document, even if
-    it is repeated or its id is null, and a long one spans many blocks. Other columns are ignored,
-    and an empty table gives empty tables.
+    A null source is a source, and the last. Repeated weights add up, null and NaN count as missing,
+    and an infinite one is refused. A source without a positive weight gives nothing. A null or
+    negative size is 0. Every row is a document, even if it is repeated or its id is null, and a
+    long one spans many blocks. Other columns are ignored, and an empty table gives empty tables.
     """
-    if min(max_epochs, block_tokens, shard_blocks) < 1 or (budget or 0) < 0:
-        raise ValueError("epochs, blocks and shards must be positive, and the budget not negative")
+    if min(max_epochs, block_tokens, shard_blocks) < 1:
+        raise ValueError("epochs, blocks and shards must be positive")
+    if not 0 <= (budget or 0) < inf:
+        raise ValueError(f"the budget must be finite and not negative: {budget}")
     rows = docs.select(
         *named(
             row=F.monotonically_increasing_id(),
@@ -124,7 +127,8 @@ def _key(source: Column) -> Column:
 
 def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
     given = weights.toDF("source", "weight").groupBy(_key(F.col("source")).alias("key"))
-    given = given.agg(F.sum("weight").cast("double").alias("weight")).where("weight > 0")
+    weight = F.sum(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight")
+    given = given.agg(weight).where("weight > 0")
     sizes = rows.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
     return staged(sizes.join(given, "key", "left").fillna(0, ["weight"]))
 
@@ -132,8 +136,11 @@ def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
 def _with_targets(sources: DataFrame, budget: float | None, max_epochs: int) -> DataFrame:
     """Raise the tokens per unit of weight until no further source reaches its limit."""
     limit, weight = max_epochs * F.col("source_size"), F.col("weight")
+    total_size, total_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
+    if total_weight == inf:
+        raise ValueError("the weights must be finite")
     if budget is None:
-        budget = sources.agg(F.sum("source_size")).first()[0] or 0
+        budget = total_size or 0
     level = 0.0
     while True:
         is_full = level * weight > limit

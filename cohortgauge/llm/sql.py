@@ -13,3 +13,26 @@ SELECT doc_id,
 FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
+
+# All of a mix but the seeded choice of words. A level is the words per unit of weight if only the
+# roomiest sources stay below their limit, and the highest of these levels spends the whole budget.
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT sum(source_size) OVER () AS budget,
+           3 * (budget - sum(source_size) OVER roomiest) AS held,
+           (budget - held) / sum(weight) OVER roomiest AS level
+    FROM sources WINDOW roomiest AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size,
+       least(weight * (SELECT max(level) FROM levels), 3 * source_size) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""

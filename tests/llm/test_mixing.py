@@ -3,13 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from math import ceil, floor
+from math import ceil, floor, inf, nan
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from cohortgauge.llm import jobs, mixing
+from cohortgauge.llm import jobs, mixing, sql
 from cohortgauge.operators.frames import literal_rows
-from tests.comparison import executed_plans
+from tests.comparison import assert_same_rows, executed_plans
 from tests.failures import lose_executor
 from tests.llm import made_up
 
@@ -117,6 +119,35 @@ def test_no_source_is_lost_for_being_smaller_than_a_block(spark):
     assert taken == {"x": 950, "y": 6, "z": 45}
 
 
+def two_sources(spark, weights: list[tuple], **options) -> mixing.Mix:
+    docs = literal_rows(spark, [(1, "a", 10), (2, "b", 10)], "doc_id int, source string, size int")
+    weights = literal_rows(spark, weights, "source string, weight double")
+    return mixing.mix(docs, weights, block_tokens=5, **options)
+
+
+def test_a_weight_that_is_not_a_number_counts_as_missing(spark):
+    plan = two_sources(spark, [("a", 1.0), ("a", nan), ("a", None), ("b", nan)])
+    assert dict(plan.documents.select("doc_id", "taken").collect()) == {1: 20, 2: 0}
+
+
+@pytest.mark.parametrize(("weight", "budget"), [(inf, 10), (1.0, inf), (1.0, nan), (1.0, -1)])
+def test_weights_and_budgets_without_a_size_are_refused(spark, weight, budget):
+    with pytest.raises(ValueError, match="finite"):
+        two_sources(spark, [("a", weight)], budget=budget)
+
+
+def test_sizes_and_targets_match_their_sql(spark, tmp_path):
+    # Sizes that grow by half make sources reach their limit one after another.
+    sources = [None, "", *"abcdefghijkl"]
+    docs = [(n, "word\t" * int(1.5**n), source) for n, source in enumerate(sources)]
+    docs += [(*row, "odd") for row in made_up.ODD_ROWS if len(row[1] or "") < 100]
+    made_up.documents(spark, docs, ", source string").write.parquet(f"{tmp_path}/documents.parquet")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{tmp_path}/*/*.parquet'")
+        expected = pa.table(connection.sql(sql.SOURCE_TARGETS))
+    assert_same_rows(jobs.source_mix(spark, str(tmp_path)).drop("taken", "source"), expected)
+
+
 def assert_near_targets(result: list, docs: list[tuple]) -> None:
     sized = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, source in docs]
     assert Counter((row.doc_id, row.source, row.size) for row in result) == Counter(sized)
