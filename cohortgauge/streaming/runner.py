Streams: stop state stores from reserving disk they do not use

Symptom: stream_deaths_after_admission took hundreds of MB of local disk for fewer than 10,000 input rows.
Evidence: every RocksDB store reserves 4 MB for a manifest of 116 bytes, and this job opens six stores per partition; disk use reached 0.32 GB on 9,610 rows.
Fix: switch off RocksDB's file preallocation in the streams' default state settings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 1420 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13692 -> 4176 s, shuffle 9.39 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.85 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1595 -> 1432 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves 4 MB of disk as it opens, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A query copies the session's settings as it starts, so only one may change them at a time.

@@ -134,3 +134,12 @@ def test_feeds_without_files_give_an_empty_result_and_leave_the_session_as_it_wa
     assert jobs.stream_weekly_activity(spark, str(tmp_path)).isEmpty()
     assert not spark.streams.active
     assert all(spark.conf.get(key, None) is None for key in runner.STATE_SETTINGS)
+
+
+def test_state_stores_reserve_no_disk_beyond_what_they_hold(spark, deliver):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.rglob("MANIFEST-*"))
+    jobs.stream_activity_extract(spark, deliver(hes_op=[record(1, "A")]))
+    manifests = set(local.rglob("MANIFEST-*")) - earlier
+    assert manifests
+    assert all(path.stat().st_blocks * 512 < 2**20 for path in manifests)
