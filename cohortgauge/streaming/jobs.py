Deaths after admission: copy a death only to the lanes it can pair in

Symptom: stream_deaths_after_admission shuffled 64 MB for 21 MB of input.
Evidence: every death was copied to all eight lanes of its periods in case its identifier was hot, so 141,779 deaths entered the join as 1,411,032 rows and 28 MB.
Fix: a lane is now a stretch of dates, and a death goes only to those that its look-back touches; identifiers that are widely shared when the stream begins are still spread by record number, and existing checkpoints keep their layout.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1316 -> 1420 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13692 -> 4176 s, shuffle 9.39 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.85 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1595 -> 1432 s, shuffle 0.79 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -71,15 +71,18 @@ def stream_deaths_after_admission(
 ) -> DataFrame:
     """Pair each death with the admissions shortly before it, whichever of the two arrives first.
 
-    One identifier's admissions are spread over ``lanes`` tasks, and each death is kept in all of
-    them. Neither ``days`` nor ``lanes`` can change once the stream has run.
+    One identifier's admissions are spread over ``lanes`` tasks: by date, or by record number if it
+    is widely shared when the stream begins. Each death is kept in the lanes where it can find a
+    pair. Neither ``days`` nor ``lanes`` can change once the stream has run.
     """
     if days < 0 or lanes < 1:
         raise ValueError("days cannot be negative, and there must be at least one lane")
     feeds = Feeds(spark, source, batch_bytes)
-    pairs = monitors.deaths_after_admission(feeds["death_records"], feeds["hes_apc"], days, lanes)
+    deaths, admitted, earlier = feeds["death_records"], feeds["hes_apc"], feeds.so_far("hes_apc")
     runner = StreamRunner(Workspace(spark, output), "live_deaths_after_admission", every)
     runner.pin(days=days, lanes=lanes)
+    shared = runner.settle("shared_identifiers", lambda: monitors.shared_identifiers(earlier))
+    pairs = monitors.deaths_after_admission(deaths, admitted, days, lanes, shared)
     return runner.append(pairs, "append")
 
 

@@ -22,6 +22,8 @@ from cohortgauge.streaming.state import distinct_by, first_arrivals, first_times
 
 # A period is this many look-back windows long, so most deaths need to be kept in only one.
 _WINDOWS_PER_PERIOD = 4
+# The tasks' lists of frequent identifiers are merged in one task, so they must stay short.
+_MOST_SHARED = 1000
 
 
 def new_english_deaths(arriving: DataFrame, earlier: DataFrame, postcodes: DataFrame) -> DataFrame:
@@ -93,18 +95,36 @@ def weekly_counts(new_records: DataFrame) -> DataFrame:
     )
 
 
+def shared_identifiers(admitted: DataFrame) -> list[str] | None:
+    """The identifiers with enough episodes to fill half a task; None without episodes to go by.
+
+    A single pass finds them. It may name rarer ones too, which only costs copies of their deaths.
+    """
+    if admitted.isEmpty():
+        return None
+    n_tasks = int(admitted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least_share = 1 / min(2 * n_tasks, _MOST_SHARED)
+    return admitted.dropna(subset=PATIENT).freqItems([PATIENT], least_share).first()[0]
+
+
 def deaths_after_admission(
-    deaths: DataFrame, admitted: DataFrame, days: int, lanes: int
+    deaths: DataFrame, admitted: DataFrame, days: int, lanes: int, shared: list[str] | None = None
 ) -> DataFrame:
     """Each pair of a death and an episode of that patient that began up to ``days`` before it.
 
-    The two sides meet on the identifier, a period of the calendar and a lane. Episodes are dealt
-    over the lanes by their number and the far fewer deaths repeated in each, so even one period
-    of one shared identifier is spread over that many tasks and state stores.
+    The two sides meet on the identifier, a period of the calendar and a lane. A lane is a stretch
+    of the period, so a death is repeated only in the few that its look-back touches. Episodes of
+    the ``shared`` identifiers (None means all) are dealt over the lanes by their number instead,
+    and those deaths repeated in each, so that even one day is spread over that many tasks.
     """
+    period_days = _WINDOWS_PER_PERIOD * (days + 1)
 
     def period_of(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (_WINDOWS_PER_PERIOD * (days + 1)))
+        return F.floor(F.unix_date(day) / period_days)
+
+    def lane_of(day: Column) -> Column:
+        """Counted from the start of the row's period, so out of range for a day outside it."""
+        return F.floor((F.unix_date(day) - F.col("period") * period_days) * lanes / period_days)
 
     died, began = F.col("death_date"), F.col("admission_date")
     registered = deaths.select("death_id", "nhsno", compact_date("dod").alias("death_date"))
@@ -117,8 +137,12 @@ def deaths_after_admission(
     episodes = distinct_by(episodes.where("nhsno != ''").dropna(), "record_id").withColumn(
         "period", period_of(began)
     )
+    is_shared = F.lit(True) if shared is None else F.col("nhsno").isin(shared)
+    is_in_reach = F.col("lane").between(lane_of(died - days), lane_of(died))
     registered = registered.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    episodes = episodes.withColumn("lane", F.pmod(F.xxhash64("record_id"), lanes).cast("int"))
+    registered = registered.where(is_shared | is_in_reach)
+    lane = F.when(is_shared, F.xxhash64("record_id")).otherwise(lane_of(began))
+    episodes = episodes.withColumn("lane", F.pmod(lane, lanes).cast("int"))
     gap = F.datediff(died, began)
     pairs = registered.join(episodes, ["nhsno", "period", "lane"]).where(gap.between(0, days))
     return pairs.select(

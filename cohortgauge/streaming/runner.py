@@ -1,8 +1,10 @@
 """Running a stream into a saved table, exactly once."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,11 @@ class StreamRunner:
         self._checkpoint = workspace.path("checkpoints", name)
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    @property
+    def _has_begun(self) -> bool:
+        """Whether the checkpoint records any micro-batch, finished or not."""
+        return filesystem.count_matches(self._workspace.spark, f"{self._checkpoint}/offsets/*") > 0
+
     def pin(self, **options: int) -> None:
         """Record options that shape the stream's state, and refuse others from then on."""
         spark, folder = self._workspace.spark, f"{self._checkpoint}_options"
@@ -80,6 +87,18 @@ class StreamRunner:
                 raise ValueError(f"{self._name} was started with {earlier}; use a new output")
         filesystem.touch(spark, f"{folder}/{wanted}")
 
+    def settle(self, name: str, choose: Callable[[], Any]) -> Any:
+        """Choose a JSON value that shapes the stream's state, and keep it from the first batch on.
+
+        It is None for a stream that began without one.
+        """
+        spark, path = self._workspace.spark, f"{self._checkpoint}/{name}.json"
+        if not self._has_begun:
+            filesystem.write_text(spark, path, json.dumps(choose()))
+        if not filesystem.is_file(spark, path):
+            return None
+        return json.loads(filesystem.read_text(spark, path))
+
     def run(self, stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch to ``handle``. After a stop, the last one may come again."""
         writer = (
@@ -133,7 +152,7 @@ class StreamRunner:
     ) -> DataFrame:
         """Publish one version of the table per micro-batch, so that the two count in step."""
         out_of_step = RuntimeError(f"the table and checkpoint of {self._name} are out of step")
-        if table.version >= 0 and not filesystem.glob(self._workspace.spark, self._checkpoint):
+        if table.version >= 0 and not self._has_begun:
             raise out_of_step
 
         def handle(batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortgauge.catalogue import JOBS_BY_SUBJECT
-from cohortgauge.streaming import jobs, runner, sql
+from cohortgauge.sources.inputs import Feeds
+from cohortgauge.sources.workspace import Workspace
+from cohortgauge.streaming import jobs, monitors, runner, sql
 from tests import made_up
 from tests.comparison import assert_same_rows, file_states, rows_of, run_sql
 from tests.failures import stop_at_marker
@@ -119,6 +121,78 @@ def test_one_month_of_one_identifier_is_spread_over_tasks(spark, deliver, tmp_pa
         jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path), lanes=2)
 
 
+def other_episodes() -> made_up.Rows:
+    """Enough episodes of different patients that none of their identifiers counts as shared."""
+    return [record(-number, f"other{number}") for number in range(1, 201)]
+
+
+def test_only_deaths_of_shared_identifiers_are_kept_in_every_lane(spark, deliver, tmp_path):
+    episodes = [record(number, "P1") for number in range(200)] + other_episodes()
+    source = deliver(death_records=[made_up.death(1), made_up.death(2)], hes_apc=episodes)
+    jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path))
+    checkpoint = f"{tmp_path}/checkpoints/live_deaths_after_admission"
+    kept = spark.read.load(checkpoint, "statestore", joinSide="left")
+    copies = dict(kept.groupBy("key.field0").count().collect())
+    assert copies["P1"] == 8
+    assert copies["P2"] <= 3
+
+
+@pytest.mark.parametrize(("days", "lanes"), [(30, 8), (0, 8), (7, 3), (30, 1), (2, 1000)])
+def test_no_pair_is_lost_at_the_edge_of_a_lane_or_period(spark, days, lanes):
+    calendar = spark.range(300).selectExpr("id", "date_add(DATE '1969-08-01', int(id)) AS day")
+    deaths = calendar.selectExpr("id death_id", "'A' nhsno", "date_format(day, 'yyyyMMdd') dod")
+    admitted = calendar.selectExpr("id record_id", "'A' newnhsno_hes", "string(day) admidate_hes")
+    expected = [(n, began) for n in range(300) for began in range(max(n - days, 0), n + 1)]
+    for shared in ([], ["A"], None):
+        pairs = monitors.deaths_after_admission(deaths, admitted, days, lanes, shared)
+        assert sorted(rows_of(pairs.select("death_id", "record_id"))) == expected
+
+
+def test_an_identifier_that_becomes_shared_later_loses_no_pair(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    source = deliver(death_records=[made_up.death(1)], hes_apc=other_episodes())
+    jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path))
+    add_file(source, "hes_apc", [record(n, "P1", admidate_hes="2015-06-01") for n in range(500)])
+    assert jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path)).count() == 500
+
+
+def test_pairing_begun_without_shared_identifiers_resumes(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    episodes = [record(number, "P1", admidate_hes="2015-06-01") for number in range(20)]
+    source = deliver(hes_apc=episodes + other_episodes())
+    feeds = Feeds(spark, source, jobs.BATCH_BYTES)
+    pairs = monitors.deaths_after_admission(feeds["death_records"], feeds["hes_apc"], 30, 8)
+    workspace = Workspace(spark, str(tmp_path))
+    runner.StreamRunner(workspace, "live_deaths_after_admission").append(pairs, "append")
+    add_file(source, "death_records", [made_up.death(1)])
+    assert jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path)).count() == 20
+
+
+def test_pairing_refuses_to_resume_without_its_checkpoint(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    source = deliver(death_records=[made_up.death(1)])
+    jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path / "whole"))
+    shutil.copytree(tmp_path / "whole" / "tables", tmp_path / "half" / "tables")
+    with pytest.raises(RuntimeError, match="out of step"):
+        jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path / "half"))
+
+
+def test_only_the_first_usable_row_of_a_number_pairs(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    people = list(enumerate([None, "P1", ""]))
+    deaths = [made_up.death(number, nhsno=who) for number, who in people]
+    episodes = [record(number, who, admidate_hes="2015-06-01") for number, who in people]
+    source = deliver(
+        death_records=[made_up.death(1, dod=None), *deaths * 2],
+        hes_apc=[record(1, "P1", admidate_hes="unknown"), *episodes * 2, *other_episodes()],
+    )
+    jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path))
+    add_file(source, "death_records", [made_up.death(1, dod="20150630")])
+    add_file(source, "hes_apc", [record(1, "P1", admidate_hes="2015-05-16")])
+    pairs = jobs.stream_deaths_after_admission(spark, source, output=str(tmp_path))
+    assert rows_of(pairs) == [(1, 1, "P1", date(2015, 6, 1), date(2015, 6, 15), 14)]
+
+
 @pytest.mark.parametrize("column", ["diag_4_01", "file_year"])
 def test_a_feed_file_without_a_required_column_stops_the_stream(spark, deliver, column):
     source = deliver()
