@@ -5,20 +5,22 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge.operators.frames import named
 
 
-def _batch_number() -> Column:
-    """The number of the running micro-batch, which Spark tells its tasks but not its SQL."""
+def _batch_number(spark: SparkSession) -> Column:
+    """The number of the running micro-batch, which Spark tells its tasks but not its SQL.
 
-    def for_each_row(rows: pa.Array) -> pa.Array:
-        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
-        return pa.repeat(int(number), len(rows))
+    A subquery of one row asks for it in each batch, so the stream's rows stay out of Python.
+    """
+
+    def ask_task() -> int:
+        return int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
 
-    return F.arrow_udf(for_each_row, "long")(F.lit(True))
+    return spark.range(1, numPartitions=1).select(F.udf(ask_task, "long")()).scalar()
 
 
 def first_times(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
@@ -32,7 +34,8 @@ def first_times(stream: DataFrame, keys: Sequence[str], **conditions: Column) ->
     is_first = {
         name: F.min(F.when(met, batch)).eqNullSafe(F.max(batch)) for name, met in conditions.items()
     }
-    return stream.withColumn("_batch", _batch_number()).groupBy(*keys).agg(*named(**is_first))
+    numbered = stream.withColumn("_batch", _batch_number(stream.sparkSession))
+    return numbered.groupBy(*keys).agg(*named(**is_first))
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cohortgauge.sources.inputs import Feeds
 from cohortgauge.sources.workspace import Workspace
 from cohortgauge.streaming import jobs, monitors, runner, sql
 from tests import made_up
-from tests.comparison import assert_same_rows, file_states, rows_of, run_sql
+from tests.comparison import assert_same_rows, executed_plans, file_states, rows_of, run_sql
 from tests.failures import stop_at_marker
 from tests.made_up import add_file, record
 
@@ -77,6 +77,18 @@ def test_a_patient_moves_group_as_younger_ages_arrive(spark, deliver, tmp_path,
         assert rows_of(spark.table("live_hospital_coverage")) == [("op", 2015, age_11, 1, 1, 1.0)]
 
 
+def test_batches_are_told_apart_without_sending_records_through_python(spark, deliver, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    source = deliver(hes_op=[record(1, "A"), record(2, None)])
+    add_file(source, "hes_op", [record(1, "A"), record(3, "A"), record(4, "")])
+    plans = executed_plans(
+        spark, lambda: jobs.stream_hospital_coverage(spark, source, batch_bytes=1)
+    )
+    assert rows_of(spark.table("live_hospital_coverage")) == [("op", 2015, 1, 0, 2, 0.0)]
+    read_by_python = re.findall(r"EvalPython.*?(Range|FileScan)", plans, re.DOTALL)
+    assert set(read_by_python) == {"Range"}
+
+
 def test_a_record_is_late_from_the_91st_day(spark, deliver):
     days = [str(made_up.LOADED.date() - timedelta(delay)) for delay in (90, 91)]
     rows = [record(number, "A", apptdate_hes=day) for number, day in enumerate(days)]
