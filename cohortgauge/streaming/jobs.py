Weekly activity: let a week's timely records share rows of state

Symptom: stream_weekly_activity took 896 JVM CPU seconds per GB to count records by week.
Evidence: 38 of its 49.5 CPU seconds went to the state stage, which did a RocksDB read and write for each of 3.35 million records.
Fix: hash a week's timely records into bundles, eight per shuffle partition, that each take one row of state; late and undated records, streams begun with an interval and existing checkpoints keep one row per record.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1119 -> 882 s, shuffle 0.31 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 101 MB; at 6 GB of input CPU 4267 -> 2098 s, shuffle 1.82 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 705 -> 101 MB; with hot keys, at 1 GB of input CPU 1084 -> 890 s, shuffle 0.31 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -132,8 +132,11 @@ def stream_weekly_activity(
 ) -> DataFrame:
     """Count hospital activity by the week it happened, showing how much is reported late."""
     tables = Feeds(spark, source, batch_bytes).hospital()
-    return StreamRunner(Workspace(spark, output), "live_weekly_activity", every).accumulate(
-        monitors.new_activity(tables, late_after_days),
+    runner = StreamRunner(Workspace(spark, output), "live_weekly_activity", every)
+    # Frequent small batches would rewrite a whole bundle for each record.
+    bundles = runner.settle("bundles", lambda: None if every else monitors.bundles_per_week(spark))
+    return runner.accumulate(
+        monitors.new_activity(tables, late_after_days, bundles),
         count=monitors.weekly_counts,
         keys=["type", "week_start"],
         sums=["records", "unidentified", "late_records"],

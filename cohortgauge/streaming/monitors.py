@@ -1,6 +1,8 @@
 """The streaming side of the analyses: what is kept as state, and what each arrival changes."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgauge.functions.dates import compact_date, iso_date, utc_date, week_start, whole_years
@@ -24,6 +26,8 @@ from cohortgauge.streaming.state import distinct_by, first_arrivals, first_times
 _WINDOWS_PER_PERIOD = 4
 # The tasks' lists of frequent identifiers are merged in one task, so they must stay short.
 _MOST_SHARED = 1000
+# With several bundles to a task, even a single week spreads over all tasks.
+_BUNDLES_PER_TASK = 8
 
 
 def new_english_deaths(arriving: DataFrame, earlier: DataFrame, postcodes: DataFrame) -> DataFrame:
@@ -69,8 +73,19 @@ def patient_moves(milestones: DataFrame, covered_identifiers: DataFrame) -> Data
     )
 
 
-def new_activity(tables: TablesByType, late_after_days: int) -> DataFrame:
-    """Each record once, with its week, and whether it lacks an identifier or was loaded late."""
+def bundles_per_week(spark: SparkSession) -> int:
+    """How many rows of state a week's records should share, for the session's number of tasks."""
+    return _BUNDLES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def new_activity(
+    tables: TablesByType, late_after_days: int, n_bundles: int | None = None
+) -> DataFrame:
+    """Each record once, with its week, and whether it lacks an identifier or was loaded late.
+
+    With ``n_bundles``, the timely records of a week share that many rows of state. Late and undated
+    ones never stop coming, so each of them keeps a row of its own.
+    """
     day = F.col("activity_date")
     dated = study_records(tables, "record_id", PATIENT, "activity_date", "loaded_at").select(
         "type",
@@ -81,7 +96,25 @@ def new_activity(tables: TablesByType, late_after_days: int) -> DataFrame:
             is_late=F.datediff(utc_date(F.col("loaded_at")), day) > late_after_days,
         ),
     )
-    return first_arrivals(dated)
+    if n_bundles is None:
+        return first_arrivals(dated)
+    return _first_arrivals_in_bundles(dated, list(tables), n_bundles)
+
+
+def _first_arrivals_in_bundles(dated: DataFrame, types: list[str], n_bundles: int) -> DataFrame:
+    # Tasks sort their rows to bundle them, so the few kinds of record are numbered to save memory.
+    kinds = F.array(
+        *(
+            F.struct(*named(type=F.lit(name), is_unidentified=F.lit(unknown), is_late=F.lit(late)))
+            for late, unknown, name in product((False, True, None), (False, True), types)
+        )
+    )
+    kind = F.array_position(kinds, F.struct("type", "is_unidentified", "is_late")).cast("int")
+    drawn = F.pmod(F.xxhash64("record_id"), n_bundles)
+    bundle = F.when(~F.col("is_late"), drawn).otherwise(F.col("record_id"))
+    narrow = dated.select("week_start", *named(bundle=bundle, kind=kind), "record_id")
+    new = first_arrivals(narrow, "record_id").withColumn("kind", F.element_at(kinds, F.col("kind")))
+    return new.select("kind.*", "record_id", "week_start").select(*dated.columns)
 
 
 def weekly_counts(new_records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgauge.operators.frames import named
+from cohortgauge.operators.frames import fan_out, named
 
 
 def _batch_number(spark: SparkSession) -> Column:
@@ -23,24 +23,52 @@ def _batch_number(spark: SparkSession) -> Column:
     return spark.range(1, numPartitions=1).select(F.udf(ask_task, "long")()).scalar()
 
 
-def first_times(stream: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
+def first_times(
+    stream: DataFrame, keys: Sequence[str], bundled: str | None = None, **conditions: Column
+) -> DataFrame:
     """In update mode, the keys of a micro-batch and which conditions they meet for the first time.
 
     Being an aggregate, this merges a key's rows before the shuffle. The state holds the number of
     the batch that first met each condition, and that of the key's latest batch: the running one.
     Batch numbers only rise, and a repeated batch keeps its own, so no clock is involved.
+
+    The state store's cost goes by rows, so keys that differ only in the column ``bundled`` can
+    share one. A key then comes out once for each condition that it newly meets. Keep bundles
+    small: each is rewritten whole, and has an entry for every batch in which a key came.
     """
+    numbered = stream.withColumn("_batch", _batch_number(stream.sparkSession))
+    if bundled:
+        return _first_times_in_bundles(numbered, keys, bundled, conditions)
     batch = F.col("_batch")
     is_first = {
         name: F.min(F.when(met, batch)).eqNullSafe(F.max(batch)) for name, met in conditions.items()
     }
-    numbered = stream.withColumn("_batch", _batch_number(stream.sparkSession))
     return numbered.groupBy(*keys).agg(*named(**is_first))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def _first_times_in_bundles(
+    numbered: DataFrame, keys: Sequence[str], bundled: str, conditions: dict[str, Column]
+) -> DataFrame:
+    common = [name for name in keys if name != bundled]
+    sighting = F.struct(*named(value=F.col(bundled), batch=F.col("_batch"), **conditions))
+    bundles = numbered.groupBy(*common).agg(
+        *named(_sightings=F.collect_set(sighting), _running=F.max("_batch"))
+    )
+
+    def newly(met: str) -> dict[str, Column]:
+        now = F.filter("_sightings", lambda seen: seen[met] & (seen.batch == F.col("_running")))
+        before = F.filter("_sightings", lambda seen: seen[met] & (seen.batch < F.col("_running")))
+        flags = {name: F.lit(name == met) for name in conditions}
+        return {bundled: F.array_except(now.value, before.value), **flags}
+
+    firsts = bundles.select(*common, fan_out(*map(newly, conditions)))
+    return firsts.withColumn(bundled, F.explode(bundled)).select(*keys, *conditions)
+
+
+def first_arrivals(stream: DataFrame, bundled: str | None = None) -> DataFrame:
     """In update mode, each distinct row once: in the micro-batch in which it first arrives."""
-    return first_times(stream, stream.columns, _is_new=F.lit(True)).where("_is_new").drop("_is_new")
+    arrivals = first_times(stream, stream.columns, bundled, _is_new=F.lit(True))
+    return arrivals.where("_is_new").drop("_is_new")
 
 
 def distinct_by(stream: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 import shutil
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -96,6 +98,36 @@ def test_a_record_is_late_from_the_91st_day(spark, deliver):
     assert rows_of(weeks) == [("op", date(2020, 3, 2), 2, 0, 1)]
 
 
+def test_only_timely_records_share_rows_of_state(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    days = ["2020-05-25"] * 1000 + ["2015-06-01"] * 50 + [None] * 50
+    source = deliver(hes_op=[record(n, "A", apptdate_hes=day) for n, day in enumerate(days)])
+    jobs.stream_weekly_activity(spark, source, output=str(tmp_path))
+    state = spark.read.load(f"{tmp_path}/checkpoints/live_weekly_activity", "statestore")
+    n_rows = dict(state.groupBy("key.week_start").count().collect())
+    assert n_rows == {date(2020, 5, 25): 16, date(2015, 6, 1): 50, None: 50}
+
+
+def test_odd_records_count_the_same_with_and_without_bundles(spark, deliver, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    numbers, patients = (None, 0, 1, -(2**63), 2**63 - 1), (None, "", "A")
+    days, loads = (None, "unknown", "2015-06-01", "2020-05-25"), (None, made_up.LOADED)
+    rows = [
+        record(number, patient, apptdate_hes=day, admidate_hes=day, loaded_at=loaded)
+        for number, patient, day, loaded in product(numbers, patients, days, loads)
+    ]
+    results = []
+    for n_bundles in (None, 2):
+        source, output = deliver(hes_op=rows[::5] * 2), str(tmp_path / str(n_bundles))
+        with mock.patch.object(monitors, "bundles_per_week", return_value=n_bundles):
+            jobs.stream_weekly_activity(spark, source, output=output)
+        add_file(source, "hes_op", rows)
+        add_file(source, "hes_apc", rows)
+        results.append(rows_of(jobs.stream_weekly_activity(spark, source, output=output)))
+    assert results[0] == results[1]
+    assert ("op", date(2020, 5, 25), 20, 10, 0) in results[1]
+
+
 def test_only_the_failed_batch_is_written_again(spark, deliver, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 2)
     source = deliver(hes_op=[record(1, "A"), record(2, "B")])
